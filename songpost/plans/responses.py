@@ -1,0 +1,63 @@
+"""Queries that flatten landed responses into typed rows.
+
+Each reads the good pages of one kind, a page that landed twice once. Bad pages are set aside: they
+give no rows, and are filed with their reason if a `quarantine_dir` is named.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from songpost.sources import decode
+from songpost.sources.inputs import Inputs
+from songpost.sources.quarantine import Quarantine, page_rejects
+from songpost.sources.responses import good_pages, parse_pages
+
+
+def _decoded(
+    inputs: Inputs, kind: str, flatten: Callable[[DataFrame], DataFrame], quarantine_dir: str | None
+) -> DataFrame:
+    pages = parse_pages(inputs["raw_pages"], kind)
+    if quarantine_dir:
+        Quarantine(inputs.spark, f"{quarantine_dir}/{kind}").file(inputs.fingerprint("raw_pages"), page_rejects(pages))
+    return flatten(good_pages(pages)).drop("fetched_at")
+
+
+def decode_detections(spark: SparkSession, input_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """One row per node of the landed detection pages, with the fields of its species."""
+    return _decoded(Inputs(spark, input_dir), "detections", decode.detections, quarantine_dir)
+
+
+def decode_environment(spark: SparkSession, input_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """One row per reading of the landed sensor pages: its time and seven measures."""
+    return _decoded(Inputs(spark, input_dir), "environment", decode.environment, quarantine_dir)
+
+
+def decode_species(spark: SparkSession, input_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """One row per species of the landed lookups, which belong to no station."""
+    return _decoded(Inputs(spark, input_dir), "species", decode.species, quarantine_dir).drop("station_id")
+
+
+def decode_top_species(spark: SparkSession, input_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The service's own species rankings, with grades and species details."""
+    return _decoded(Inputs(spark, input_dir), "top_species", decode.top_species, quarantine_dir)
+
+
+def decode_daily_counts(spark: SparkSession, input_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The service's own daily summaries, one row per day and species."""
+    return _decoded(Inputs(spark, input_dir), "daily_counts", decode.daily_counts, quarantine_dir)
+
+
+def decode_time_of_day(spark: SparkSession, input_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The service's own time-of-day summaries, one row per species and bin."""
+    return _decoded(Inputs(spark, input_dir), "time_of_day", decode.time_of_day, quarantine_dir)
+
+
+def decode_probabilities(spark: SparkSession, input_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The service's seasonal model, one row per species and week."""
+    return _decoded(Inputs(spark, input_dir), "probabilities", decode.probabilities, quarantine_dir)
+
+
+def decode_overview(spark: SparkSession, input_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """One row per landed overview: the station's facts, counts, weather and latest reading."""
+    return _decoded(Inputs(spark, input_dir), "overview", decode.overview, quarantine_dir)

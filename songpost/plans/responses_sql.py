@@ -1,0 +1,104 @@
+"""What the queries of `responses` return, in DuckDB SQL."""
+
+from songpost.plans.shared_sql import good_pages, instant
+
+
+def _elements(rows: str, path: str, source: str = "doc", name: str = "e") -> str:
+    """One row per element of a JSON list, as `name`, with its place from 0 as `name_no`."""
+    items = f"json_extract({source}, '$.{path}[*]')"
+    return f"SELECT *, unnest({items}) AS {name}, (generate_subscripts({items}, 1) - 1)::INT AS {name}_no FROM ({rows})"
+
+
+def _metadata(path: str) -> str:
+    return f"""e ->> '{path}.commonName' AS common_name, e ->> '{path}.scientificName' AS scientific_name,
+        e ->> '{path}.imageUrl' AS image_url, e ->> '{path}.thumbnailUrl' AS thumbnail_url,
+        e ->> '{path}.color' AS color, e ->> '{path}.ebirdUrl' AS ebird_url,
+        e ->> '{path}.wikipediaSummary' AS wikipedia_summary"""
+
+
+_MEASURES = """(e ->> 'temperature')::DOUBLE AS temperature, (e ->> 'humidity')::DOUBLE AS humidity,
+    (e ->> 'barometricPressure')::DOUBLE AS barometric_pressure,
+    (e ->> 'soundPressureLevel')::DOUBLE AS sound_pressure_level,
+    (e ->> 'aqi')::DOUBLE AS aqi, (e ->> 'eco2')::DOUBLE AS eco2, (e ->> 'voc')::DOUBLE AS voc"""
+
+_TIMESTAMP = instant("e ->> 'timestamp'")
+
+DECODE_DETECTIONS = f"""
+SELECT fetch_id, page_no, station_id, e_no AS node_no, e ->> 'id' AS detection_id, {_TIMESTAMP} AS detected_at,
+       e ->> 'speciesId' AS species_id, e ->> '$.species.commonName' AS common_name,
+       e ->> '$.species.scientificName' AS scientific_name, e ->> '$.species.ebirdUrl' AS ebird_url,
+       e ->> '$.species.imageUrl' AS image_url, e ->> '$.species.thumbnailUrl' AS thumbnail_url,
+       e ->> '$.species.color' AS color, e ->> '$.species.wikipediaSummary' AS wikipedia_summary,
+       (e ->> 'confidence')::DOUBLE AS confidence, (e ->> 'probability')::DOUBLE AS probability,
+       (e ->> 'score')::DOUBLE AS score, e ->> 'certainty' AS certainty
+FROM ({_elements(good_pages("detections"), "data.station.detections.nodes")})
+"""
+
+DECODE_ENVIRONMENT = f"""
+SELECT fetch_id, page_no, station_id, e_no AS node_no, {_TIMESTAMP} AS read_at, {_MEASURES}
+FROM ({_elements(good_pages("environment"), "data.station.sensors.environmentHistory.nodes")})
+"""
+
+DECODE_SPECIES = f"""
+SELECT fetch_id, page_no, e_no AS node_no, e ->> 'id' AS species_id, {_metadata("$")}
+FROM ({_elements(good_pages("species"), "data.allSpecies.nodes")})
+"""
+
+DECODE_TOP_SPECIES = f"""
+SELECT fetch_id, page_no, station_id, e_no + 1 AS rank_no, e ->> 'speciesId' AS species_id, {_metadata("$.species")},
+       (e ->> 'count')::BIGINT AS detection_count,
+       coalesce((e ->> '$.breakdown.almostCertain')::BIGINT, 0) AS almost_certain,
+       coalesce((e ->> '$.breakdown.veryLikely')::BIGINT, 0) AS very_likely,
+       coalesce((e ->> '$.breakdown.uncertain')::BIGINT, 0) AS uncertain,
+       coalesce((e ->> '$.breakdown.unlikely')::BIGINT, 0) AS unlikely,
+       (e ->> 'averageProbability')::DOUBLE AS average_probability
+FROM ({_elements(good_pages("top_species"), "data.station.topSpecies")})
+"""
+
+REPORTED_DAYS = rf"""
+SELECT *, CASE WHEN regexp_full_match(e ->> 'date', '\d{{4}}-\d\d-\d\d')
+               THEN TRY_CAST(e ->> 'date' AS DATE) END AS activity_date,
+       (e ->> 'dayOfYear')::BIGINT AS day_of_year, (e ->> 'total')::BIGINT AS daily_total
+FROM ({_elements(good_pages("daily_counts"), "data.dailyDetectionCounts")})
+"""
+
+DECODE_DAILY_COUNTS = f"""
+SELECT fetch_id, page_no, station_id, e_no AS day_no, entry_no, activity_date, day_of_year, daily_total,
+       entry ->> 'speciesId' AS species_id, entry ->> '$.species.commonName' AS common_name,
+       (entry ->> 'count')::BIGINT AS detection_count
+FROM ({_elements(REPORTED_DAYS, "counts", "e", "entry")})
+"""
+
+DECODE_TIME_OF_DAY = f"""
+SELECT fetch_id, page_no, station_id, e_no AS entry_no, bin_no, e ->> 'speciesId' AS species_id,
+       e ->> '$.species.commonName' AS common_name, (e ->> 'count')::BIGINT AS total_count,
+       TRY_CAST(bin ->> 'key' AS DOUBLE) AS bin_hour, (bin ->> 'count')::BIGINT AS detection_count
+FROM ({_elements(_elements(good_pages("time_of_day"), "data.station.timeOfDayDetectionCounts"), "bins", "e", "bin")})
+"""
+
+DECODE_PROBABILITIES = f"""
+SELECT fetch_id, page_no, station_id, e_no AS entry_no, e ->> 'speciesId' AS species_id,
+       e ->> '$.species.commonName' AS common_name, w_no::BIGINT AS week_no, (w ->> '$')::DOUBLE AS probability
+FROM ({_elements(_elements(good_pages("probabilities"), "data.station.probabilities"), "weeks", "e", "w")})
+"""
+
+DECODE_OVERVIEW = f"""
+SELECT fetch_id, page_no, station_id, s ->> 'name' AS station_name, s ->> 'location' AS location_name,
+       s ->> 'timezone' AS time_zone, s ->> 'type' AS station_type,
+       (s ->> '$.coords.lat')::DOUBLE AS lat, (s ->> '$.coords.lon')::DOUBLE AS lon,
+       (s ->> '$.counts.detections')::BIGINT AS reported_detections,
+       (s ->> '$.counts.species')::BIGINT AS reported_species,
+       {instant("s ->> 'earliestDetectionAt'")} AS earliest_detection_at,
+       {instant("s ->> 'latestDetectionAt'")} AS latest_detection_at,
+       (w ->> 'temp')::DOUBLE AS weather_temp, (w ->> 'feelsLike')::DOUBLE AS weather_feels_like,
+       (w ->> 'humidity')::DOUBLE AS weather_humidity, (w ->> 'pressure')::DOUBLE AS weather_pressure,
+       w ->> 'description' AS weather_description, (w ->> 'windSpeed')::DOUBLE AS weather_wind_speed,
+       (w ->> 'cloudiness')::DOUBLE AS weather_cloudiness,
+       {instant("w ->> 'sunrise'")} AS weather_sunrise, {instant("w ->> 'sunset'")} AS weather_sunset,
+       {_MEASURES}, {_TIMESTAMP} AS read_at
+FROM (
+    SELECT *, json_extract(doc, '$.data.station') AS s, json_extract(doc, '$.data.station.weather') AS w,
+           json_extract(doc, '$.data.station.sensors.environment') AS e
+    FROM ({good_pages("overview")})
+) WHERE json_type(s) = 'OBJECT'
+"""

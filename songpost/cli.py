@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
             if option.name == "as_of":
                 command.add_argument(flag, type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
             else:
-                kind = option.annotation if option.annotation in (int, float) else str
+                kind, *_ = get_args(option.annotation) or [option.annotation]
                 command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
     return parser
 

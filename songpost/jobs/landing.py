@@ -16,7 +16,7 @@ def validate_responses(spark: SparkSession, input_dir: str, output_dir: str | No
     One pass writes the good pages to the partition `verdict=usable`, and the others, with body and
     reason, to `verdict=quarantined`.
     """
-    checked = check_pages(distinct_pages(Inputs(spark, input_dir)["raw_pages"]))
+    checked = check_pages(distinct_pages(Inputs(spark, input_dir)["raw_pages"])).drop("data", "mistyped")
     verdict = F.when(F.col("page_status") == "ok", "usable").otherwise("quarantined")
     with publish(spark, f"{output_folder(spark, output_dir)}/validated") as release:
         pages = release.write("pages", checked.withColumn("verdict", verdict), partition_by=["verdict"])
@@ -27,8 +27,8 @@ def accept_pages(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Find where and why each paged fetch ends, and write the pages that count."""
     landed = Inputs(spark, input_dir)["raw_pages"].where(F.col("kind").isin(*paging.PAGE_LIMITS))
     # Reduced to a few numbers first, so that finding the ends shuffles no bodies.
-    facts = paging.paging_facts(parse_paging(landed, paging.PAGE_LIMITS)).distinct()
+    facts = paging.paging_facts(parse_paging(landed)).distinct()
     with cached(facts), publish(spark, f"{output_folder(spark, output_dir)}/accepted") as release:
         fetches = release.write("fetches", paging.fetch_summary(facts))
-        release.write("pages", distinct_pages(paging.accepted_pages(landed, fetches)))
+        release.write("pages", distinct_pages(paging.accepted(landed, fetches)))
     return fetches

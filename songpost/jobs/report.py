@@ -42,23 +42,22 @@ def _write_all(release: Release, **tables: Callable[[], DataFrame]) -> dict[str,
 def publish_report(data: StationData, path: str, as_of: datetime) -> dict[str, DataFrame]:
     """Write all report tables, publish them together or not at all, and return them as read back.
 
-    The first wave reads the stored tables. The second reads only what the first has rolled up.
+    The first wave reads the stored tables, and rolls the detections up by species, by recent window, by
+    day and by hour. The second wave reads only those rollups.
     """
-
-    def recent(days: int) -> DataFrame:
-        return activity.tally(trailing_window(data.detections, as_of, days))
-
-    spark = data.detections.sparkSession
-    with publish(spark, path) as release, cached(species.summarise(data.detections)) as summary:
+    tallies = activity.tally(data.detections)
+    with (
+        publish(data.detections.sparkSession, path) as release,
+        cached(species.summarise(data.detections)) as summary,
+        cached(species.summarise_recent(data.detections, as_of)) as recent,
+        cached(activity.daily_rollup(tallies, as_of, (MONTH_DAYS, YEAR_DAYS))) as days,
+    ):
         first = _write_all(
             release,
             top_species=lambda: species.top_species(summary, data.species_meta),
-            daily_detection_counts=lambda: activity.daily_counts(recent(YEAR_DAYS)),
-            time_of_day_counts=lambda: activity.time_of_day_counts(activity.tally(data.detections)),
-            environment_activity=lambda: environment.daily_conditions_and_activity(data.readings, data.detections, as_of),
-            top_species_recent=lambda: species.recent_top_species(data.detections, data.species_meta, as_of),
-            arrival_digest=lambda: species.arrival_digest(data.detections, as_of),
-            daily_activity=lambda: activity.daily_activity(recent(MONTH_DAYS)),
+            top_species_recent=lambda: species.recent_top_species(recent, data.species_meta),
+            time_of_day_counts=lambda: activity.time_of_day_counts(tallies),
+            environment_activity=lambda: environment.daily_conditions_and_activity(data.readings, days, as_of),
             environment_hourly=lambda: environment.hourly_means(data.readings),
             seasonal_top_species=lambda: seasons.seasonal_top_species(data.probabilities),
             current_conditions=lambda: stations.current_conditions(data.overviews),
@@ -69,7 +68,10 @@ def publish_report(data: StationData, path: str, as_of: datetime) -> dict[str, D
             certainty_stack=lambda: species.certainty_stack(summary),
             rare_species=lambda: species.rare_species(summary, data.species_meta),
             species_gallery=lambda: species.gallery(summary, data.species_meta),
-            monthly_volume=lambda: activity.monthly_volume(first["daily_detection_counts"]),
+            arrival_digest=lambda: species.arrival_digest(recent.where(F.col("period_days") == MONTH_DAYS), as_of),
+            daily_detection_counts=lambda: activity.daily_counts(trailing_window(days, as_of, YEAR_DAYS)),
+            monthly_volume=lambda: activity.monthly_volume(trailing_window(days, as_of, YEAR_DAYS)),
+            daily_activity=lambda: activity.daily_activity(trailing_window(days, as_of, MONTH_DAYS)),
             hourly_activity=lambda: activity.hourly_activity(first["time_of_day_counts"]),
             top_species_by_hour=lambda: activity.top_species_by_hour(first["time_of_day_counts"]),
             environment_trends=lambda: trends.weather_trends(first["environment_activity"]),

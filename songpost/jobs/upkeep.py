@@ -10,7 +10,7 @@ from songpost.functions.times import in_utc, utc_date
 from songpost.operators import metadata, sketches
 from songpost.operators.activity import add_up, tally
 from songpost.operators.increments import stored_versions
-from songpost.operators.relational import conform, keep_last, union_evolving
+from songpost.operators.relational import conform, deduplicate, keep_last, split_repeated, union_evolving
 from songpost.schemas import DATE, DETECTION_KEY, DETECTIONS, LONG, STRING, record
 from songpost.session import cached, output_folder
 from songpost.sources.inputs import Inputs
@@ -27,18 +27,18 @@ def _table(inputs: Inputs, output_dir: str | None, name: str, schema=DETECTIONS,
 
 
 def _latest(detections: DataFrame) -> DataFrame:
-    return keep_last(detections, DETECTION_KEY, ["ingested_at"])
+    return deduplicate(detections, DETECTION_KEY, ["ingested_at"])
 
 
 def compact_detections(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the history without repeated and superseded rows, noting how many `copies` each row stands for."""
     inputs = Inputs(spark, input_dir)
-    values = F.struct(*(name for name in DETECTIONS.names if name not in DETECTION_KEY))
-    versions = inputs["detections"].groupBy(*DETECTION_KEY)
-    latest = versions.agg(F.max_by(values, "ingested_at").alias("latest"), F.count("*").alias("copies"))
-
+    unique, repeated = split_repeated(inputs["detections"], DETECTION_KEY)
+    latest = repeated.groupBy(*DETECTION_KEY).agg(
+        F.max_by(F.struct(*DETECTIONS.names), "ingested_at").alias("row"), F.count("*").alias("copies")
+    )
     table = _table(inputs, output_dir, "compacted_detections", record(DETECTIONS, copies=LONG))
-    table.replace(latest.select(*DETECTION_KEY, "latest.*", "copies"))
+    table.replace(unique.withColumn("copies", F.lit(1)).unionByName(latest.select("row.*", "copies")))
     return table.read()
 
 
@@ -77,14 +77,14 @@ def advance_daily_counts(table: StoredTable, detections: DataFrame, before: date
     if before <= counted_before:
         return
 
-    added = _latest(rows.where(stored_at >= counted_before))
-    withdrawn = stored_versions(rows.where(stored_at < counted_before), added).withColumn("detection_count", F.lit(-1))
-
     def net(*tallies: DataFrame) -> DataFrame:
         return add_up(union_evolving(*tallies), *COUNT_KEY).where("detection_count != 0")
 
-    with cached(net(added, withdrawn)) as changes:
-        table.update(changes, lambda counts: net(counts, changes), before.isoformat())
+    latest = keep_last(rows.where(stored_at >= counted_before), DETECTION_KEY, ["ingested_at"])
+    with cached(latest.select("detection_id", *COUNT_KEY, "detection_count")) as added:
+        withdrawn = stored_versions(rows.where(stored_at < counted_before), added)
+        with cached(net(added, withdrawn.withColumn("detection_count", F.lit(-1)))) as changes:
+            table.update(changes, lambda counts: net(counts, changes), before.isoformat())
 
 
 def incremental_daily_counts(

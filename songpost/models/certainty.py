@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from songpost.functions.times import utc_date
 from songpost.models.holdout import is_held_out
-from songpost.operators.relational import keep_last
+from songpost.operators.relational import deduplicate
 from songpost.schemas import DETECTION_KEY, GRADES, SCORES
+from songpost.session import cached
+
+# Scores are counted in cells of this width. The tree learns from the cells, whose number does not
+# grow with the history, instead of passing over every detection once per level.
+_SCORE_STEP = 0.05
 
 # Below every real score, so that the tree can give missing scores a branch of their own.
 _MISSING = -1.0
@@ -20,25 +25,24 @@ _DEFAULT_GRADE = "uncertain"
 def examples(detections: DataFrame) -> DataFrame:
     """Each detection's latest version, with its `row_role`: `training`, `held_out` or `unlabelled`."""
     graded = F.col("certainty").isin(*GRADES)
-    role = F.when(graded & is_held_out(utc_date("detected_at")), "held_out").when(graded, "training").otherwise("unlabelled")
-    latest = keep_last(detections, DETECTION_KEY, ["ingested_at"])
-    return latest.select(*DETECTION_KEY, role.alias("row_role"), "certainty", *SCORES)
+    role = F.when(graded & is_held_out(utc_date("detected_at")), "held_out").when(graded, "training")
+    cell = (F.coalesce(F.rint(F.col(name) / _SCORE_STEP), F.lit(_MISSING)).alias(name) for name in SCORES)
+    latest = deduplicate(detections, DETECTION_KEY, ["ingested_at"])
+    return latest.select(*DETECTION_KEY, role.otherwise("unlabelled").alias("row_role"), "certainty", *cell)
 
 
 def _features() -> Column:
-    vector = array_to_vector(F.array(*(F.coalesce(name, F.lit(_MISSING)) for name in SCORES)))
-    return vector.alias("features", metadata={"ml_attr": {"num_attrs": len(SCORES)}})
+    return array_to_vector(F.array(*SCORES)).alias("features", metadata={"ml_attr": {"num_attrs": len(SCORES)}})
 
 
 def fit(examples: DataFrame) -> DecisionTreeClassificationModel | None:
     """A decision tree, as grades are thresholds on the scores. `None` without training rows."""
-    training = examples.where("row_role = 'training'")
-    if training.isEmpty():
-        return None
     label = (F.array_position(F.lit(list(GRADES)), F.col("certainty")) - 1).cast("double")
     classes = {"ml_attr": {"type": "nominal", "vals": list(GRADES)}}
-    tree = DecisionTreeClassifier(maxDepth=5, maxBins=128, seed=0, probabilityCol="", rawPredictionCol="")
-    return tree.fit(training.select(_features(), label.alias("label", metadata=classes)))
+    cells = examples.where("row_role = 'training'").groupBy("certainty", *SCORES).count()
+    tree = DecisionTreeClassifier(weightCol="count", maxBins=128, seed=0, probabilityCol="", rawPredictionCol="")
+    with cached(cells.select(_features(), label.alias("label", metadata=classes), "count")) as training:
+        return None if training.isEmpty() else tree.fit(training)
 
 
 def predict(model: DecisionTreeClassificationModel | None, examples: DataFrame) -> DataFrame:

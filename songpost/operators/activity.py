@@ -6,6 +6,7 @@ history, a stored rollup of it, and a rollup that a stream keeps adding to.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from songpost.defaults import MONTH_DAYS, PER_STATION, WEEK_DAYS
 from songpost.functions.labels import hour_label
 from songpost.functions.times import utc_date, utc_hour, year_month
 from songpost.operators.ranking import largest_first
-from songpost.operators.relational import with_group_total
-from songpost.operators.species import most_detected
+from songpost.operators.relational import with_group_total, within_days
+
+_BLOCK_DAYS = 32
 
 
 def tally(detections: DataFrame, zone: Column | str | None = None) -> DataFrame:
@@ -30,6 +32,17 @@ def add_up(tallies: DataFrame, *key: Column | str) -> DataFrame:
     return tallies.groupBy(*key).agg(F.sum("detection_count").alias("detection_count"))
 
 
+def daily_rollup(tallies: DataFrame, as_of: datetime, windows: Sequence[int], by: Sequence[str] = PER_STATION) -> DataFrame:
+    """Tallies per day, species and name, on which trailing windows of those lengths are still exact.
+
+    The day on which a window starts is split at that instant, and each tally keeps its latest `detected_at`.
+    """
+    key = (*by, "activity_date", "species_id", "common_name")
+    days = tallies.groupBy(*key, *(within_days("detected_at", as_of, length) for length in windows))
+    totals = days.agg(F.max("detected_at").alias("detected_at"), F.sum("detection_count").alias("detection_count"))
+    return totals.select(*key, "detected_at", "detection_count")
+
+
 def volume_and_richness(tallies: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's `detection_count` and exact `species_richness`.
 
@@ -104,15 +117,29 @@ def arrival_history(tallies: DataFrame, away_days: int = MONTH_DAYS, by: Sequenc
 def weekly_top_history(tallies: DataFrame, limit: int = 10, by: Sequence[str] = PER_STATION) -> DataFrame:
     """For each day with detections, the top species of the week that ends on it.
 
-    Each daily count is handed to the seven weeks that contain it, so the work grows with the number
-    of days and not with its square.
+    Daily counts are shuffled once, by blocks of days, a block's last six days also going to the next.
+    Only then is each count handed to the seven weeks that contain it, so those copies stay in their task.
     """
-    week = (*by, "report_date")
-    days = add_up(tallies, *by, F.col("activity_date").alias("report_date"))
-    past_week = Window.partitionBy(*by).orderBy(F.unix_date("report_date")).rangeBetween(1 - WEEK_DAYS, 0)
-    totals = days.select(*week, F.sum("detection_count").over(past_week).alias("week_total"))
-
-    week_ends = F.array(*(F.date_add("activity_date", ahead) for ahead in range(WEEK_DAYS)))
-    shares = add_up(tallies, *by, "activity_date", "species_id").withColumn("report_date", F.explode(week_ends))
-    counts = add_up(shares.join(totals, list(week)), *week, "week_total", "species_id")
-    return most_detected(counts, limit, week).select(*week, "rank_no", "species_id", "detection_count", "week_total")
+    first_week, last_week = F.col("day"), F.col("day") + (WEEK_DAYS - 1)
+    block_starts = F.sequence(first_week - F.pmod(first_week, _BLOCK_DAYS), last_week, F.lit(_BLOCK_DAYS))
+    days = add_up(tallies, *by, F.unix_date("activity_date").alias("day"), "species_id")
+    blocks = days.withColumn("block", F.explode(block_starts)).repartition(*by, "block")
+
+    week_ends = F.sequence(F.greatest(first_week, "block"), F.least(last_week, F.col("block") + (_BLOCK_DAYS - 1)))
+    counts = (
+        blocks.withColumn("week_end", F.explode(week_ends))
+        .groupBy("week_end", *by, "block", "species_id")
+        .agg(F.sum("detection_count").alias("detection_count"), F.max("day").alias("last_day"))
+    )
+    in_order = Window.partitionBy("week_end", *by, "block").orderBy(*largest_first("detection_count", "species_id"))
+    whole_week = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = counts.select(
+        *by,
+        F.date_from_unix_date("week_end").alias("report_date"),
+        F.row_number().over(in_order).alias("rank_no"),
+        "species_id",
+        "detection_count",
+        F.sum("detection_count").over(whole_week).alias("week_total"),
+        (F.max("last_day").over(whole_week) == F.col("week_end")).alias("ends_on_active_day"),
+    )
+    return ranked.where(F.col("ends_on_active_day") & (F.col("rank_no") <= limit)).drop("ends_on_active_day")

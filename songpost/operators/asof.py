@@ -8,39 +8,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songpost.functions.times import time_slot
-from songpost.operators.relational import attach, union_evolving
+from songpost.operators.relational import attach, is_skewed, keep_last, union_evolving
 
 
 def asof_join(
-    events: DataFrame, states: DataFrame, *, by: Sequence[str], event_time: str, state_time: str, max_age: timedelta
+    events: DataFrame,
+    states: DataFrame,
+    *,
+    by: Sequence[str],
+    event_time: str,
+    state_time: str,
+    state_version: str,
+    max_age: timedelta,
 ) -> DataFrame:
     """Add to each event the latest state of its key from `max_age` before it up to its own instant.
 
-    `states` has one row per key and instant. An event without such a state gets nulls.
+    Of states with one instant, the greatest `state_version` counts. An event without a state gets nulls.
 
     Time is cut into slots of `max_age`, and a state is offered to its own slot and the next. Within a
-    slot, states and instants are sorted into one line and each instant takes the last state before
-    it. So no pairs are formed, and a busy key is spread over its slots. Only distinct instants enter
-    the line, so copies of one event cannot crowd a slot either.
+    slot, states and events are sorted into one line and each event takes the last state before it. So
+    no pairs are formed, and a busy key is spread over its slots. Copies of one row share a slot, though:
+    where they crowd it, only distinct instants enter the line, and the events are joined to those.
     """
     slot_seconds = max(1, math.ceil(max_age.total_seconds()))
-    values = [name for name in states.columns if name not in by]
-    own_slot = time_slot(state_time, slot_seconds)
-    offers = states.select(
-        *by,
-        F.col(state_time).alias(event_time),
-        F.explode(F.array(own_slot, own_slot + 1)).alias("_slot"),
-        F.struct(*values).alias("_state"),
-    )
-    instants = events.select(*by, event_time).distinct().withColumn("_slot", time_slot(event_time, slot_seconds))
-
-    is_instant = F.col("_state").isNull()
-    line = Window.partitionBy(*by, "_slot").orderBy(event_time, is_instant).rowsBetween(Window.unboundedPreceding, 0)
-    age = F.unix_micros(event_time) - F.unix_micros(f"_latest.{state_time}")
-    matches = (
-        union_evolving(offers, instants)
-        .withColumn("_latest", F.last("_state", ignorenulls=True).over(line))
-        .where(is_instant & (age <= max_age // timedelta(microseconds=1)))
-        .select(*by, event_time, "_latest.*")
-    )
-    return attach(events, matches, (*by, event_time))
+    values = [name for name in states.columns if name not in (*by, state_version)]
+    slot_key = ("_slot", *by)
+
+    def line_up(events: DataFrame, states: DataFrame) -> DataFrame:
+        own_slot = time_slot(state_time, slot_seconds)
+        offers = states.select(
+            *by,
+            F.explode(F.array(own_slot, own_slot + 1)).alias("_slot"),
+            F.col(state_time).alias(event_time),
+            F.col(state_version).alias("_version"),
+            F.struct(*values).alias("_state"),
+        )
+        return union_evolving(events.withColumn("_slot", time_slot(event_time, slot_seconds)), offers)
+
+    def match(line: DataFrame, *event_columns: str) -> DataFrame:
+        is_event = F.isnull("_state")
+        in_order = Window.partitionBy(*slot_key).orderBy(event_time, is_event, "_version")
+        latest = F.last("_state", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        age = F.unix_micros(event_time) - F.unix_micros(f"_latest.{state_time}")
+        return (
+            line.withColumn("_latest", latest)
+            .where(is_event)
+            .withColumn("_match", F.when(age <= max_age // timedelta(microseconds=1), F.col("_latest")))
+            .select(*event_columns, "_match.*")
+        )
+
+    line = line_up(events, states)
+    if not is_skewed(line, slot_key):
+        return match(line, *events.columns)
+    instant = (*by, event_time)
+    thinned = line_up(events.select(*instant).distinct(), keep_last(states, (*by, state_time), [state_version]))
+    return attach(events, match(thinned, *instant).dropna(subset=state_time), instant)

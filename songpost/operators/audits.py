@@ -1,6 +1,6 @@
-"""Checks of the service's own summaries against the stored detections."""
+"""Checks of the stored detections, against each other and against the service's own summaries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songpost.functions.times import utc_date
@@ -38,3 +38,20 @@ def feed_coverage(feed: DataFrame, detections: DataFrame, species_meta: DataFram
         F.count_if(~listed & F.isnull("known")).alias("unlisted_without_meta"),
         (F.sum(F.when(listed, F.col("count")).otherwise(0)) / F.sum("count")).alias("listed_share"),
     )
+
+
+def name_conflicts(detections: DataFrame) -> DataFrame:
+    """The pairs of species id and common name in which either has another partner too.
+
+    These are the species that the daily counts split, and that the heatmaps by name merge.
+    """
+    pairs = detections.dropna(subset=["species_id", "common_name"]).groupBy("species_id", "common_name").agg(
+        F.count("*").alias("detection_count"),
+        F.min("detected_at").alias("first_detected_at"),
+        F.max("detected_at").alias("latest_detected_at"),
+    )
+    partners = {
+        "names_of_id": F.count("*").over(Window.partitionBy("species_id")),
+        "ids_of_name": F.count("*").over(Window.partitionBy("common_name")),
+    }
+    return pairs.withColumns(partners).where("names_of_id > 1 OR ids_of_name > 1")

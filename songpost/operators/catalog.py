@@ -55,11 +55,46 @@ def facets(entries: DataFrame) -> DataFrame:
     return tagged.groupBy("listing", "category").agg(F.count("*").alias("entries"))
 
 
+def _posts(entries: DataFrame) -> DataFrame:
+    return entries.where("listing = 'posts'")
+
+
+def _slug() -> Column:
+    return F.substring_index("folder", "_", -1)
+
+
+def _page_path() -> Column:
+    return F.concat_ws("/", F.lit(""), "listing", "folder")
+
+
 def redirects(entries: DataFrame) -> DataFrame:
     """A short address for each post: what follows the last underscore of its folder's name."""
-    slug = F.substring_index("folder", "_", -1)
-    line = F.concat(F.lit("/"), slug, F.lit(" /posts/"), "folder")
-    return entries.where("listing = 'posts'").select("entry_id", slug.alias("slug"), line.alias("redirect_line"))
+    line = F.concat(F.lit("/"), _slug(), F.lit(" "), _page_path())
+    return _posts(entries).select("entry_id", _slug().alias("slug"), line.alias("redirect_line"))
+
+
+def alias_redirects(entries: DataFrame) -> DataFrame:
+    """Each entry's former addresses as absolute paths, with the page that they now lead to.
+
+    An alias without a leading slash is relative to the entry's folder; each `../` in front climbs a level.
+    """
+    climbs = F.regexp_extract("alias", r"\A(?:\.\.?/)*", 0)
+    depth = F.greatest(2 - F.regexp_count(climbs, F.lit(r"\.\./")), F.lit(0))
+    parents = F.slice(F.array(F.lit(""), "listing", "folder"), 1, depth + 1)
+    relative = F.concat_ws("/", parents, F.substr("alias", F.length(climbs) + 1))
+    path = F.when(F.col("alias").startswith("/"), F.col("alias")).otherwise(relative)
+    aliases = entries.withColumn("alias", F.explode("aliases")).where("alias != ''")
+    return aliases.select("entry_id", path.alias("from_path"), _page_path().alias("to_path")).distinct()
+
+
+def redirect_conflicts(entries: DataFrame) -> DataFrame:
+    """The short and former addresses that lead to several pages, of which a host would serve only one."""
+    slugs = _posts(entries).select(F.concat(F.lit("/"), _slug()).alias("from_path"), _page_path().alias("to_path"))
+    routes = slugs.unionByName(alias_redirects(entries).drop("entry_id")).distinct()
+    targets = routes.groupBy("from_path").agg(
+        F.count("*").alias("pages"), F.min("to_path").alias("first_page"), F.max("to_path").alias("last_page")
+    )
+    return targets.where("pages > 1")
 
 
 def course_rows(courses: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from songpost.functions.times import DAY_SECONDS, date_range, hour_start, time_s
 from songpost.functions.units import celsius_to_fahrenheit
 from songpost.operators.activity import add_up, daily_activity, tally, volume_and_richness
 from songpost.operators.asof import asof_join
-from songpost.operators.relational import keep_last, within_days
-from songpost.schemas import READING_KEY
+from songpost.operators.relational import within_days
 
 # A line through two points always fits, so a trend needs one more.
 MIN_TREND_DAYS = 3
@@ -60,7 +59,7 @@ def with_daily_count(days: DataFrame, detections: DataFrame, by: Sequence[str] =
 
 def daily_conditions_and_activity(
     readings: DataFrame,
-    detections: DataFrame,
+    tallies: DataFrame,
     as_of: datetime,
     count_days: int | None = YEAR_DAYS,
     by: Sequence[str] = PER_STATION,
@@ -70,9 +69,9 @@ def daily_conditions_and_activity(
     `detection_count` covers only the last `count_days` days, like the daily counts it is charted
     with, while `species_richness` covers all time. `None` lifts that limit.
     """
-    tallies = tally(detections)
     if count_days is not None:
-        tallies = tallies.withColumn("detection_count", within_days("detected_at", as_of, count_days).cast("long"))
+        counted = F.when(within_days("detected_at", as_of, count_days), F.col("detection_count")).otherwise(0)
+        tallies = tallies.withColumn("detection_count", counted)
     days = sensor_days(readings, by).join(daily_activity(tallies, by), [*by, "activity_date"], "left")
     return days.fillna(0, _ACTIVITY)
 
@@ -105,13 +104,13 @@ def coverage(days: DataFrame, by: Sequence[str] = PER_STATION) -> DataFrame:
 
 def detection_conditions(detections: DataFrame, readings: DataFrame, max_age: timedelta = timedelta(hours=1)) -> DataFrame:
     """Each detection with the last reading of its station's sensor, if that is at most `max_age` old."""
-    current = keep_last(readings, READING_KEY, ["ingested_at"])
     return asof_join(
         detections.select("detection_id", "station_id", "detected_at", "species_id"),
-        current.select(*READING_KEY, "temperature", "humidity", "barometric_pressure"),
+        readings.select("station_id", "read_at", "ingested_at", "temperature", "humidity", "barometric_pressure"),
         by=PER_STATION,
         event_time="detected_at",
         state_time="read_at",
+        state_version="ingested_at",
         max_age=max_age,
     )
 

@@ -21,7 +21,12 @@ def points(occurrences: DataFrame) -> DataFrame:
     located = occurrences.where(lon.between(-180, 180) & lat.between(-90, 90)).select(
         "occurrence_id", "genus_name", "species_name", "family_name", "event_date", lon.alias("lon"), lat.alias("lat")
     )
-    return located.dropDuplicates(["occurrence_id"]).withColumn("srid", F.lit(WGS84))
+    return located.distinct().withColumn("srid", F.lit(WGS84))
+
+
+def search(points: DataFrame, genus: str | None = None, limit: int | None = None) -> DataFrame:
+    found = points if genus is None else points.where(F.col("genus_name") == genus)
+    return found if limit is None else found.orderBy("occurrence_id").limit(limit)
 
 
 def _extent() -> list[Column]:

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from songpost.functions.times import in_utc
+from songpost.session import checkpoint
+
+# Keys are ids or their hashes, so this many take some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
+# A smaller group is no burden to one task, whatever its share.
+HOT_GROUP_ROWS = 50_000
+_SKEW_BUCKETS = 2**14
 
 
 def within_days(time_column: str, as_of: datetime, days: int) -> Column:
@@ -44,6 +52,27 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key is known to be unique, and the rest.
+
+    In a history, few keys repeat and the rows are wide. One shuffle of the keys' hashes finds those few,
+    and spares all other rows the shuffle and two sorts that comparing versions takes. If too many hashes
+    repeat to broadcast them, no key is known to be unique.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    repeats = checkpoint(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    if repeats.count() > MAX_BROADCAST_KEYS:
+        return rows.limit(0), rows
+    unique, rest = (hashed.join(F.broadcast(repeats), "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
+    return unique, rest
+
+
+def deduplicate(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """`keep_last` for a table in which few keys repeat. It reads `rows` three times, so they should be stored."""
+    unique, rest = split_repeated(rows, key)
+    return unique.unionByName(keep_last(rest, key, order))
+
+
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of `lookup`, which has one row per key, to `rows`. A null key matches a null key.
 
@@ -56,6 +85,23 @@ def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "l
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `other`, which is read twice and so should be stored or cached.
+
+    Few keys are broadcast, and `rows` is filtered where it is read. Beyond that, both sides are shuffled.
+    """
+    keys = other.select(*key)
+    small = keys.count() <= MAX_BROADCAST_KEYS
+    return attach(rows, F.broadcast(keys) if small else keys.distinct(), key, "left_semi")
+
+
+def is_skewed(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether a shuffle by `key` would give one task many rows, and many times its share."""
+    loads = rows.groupBy(F.pmod(F.xxhash64(*key), _SKEW_BUCKETS)).count()
+    heaviest, total = loads.agg(F.max("count"), F.sum("count")).first()
+    return total is not None and heaviest > max(HOT_GROUP_ROWS, 10 * total / _SKEW_BUCKETS)
+
+
 def with_group_total(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """Put each group's sum of `value` on its rows. Meant for aggregated rows: a group is one task's work."""
     return rows.withColumn(name, F.sum(value).over(Window.partitionBy(*group)))

@@ -42,7 +42,20 @@ def summarise(detections: DataFrame, by: Sequence[str] = PER_STATION, **extra: C
         F.avg("probability").alias("average_probability"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
-    return summary.select("*", *(f"earliest.{name}" for name in SPECIES_NAMES)).drop("earliest")
+    names = (f"earliest.{name}" for name in SPECIES_NAMES)
+    return summary.selectExpr("* EXCEPT (earliest)", *names, "earliest.detected_at AS first_detected_at")
+
+
+def summarise_recent(
+    detections: DataFrame,
+    as_of: datetime,
+    periods: Sequence[int] = (WEEK_DAYS, MONTH_DAYS),
+    by: Sequence[str] = PER_STATION,
+) -> DataFrame:
+    """The summaries of several trailing windows, told apart by `period_days`, from one scan."""
+    windows = F.array(*(F.when(within_days("detected_at", as_of, days), days) for days in periods))
+    recent = trailing_window(detections, as_of, max(periods)).withColumn("period_days", F.explode(windows))
+    return summarise(recent.where("period_days IS NOT NULL"), (*by, "period_days"))
 
 
 def most_detected(counts: DataFrame, limit: int | None, by: Sequence[str] = PER_STATION) -> DataFrame:
@@ -62,18 +75,10 @@ def top_species(
 
 
 def recent_top_species(
-    detections: DataFrame,
-    species_meta: DataFrame,
-    as_of: datetime,
-    periods: Sequence[int] = (WEEK_DAYS, MONTH_DAYS),
-    limit: int | None = 50,
-    by: Sequence[str] = PER_STATION,
+    summaries: DataFrame, species_meta: DataFrame, limit: int | None = 50, by: Sequence[str] = PER_STATION
 ) -> DataFrame:
-    """`top_species` of several trailing windows, told apart by `period_days`, from one scan."""
-    windows = F.array(*(F.when(within_days("detected_at", as_of, days), days) for days in periods))
-    recent = trailing_window(detections, as_of, max(periods)).withColumn("period_days", F.explode(windows))
-    per_window = (*by, "period_days")
-    return top_species(summarise(recent.dropna(subset="period_days"), per_window), species_meta, limit, per_window)
+    """`top_species` of each window of `summarise_recent`."""
+    return top_species(summaries, species_meta, limit, (*by, "period_days"))
 
 
 def network_ranking(detections: DataFrame, species_meta: DataFrame) -> DataFrame:
@@ -131,28 +136,24 @@ def _heard_once(summary: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def new_arrivals(
-    detections: DataFrame, as_of: datetime, among_top: int | None = None, by: Sequence[str] = PER_STATION
+    month: DataFrame, as_of: datetime, among_top: int | None = None, by: Sequence[str] = PER_STATION
 ) -> DataFrame:
-    """The species whose detections of the last month all fall in the last week.
+    """Of the last month's summary, the species whose detections all fall in the last week.
 
     With `among_top`, a species must also be in both the week's and the month's list of that length.
     """
-    in_week = F.count_if(within_days("detected_at", as_of, WEEK_DAYS))
-    month = summarise(trailing_window(detections, as_of, MONTH_DAYS), by, week_count=in_week)
     if among_top is not None:
         # The month's cut is enough: from month to week an arrival keeps its count and no rival gains.
         month = most_detected(month, among_top, by).drop("rank_no")
-    arrivals = most_detected(month.where("week_count = detection_count"), among_top, by)
-    return arrivals.select(*by, "rank_no", *_SPECIES, "week_count")
+    arrivals = most_detected(trailing_window(month, as_of, WEEK_DAYS, "first_detected_at"), among_top, by)
+    return arrivals.select(*by, "rank_no", *_SPECIES, F.col("detection_count").alias("week_count"))
 
 
-def arrival_digest(
-    detections: DataFrame, as_of: datetime, among_top: int = 50, by: Sequence[str] = PER_STATION
-) -> DataFrame:
+def arrival_digest(month: DataFrame, as_of: datetime, among_top: int = 50, by: Sequence[str] = PER_STATION) -> DataFrame:
     """The week's arrivals as one Markdown list of at most `among_top` lines."""
     line = F.struct("rank_no", arrival_line(*SPECIES_NAMES, F.col("week_count")).alias("text"))
     digest = F.array_join(F.sort_array(F.collect_list(line))["text"], "\n")
-    arrivals = new_arrivals(detections, as_of, among_top, by)
+    arrivals = new_arrivals(month, as_of, among_top, by)
     return arrivals.groupBy(*by).agg(F.count("*").alias("arrivals"), digest.alias("digest"))
 
 

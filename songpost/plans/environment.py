@@ -30,7 +30,7 @@ def environment_hourly(spark: SparkSession, input_dir: str) -> DataFrame:
 def environment_activity(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each station's daily weather beside its detections and species richness."""
     inputs = Inputs(spark, input_dir)
-    return environment.daily_conditions_and_activity(inputs["sensor_readings"], inputs["detections"], as_of)
+    return environment.daily_conditions_and_activity(inputs["sensor_readings"], tally(inputs["detections"]), as_of)
 
 
 def hourly_conditions_activity(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from songpost.sources import decode
 from songpost.sources.inputs import Inputs
 from songpost.sources.quarantine import Quarantine, page_rejects
-from songpost.sources.responses import good_pages, parse_pages
+from songpost.sources.responses import newest_pages, parse_pages
 
 
 def _decoded(
@@ -20,7 +20,7 @@ def _decoded(
     pages = parse_pages(inputs["raw_pages"], kind)
     if quarantine_dir:
         Quarantine(inputs.spark, f"{quarantine_dir}/{kind}").file(inputs.fingerprint("raw_pages"), page_rejects(pages))
-    return flatten(good_pages(pages)).drop("fetched_at")
+    return flatten(pages).drop("fetched_at")
 
 
 def decode_detections(spark: SparkSession, input_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -61,3 +61,8 @@ def decode_probabilities(spark: SparkSession, input_dir: str, quarantine_dir: st
 def decode_overview(spark: SparkSession, input_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """One row per landed overview: the station's facts, counts, weather and latest reading."""
     return _decoded(Inputs(spark, input_dir), "overview", decode.overview, quarantine_dir)
+
+
+def latest_overviews(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The `station_overviews` table, made from each station's newest good overview page."""
+    return decode.station_overviews(newest_pages(Inputs(spark, input_dir)["raw_pages"], "overview"))

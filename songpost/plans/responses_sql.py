@@ -1,6 +1,6 @@
 """What the queries of `responses` return, in DuckDB SQL."""
 
-from songpost.plans.shared_sql import good_pages, instant
+from songpost.plans.shared_sql import good_pages, instant, newest_pages
 
 
 def _elements(rows: str, path: str, source: str = "doc", name: str = "e") -> str:
@@ -16,6 +16,13 @@ def _metadata(path: str) -> str:
         e ->> '{path}.wikipediaSummary' AS wikipedia_summary"""
 
 
+def _stations(pages: str) -> str:
+    """The overview pages with a station `s`, its weather `w` and its sensor reading `e`."""
+    return f"""SELECT *, json_extract(doc, '$.data.station') AS s, json_extract(doc, '$.data.station.weather') AS w,
+        json_extract(doc, '$.data.station.sensors.environment') AS e
+        FROM ({pages}) WHERE json_type(doc, '$.data.station') = 'OBJECT'"""
+
+
 _MEASURES = """(e ->> 'temperature')::DOUBLE AS temperature, (e ->> 'humidity')::DOUBLE AS humidity,
     (e ->> 'barometricPressure')::DOUBLE AS barometric_pressure,
     (e ->> 'soundPressureLevel')::DOUBLE AS sound_pressure_level,
@@ -96,9 +103,23 @@ SELECT fetch_id, page_no, station_id, s ->> 'name' AS station_name, s ->> 'locat
        (w ->> 'cloudiness')::DOUBLE AS weather_cloudiness,
        {instant("w ->> 'sunrise'")} AS weather_sunrise, {instant("w ->> 'sunset'")} AS weather_sunset,
        {_MEASURES}, {_TIMESTAMP} AS read_at
-FROM (
-    SELECT *, json_extract(doc, '$.data.station') AS s, json_extract(doc, '$.data.station.weather') AS w,
-           json_extract(doc, '$.data.station.sensors.environment') AS e
-    FROM ({good_pages("overview")})
-) WHERE json_type(s) = 'OBJECT'
+FROM ({_stations(good_pages("overview"))})
+"""
+
+LATEST_OVERVIEWS = f"""
+SELECT station_id, s ->> 'name' AS station_name, s ->> 'location' AS location_name,
+       s ->> 'timezone' AS time_zone, s ->> 'type' AS station_type,
+       from_json(s -> 'coords', '{{"lat": "DOUBLE", "lon": "DOUBLE"}}') AS coords,
+       from_json(s -> 'counts', '{{"detections": "BIGINT", "species": "BIGINT"}}') AS counts,
+       s ->> 'earliestDetectionAt' AS earliest_detection_at, s ->> 'latestDetectionAt' AS latest_detection_at,
+       CASE WHEN json_type(w) = 'OBJECT' THEN struct_pack(
+           temp_k := (w ->> 'temp')::DOUBLE, feels_like_k := (w ->> 'feelsLike')::DOUBLE,
+           humidity := (w ->> 'humidity')::DOUBLE, pressure := (w ->> 'pressure')::DOUBLE,
+           description := w ->> 'description', wind_speed := (w ->> 'windSpeed')::DOUBLE,
+           cloudiness := (w ->> 'cloudiness')::DOUBLE, sunrise := w ->> 'sunrise', sunset := w ->> 'sunset'
+       ) END AS weather,
+       CASE WHEN json_type(e) = 'OBJECT' THEN struct_pack(
+           temperature, humidity, barometric_pressure, sound_pressure_level, aqi, eco2, voc, read_at
+       ) END AS sensor
+FROM (SELECT *, {_MEASURES}, e ->> 'timestamp' AS read_at FROM ({_stations(newest_pages("overview"))}))
 """

@@ -6,6 +6,13 @@ from songpost.operators import catalog, geo
 from songpost.sources.inputs import Inputs
 
 
+def occurrence_points(
+    spark: SparkSession, input_dir: str, genus: str | None = None, limit: int | None = None
+) -> DataFrame:
+    """The occurrences with coordinates as WGS84 points: all, or one genus', or the first of them by id."""
+    return geo.search(geo.points(Inputs(spark, input_dir)["occurrences"]), genus, limit)
+
+
 def occurrence_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
     """The box that each genus' map is fitted to."""
     return geo.bounds(geo.points(Inputs(spark, input_dir)["occurrences"]))
@@ -34,3 +41,13 @@ def catalog_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
 def catalog_search(spark: SparkSession, input_dir: str, term: str = "map") -> DataFrame:
     """The entries with a term in their title, author or description, sorted and paged."""
     return catalog.search(Inputs(spark, input_dir)["catalog_entries"], term)
+
+
+def alias_redirects(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where each former address of a page must now lead."""
+    return catalog.alias_redirects(Inputs(spark, input_dir)["catalog_entries"])
+
+
+def redirect_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The short and former addresses that several pages claim."""
+    return catalog.redirect_conflicts(Inputs(spark, input_dir)["catalog_entries"])

@@ -46,3 +46,27 @@ CATALOG_SEARCH = f"""
 SELECT entry_id, listing, {rank_and_page("listing")}, title, published_on
 FROM catalog_entries WHERE title ILIKE '%map%' OR author ILIKE '%map%' OR description ILIKE '%map%'
 """
+
+OCCURRENCE_POINTS = f"SELECT *, 4326 AS srid FROM ({POINTS})"
+
+ALIAS_REDIRECTS = r"""
+WITH split AS (
+    SELECT *, regexp_replace(former, '^(\.\.?/)*', '') AS rest,
+           len(regexp_extract_all(regexp_extract(former, '^(\.\.?/)*'), '\.\./')) AS climbs
+    FROM (SELECT entry_id, listing, folder, unnest(aliases) AS former FROM catalog_entries) WHERE former <> ''
+)
+SELECT DISTINCT entry_id,
+       CASE WHEN former LIKE '/%' THEN former WHEN climbs = 0 THEN '/' || listing || '/' || folder || '/' || rest
+            WHEN climbs = 1 THEN '/' || listing || '/' || rest ELSE '/' || rest END AS from_path,
+       '/' || listing || '/' || folder AS to_path
+FROM split
+"""
+
+REDIRECT_CONFLICTS = f"""
+SELECT from_path, count(*) AS pages, min(to_path) AS first_page, max(to_path) AS last_page
+FROM (
+    SELECT from_path, to_path FROM ({ALIAS_REDIRECTS})
+    UNION
+    SELECT '/' || string_split(folder, '_')[-1], '/posts/' || folder FROM catalog_entries WHERE listing = 'posts'
+) GROUP BY from_path HAVING count(*) > 1
+"""

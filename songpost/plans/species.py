@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songpost.defaults import AS_OF
+from songpost.defaults import AS_OF, MONTH_DAYS
 from songpost.operators import seasons, species
 from songpost.operators.activity import tally
+from songpost.operators.relational import trailing_window
 from songpost.sources.inputs import Inputs
 
 
@@ -19,7 +20,7 @@ def top_species(spark: SparkSession, input_dir: str, limit: int = 100) -> DataFr
 def top_species_recent(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, limit: int = 50) -> DataFrame:
     """Each station's most detected species of the last 7 and of the last 30 days."""
     inputs = Inputs(spark, input_dir)
-    return species.recent_top_species(inputs["detections"], inputs["species_meta"], as_of, limit=limit)
+    return species.recent_top_species(species.summarise_recent(inputs["detections"], as_of), inputs["species_meta"], limit)
 
 
 def network_species_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -44,14 +45,18 @@ def rare_species_search(spark: SparkSession, input_dir: str, term: str = "warble
     return species.search_rare_species(species.summarise(Inputs(spark, input_dir)["detections"]), term)
 
 
+def _month_summary(inputs: Inputs, as_of: datetime) -> DataFrame:
+    return species.summarise(trailing_window(inputs["detections"], as_of, MONTH_DAYS))
+
+
 def new_arrivals(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The species that a station heard in the last 7 days and on none of the 23 before."""
-    return species.new_arrivals(Inputs(spark, input_dir)["detections"], as_of)
+    return species.new_arrivals(_month_summary(Inputs(spark, input_dir), as_of), as_of)
 
 
 def arrival_digest(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each station's new arrivals among its top 50 species, as a Markdown list."""
-    return species.arrival_digest(Inputs(spark, input_dir)["detections"], as_of)
+    return species.arrival_digest(_month_summary(Inputs(spark, input_dir), as_of), as_of)
 
 
 def species_gallery(spark: SparkSession, input_dir: str, limit: int = 20) -> DataFrame:

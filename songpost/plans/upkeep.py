@@ -59,3 +59,8 @@ def top_species_feed_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     feed = decode.top_species(newest_pages(inputs["raw_pages"], "top_species"))
     return audits.feed_coverage(feed, inputs["detections"], inputs["species_meta"])
+
+
+def species_name_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The species that go by several names, and the names that several species share."""
+    return audits.name_conflicts(Inputs(spark, input_dir)["detections"])

@@ -80,3 +80,13 @@ FROM detections LEFT JOIN feed USING (station_id, species_id)
 LEFT JOIN (SELECT species_id, true AS known FROM species_meta) USING (species_id)
 WHERE species_id IS NOT NULL GROUP BY station_id
 """
+
+SPECIES_NAME_CONFLICTS = """
+WITH named AS (SELECT * FROM detections WHERE species_id IS NOT NULL AND common_name IS NOT NULL)
+SELECT species_id, common_name, count(*) AS detection_count, min(detected_at) AS first_detected_at,
+       max(detected_at) AS latest_detected_at, names_of_id, ids_of_name
+FROM named
+JOIN (SELECT species_id, count(DISTINCT common_name) AS names_of_id FROM named GROUP BY ALL) USING (species_id)
+JOIN (SELECT common_name, count(DISTINCT species_id) AS ids_of_name FROM named GROUP BY ALL) USING (common_name)
+WHERE names_of_id > 1 OR ids_of_name > 1 GROUP BY ALL
+"""

@@ -16,6 +16,9 @@ from songpost.sources.responses import GRADE_FIELDS, MEASURE_FIELDS, SPECIES_FIE
 
 PAGE = ("fetch_id", "page_no", "station_id", "fetched_at")
 
+_STATION_FIELDS = {"station_name": "name", "location_name": "location", "time_zone": "timezone", "station_type": "type"}
+_DETECTION_SPAN_FIELDS = {"earliest_detection_at": "earliestDetectionAt", "latest_detection_at": "latestDetectionAt"}
+
 
 def detections(pages: DataFrame) -> DataFrame:
     return pages.select(*PAGE, F.posexplode("payload.nodes").alias("node_no", "node")).select(
@@ -106,12 +109,12 @@ def probabilities(pages: DataFrame) -> DataFrame:
 
 def overview(pages: DataFrame) -> DataFrame:
     """The weather feed's temperatures stay in kelvin; the sensor's is in °C."""
-    return pages.where(F.col("payload").isNotNull()).select(
+    return pages.where("payload IS NOT NULL").select(
         *PAGE,
-        *_fields("payload", station_name="name", location_name="location", time_zone="timezone", station_type="type"),
+        *_fields("payload", **_STATION_FIELDS),
         *_fields("payload.coords", lat="lat", lon="lon"),
         *_fields("payload.counts", reported_detections="detections", reported_species="species"),
-        *_instants("payload", earliest_detection_at="earliestDetectionAt", latest_detection_at="latestDetectionAt"),
+        *_instants("payload", **_DETECTION_SPAN_FIELDS),
         *_fields(
             "payload.weather",
             weather_temp="temp",
@@ -128,8 +131,31 @@ def overview(pages: DataFrame) -> DataFrame:
     )
 
 
+def station_overviews(pages: DataFrame) -> DataFrame:
+    """Overviews in the nested layout of the input table. Times stay text, since reports show their own offset."""
+    weather = _fields(
+        "payload.weather",
+        temp_k="temp",
+        feels_like_k="feelsLike",
+        humidity="humidity",
+        pressure="pressure",
+        description="description",
+        wind_speed="windSpeed",
+        cloudiness="cloudiness",
+        sunrise="sunrise",
+        sunset="sunset",
+    )
+    sensor = _fields("payload.sensors.environment", **MEASURE_FIELDS, read_at="timestamp")
+    return pages.where("payload IS NOT NULL").select(
+        "station_id",
+        *_fields("payload", **_STATION_FIELDS, coords="coords", counts="counts", **_DETECTION_SPAN_FIELDS),
+        F.when(F.isnotnull("payload.weather"), F.struct(*weather)).alias("weather"),
+        F.when(F.isnotnull("payload.sensors.environment"), F.struct(*sensor)).alias("sensor"),
+    )
+
+
 def _fields(parent: str, **fields: str) -> Iterable[Column]:
-    return (F.col(f"{parent}.{field}").alias(name) for name, field in fields.items())
+    return (F.expr(f"{parent}.{field} AS {name}") for name, field in fields.items())
 
 
 def _instants(parent: str, **fields: str) -> Iterable[Column]:

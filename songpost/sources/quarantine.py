@@ -4,18 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songpost.schemas import INT, RAW_PAGES, STRING, record
+from songpost.sources.files import Location
 from songpost.sources.inputs import no_rows
-from songpost.sources.responses import bad_pages
-from songpost.sources.versions import VersionedFolder, new_write_id
+from songpost.sources.versions import VersionedFolder, publish, published_path
 
 # A rejected page has its body as landed and no `node_no`; a rejected node has its fields as JSON.
 REJECTS = record(RAW_PAGES, node_no=INT, reason=STRING, error_message=STRING)
 
 
 def page_rejects(pages: DataFrame) -> DataFrame:
-    """The bad ones among checked pages."""
-    fields = {"node_no": F.lit(None).cast("int"), "reason": F.col("page_status")}
-    return bad_pages(pages).withColumns(fields).select(REJECTS.names)
+    """The parsed pages that are bad, or that are good but lost a field to its type."""
+    fields = {"node_no": F.expr("CAST(NULL AS int)"), "reason": F.expr("IF(mistyped, 'mistyped', page_status)")}
+    return pages.where("page_status != 'ok' OR mistyped").withColumns(fields).select(REJECTS.names)
 
 
 def node_rejects(nodes: DataFrame, kind: str, reason: Column) -> DataFrame:
@@ -24,7 +24,7 @@ def node_rejects(nodes: DataFrame, kind: str, reason: Column) -> DataFrame:
         "kind": F.lit(kind),
         "body": F.to_json(F.struct("*"), {"timeZone": "UTC"}),
         "reason": reason,
-        "error_message": F.lit(None).cast("string"),
+        "error_message": F.expr("CAST(NULL AS string)"),
     }
     return nodes.where(reason.isNotNull()).withColumns(fields).select(REJECTS.names)
 
@@ -33,14 +33,17 @@ class Quarantine:
     """The rejects of every load so far. Filing a load again replaces its entry."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = VersionedFolder(spark, path)
+        self.spark = spark
+        self.path = path
 
     def file(self, load: str, rejects: DataFrame) -> None:
-        base, write_id = self._folder.current(), new_write_id()
-        rejects.hint("rebalance").write.parquet(f"{self._folder.path}/{write_id}/{load}")
-        self._folder.commit(base, base.parts | {load: write_id})
+        with publish(self.spark, f"{self.path}/{load}") as release:
+            release.write("rejects", rejects.hint("rebalance"))
+
+    def has(self, load: str) -> bool:
+        return VersionedFolder(self.spark, f"{self.path}/{load}").exists()
 
     def read(self) -> DataFrame:
-        spark, version = self._folder.spark, self._folder.current()
-        paths = self._folder.paths(version, version.parts)
-        return spark.read.schema(REJECTS).parquet(*paths) if paths else no_rows(spark, REJECTS)
+        loads = filter(self.has, Location(self.spark, self.path).names())
+        paths = [published_path(self.spark, f"{self.path}/{load}", "rejects") for load in loads]
+        return self.spark.read.schema(REJECTS).parquet(*paths) if paths else no_rows(self.spark, REJECTS)

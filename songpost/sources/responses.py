@@ -1,8 +1,6 @@
 """Landed responses: telling good pages from bad ones, and parsing each kind's payload."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songpost.operators.relational import keep_last
@@ -77,79 +75,87 @@ PAYLOAD_TYPES = {
         sensors: struct<environment: struct<{_MEASURES}, timestamp: string>>>""",
 }
 
-_PAGING_TYPE = f"struct<{_PAGE_INFO}, nodes: array<struct<>>>"
+# Enough of either paged kind to follow its fetch: nodes are counted but not read.
+_PAGING = f"struct<{_PAGE_INFO}, nodes: array<struct<>>>"
+_PAGING_DATA = f"struct<station: struct<detections: {_PAGING}, sensors: struct<environmentHistory: {_PAGING}>>>"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANY_OBJECT = "struct<>"
 
 
 def distinct_pages(raw_pages: DataFrame) -> DataFrame:
     """Each page once, with the number of `copies` that landed."""
-    rest = [F.first(name).alias(name) for name in raw_pages.columns if name not in PAGE_KEY]
+    rest = [F.expr(f"first({name}) AS {name}") for name in raw_pages.columns if name not in PAGE_KEY]
     return raw_pages.groupBy(*PAGE_KEY).agg(*rest, F.count("*").alias("copies"))
 
 
-def check_pages(pages: DataFrame) -> DataFrame:
-    """Add `page_status` and `error_message`. No body can fail the query.
+def _parse_sealed(data_type: str) -> str:
+    """SQL that parses `body` strictly, into `items` and a `flaw` that is null if all went well.
 
-    A page is `malformed` unless its body is exactly one JSON object, has `errors` if that key is
-    present with any value, has `no_data` unless `data` is an object, and is `ok` otherwise.
+    Spark's parser ignores whatever follows the first JSON value. So the body is parsed as the head of
+    a list whose second item, a seal, is only reached if the body ends cleanly. `errors` is a variant,
+    for which a JSON null differs from an absent key.
     """
-    # Spark's parser ignores whatever follows the first JSON value. So the body is parsed as the
-    # head of a list, whose second element, a seal, is only reached if the body ends cleanly.
-    seal = F.length("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    # As a variant, `"errors": null` differs from an absent key.
-    parsed = F.from_json(sealed, "array<struct<data: struct<>, errors: variant, seal: int>>", _STRICT_JSON)
-    envelope = F.get("parsed", 0)
-    whole = envelope.isNotNull() & (F.size("parsed") == 2) & (F.get("parsed", 1)["seal"] == seal)
-    verdict = F.when(envelope["errors"].isNotNull(), "errors").when(envelope["data"].isNull(), "no_data").otherwise("ok")
-    return pages.withColumn("parsed", _once(parsed)).select(
-        *pages.columns,
-        F.when(whole, verdict).otherwise("malformed").alias("page_status"),
-        F.when(whole, F.try_variant_get(envelope["errors"], "$[0].message", "string")).alias("error_message"),
-    )
+    return f"""from_json(
+        '{{"items":[' || body || ',{{"seal":' || octet_length(body) || '}}]}}',
+        'items array<struct<data: {data_type}, errors: variant, seal: int>>, flaw string',
+        map('columnNameOfCorruptRecord', 'flaw', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 
 
-def good_pages(checked: DataFrame) -> DataFrame:
-    return checked.where("page_status = 'ok'")
+def _verdict(items: str) -> str:
+    """SQL for the `page_status` and `error_message` of sealed items."""
+    head = f"get({items}, 0)"
+    whole = f"(array_size({items}) = 2 AND {head} IS NOT NULL AND get({items}, 1).seal = octet_length(body))"
+    return f"""named_struct(
+        'page_status', CASE WHEN {whole} IS NOT TRUE THEN 'malformed' WHEN {head}.errors IS NOT NULL THEN 'errors'
+                            WHEN {head}.data IS NULL THEN 'no_data' ELSE 'ok' END,
+        'error_message', CASE WHEN {whole} THEN try_variant_get({head}.errors, '$[0].message', 'string') END)"""
 
 
-def bad_pages(checked: DataFrame) -> DataFrame:
-    return checked.where("page_status != 'ok'")
+def check_pages(pages: DataFrame, data_type: str = _ANY_OBJECT) -> DataFrame:
+    """Add `page_status`, `error_message` and, for a good page, its `data`. No body can fail the query.
 
+    A page is `malformed` unless its body is exactly one JSON object, has `errors` if that key is
+    present with any value, has `no_data` unless `data` is an object, and is `ok` otherwise. A good
+    page is `mistyped` if some of its data does not fit `data_type` and has become null.
 
-def payload(kind: str, payload_type: str | None = None) -> Column:
-    """The typed payload in the `body` of a page of that kind."""
-    path = ["data", *PAYLOAD_PATHS[kind].split(".")]
-    schema = payload_type or PAYLOAD_TYPES[kind]
-    for name in reversed(path):
-        schema = f"struct<{name}: {schema}>"
-    value = F.from_json("body", schema, _STRICT_JSON)
-    for name in path:
-        value = value[name]
-    return value
+    A flawless body is parsed once. Any other is parsed again without types, to tell broken JSON from
+    a field of the wrong type. Each parse sits in a generator, where the optimizer cannot copy it into
+    the filters that follow.
+    """
+    typed = pages.selectExpr("*", f"inline(array({_parse_sealed(data_type)})) AS (typed, flaw)")
+    retried = typed.selectExpr("*", f"explode(array(nvl2(flaw, {_parse_sealed(_ANY_OBJECT)}.items, NULL))) AS untyped")
+    judged = retried.selectExpr("*", f"IF(flaw IS NULL, {_verdict('typed')}, {_verdict('untyped')}) AS verdict")
+    return judged.selectExpr(
+        *pages.columns,
+        "verdict.*",
+        "IF(verdict.page_status = 'ok', get(typed, 0).data, NULL) AS data",
+        "verdict.page_status = 'ok' AND flaw IS NOT NULL AS mistyped",
+    )
 
 
-def parse_pages(raw_pages: DataFrame, kind: str) -> DataFrame:
-    """Each page of one kind once, checked. A good page has a `payload`, and only a bad one keeps its `body`."""
-    checked = check_pages(distinct_pages(raw_pages.where(F.col("kind") == kind)))
-    good = F.col("page_status") == "ok"
-    parsed = checked.withColumn("payload", _once(F.when(good, payload(kind))))
-    return parsed.withColumn("body", F.when(~good, F.col("body")))
+def _with_payload(pages: DataFrame, kind: str) -> DataFrame:
+    data_type = PAYLOAD_TYPES[kind]
+    for name in reversed(PAYLOAD_PATHS[kind].split(".")):
+        data_type = f"struct<{name}: {data_type}>"
+    return check_pages(pages, data_type).selectExpr(
+        "* EXCEPT (body, data)",
+        "IF(page_status != 'ok' OR mistyped, body, NULL) AS body",
+        f"data.{PAYLOAD_PATHS[kind]} AS payload",
+    )
 
 
-def parse_paging(pages: DataFrame, kinds: Iterable[str]) -> DataFrame:
-    """Check pages of paged kinds, and give them a `payload` in which nodes are counted but not read."""
-    payloads = (F.when(F.col("kind") == kind, payload(kind, _PAGING_TYPE)) for kind in kinds)
-    return check_pages(pages).withColumn("payload", _once(F.coalesce(*payloads)))
+def parse_pages(raw_pages: DataFrame, kind: str) -> DataFrame:
+    """Each page of one kind once, checked. Only a good page has a `payload`, and a flawless one drops its `body`."""
+    return _with_payload(distinct_pages(raw_pages.where(F.col("kind") == kind)), kind)
 
 
 def newest_pages(raw_pages: DataFrame, kind: str) -> DataFrame:
     """Each station's newest good page of one kind, with its `payload`."""
-    good = good_pages(check_pages(raw_pages.where(F.col("kind") == kind)))
-    return keep_last(good, ["station_id"], PAGE_ORDER).withColumn("payload", _once(payload(kind)))
+    good = _with_payload(raw_pages.where(F.col("kind") == kind), kind).where("page_status = 'ok'")
+    return keep_last(good, ["station_id"], PAGE_ORDER)
 
 
-def _once(parsed: Column) -> Column:
-    """Make a column of a parse result that the optimizer cannot copy into each filter on it."""
-    return F.explode(F.array(parsed))
+def parse_paging(raw_pages: DataFrame) -> DataFrame:
+    """Check detection and sensor pages, and give them a `payload` in which nodes are counted but not read."""
+    paths = (f"data.{PAYLOAD_PATHS[kind]}" for kind in ("detections", "environment"))
+    return check_pages(raw_pages, _PAGING_DATA).selectExpr("*", f"IF(kind = 'detections', {', '.join(paths)}) AS payload")

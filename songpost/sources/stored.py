@@ -46,7 +46,7 @@ class StoredTable:
         self._period = period
 
     def exists(self) -> bool:
-        return self.folder.current().number > 0
+        return self.folder.exists()
 
     def last_load(self) -> str | None:
         return self.folder.current().notes.get("load")
@@ -90,12 +90,12 @@ class StoredTable:
         starts = rows.select(self._period_start(period).cast("string")).distinct().collect()
         return {f"period={start}" for (start,) in starts}
 
-    def _period_start(self, period: Period) -> Column:
+    def _period_start(self, period: str) -> Column:
         if self.time_column is None:
             return F.lit("all")
         time = F.col(self.time_column)
         date = utc_date(time) if self.schema[self.time_column].dataType == TIMESTAMP else time
-        return date if period == "day" else F.trunc(date, "month")
+        return date if period == "day" else F.trunc(date, period)
 
     def _scan(self, version: Version, parts: Iterable[str]) -> DataFrame:
         paths = self.folder.paths(version, parts)
@@ -104,8 +104,9 @@ class StoredTable:
     def _write(self, rows: DataFrame, period: Period) -> dict[str, str]:
         rows = rows.select(*self.schema.names, self._period_start(period).alias("period"))
         if self.time_column:
-            # Rebalancing splits a busy period over many tasks and packs quiet ones together.
-            rows = rows.hint("rebalance", "period").sortWithinPartitions("period", "station_id", self.time_column)
+            # A file holds one day, or one week of a month. Rebalancing splits a busy one over many tasks.
+            stretch = self._period_start("day" if period == "day" else "week")
+            rows = rows.withColumn("_stretch", stretch).hint("rebalance", "_stretch").drop("_stretch")
         write_id = new_write_id()
         rows.write.partitionBy("period").parquet(f"{self.folder.path}/{write_id}")
         return self.folder.written_parts(write_id)

@@ -36,6 +36,9 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
 
+    def exists(self) -> bool:
+        return self._file(1).exists()
+
     def current(self) -> Version:
         # Versions are numbered without gaps, so the latest is found without listing a stream's many.
         beyond = 1

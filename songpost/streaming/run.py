@@ -40,7 +40,7 @@ class StreamRun:
     def _split(self, table: str, rows: DataFrame) -> str:
         """A stream takes whole files, so copy the rows into several. A restart finds the same ones again."""
         replay = f"{self._folder}/replay/{table}"
-        if not VersionedFolder(self.spark, replay).current().parts:
+        if not VersionedFolder(self.spark, replay).exists():
             rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES**2)
             with publish(self.spark, replay) as release:
                 rows.write.option("maxRecordsPerFile", rows_per_file).parquet(release.path("files"))

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from songpost.functions.times import HOUR_SECONDS
 from songpost.jobs.series import DETECTIONS, READINGS, Series, SeriesStore
 from songpost.schemas import DETECTION_KEY, RAW_PAGES
-from songpost.session import cached
 from songpost.sources.inputs import no_rows
-from songpost.sources.responses import parse_pages
 from songpost.streaming.run import StreamRun
 
 
@@ -19,15 +17,9 @@ def _stream_sync(run: StreamRun, series: Series) -> DataFrame:
     pages that come in the next batch.
     """
     store = SeriesStore(series, run.inputs, run.output_dir)
-
-    def merge(batch: DataFrame, load: str) -> None:
-        with cached(parse_pages(batch, series.page_kind)) as pages:
-            store.file_rejects(pages, load)
-            store.merge(store.usable_nodes(pages), load)
-
-    run.for_each_batch(run.read("raw_pages", *RAW_PAGES.names, where=f"kind = '{series.page_kind}'"), merge)
+    run.for_each_batch(run.read("raw_pages", *RAW_PAGES.names, where=f"kind = '{series.page_kind}'"), store.take)
     if not store.table.exists():
-        store.merge(no_rows(run.spark, store.table.schema), load=None)
+        store.merge(no_rows(run.spark, store.table.schema))
     return store.read()
 
 
@@ -46,16 +38,28 @@ def stream_sync_environment(
 
 
 def stream_dedup(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None, late_hours: int = 48
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    late_hours: int = 48,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Append each detection to a table once, leaving out rows stored more than `late_hours` after they were heard.
 
-    A correction can bring an id back at any time, so the state keeps every key and nothing else.
+    A correction can bring an id back at any time, so the state keeps every key, and nothing else.
+    `forget_after="30 days"` bounds it with a watermark, at a price: an id that returns later passes
+    again, and a station that lags further behind the others loses rows.
     """
     run = StreamRun(spark, "dedup", input_dir, output_dir, every)
     stream = run.read("detections", *DETECTION_KEY, "detected_at", "species_id", "confidence", "ingested_at")
-    on_time = F.unix_micros("ingested_at") - F.unix_micros("detected_at") <= late_hours * HOUR_SECONDS * 10**6
+    delay = F.unix_micros("ingested_at") - F.unix_micros("detected_at")
+    on_time = stream.where(delay <= late_hours * HOUR_SECONDS * 10**6)
+    if forget_after:
+        unique = on_time.withWatermark("ingested_at", forget_after).dropDuplicatesWithinWatermark(list(DETECTION_KEY))
+    else:
+        unique = on_time.dropDuplicates(list(DETECTION_KEY))
 
     path = f"{run.output_dir}/unique_detections"
-    run.run(stream.where(on_time).dropDuplicates(list(DETECTION_KEY)).writeStream.format("parquet").option("path", path))
+    run.run(unique.writeStream.format("parquet").option("path", path))
     return spark.read.schema(stream.schema).parquet(path)

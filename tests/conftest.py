@@ -1,19 +1,25 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from songpost.schemas import TABLES
 from songpost.session import configure
+from songpost.sources.versions import VersionedFolder
+from tests.builders import write_inputs
+from tests.odd_tables import OddTables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         # Far from UTC, with daylight saving and a half-hour offset: no result may depend on it.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
@@ -26,10 +32,64 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    tables = OddTables(seed=1)
+    return write_inputs(tmp_path_factory.mktemp("odd"), **{name: getattr(tables, name)() for name in TABLES})
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
+
+
+@pytest.fixture(params=["sample_tables", "odd_tables"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def settings(spark) -> Iterator:
+    """Change session settings until the test ends."""
+    before = {}
+
+    def change(changes: dict[str, str]) -> None:
+        for key, value in changes.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def break_commit(monkeypatch):
+    """Make the next commits at a path with this ending fail, just before or just after they take effect."""
+    commit = VersionedFolder.commit
+
+    def arm(ending: str, times: int = 1, after: bool = False) -> None:
+        failures = iter(range(times))
+
+        def failing(folder, *args, **notes):
+            fails = folder.path.endswith(ending) and next(failures, None) is not None
+            if after or not fails:
+                commit(folder, *args, **notes)
+            if fails:
+                raise OSError("stopped by the test")
+
+        monkeypatch.setattr(VersionedFolder, "commit", failing)
+
+    return arm

@@ -1,7 +1,8 @@
-"""Every query with a fixed result returns what its SQL statement says."""
+"""Every query with a fixed result returns what its SQL statement says, and every query copes with no rows."""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,10 +17,33 @@ def statement(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-STATED = [name for name in COMMANDS if statement(name)]
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries, run four at a time, since one alone leaves most cores idle on tables this small."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def run(name: str, folder: str):
+        return COMMANDS[name](spark, folder).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, data_root, out, name):
-    folder = data_root / "sf0.01"
-    assert assert_same(COMMANDS[name](spark, str(folder)), run_sql(statement(name), folder)) > 0
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["inputs"]): pool.submit(run, case["name"], request.getfixturevalue(case["inputs"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in COMMANDS if statement(name)])
+@pytest.mark.parametrize("inputs", ["sample_tables", "odd_tables"])
+def test_result_is_what_the_sql_says(request, results, name, inputs):
+    expected = run_sql(statement(name), request.getfixturevalue(inputs))
+    assert assert_same(results[name, inputs].result(), expected) > 0
+
+
+@pytest.mark.parametrize("name", COMMANDS)
+@pytest.mark.parametrize("inputs", ["empty_tables"])
+def test_no_rows_give_no_rows_with_the_full_schema(empty_tables, results, name, inputs):
+    result = results[name, inputs].result()
+    assert result.num_rows == 0
+    if statement(name):
+        assert_same(result, run_sql(statement(name), empty_tables))

@@ -3,9 +3,7 @@
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
-from songpost.defaults import PER_STATION
 from songpost.models import certainty, daily_activity, presence, rhythms
-from songpost.operators.relational import attach
 from songpost.operators.stations import local_tally
 from songpost.session import cached, output_folder
 from songpost.sources.inputs import Inputs
@@ -67,10 +65,11 @@ def seasonal_presence_model(spark: SparkSession, input_dir: str, output_dir: str
         cached(presence.sightings(inputs["detections"])) as sightings,
         publish(spark, f"{output_folder(spark, output_dir)}/presence_model") as release,
     ):
-        stations = release.write("stations", presence.regions(inputs["station_overviews"], sightings))
-        placed = attach(sightings, stations, PER_STATION)
-        seasons = release.write("seasons", presence.seasons(placed))
-        levels = release.write("regional_levels", presence.regional_levels(placed))
-
-        uncovered = stations.join(inputs["species_probabilities"].select("station_id").distinct(), "station_id", "left_anti")
-        return release.write("probabilities", presence.predict(uncovered, sightings, seasons, levels))
+        stations = release.write("stations", presence.stations(inputs["station_overviews"], sightings))
+        model = release.write_all(
+            seasons=lambda: presence.seasons(stations, sightings),
+            regional_levels=lambda: presence.regional_levels(stations, sightings),
+        )
+        covered = inputs["species_probabilities"].select("station_id").distinct()
+        uncovered = stations.join(covered, "station_id", "left_anti")
+        return release.write("probabilities", presence.predict(uncovered, sightings, **model))

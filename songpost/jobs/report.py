@@ -2,10 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from songpost.operators import activity, environment, seasons, species, stations
 from songpost.operators.relational import trailing_window, union_evolving
 from songpost.session import cached, output_folder, run_together
 from songpost.sources.inputs import Inputs
-from songpost.sources.versions import Release, publish
+from songpost.sources.versions import publish
 
 log = logging.getLogger(__name__)
 
@@ -32,13 +30,6 @@ class StationData:
     probabilities: DataFrame
 
 
-def _write_all(release: Release, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-    def write(name: str) -> DataFrame:
-        return release.write(name, tables[name]())
-
-    return dict(zip(tables, run_together(release.spark, *(partial(write, name) for name in tables))))
-
-
 def publish_report(data: StationData, path: str, as_of: datetime) -> dict[str, DataFrame]:
     """Write all report tables, publish them together or not at all, and return them as read back.
 
@@ -52,8 +43,7 @@ def publish_report(data: StationData, path: str, as_of: datetime) -> dict[str, D
         cached(species.summarise_recent(data.detections, as_of)) as recent,
         cached(activity.daily_rollup(tallies, as_of, (MONTH_DAYS, YEAR_DAYS))) as days,
     ):
-        first = _write_all(
-            release,
+        first = release.write_all(
             top_species=lambda: species.top_species(summary, data.species_meta),
             top_species_recent=lambda: species.recent_top_species(recent, data.species_meta),
             time_of_day_counts=lambda: activity.time_of_day_counts(tallies),
@@ -62,8 +52,7 @@ def publish_report(data: StationData, path: str, as_of: datetime) -> dict[str, D
             seasonal_top_species=lambda: seasons.seasonal_top_species(data.probabilities),
             current_conditions=lambda: stations.current_conditions(data.overviews),
         )
-        second = _write_all(
-            release,
+        second = release.write_all(
             station_totals=lambda: stations.station_totals(data.overviews, summary),
             certainty_stack=lambda: species.certainty_stack(summary),
             rare_species=lambda: species.rare_species(summary, data.species_meta),

@@ -12,9 +12,8 @@ def occurrence_map_layer(spark: SparkSession, input_dir: str, output_dir: str |
     """Publish each genus' map: points with popups and colours, the legend and the extent."""
     points = geo.points(Inputs(spark, input_dir)["occurrences"])
     with cached(points), publish(spark, f"{output_folder(spark, output_dir)}/maps") as release:
-        legend = release.write("legends", geo.legend(points))
-        release.write("extents", geo.bounds(points))
-        return release.write("points", geo.map_layer(points, legend))
+        written = release.write_all(legends=lambda: geo.legend(points), extents=lambda: geo.bounds(points))
+        return release.write("points", geo.map_layer(points, written["legends"]))
 
 
 def catalog_listing(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,26 +2,30 @@
 
     probability = level(station, species) × season(species, week)
 
-The *season* says how much more often than usual the network hears the species in that week. The
+The *season* says how much more often than usual listening stations hear the species in that week. The
 *level* is the station's own record, corrected for the seasons in which it listened, and drawn towards
-what its region hears. A station that has heard nothing yet gets the region's levels.
+what an equally sensitive station of its region hears. One that has heard nothing gets the region's.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from songpost.defaults import PER_STATION
 from songpost.functions.times import WEEKS_PER_YEAR, utc_date, week_of_year
 from songpost.operators.relational import attach
 
+# A region is a cell of this many degrees, so the globe has fewer than a hundred.
 REGION_DEGREES = 30
+
+# The region of all stations, which stands in where a station's own is unknown or has heard nothing.
 NETWORK = "network"
 
-# The weight that a week's observations have in the weeks up to two before and after it.
-SMOOTHING = {-2: 0.25, -1: 0.75, 0: 1.0, 1: 0.75, 2: 0.25}
+# A week's sightings also count, less and less, in this many weeks before and after it.
+SMOOTHING_WEEKS = 4
 
 # How much evidence it takes to move a season away from flat, and a level away from the region's.
-PRIOR_SIGHTINGS = 4.0
-PRIOR_WEEKS = 8.0
+PRIOR_SIGHTINGS = 2.0
+PRIOR_WEEKS = 4.0
 
 MAX_PROBABILITY = 0.99
 
@@ -29,96 +33,104 @@ MAX_PROBABILITY = 0.99
 def sightings(detections: DataFrame) -> DataFrame:
     """One row per station, calendar week and species heard in it, however often."""
     date = utc_date("detected_at")
-    named = detections.where("species_id IS NOT NULL")
-    return named.select("station_id", "species_id", F.year(date).alias("year"), week_of_year(date).alias("week_no")).distinct()
+    week = (F.year(date).alias("year"), week_of_year(date).alias("week_no"))
+    return detections.where("species_id IS NOT NULL").select("station_id", "species_id", *week).distinct()
 
 
-def regions(overviews: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Every known station with its `region`, a cell of the globe, and whether it is in the `south`."""
-    cell = F.concat_ws(":", *(F.floor(F.col(f"coords.{axis}") / REGION_DEGREES) for axis in ("lat", "lon")))
-    located = F.col("coords.lat").between(-90, 90) & F.col("coords.lon").between(-180, 180)
-    return overviews.join(sightings.select("station_id").distinct(), "station_id", "full").select(
-        "station_id",
-        F.when(located, cell).otherwise(NETWORK).alias("region"),
-        F.coalesce(F.col("coords.lat") < 0, F.lit(False)).alias("south"),
-    )
+def _per_week(value: str) -> Column:
+    """Aggregate one row per week of the year into a map."""
+    return F.map_from_entries(F.collect_list(F.struct("week_no", value)))
 
 
-def _by_week(rows: DataFrame, key: list[str], name: str) -> DataFrame:
-    """Each key's number of rows per week of the year, as an array."""
-    counts = F.map_from_entries(F.collect_list(F.struct("week_no", "count")))
+def _as_array(per_week: str) -> Column:
     weeks = F.sequence(F.lit(0), F.lit(WEEKS_PER_YEAR - 1))
-    dense = F.transform(weeks, lambda week: F.coalesce(F.try_element_at(name, week), F.lit(0)))
-    return rows.groupBy(*key, "week_no").count().groupBy(*key).agg(counts.alias(name)).withColumn(name, dense)
+    return F.transform(weeks, lambda week: F.coalesce(F.try_element_at(per_week, week), F.lit(0)))
 
 
-def _total(values: Column | str) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def stations(overviews: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Every known station with its place, the `weeks` in which it was `listening`, and its `sightings`."""
+    records = (
+        sightings.groupBy("station_id", "week_no")
+        .agg(F.count_distinct("year").alias("years"), F.count("*").alias("sightings"))
+        .groupBy("station_id")
+        .agg(_per_week("years").alias("years"), F.sum("years").alias("weeks"), F.sum("sightings").alias("sightings"))
+    )
+    lat, lon = F.col("coords.lat"), F.col("coords.lon")
+    cell = F.concat_ws(":", F.floor(lat / REGION_DEGREES), F.floor(lon / REGION_DEGREES))
+    return overviews.join(records, "station_id", "full").select(
+        "station_id",
+        F.when(lat.between(-90, 90) & lon.between(-180, 180), cell).otherwise(NETWORK).alias("region"),
+        F.coalesce(lat < 0, F.lit(False)).alias("south"),
+        _as_array("years").alias("listening"),
+        F.zeroifnull("weeks").alias("weeks"),
+        F.zeroifnull("sightings").alias("sightings"),
+    )
 
 
-def _smoothed(name: str) -> Column:
-    def around(_: Column, week: Column) -> Column:
-        return sum(weight * F.get(name, F.pmod(week + shift, WEEKS_PER_YEAR)) for shift, weight in SMOOTHING.items())
+def _smoothed(weekly: DataFrame, key: list[str], value: str) -> DataFrame:
+    """Spread each week's value over its neighbours, around the turn of the year too."""
+    shift = F.col("shift")
+    spread = weekly.withColumn("shift", F.explode(F.sequence(F.lit(-SMOOTHING_WEEKS), F.lit(SMOOTHING_WEEKS))))
+    weeks = spread.groupBy(*key, F.pmod(F.col("week_no") + shift, WEEKS_PER_YEAR).alias("week_no")).agg(
+        F.sum(F.col(value) * (1 - F.abs(shift) / (SMOOTHING_WEEKS + 1))).alias(value)
+    )
+    years = weeks.groupBy(*key).agg(_per_week(value).alias(value), F.sum(value).alias(f"total_{value}"))
+    return years.withColumn(value, _as_array(value))
 
-    return F.transform(name, around)
 
+def seasons(stations: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Per hemisphere and species, the weekly ratio of its sightings to what the listening effort would bring."""
+    listening = stations.where("weeks > 0").select("*", F.posexplode("listening").alias("week_no", "years"))
+    effort = listening.groupBy("south", "week_no").agg(F.expr("sum(years * sightings / weeks) AS effort"))
+    placed = attach(sightings, stations.select("station_id", "south"), PER_STATION)
+    seen = placed.groupBy("south", "species_id", "week_no").agg(F.count("*").alias("seen"))
+
+    def ratio(seen: Column, effort: Column) -> Column:
+        return (seen + PRIOR_SIGHTINGS) / (effort * F.expr("total_seen / total_effort") + PRIOR_SIGHTINGS)
 
-def seasons(placed: DataFrame) -> DataFrame:
-    """Per hemisphere and species, the weekly ratio of its sightings to those of a species without seasons."""
-    effort = _by_week(placed, ["south"], "effort")
-    effort = effort.select("south", _smoothed("effort").alias("effort"), _total("effort").alias("all_sightings"))
     # The effort is one row per hemisphere.
-    species = _by_week(placed, ["south", "species_id"], "seen").join(F.broadcast(effort), "south")
-    shares = species.withColumn("share", _total("seen") / F.col("all_sightings"))
+    both = _smoothed(seen, ["south", "species_id"], "seen").join(F.broadcast(_smoothed(effort, ["south"], "effort")), "south")
+    return both.select("south", "species_id", F.zip_with("seen", "effort", ratio).alias("season"))
 
-    def ratio(seen: Column, effort: Column) -> Column:
-        return (seen + PRIOR_SIGHTINGS) / (effort * F.col("share") + PRIOR_SIGHTINGS)
 
-    return shares.select("south", "species_id", F.zip_with(_smoothed("seen"), "effort", ratio).alias("season"))
+def regional_levels(stations: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Per region and species, the share of listening weeks with a sighting, and the region's species per week."""
 
+    def pooled(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("region", F.explode(F.array_distinct(F.array("region", F.lit(NETWORK)))))
 
-def regional_levels(placed: DataFrame) -> DataFrame:
-    """Per region, and for the network, the share of its stations' listening weeks in which a species was heard."""
-    pooled = placed.withColumn("region", F.explode(F.array_distinct(F.array("region", F.lit(NETWORK)))))
-    weeks = pooled.groupBy("region").agg(F.count_distinct("station_id", "year", "week_no").alias("weeks"))
-    heard = attach(pooled.groupBy("region", "species_id").count(), weeks, ["region"])
-    return heard.select("region", "species_id", (F.col("count") / F.col("weeks")).alias("regional_level"))
+    regions = pooled(stations.where("weeks > 0")).groupBy("region")
+    effort = regions.agg(F.sum("weeks").alias("weeks"), F.expr("sum(sightings) / sum(weeks) AS regional_richness"))
+    placed = attach(sightings, stations.select("station_id", "region"), PER_STATION)
+    # The effort is one row per region.
+    heard = pooled(placed).groupBy("region", "species_id").count().join(F.broadcast(effort), "region")
+    return heard.selectExpr("region", "species_id", "count / weeks AS regional_level", "regional_richness")
 
 
 def predict(
     stations: DataFrame, sightings: DataFrame, seasons: DataFrame, regional_levels: DataFrame, min_level: float = 0.05
 ) -> DataFrame:
-    """The 52 weekly probabilities of every species whose level at a station is at least `min_level`."""
-    heard_regions = regional_levels.select("region", F.col("region").alias("heard_region")).distinct()
-    stations = attach(stations, heard_regions, ["region"]).select(
-        "station_id", "south", F.coalesce("heard_region", F.lit(NETWORK)).alias("region")
-    )
-
-    # A species that a station never heard stays at or below its regional level, so only the
-    # region's common ones can reach `min_level` there. Their number does not grow with the stations.
-    common = regional_levels.where(F.col("regional_level") >= min_level)
-    expected = attach(stations, common.groupBy("region").agg(F.collect_list("species_id").alias("common")), ["region"])
-    records = (
-        expected.select("station_id", F.explode("common").alias("species_id"), F.lit(0).alias("weeks_heard"))
+    """The weekly probabilities of each species that a station has heard, or that reaches `min_level` in its region."""
+    common = F.collect_list(F.when(F.col("regional_level") >= min_level, F.col("species_id")))
+    regions = regional_levels.groupBy("region").agg(common.alias("common"))
+    known_region = F.nvl2("common", "region", F.lit(NETWORK))
+    stations = attach(stations, regions, ["region"]).withColumn("region", known_region).drop("common")
+
+    pairs = (
+        attach(stations, regions, ["region"])
+        .select("station_id", F.explode("common").alias("species_id"), F.lit(0).alias("weeks_heard"))
         .union(sightings.select("station_id", "species_id", F.lit(1)))
         .groupBy("station_id", "species_id")
         .agg(F.sum("weeks_heard").alias("weeks_heard"))
+        .join(stations, "station_id")
     )
-    listening = _by_week(sightings.drop("species_id").distinct(), ["station_id"], "listening")
-    pairs = records.join(stations.join(listening, "station_id", "left"), "station_id")
     pairs = attach(attach(pairs, regional_levels, ["region", "species_id"]), seasons, ["south", "species_id"])
 
     season = F.coalesce("season", F.array_repeat(F.lit(1.0), WEEKS_PER_YEAR))
-    chances = F.coalesce(_total(F.zip_with("listening", season, lambda weeks, factor: weeks * factor)), F.lit(0.0))
-    level = (F.col("weeks_heard") + PRIOR_WEEKS * F.col("regional_level")) / (chances + PRIOR_WEEKS)
-    return (
-        pairs.withColumn("level", level)
-        .where(F.col("level") >= min_level)
-        .select("station_id", "species_id", "level", F.posexplode(season).alias("week_no", "factor"))
-        .select(
-            "station_id",
-            "species_id",
-            F.col("week_no").cast("long"),
-            F.least(F.col("level") * F.col("factor"), F.lit(MAX_PROBABILITY)).alias("probability"),
-        )
-    )
+    chances = F.zip_with("listening", season, lambda years, factor: years * factor)
+    sensitivity = F.expr("(sightings / regional_richness + 1) / (weeks + 1)")
+    prior = 1 - F.pow(1 - F.col("regional_level"), sensitivity)
+    level = (F.col("weeks_heard") + PRIOR_WEEKS * prior) / F.aggregate(chances, F.lit(PRIOR_WEEKS), lambda a, b: a + b)
+    weekly = pairs.withColumn("level", level).select("*", F.posexplode(season).alias("week_no", "factor"))
+    probability = F.least(F.col("level") * F.col("factor"), F.lit(MAX_PROBABILITY))
+    return weekly.select("station_id", "species_id", F.col("week_no").cast("long"), probability.alias("probability"))

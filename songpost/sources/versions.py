@@ -13,12 +13,14 @@ keeps the version it opened. A path takes one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from songpost.session import run_together
 from songpost.sources.files import Location
 
 
@@ -97,6 +99,14 @@ class Release:
         rows.write.partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def write_all(self, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """Plan and write several tables at the same time."""
+
+        def write(name: str) -> DataFrame:
+            return self.write(name, tables[name]())
+
+        return dict(zip(tables, run_together(self.spark, *(partial(write, name) for name in tables))))
+
 
 @contextmanager
 def publish(spark: SparkSession, path: str) -> Iterator[Release]:

@@ -80,4 +80,5 @@ def date_range(first: Column | str, last: Column | str) -> Column:
 def iso_seconds(instant: Column) -> Column:
     """Like `2025-05-08T06:30:41Z`; a fraction of a second is cut off."""
     minute, second = F.pmod(time_slot(instant, 60), 60), F.pmod(F.unix_seconds(instant), 60)
-    return F.concat(utc_date(instant).cast("string"), F.format_string("T%02d:%02d:%02dZ", utc_hour(instant), minute, second))
+    clock = F.format_string("T%02d:%02d:%02dZ", utc_hour(instant), minute, second)
+    return F.concat(utc_date(instant).cast("string"), clock)

@@ -71,7 +71,8 @@ def publish_report(data: StationData, path: str, as_of: datetime) -> dict[str, D
 
 def manifest(tables: dict[str, DataFrame]) -> DataFrame:
     """The number of rows that each table has for each station."""
-    rows = union_evolving(*(table.select(F.lit(name).alias("table_name"), "station_id") for name, table in tables.items()))
+    named = (table.select(F.lit(name).alias("table_name"), "station_id") for name, table in tables.items())
+    rows = union_evolving(*named)
     return rows.groupBy("table_name", "station_id").agg(F.count("*").alias("row_count"))
 
 

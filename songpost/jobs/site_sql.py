@@ -11,7 +11,9 @@ FROM ({POINTS}) AS p LEFT JOIN ({SPECIES_LEGEND}) AS legend
   ON p.genus_name IS NOT DISTINCT FROM legend.genus_name AND p.species_name = legend.species_name
 """
 
-CATALOG_LISTING = f"SELECT entry_id, listing, {rank_and_page('listing')}, title, author, published_on FROM catalog_entries"
+CATALOG_LISTING = f"""
+SELECT entry_id, listing, {rank_and_page("listing")}, title, author, published_on FROM catalog_entries
+"""
 
 COURSE_LISTING = """
 SELECT course_id, semester_no, listing, title,

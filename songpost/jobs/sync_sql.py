@@ -40,12 +40,14 @@ def merged(table: str, key: str, taken: str) -> str:
     """
 
 
-FIRST_LOAD_DETECTIONS = taken_detections(_ACCEPTED_PAGES, "started IS NULL OR detected_at >= started")
+_FROM_START = "(started IS NULL OR detected_at >= started)"
+
+FIRST_LOAD_DETECTIONS = taken_detections(_ACCEPTED_PAGES, _FROM_START)
 
 SYNC_DETECTIONS = merged(
     "detections",
     "detection_id",
-    taken_detections(_ACCEPTED_PAGES, "(started IS NULL OR detected_at >= started) AND (mark IS NULL OR detected_at > mark)"),
+    taken_detections(_ACCEPTED_PAGES, f"{_FROM_START} AND (mark IS NULL OR detected_at > mark)"),
 )
 
 SYNC_DETECTIONS_LOOKBACK = f"""

@@ -4,13 +4,14 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from songpost.defaults import AS_OF, MONTH_DAYS, WEEK_DAYS
 from songpost.functions.times import in_utc, utc_date
 from songpost.operators import metadata, sketches
 from songpost.operators.activity import add_up, tally
 from songpost.operators.increments import stored_versions
-from songpost.operators.relational import conform, deduplicate, keep_last, split_repeated, union_evolving
+from songpost.operators.relational import conform, keep_last, keep_last_wide, split_repeated, union_evolving
 from songpost.schemas import DATE, DETECTION_KEY, DETECTIONS, LONG, STRING, record
 from songpost.session import cached, output_folder
 from songpost.sources.inputs import Inputs
@@ -21,13 +22,15 @@ COUNT_KEY = ("station_id", "activity_date", "species_id")
 DAILY_COUNTS = record(station_id=LONG, activity_date=DATE, species_id=STRING, detection_count=LONG)
 
 
-def _table(inputs: Inputs, output_dir: str | None, name: str, schema=DETECTIONS, time_column="detected_at") -> StoredTable:
+def _table(
+    inputs: Inputs, output_dir: str | None, name: str, schema: StructType = DETECTIONS, time_column: str = "detected_at"
+) -> StoredTable:
     path = f"{output_folder(inputs.spark, output_dir)}/{name}"
-    return StoredTable(inputs.spark, path, schema, time_column, period_for(inputs.size("detections")))
+    return StoredTable(inputs.spark, path, schema, time_column, period_for(inputs.size("detections"), longest="month"))
 
 
 def _latest(detections: DataFrame) -> DataFrame:
-    return deduplicate(detections, DETECTION_KEY, ["ingested_at"])
+    return keep_last(detections, DETECTION_KEY, ["ingested_at"])
 
 
 def compact_detections(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,7 +49,8 @@ def migrate_legacy_detections(spark: SparkSession, input_dir: str, output_dir: s
     """Write old and current detections as one table. A legacy row has no `ingested_at`, so any other beats it."""
     inputs = Inputs(spark, input_dir)
     table = _table(inputs, output_dir, "migrated_detections")
-    table.replace(_latest(conform(union_evolving(inputs["detections"], inputs["legacy_detections"]), DETECTIONS)))
+    both = conform(union_evolving(inputs["detections"], inputs["legacy_detections"]), DETECTIONS)
+    table.replace(keep_last_wide(both, DETECTION_KEY, ["ingested_at"]))
     return table.read()
 
 
@@ -80,7 +84,7 @@ def advance_daily_counts(table: StoredTable, detections: DataFrame, before: date
     def net(*tallies: DataFrame) -> DataFrame:
         return add_up(union_evolving(*tallies), *COUNT_KEY).where("detection_count != 0")
 
-    latest = keep_last(rows.where(stored_at >= counted_before), DETECTION_KEY, ["ingested_at"])
+    latest = _latest(rows.where(stored_at >= counted_before))
     with cached(latest.select("detection_id", *COUNT_KEY, "detection_count")) as added:
         withdrawn = stored_versions(rows.where(stored_at < counted_before), added)
         with cached(net(added, withdrawn.withColumn("detection_count", F.lit(-1)))) as changes:

@@ -13,7 +13,9 @@ UNION ALL BY NAME
 SELECT DISTINCT * FROM legacy_detections ANTI JOIN detections USING (station_id, detection_id)
 """
 
-STORE_AND_SCAN_RECENT = f"SELECT *, {DETECTION_DATE} AS activity_date FROM detections WHERE detected_at >= {MONTH_START}"
+STORE_AND_SCAN_RECENT = f"""
+SELECT *, {DETECTION_DATE} AS activity_date FROM detections WHERE detected_at >= {MONTH_START}
+"""
 
 INCREMENTAL_DAILY_COUNTS = f"""
 SELECT station_id, {DETECTION_DATE} AS activity_date, species_id, count(*) AS detection_count

@@ -87,7 +87,7 @@ def predict(model: GeneralizedLinearRegressionModel | None, days: DataFrame) ->
     """The `predicted` detections of each held-out day."""
     held_out = days.where("known_count IS NULL")
     scored = model.transform(held_out) if model else held_out.withColumn("prediction", F.lit(0.0))
-    return scored.select("station_id", "activity_date", "detection_count", "baseline", F.col("prediction").alias("predicted"))
+    return scored.selectExpr("station_id", "activity_date", "detection_count", "baseline", "prediction AS predicted")
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:

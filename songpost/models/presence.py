@@ -89,7 +89,8 @@ def seasons(stations: DataFrame, sightings: DataFrame) -> DataFrame:
         return (seen + PRIOR_SIGHTINGS) / (effort * F.expr("total_seen / total_effort") + PRIOR_SIGHTINGS)
 
     # The effort is one row per hemisphere.
-    both = _smoothed(seen, ["south", "species_id"], "seen").join(F.broadcast(_smoothed(effort, ["south"], "effort")), "south")
+    yearly_effort = F.broadcast(_smoothed(effort, ["south"], "effort"))
+    both = _smoothed(seen, ["south", "species_id"], "seen").join(yearly_effort, "south")
     return both.select("south", "species_id", F.zip_with("seen", "effort", ratio).alias("season"))
 
 

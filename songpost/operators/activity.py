@@ -32,7 +32,9 @@ def add_up(tallies: DataFrame, *key: Column | str) -> DataFrame:
     return tallies.groupBy(*key).agg(F.sum("detection_count").alias("detection_count"))
 
 
-def daily_rollup(tallies: DataFrame, as_of: datetime, windows: Sequence[int], by: Sequence[str] = PER_STATION) -> DataFrame:
+def daily_rollup(
+    tallies: DataFrame, as_of: datetime, windows: Sequence[int], by: Sequence[str] = PER_STATION
+) -> DataFrame:
     """Tallies per day, species and name, on which trailing windows of those lengths are still exact.
 
     The day on which a window starts is split at that instant, and each tally keeps its latest `detected_at`.

@@ -17,7 +17,8 @@ def reconcile_daily_counts(reported_days: DataFrame, detections: DataFrame) -> D
     rows = detections.select("station_id", utc_date("detected_at").alias("activity_date"), "detection_id")
     on_those_days = attach(rows, reported, day, "left_semi")
     stored = on_those_days.groupBy(day).agg(F.count_distinct("detection_id").alias("stored_count"))
-    return reported.join(stored, day, "left").fillna(0).withColumn("difference", F.expr("stored_count - reported_count"))
+    both = attach(reported, stored, day).fillna(0)
+    return both.withColumn("difference", F.col("stored_count") - F.col("reported_count"))
 
 
 def feed_coverage(feed: DataFrame, detections: DataFrame, species_meta: DataFrame) -> DataFrame:

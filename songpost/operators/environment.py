@@ -11,7 +11,7 @@ from songpost.functions.times import DAY_SECONDS, date_range, hour_start, time_s
 from songpost.functions.units import celsius_to_fahrenheit
 from songpost.operators.activity import add_up, daily_activity, tally, volume_and_richness
 from songpost.operators.asof import asof_join
-from songpost.operators.relational import within_days
+from songpost.operators.relational import attach, within_days
 
 # A line through two points always fits, so a trend needs one more.
 MIN_TREND_DAYS = 3
@@ -102,7 +102,9 @@ def coverage(days: DataFrame, by: Sequence[str] = PER_STATION) -> DataFrame:
     )
 
 
-def detection_conditions(detections: DataFrame, readings: DataFrame, max_age: timedelta = timedelta(hours=1)) -> DataFrame:
+def detection_conditions(
+    detections: DataFrame, readings: DataFrame, max_age: timedelta = timedelta(hours=1)
+) -> DataFrame:
     """Each detection with the last reading of its station's sensor, if that is at most `max_age` old."""
     return asof_join(
         detections.select("detection_id", "station_id", "detected_at", "species_id"),
@@ -134,8 +136,9 @@ def sensor_gaps(readings: DataFrame, detections: DataFrame, longer_than_seconds:
     stretches = F.sequence(time_slot("gap_start", stretch), time_slot("gap_end", stretch))
     pieces = gaps.withColumn("stretch", F.explode(stretches))
     heard = detections.select("station_id", "detected_at", time_slot("detected_at", stretch).alias("stretch"))
-    inside = heard.join(pieces, ["station_id", "stretch"]).where("detected_at > gap_start AND detected_at < gap_end")
+    nearby = attach(heard, pieces, ["station_id", "stretch"], "inner")
+    inside = nearby.where("gap_start < detected_at AND detected_at < gap_end")
     counts = inside.groupBy("station_id", "gap_start").agg(F.count("*").alias("detection_count"))
 
     timed = gaps.withColumn("gap_seconds", F.call_function("div", micros, F.lit(10**6)))
-    return timed.join(counts, ["station_id", "gap_start"], "left").fillna(0, ["detection_count"])
+    return attach(timed, counts, ["station_id", "gap_start"]).fillna(0, ["detection_count"])

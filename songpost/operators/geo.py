@@ -45,7 +45,8 @@ def legend(points: DataFrame) -> DataFrame:
     Points without a species are counted in a row of their own, which has no place on the ramp.
     """
     genus = Window.partitionBy("genus_name")
-    legend_no = F.when(F.isnotnull("species_name"), F.row_number().over(genus.orderBy(F.asc_nulls_last("species_name"))))
+    by_name = genus.orderBy(F.asc_nulls_last("species_name"))
+    legend_no = F.when(F.isnotnull("species_name"), F.row_number().over(by_name))
     steps = F.greatest(F.count("species_name").over(genus) - 1, F.lit(1))
     species = points.groupBy("genus_name", "species_name").agg(F.count("*").alias("points"))
     return species.select(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,21 +60,22 @@ def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Data
     repeat to broadcast them, no key is known to be unique.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*key))
-    repeats = checkpoint(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
-    if repeats.count() > MAX_BROADCAST_KEYS:
+    repeats, size = hashed.groupBy("_hash").count().where("count > 1").select("_hash"), Observation()
+    repeats = checkpoint(repeats.observe(size, F.count("*").alias("keys")))
+    if size.get["keys"] > MAX_BROADCAST_KEYS:
         return rows.limit(0), rows
     unique, rest = (hashed.join(F.broadcast(repeats), "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
     return unique, rest
 
 
-def deduplicate(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """`keep_last` for a table in which few keys repeat. It reads `rows` three times, so they should be stored."""
+def keep_last_wide(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """`keep_last` for wide rows of which few repeat. It reads them three times, so they should be stored."""
     unique, rest = split_repeated(rows, key)
     return unique.unionByName(keep_last(rest, key, order))
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the columns of `lookup`, which has one row per key, to `rows`. A null key matches a null key.
+    """Add the columns of `lookup`, which has few rows per key, to `rows`. A null key matches a null key.
 
     Spark broadcasts the lookup only if it finds it small. Otherwise the null-safe condition gives
     each side a shuffle of its own, even a lookup just grouped by the key, and that is what adaptive

@@ -149,7 +149,9 @@ def new_arrivals(
     return arrivals.select(*by, "rank_no", *_SPECIES, F.col("detection_count").alias("week_count"))
 
 
-def arrival_digest(month: DataFrame, as_of: datetime, among_top: int = 50, by: Sequence[str] = PER_STATION) -> DataFrame:
+def arrival_digest(
+    month: DataFrame, as_of: datetime, among_top: int = 50, by: Sequence[str] = PER_STATION
+) -> DataFrame:
     """The week's arrivals as one Markdown list of at most `among_top` lines."""
     line = F.struct("rank_no", arrival_line(*SPECIES_NAMES, F.col("week_count")).alias("text"))
     digest = F.array_join(F.sort_array(F.collect_list(line))["text"], "\n")

@@ -77,12 +77,16 @@ SELECT species_id, local_hour, {hour_label("local_hour")} AS hour_label,
 FROM ({LOCAL_HOURS}) GROUP BY ALL
 """
 
-_SPECIES_DAYS = f"SELECT station_id, species_id, {DETECTION_DATE} AS day, count(*) AS heard FROM detections GROUP BY ALL"
+_SPECIES_DAYS = f"""
+SELECT station_id, species_id, {DETECTION_DATE} AS day, count(*) AS heard FROM detections GROUP BY ALL
+"""
 
 NEW_ARRIVALS_HISTORY = f"""
 SELECT station_id, species_id, day AS arrival_date, previous_date, (day - previous_date)::INT AS days_away,
        heard AS detection_count
-FROM (SELECT *, lag(day) OVER (PARTITION BY station_id, species_id ORDER BY day) AS previous_date FROM ({_SPECIES_DAYS}))
+FROM (
+    SELECT *, lag(day) OVER (PARTITION BY station_id, species_id ORDER BY day) AS previous_date FROM ({_SPECIES_DAYS})
+)
 WHERE previous_date IS NULL OR day - previous_date > 30
 """
 

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from songpost.sources import decode
 from songpost.sources.inputs import Inputs
 from songpost.sources.quarantine import Quarantine, page_rejects
-from songpost.sources.responses import newest_pages, parse_pages
+from songpost.sources.responses import fingerprint, newest_pages, parse_pages
 
 
 def _decoded(
     inputs: Inputs, kind: str, flatten: Callable[[DataFrame], DataFrame], quarantine_dir: str | None
 ) -> DataFrame:
-    pages = parse_pages(inputs["raw_pages"], kind)
+    landed = inputs["raw_pages"]
+    pages = parse_pages(landed, kind)
     if quarantine_dir:
-        Quarantine(inputs.spark, f"{quarantine_dir}/{kind}").file(inputs.fingerprint("raw_pages"), page_rejects(pages))
+        Quarantine(inputs.spark, f"{quarantine_dir}/{kind}").file(fingerprint(landed, kind), page_rejects(pages))
     return flatten(pages).drop("fetched_at")
 
 

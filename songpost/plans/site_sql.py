@@ -7,7 +7,8 @@ FROM occurrences WHERE decimal_longitude BETWEEN -180 AND 180 AND decimal_latitu
 """
 
 _TAGGED = """
-SELECT * FROM (SELECT DISTINCT entry_id, listing, title, published_on, unnest(categories) AS category FROM catalog_entries)
+SELECT DISTINCT entry_id, listing, title, published_on, category
+FROM (SELECT *, unnest(categories) AS category FROM catalog_entries)
 WHERE category <> ''
 """
 
@@ -20,7 +21,8 @@ def rank_and_page(view: str) -> str:
 
 
 OCCURRENCE_BOUNDS = f"""
-SELECT genus_name, count(*) AS points, min(lon) AS min_lon, max(lon) AS max_lon, min(lat) AS min_lat, max(lat) AS max_lat
+SELECT genus_name, count(*) AS points,
+       min(lon) AS min_lon, max(lon) AS max_lon, min(lat) AS min_lat, max(lat) AS max_lat
 FROM ({POINTS}) GROUP BY genus_name
 """
 

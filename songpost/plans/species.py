@@ -20,7 +20,8 @@ def top_species(spark: SparkSession, input_dir: str, limit: int = 100) -> DataFr
 def top_species_recent(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, limit: int = 50) -> DataFrame:
     """Each station's most detected species of the last 7 and of the last 30 days."""
     inputs = Inputs(spark, input_dir)
-    return species.recent_top_species(species.summarise_recent(inputs["detections"], as_of), inputs["species_meta"], limit)
+    summaries = species.summarise_recent(inputs["detections"], as_of)
+    return species.recent_top_species(summaries, inputs["species_meta"], limit)
 
 
 def network_species_ranking(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ WITH reported AS (
     FROM ({REPORTED_DAYS}) SEMI JOIN ({newest_pages("daily_counts")}) USING (fetch_id, page_no)
     WHERE activity_date IS NOT NULL GROUP BY ALL
 ), kept AS (
-    SELECT station_id, {DETECTION_DATE} AS activity_date, count(DISTINCT detection_id) AS ids FROM detections GROUP BY ALL
+    SELECT station_id, {DETECTION_DATE} AS activity_date, count(DISTINCT detection_id) AS ids
+    FROM detections GROUP BY ALL
 )
 SELECT reported.*, coalesce(ids, 0) AS stored_count, coalesce(ids, 0) - reported_count AS difference
 FROM reported LEFT JOIN kept USING (station_id, activity_date)

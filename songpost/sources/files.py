@@ -20,8 +20,8 @@ class Location:
         """The bytes of the file, or of all files below the folder."""
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
-    def modified(self) -> int:
-        return self._files.getFileStatus(self._path).getModificationTime() if self.exists() else 0
+    def file_count(self) -> int:
+        return self._files.getContentSummary(self._path).getFileCount()
 
     def names(self) -> list[str]:
         """The names in the folder, sorted; none if it is missing."""

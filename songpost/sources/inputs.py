@@ -1,7 +1,5 @@
 """The input folder: one `NAME.parquet`, a file or a folder of files, per table."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -43,15 +41,9 @@ class Inputs:
 
     def require_declared_columns(self, name: str) -> None:
         """Refuse a table whose files have other columns than its schema declares."""
-        if not self[name].inputFiles():
+        if not self.size(name):
             return
         found = self.spark.read.option("mergeSchema", True).parquet(self.path(name)).columns
         differing = set(found) ^ set(schemas.TABLES[name].names)
         if differing:
             raise ValueError(f"{self.path(name)} has missing or unknown columns: {', '.join(sorted(differing))}")
-
-    def fingerprint(self, name: str) -> str:
-        """A name for the table's present files, by which a repeated run knows a load it has done."""
-        location = self.location(name)
-        state = (sorted(self[name].inputFiles()), location.size(), location.modified())
-        return hashlib.sha256(repr(state).encode()).hexdigest()[:32]

@@ -88,6 +88,13 @@ def distinct_pages(raw_pages: DataFrame) -> DataFrame:
     return raw_pages.groupBy(*PAGE_KEY).agg(*rest, F.count("*").alias("copies"))
 
 
+def fingerprint(raw_pages: DataFrame, kind: str) -> str:
+    """A name for the set of landed pages of one kind, whatever their order, files and copies."""
+    hashes = raw_pages.where(F.col("kind") == kind).select(F.xxhash64(*PAGE_ORDER).alias("page"))
+    name = "format_string('%d-pages-%x', count(DISTINCT page), zeroifnull(bit_xor(DISTINCT page)))"
+    return hashes.selectExpr(name).first()[0]
+
+
 def _parse_sealed(data_type: str) -> str:
     """SQL that parses `body` strictly, into `items` and a `flaw` that is null if all went well.
 
@@ -158,4 +165,5 @@ def newest_pages(raw_pages: DataFrame, kind: str) -> DataFrame:
 def parse_paging(raw_pages: DataFrame) -> DataFrame:
     """Check detection and sensor pages, and give them a `payload` in which nodes are counted but not read."""
     paths = (f"data.{PAYLOAD_PATHS[kind]}" for kind in ("detections", "environment"))
-    return check_pages(raw_pages, _PAGING_DATA).selectExpr("*", f"IF(kind = 'detections', {', '.join(paths)}) AS payload")
+    payload = f"IF(kind = 'detections', {', '.join(paths)}) AS payload"
+    return check_pages(raw_pages, _PAGING_DATA).selectExpr("*", payload)

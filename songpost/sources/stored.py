@@ -1,5 +1,6 @@
 """Parquet tables that jobs keep up to date, partition by partition."""
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterable
 from datetime import datetime
 from typing import Literal
@@ -13,21 +14,31 @@ from songpost.schemas import TIMESTAMP
 from songpost.sources.inputs import no_rows
 from songpost.sources.versions import Version, VersionedFolder, new_write_id
 
-Period = Literal["day", "month"]
+Period = Literal["day", "month", "year"]
 
-# From here on, a year of history gives daily partitions of about 50 MB or more.
-DAILY_PARTITIONS_FROM_BYTES = 16 * 2**30
+MIN_PARTITION_BYTES = 16 * 2**20
 
 
-def period_for(history_bytes: int) -> Period:
-    """Days keep rewrites of a large history small; months spare a small one hundreds of tiny files."""
-    return "day" if history_bytes >= DAILY_PARTITIONS_FROM_BYTES else "month"
+def period_for(history_bytes: int, longest: Period = "year") -> Period:
+    """The shortest period that would not cut a year of that size into tiny files."""
+    if history_bytes >= 365 * MIN_PARTITION_BYTES:
+        return "day"
+    return "month" if history_bytes >= 12 * MIN_PARTITION_BYTES else longest
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table at `path`, for a reader that does not know its schema."""
+    folder = VersionedFolder(spark, path)
+    version = folder.current()
+    if not version.parts:
+        raise FileNotFoundError(f"no rows are stored at {path}")
+    return spark.read.parquet(*folder.paths(version, version.parts))
 
 
 class StoredTable:
-    """A versioned table, partitioned by the UTC day or month of `time_column` if it has one.
+    """A versioned table, partitioned by the UTC day, month or year of `time_column` if it has one.
 
-    A write may name its `load`, such as a set of landed files or a stream's batch. The name is
+    A write may name its `load`, such as a set of landed pages or a stream's batch. The name is
     committed with the rows, so a restarted job can ask whether that load is in the table already.
     """
 
@@ -59,8 +70,9 @@ class StoredTable:
     def read_since(self, start: datetime) -> DataFrame:
         """The rows from `start` on. Earlier partitions are not even listed."""
         version, start = self.folder.current(), in_utc(start)
-        first_day = start.date().replace(day=1) if version.notes.get("period") == "month" else start.date()
-        parts = [part for part in version.parts if part >= f"period={first_day}"]
+        parts = sorted(version.parts)
+        # The last partition that begins on or before that day is the first that can hold it.
+        parts = parts[max(0, bisect_right(parts, f"period={start.date()}") - 1) :]
         return self._scan(version, parts).where(F.col(self.time_column) >= start)
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
@@ -104,7 +116,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, period: Period) -> dict[str, str]:
         rows = rows.select(*self.schema.names, self._period_start(period).alias("period"))
         if self.time_column:
-            # A file holds one day, or one week of a month. Rebalancing splits a busy one over many tasks.
+            # Tasks get whole days, or weeks of a longer period. Rebalancing splits a busy one over many.
             stretch = self._period_start("day" if period == "day" else "week")
             rows = rows.withColumn("_stretch", stretch).hint("rebalance", "_stretch").drop("_stretch")
         write_id = new_write_id()

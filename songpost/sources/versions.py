@@ -46,7 +46,7 @@ class VersionedFolder:
         beyond = 1
         while self._file(beyond).exists():
             beyond *= 2
-        first_free = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self._file(number).exists())
+        first_free = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._file(n).exists())
         return self._read(first_free - 1)
 
     def commit(self, base: Version, parts: dict[str, str], **notes: str | None) -> None:

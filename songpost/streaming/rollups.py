@@ -98,7 +98,10 @@ def stream_environment_activity(
     }
     readings = run.read("sensor_readings", "station_id", "read_at", "temperature", "humidity", "barometric_pressure")
     measured = readings.select(
-        "station_id", utc_date("read_at").alias("activity_date"), F.lit(0).alias("detection_count"), *_mean_terms(**means)
+        "station_id",
+        utc_date("read_at").alias("activity_date"),
+        F.lit(0).alias("detection_count"),
+        *_mean_terms(**means),
     )
     tallies = activity.tally(run.read("detections", "station_id", "detected_at", "species_id"))
     heard = tallies.select(*key, "detection_count", F.array("species_id").alias("species"))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from songpost import schemas
 from songpost.session import output_folder
+from songpost.sources.files import Location
 from songpost.sources.inputs import Inputs
 from songpost.sources.versions import VersionedFolder, publish, published_path
 
@@ -31,11 +32,10 @@ class StreamRun:
         path = self.inputs.path(table)
         if not self.inputs.location(table).is_folder():
             path = self._split(table, self.inputs[table].where(where).select(*columns))
-        schema = schemas.TABLES[table]
-        backlog = len(self.spark.read.schema(schema).parquet(path).inputFiles())
+        backlog = Location(self.spark, path).file_count()
         share = MAX_FILES_PER_BATCH if self._every else math.ceil(backlog / BACKLOG_BATCHES)
         files = self.spark.readStream.option("maxFilesPerTrigger", max(1, min(share, MAX_FILES_PER_BATCH)))
-        return files.schema(schema).parquet(path).where(where).select(*columns)
+        return files.schema(schemas.TABLES[table]).parquet(path).where(where).select(*columns)
 
     def _split(self, table: str, rows: DataFrame) -> str:
         """A stream takes whole files, so copy the rows into several. A restart finds the same ones again."""
@@ -56,4 +56,5 @@ class StreamRun:
 
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, str], None], mode: str = "append") -> None:
         """Call `apply(batch, load)` per batch. After a stop, the last batch may come again as the same `load`."""
-        self.run(stream.writeStream.outputMode(mode).foreachBatch(lambda batch, number: apply(batch, f"batch-{number}")))
+        writer = stream.writeStream.outputMode(mode)
+        self.run(writer.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}")))

@@ -33,7 +33,10 @@ def stream_top_species(
 
     def leaderboard(species: DataFrame) -> DataFrame:
         station = Window.partitionBy("station_id")
-        overall = {"total_detections": F.sum("detection_count").over(station), "total_species": F.count("*").over(station)}
+        overall = {
+            "total_detections": F.sum("detection_count").over(station),
+            "total_species": F.count("*").over(station),
+        }
         return most_detected(species.withColumns(overall), limit).select(
             "station_id", "rank_no", "species_id", "detection_count", "latest_detected_at", *overall
         )

@@ -12,8 +12,10 @@ from tests.builders import ago, response
 
 STATIONS = [1, 1, 1, 2, 3, 4]
 SPECIES = [None, "", " 2", "02", "2", "2", "2", "10", "10", "é", "Z", "a", "\U0001f426", "～"]
-TEXTS = [None, "", " ", "Reed Warbler", "reed WARBLER", "Wren", "Ärger's MAP", "\U0001f426" * 151, "～", "a%s\n\"b\"", "x" * 150]
-BROKEN_BODIES = [None, "", "null", "[]", "<html>", '{"data":', '{"data":null}', '{"data":{}} x', '{"data":{},"errors":null}']
+TEXTS = [None, "", " ", "Reed Warbler", "reed WARBLER", "Wren", "Ärger's MAP"]
+TEXTS += ["\U0001f426" * 151, "～", 'a%s\n"b"', "x" * 150]
+BROKEN_BODIES = [None, "", "null", "[]", "<html>"]
+BROKEN_BODIES += ['{"data":', '{"data":null}', '{"data":{}} x', '{"data":{},"errors":null}']
 UNREADABLE_TIMES = [None, "", "2025-05-09", "2025-05-09T10:00:00", "2025-02-30T10:00:00Z", " 2025-05-09T10:00:00Z"]
 
 
@@ -111,7 +113,8 @@ class OddTables:
 
     def weather(self) -> dict:
         description = self.pick([None, "", "rain/SNOW", "o'clock  éclair 2nd"])
-        return {"temp_k": self.pick([None, 273.0, 275.65, 1500.0]), "humidity": self.number(), "description": description}
+        kelvin = self.pick([None, 273.0, 275.65, 1500.0])
+        return {"temp_k": kelvin, "humidity": self.number(), "description": description}
 
     def payload(self, kind: str):
         def species() -> dict:
@@ -121,24 +124,28 @@ class OddTables:
             return {"speciesId": self.species_id(), "species": self.pick([None, species(), species()]), "count": 3}
 
         def measures() -> dict:
-            return {"timestamp": self.time_text()} | {field: self.pick([None, 7, 0.5]) for field in MEASURE_FIELDS.values()}
+            time = {"timestamp": self.time_text()}
+            return time | {field: self.pick([None, 7, 0.5]) for field in MEASURE_FIELDS.values()}
 
         def detection() -> dict:
             known = str(self.random.randrange(380, 410))
-            return named() | {"id": self.pick([None, *[known] * 9]), "timestamp": self.time_text(), "score": self.number()}
+            node = named() | {"id": self.pick([None, *[known] * 9])}
+            return node | {"timestamp": self.time_text(), "score": self.number()}
 
         def day() -> dict:
             date = self.pick([None, "2025-02-30", "2025-5-9", "2025-05-09", "2025-05-09", "2025-05-03", "2025-05-04"])
             return {"date": date, "total": self.pick([None, 4]), "counts": self.some(named, 2)}
 
         def hours() -> dict:
-            return named() | {"bins": self.some(lambda: {"count": 1, "key": self.pick([None, "6.5", 6, 0.5, "n/a"])}, 4)}
+            keys = [None, "6.5", 6, 0.5, "n/a"]
+            return named() | {"bins": self.some(lambda: {"count": 1, "key": self.pick(keys)}, 4)}
 
         def ranked() -> dict:
             return named() | {"breakdown": self.pick([None, {self.pick([*GRADE_FIELDS.values()]): 2}])}
 
         more = {"pageInfo": self.pick([None, {"hasNextPage": False}, *[{"hasNextPage": True}] * 3])}
-        overview = {"name": self.pick(TEXTS), "latestDetectionAt": self.time_text(), "sensors": {"environment": measures()}}
+        overview = {"name": self.pick(TEXTS), "latestDetectionAt": self.time_text()}
+        overview |= {"sensors": {"environment": measures()}}
         return {
             "detections": more | {"nodes": self.some(detection, 12)},
             "environment": more | {"nodes": self.some(measures, 8)},

@@ -19,13 +19,14 @@ def heard(spark, *rows: dict):
 
 
 def test_odd_certainties_count_but_fall_in_no_grade(spark):
-    rows = [detection(certainty=grade, probability=value) for grade, value in [("unlikely", 0.5), ("?", 1.0), (None, None)]]
+    probabilities = {"unlikely": 0.5, "?": 1.0, None: None}
+    rows = [detection(certainty=grade, probability=value) for grade, value in probabilities.items()]
     summary = species.summarise(heard(spark, *rows))
     assert values(summary, "detection_count", *GRADES, "average_probability") == [(3, 0, 0, 0, 1, 0.75)]
 
 
 def test_a_renamed_species_ranks_under_its_first_name_but_has_two_daily_rows(spark):
-    rows = heard(spark, detection("1", ago(hours=1), common_name="New"), detection("1", ago(hours=2), common_name="Old"))
+    rows = heard(spark, detection("1", AS_OF, common_name="New"), detection("1", ago(hours=2), common_name="Old"))
     meta = frame(spark, "species_meta", [{"species_id": "1", "common_name": "Stale", "color": "red"}])
 
     assert values(species.top_species(species.summarise(rows), meta), "common_name", "color") == [("Old", "red")]
@@ -51,9 +52,11 @@ def test_a_short_top_list_hides_arrivals_and_rarities(spark):
 
 
 def test_a_gallery_card_falls_back_on_the_thumbnail(spark):
-    meta = frame(spark, "species_meta", [{"species_id": "1", "image_url": "", "thumbnail_url": "small", "ebird_url": ""}])
+    links = {"image_url": "", "thumbnail_url": "small", "ebird_url": ""}
+    meta = frame(spark, "species_meta", [{"species_id": "1"} | links])
     cards = species.gallery(species.summarise(heard(spark, *[detection()] * 1200)), meta)
-    assert values(cards, "count_text", "card_image", "card_summary", "card_link") == [("1,200 detections", "small", "", None)]
+    (card,) = values(cards, "count_text", "card_image", "card_summary", "card_link")
+    assert card == ("1,200 detections", "small", "", None)
 
 
 def test_a_zone_moves_days_and_hours_with_daylight_saving(spark):
@@ -123,7 +126,8 @@ def test_histogram_bins_close_on_the_right(spark):
 
 
 def test_weather_lines(spark):
-    weather, sensor = {"temp_k": 273.0, "description": "rain/snow", "humidity": 80.0}, {"temperature": 2.5, "humidity": 70.5}
+    weather = {"temp_k": 273.0, "description": "rain/snow", "humidity": 80.0}
+    sensor = {"temperature": 2.5, "humidity": 70.5}
     sources = [{"weather": weather, "sensor": sensor}, {"weather": {"temp_k": 293.15}}, {"sensor": sensor}, {}]
     overviews = frame(spark, "station_overviews", [{"station_id": number} | row for number, row in enumerate(sources)])
     assert values(stations.current_conditions(overviews), "station_id", "weather_line", "sensor_line") == [
@@ -154,5 +158,6 @@ def test_short_and_former_addresses(spark):
         "/guide /posts/2019-11-20-map_guide",
         "/plain /posts/plain",
     ]
-    assert values(catalog.alias_redirects(entries), "from_path") == ["/guide", "/posts/field_guide/v1", "/posts/maps/", "/top"]
+    former = values(catalog.alias_redirects(entries), "from_path")
+    assert former == ["/guide", "/posts/field_guide/v1", "/posts/maps/", "/top"]
     assert values(catalog.redirect_conflicts(entries), "from_path", "pages") == [("/guide", 2)]

@@ -10,6 +10,8 @@ from songpost.functions import labels, text, times, units
 from tests.builders import at
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
+clock_times = st.datetimes(datetime(1900, 1, 1), datetime(2400, 1, 1))
+offset_minutes = st.integers(-720, 840)
 
 
 def apply(spark, function, inputs: list, kind: str = "string") -> list:
@@ -39,7 +41,7 @@ def test_only_real_dates_are_readable(spark):
 
 
 @few_examples
-@given(st.lists(st.tuples(st.datetimes(datetime(1900, 1, 1), datetime(2400, 1, 1)), st.integers(-720, 840)), min_size=30))
+@given(st.lists(st.tuples(clock_times, offset_minutes), min_size=30))
 def test_calendar_fields_agree_with_python(spark, cases):
     written = [moment.replace(tzinfo=timezone(timedelta(minutes=offset))) for moment, offset in cases]
 
@@ -89,10 +91,13 @@ def test_title_case_agrees_with_python(spark):
 
 def test_shortening_counts_code_points(spark):
     bird = "\U0001f426"
-    assert apply(spark, lambda value: text.shorten(value, 150), [bird * 150, bird * 151]) == [bird * 150, bird * 147 + "..."]
+    shortened = apply(spark, lambda value: text.shorten(value, 150), [bird * 150, bird * 151])
+    assert shortened == [bird * 150, bird * 147 + "..."]
 
 
-@pytest.mark.parametrize(("term", "hits"), [("ÄR", [1, 0, 0]), ("a.b", [0, 1, 0]), (r"\E(", [0, 0, 1]), ("", [1, 1, 1])])
+@pytest.mark.parametrize(
+    ("term", "hits"), [("ÄR", [1, 0, 0]), ("a.b", [0, 1, 0]), (r"\E(", [0, 0, 1]), ("", [1, 1, 1])]
+)
 def test_a_search_term_is_literal_and_ignores_case(spark, term, hits):
     assert apply(spark, lambda _: text.contains_term(["value"], term), ["Bär axb", "A.B", r"x\e("]) == hits
 

@@ -16,7 +16,8 @@ from tests.compare import assert_same, run_sql
 
 COUNTED_DAYS = f"""
 SELECT station_id, activity_date, avg_temp_f, count(detection_id) AS detection_count
-FROM ({SENSOR_DAYS}) LEFT JOIN (SELECT *, {DETECTION_DATE} AS activity_date FROM detections) USING (station_id, activity_date)
+FROM ({SENSOR_DAYS})
+LEFT JOIN (SELECT *, {DETECTION_DATE} AS activity_date FROM detections) USING (station_id, activity_date)
 GROUP BY ALL
 """
 
@@ -95,7 +96,8 @@ def test_the_activity_model_beats_the_station_mean_without_seeing_held_out_days(
 
     training_only = [row for row in rows_of(sample_tables, "detections") if row["detected_at"].day % 5]
     blind = write_inputs(tmp_path, detections=training_only, sensor_readings=rows_of(sample_tables, "sensor_readings"))
-    assert_same(models.activity_weather_model(spark, blind).drop("detection_count"), predictions.drop("detection_count"))
+    blind_predictions = models.activity_weather_model(spark, blind)
+    assert_same(blind_predictions.drop("detection_count"), predictions.drop("detection_count"))
 
 
 def test_activity_is_predicted_from_one_training_day_for_a_station_without_any(spark, tmp_path):
@@ -115,7 +117,8 @@ def test_the_certainty_model_grades_what_it_has_not_learnt_from(spark, tables, s
     assert_same(predictions.drop("predicted_certainty"), run_sql(expected, tables))
     assert set(values(predictions, "predicted_certainty")) <= set(GRADES)
 
-    truth, predicted = map(np.array, zip(*values(predictions.where("row_role = 'held_out'"), "certainty", "predicted_certainty")))
+    held_out = predictions.where("row_role = 'held_out'")
+    truth, predicted = map(np.array, zip(*values(held_out, "certainty", "predicted_certainty")))
     accuracy, baseline = (truth == predicted).mean(), max((truth == grade).mean() for grade in GRADES)
     (reported,) = records(read_published(spark, f"{out}/certainty_model", "evaluation"))
     assert reported == pytest.approx({"held_out_rows": len(truth), "accuracy": accuracy, "baseline_accuracy": baseline})

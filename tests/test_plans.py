@@ -55,7 +55,8 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_grouped_by_it(spark, settin
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("nullif(IF(id % 3 = 0, 0, id), 1) AS key", "uuid() AS wide")
+    numbers = spark.range(0, 90_000, numPartitions=8)
+    rows = numbers.selectExpr("nullif(IF(id % 3 = 0, 0, id), 1) AS key", "uuid() AS wide")
     joined = attach(rows, rows.groupBy("key").count(), ["key"])
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = 0) AS hot_rows"), F.max("wide"))
 

@@ -35,7 +35,7 @@ def test_both_ways_of_matching_keys_agree(spark, odd_tables, monkeypatch, limit)
     monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", limit)
     inputs = Inputs(spark, odd_tables)
 
-    latest = relational.deduplicate(inputs["detections"], DETECTION_KEY, ["ingested_at"])
+    latest = relational.keep_last_wide(inputs["detections"], DETECTION_KEY, ["ingested_at"])
     assert_same(latest, run_sql(LATEST_DETECTIONS, odd_tables))
     shared = relational.with_keys_of(inputs["detections"], inputs["legacy_detections"], DETECTION_KEY)
     expected = run_sql("FROM detections SEMI JOIN legacy_detections USING (station_id, detection_id)", odd_tables)
@@ -45,7 +45,8 @@ def test_both_ways_of_matching_keys_agree(spark, odd_tables, monkeypatch, limit)
 def test_ranks_run_on_across_slices(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(0)
-    rows = [(chance.choice([None, "a", "b", "b", "b"]), chance.choice([None, 1, 1, 1, 2]), number) for number in range(900)]
+    kinds, scores = [None, "a", "b", "b", "b"], [None, 1, 1, 1, 2]
+    rows = [(chance.choice(kinds), chance.choice(scores), number) for number in range(900)]
     order = [F.desc_nulls_last("score"), F.asc("id")]
 
     ranked = paginate(rank_large_groups(spark.createDataFrame(rows, "kind string, score int, id int"), ["kind"], order))
@@ -59,7 +60,8 @@ def test_ranks_run_on_across_slices(spark, settings):
 
 def test_a_reading_serves_from_its_own_instant_for_one_hour(spark):
     start = ago(minutes=90)
-    readings = [reading(start, 1.0), reading(start, None, humidity=2.0, ingested_at=AS_OF), reading(AS_OF, station_id=2)]
+    correction = reading(start, None, humidity=2.0, ingested_at=AS_OF)
+    readings = [reading(start, 1.0), correction, reading(AS_OF, station_id=2)]
     delays = {"before": -1e-6, "at": 0, "hour later": 3600, "too late": 3600.000001, "other station's": 5400}
     detections = [detection(name, start + timedelta(seconds=delay)) for name, delay in delays.items()]
 

@@ -49,7 +49,8 @@ def test_every_page_is_written_with_its_verdict(spark, tmp_path, out):
     result = validate_responses(spark, write_inputs(tmp_path, raw_pages=[*PAGES, failed, failed]), out)
 
     expected = [(number, status, None, 1) for number, status in enumerate(STATUSES.values())]
-    assert values(result, "fetch_id", "page_status", "error_message", "copies") == [*expected, (99, "errors", "slow down", 2)]
+    expected.append((99, "errors", "slow down", 2))
+    assert values(result, "fetch_id", "page_status", "error_message", "copies") == expected
     written = read_published(spark, f"{out}/validated", "pages").where("fetch_id != 99")
     verdicts = {body: "usable" if status == "ok" else "quarantined" for body, status in STATUSES.items()}
     assert dict(values(written, "body", "verdict")) == verdicts
@@ -74,7 +75,8 @@ def test_a_field_of_the_wrong_type_is_null_and_its_page_is_quarantined(spark, tm
 def test_a_missing_breakdown_is_four_zeros(spark):
     ranked = [{"speciesId": "1", "breakdown": None}, {"speciesId": "2", "breakdown": {"uncertain": 3}}]
     rows = decode.top_species(parse_pages(frame(spark, "raw_pages", [page("top_species", ranked)]), "top_species"))
-    assert values(rows, "rank_no", "almost_certain", "uncertain", "detection_count") == [(1, 0, 0, None), (2, 0, 3, None)]
+    counts = values(rows, "rank_no", "almost_certain", "uncertain", "detection_count")
+    assert counts == [(1, 0, 0, None), (2, 0, 3, None)]
 
 
 def test_where_and_why_fetches_end(spark, tmp_path, out):
@@ -93,7 +95,8 @@ def test_where_and_why_fetches_end(spark, tmp_path, out):
     ]
     fetches = accept_pages(spark, write_inputs(tmp_path, raw_pages=pages), out)
 
-    assert values(fetches, "fetch_id", "pages_landed", "end_page", "end_reason", "pages_accepted", "nodes_accepted") == [
+    columns = ("fetch_id", "pages_landed", "end_page", "end_reason", "pages_accepted", "nodes_accepted")
+    assert values(fetches, *columns) == [
         (1, 3, 3, "complete", 2, 4),
         (2, 2, 2, "failed", 0, 0),
         (3, 1, 1, "empty", 1, 0),

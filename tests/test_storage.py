@@ -92,13 +92,15 @@ def test_a_release_is_published_whole_or_not_at_all(spark, out):
     assert read_published(spark, out, "numbers").count() == 1
 
 
-def test_large_histories_are_partitioned_by_day():
-    assert (period_for(10**8), period_for(10**12)) == ("month", "day")
+def test_larger_histories_get_shorter_periods():
+    assert [period_for(size) for size in (10**6, 10**9, 10**12)] == ["year", "month", "day"]
+    assert period_for(10**6, longest="month") == "month"
 
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, **settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session("yarn", **{"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     assert Path(shared_folder(session("local[2]"))).is_dir()

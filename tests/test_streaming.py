@@ -17,7 +17,12 @@ STREAMS = [
     (sync.stream_sync_detections, sync_sql.STREAM_SYNC_DETECTIONS, "detections", ["raw_pages"]),
     (sync.stream_sync_environment, sync_sql.STREAM_SYNC_ENVIRONMENT, "sensor_readings", ["raw_pages"]),
     (rollups.stream_daily_counts, rollups_sql.STREAM_DAILY_COUNTS, "live_daily_counts", ["detections"]),
-    (rollups.stream_environment_hourly, rollups_sql.STREAM_ENVIRONMENT_HOURLY, "live_environment_hourly", ["sensor_readings"]),
+    (
+        rollups.stream_environment_hourly,
+        rollups_sql.STREAM_ENVIRONMENT_HOURLY,
+        "live_environment_hourly",
+        ["sensor_readings"],
+    ),
     (
         rollups.stream_environment_activity,
         rollups_sql.STREAM_ENVIRONMENT_ACTIVITY,
@@ -36,7 +41,7 @@ def shuffled_rows(folder: str, table: str) -> list[dict]:
 
 @pytest.mark.parametrize(("job", "sql", "kept", "streamed"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
 def test_a_batch_that_comes_again_after_a_stop_counts_once(
-    spark, odd_tables, tmp_path, out, break_commit, job, sql, kept, streamed
+    spark, odd_tables, tmp_path, out, break_commit, daily_partitions, job, sql, kept, streamed
 ):
     standing = {"detections", "sensor_readings", "species_meta"} - set(streamed)
     folder = write_inputs(tmp_path, **{table: shuffled_rows(odd_tables, table) for table in standing})

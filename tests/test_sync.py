@@ -8,13 +8,15 @@ from songpost.defaults import AS_OF
 from songpost.jobs import sync
 from songpost.schemas import DETECTIONS
 from songpost.sources.quarantine import Quarantine
+from songpost.sources.stored import read_stored
 from tests.builders import ago, arrow_table, detection, node, page, paged, reading, values, write_inputs
 
 MARK = ago(days=1)
 
 
 def test_the_cut_is_strict_at_the_mark_and_inclusive_at_the_start(spark, tmp_path, out):
-    nodes = [node("after", ago(hours=1)), node("at", MARK), node("before", ago(days=2)), node(None, AS_OF), node("x", "?")]
+    nodes = [node("after", ago(hours=1)), node("at", MARK), node("before", ago(days=2))]
+    nodes += [node(None, AS_OF), node("x", "?")]
     failed = [paged([node("unfinished", AS_OF)], True, fetch_id=9), page("detections", fetch_id=9, page_no=2, body="")]
     folder = write_inputs(
         tmp_path,
@@ -38,7 +40,7 @@ def test_older_files_gain_the_newer_columns(spark, tmp_path, out):
     assert values(table, "species_id", "color", "ingested_at") == [("new", "red", AS_OF), ("old", None, None)]
 
 
-def test_a_later_run_moves_a_corrected_row_and_leaves_other_partitions_alone(spark, tmp_path, out):
+def test_a_later_run_moves_a_corrected_row_and_leaves_other_partitions_alone(spark, tmp_path, out, daily_partitions):
     stored = [detection("wrong", ago(days=100), detection_id="moved"), detection("kept", ago(days=200))]
     first = sync.sync_detections(spark, write_inputs(tmp_path / "monday", detections=stored), out)
     landed = write_inputs(tmp_path / "tuesday", raw_pages=[paged([node("moved", AS_OF, "right")])])
@@ -62,7 +64,9 @@ def test_a_first_load_that_takes_nothing_writes_no_table(spark, tmp_path, out):
     assert not (Path(out) / "detections").exists()
 
 
-@pytest.mark.parametrize(("step", "after"), [("detection_changes", True), ("out/detections", False), ("out/detections", True)])
+@pytest.mark.parametrize(
+    ("step", "after"), [("detection_changes", True), ("out/detections", False), ("out/detections", True)]
+)
 def test_a_stopped_lookback_sync_ends_like_an_unbroken_one(spark, tmp_path, out, break_commit, step, after):
     # The correction lowers the mark, so that a second cut would reach the node that is too old.
     nodes = [node("latest", MARK - timedelta(hours=50)), node("late", ago(days=2)), node("too old", ago(days=4))]
@@ -76,8 +80,9 @@ def test_a_stopped_lookback_sync_ends_like_an_unbroken_one(spark, tmp_path, out,
         ("late", "insert", None),
         ("latest", "update", MARK),
     ]
-    table = sync.sync_detections(spark, write_inputs(tmp_path / "nothing new"), out)
-    assert values(table, "detection_id", "detected_at") == [("late", ago(days=2)), ("latest", MARK - timedelta(hours=50))]
+    table = read_stored(spark, f"{out}/detections")
+    times = dict(values(table, "detection_id", "detected_at"))
+    assert times == {"late": ago(days=2), "latest": MARK - timedelta(hours=50)} and table.count() == 2
 
 
 def test_readings_are_taken_from_the_next_whole_second_up_to_the_present(spark, tmp_path, out):
@@ -89,7 +94,8 @@ def test_readings_are_taken_from_the_next_whole_second_up_to_the_present(spark,
 
 
 def test_a_sensor_table_with_other_columns_is_refused(spark, tmp_path, out):
-    pq.write_table(arrow_table("sensor_readings", [reading(MARK)]).drop_columns("voc"), tmp_path / "sensor_readings.parquet")
+    narrower = arrow_table("sensor_readings", [reading(MARK)]).drop_columns("voc")
+    pq.write_table(narrower, tmp_path / "sensor_readings.parquet")
     with pytest.raises(ValueError, match="voc"):
         sync.sync_environment(spark, str(tmp_path), out)
 
@@ -120,10 +126,12 @@ def test_species_table_refresh(spark, tmp_path, out, stored, detected, listed, e
 
 def test_a_snapshot_is_replaced_at_seven_days_but_never_by_nothing(spark, tmp_path, out):
     ages = {1: ago(days=7, seconds=-1), 2: ago(days=7), 3: ago(days=9), 4: ago(days=9)}
-    stored = [{"station_id": station, "species_id": "old", "week_no": 0, "fetched_at": time} for station, time in ages.items()]
+    old = {"species_id": "old", "week_no": 0}
+    stored = [old | {"station_id": station, "fetched_at": time} for station, time in ages.items()]
     model = [{"speciesId": "new", "weeks": [0.5]}]
     pages = [page("probabilities", model, station_id=station, fetched_at=MARK) for station in range(1, 6)]
     pages += [page("probabilities", [], station_id=3), page("probabilities", station_id=4, body="")]
 
-    table = sync.refresh_probabilities(spark, write_inputs(tmp_path, species_probabilities=stored, raw_pages=pages), out)
+    folder = write_inputs(tmp_path, species_probabilities=stored, raw_pages=pages)
+    table = sync.refresh_probabilities(spark, folder, out)
     assert values(table, "station_id", "species_id") == [(1, "old"), (2, "new"), (3, "old"), (4, "new"), (5, "new")]

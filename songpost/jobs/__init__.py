@@ -1,4 +1,4 @@
-"""Named jobs that write. Each returns its main result as read back from what it wrote.
+"""Named jobs that write. Each returns its main result.
 
 A job never changes its input folder. It keeps versioned tables in `output_dir`, so it can be stopped
 at any point and run again; without an `output_dir` it takes a new folder under `spark.checkpoint.dir`.

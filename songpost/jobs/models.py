@@ -1,5 +1,7 @@
 """Train the models, and publish each together with its results."""
 
+import logging
+
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,8 @@ from songpost.session import cached, output_folder
 from songpost.sources.inputs import Inputs
 from songpost.sources.versions import Release, publish
 
+log = logging.getLogger(__name__)
+
 
 def _saved(model: Model | None, release: Release) -> Model | None:
     """Save the model and load it again, so that what scores is what is published."""
@@ -18,6 +22,10 @@ def _saved(model: Model | None, release: Release) -> Model | None:
     return type(model).load(release.path("model"))
 
 
+def _report(evaluation: DataFrame, release: Release) -> None:
+    log.info("on held-out days: %s", release.write("evaluation", evaluation).first().asDict())
+
+
 def activity_weather_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn daily detections from weather and season; return the held-out days with their predictions."""
     inputs = Inputs(spark, input_dir)
@@ -28,7 +36,7 @@ def activity_weather_model(spark: SparkSession, input_dir: str, output_dir: str
     ):
         model = _saved(daily_activity.fit(days), release)
         predictions = release.write("predictions", daily_activity.predict(model, days))
-        release.write("evaluation", daily_activity.evaluate(predictions))
+        _report(daily_activity.evaluate(predictions), release)
     return predictions
 
 
@@ -40,7 +48,7 @@ def certainty_model(spark: SparkSession, input_dir: str, output_dir: str | None
     ):
         model = _saved(certainty.fit(examples), release)
         predictions = release.write("predictions", certainty.predict(model, examples))
-        release.write("evaluation", certainty.evaluate(predictions))
+        _report(certainty.evaluate(predictions), release)
     return predictions
 
 

@@ -2,4 +2,6 @@
 
 Most take `by`, the columns that set one station apart; `by=()` gives one result for all rows.
 Text sorts by code point, nulls come last, and a null species or name is a value of its own.
+
+They are lazy, except for the few that measure or checkpoint their input to choose a safe plan.
 """

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songpost.defaults import PER_STATION, YEAR_DAYS
@@ -27,7 +27,7 @@ MEANS = {
 _ACTIVITY = ("detection_count", "species_richness")
 
 
-def _means(readings: DataFrame, *key) -> DataFrame:
+def _means(readings: DataFrame, *key: Column | str) -> DataFrame:
     means = (F.avg(measure).alias(name) for name, measure in MEANS.items())
     fahrenheit = celsius_to_fahrenheit(F.avg("temperature")).alias("avg_temp_f")
     return readings.groupBy(*key).agg(F.count("*").alias("readings"), *means, fahrenheit)

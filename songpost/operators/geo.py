@@ -30,8 +30,13 @@ def search(points: DataFrame, genus: str | None = None, limit: int | None = None
 
 
 def _extent() -> list[Column]:
-    corners = (edge(axis).alias(f"{edge.__name__}_{axis}") for axis in ("lon", "lat") for edge in (F.min, F.max))
-    return [F.count("*").alias("points"), *corners]
+    return [
+        F.count("*").alias("points"),
+        F.min("lon").alias("min_lon"),
+        F.max("lon").alias("max_lon"),
+        F.min("lat").alias("min_lat"),
+        F.max("lat").alias("max_lat"),
+    ]
 
 
 def bounds(points: DataFrame) -> DataFrame:

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from songpost.functions.times import in_utc
-from songpost.session import checkpoint
+from songpost.session import SHUFFLE_SETTING, checkpoint
 
 # Keys are ids or their hashes, so this many take some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
 # A smaller group is no burden to one task, whatever its share.
 HOT_GROUP_ROWS = 50_000
-_SKEW_BUCKETS = 2**14
 
 
 def within_days(time_column: str, as_of: datetime, days: int) -> Column:
@@ -60,8 +59,9 @@ def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Data
     repeat to broadcast them, no key is known to be unique.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*key))
-    repeats, size = hashed.groupBy("_hash").count().where("count > 1").select("_hash"), Observation()
-    repeats = checkpoint(repeats.observe(size, F.count("*").alias("keys")))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    size = Observation()
+    repeats = checkpoint(repeated.observe(size, F.count("*").alias("keys")))
     if size.get["keys"] > MAX_BROADCAST_KEYS:
         return rows.limit(0), rows
     unique, rest = (hashed.join(F.broadcast(repeats), "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
@@ -98,9 +98,10 @@ def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
 
 def is_skewed(rows: DataFrame, key: Sequence[str]) -> bool:
     """Whether a shuffle by `key` would give one task many rows, and many times its share."""
-    loads = rows.groupBy(F.pmod(F.xxhash64(*key), _SKEW_BUCKETS)).count()
+    tasks = max(1_000, int(rows.sparkSession.conf.get(SHUFFLE_SETTING)))
+    loads = rows.groupBy(F.pmod(F.xxhash64(*key), tasks)).count()
     heaviest, total = loads.agg(F.max("count"), F.sum("count")).first()
-    return total is not None and heaviest > max(HOT_GROUP_ROWS, 10 * total / _SKEW_BUCKETS)
+    return total is not None and heaviest > max(HOT_GROUP_ROWS, 10 * total / tasks)
 
 
 def with_group_total(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:

@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+# Rows take several times their Parquet size once they are shuffled.
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 32 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 SETTINGS = {
     # Split a hot join key even where the next operator must shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -37,6 +42,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
+    """Replace Spark's 200 shuffle partitions by one per core or per slice of the input, whichever is more."""
+    if spark.conf.get(SHUFFLE_SETTING, None) is None:
+        slices = min(input_bytes() // INPUT_BYTES_PER_SHUFFLE_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_SETTING, max(spark.sparkContext.defaultParallelism, slices))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

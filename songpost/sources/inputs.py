@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from songpost import schemas
-from songpost.session import configure
+from songpost.session import configure, size_shuffles
 from songpost.sources.files import Location
 
 
@@ -20,6 +20,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = folder
+        size_shuffles(spark, lambda: Location(spark, folder).size())
 
     def __getitem__(self, name: str) -> DataFrame:
         """A missing table has no rows, and a column that older files lack is null."""

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from songpost.functions.times import in_utc, utc_date
 from songpost.schemas import TIMESTAMP
+from songpost.sources.files import Location
 from songpost.sources.inputs import no_rows
 from songpost.sources.versions import Version, VersionedFolder, new_write_id
 
@@ -86,17 +87,26 @@ class StoredTable:
         """Rewrite only the partitions in which `touched` has a time.
 
         `merge` gets their stored rows and returns their new content; a partition left without rows
-        is dropped from the table.
+        is dropped from the table. A table that has outgrown its period is rewritten whole, once.
         """
         base = self.folder.current()
-        period = base.notes.get("period", self._period)
-        stale = self._parts_of(touched, period) & base.parts.keys() if base.parts else set()
+        period = self._fitting_period(base)
+        stale = set(base.parts)
+        if period == base.notes.get("period"):
+            stale &= self._parts_of(touched, period)
         kept = {part: write for part, write in base.parts.items() if part not in stale}
         written = self._write(merge(self._scan(base, stale)), period)
         if strays := written.keys() & kept.keys():
             raise ValueError(f"the merge has rows in partitions that it did not read: {sorted(strays)}")
         self.folder.commit(base, kept | written, period=period, load=load)
 
+    def _fitting_period(self, version: Version) -> Period:
+        period = version.notes.get("period", self._period)
+        if period == "day":
+            return period
+        size = sum(Location(self.spark, path).size() for path in self.folder.paths(version, version.parts))
+        return period_for(size, longest=period)
+
     def _parts_of(self, rows: DataFrame, period: Period) -> set[str]:
         # One value per day at most, however many rows there are.
         starts = rows.select(self._period_start(period).cast("string")).distinct().collect()

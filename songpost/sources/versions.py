@@ -12,7 +12,6 @@ keeps the version it opened. A path takes one writer at a time.
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -42,12 +41,14 @@ class VersionedFolder:
         return self._file(1).exists()
 
     def current(self) -> Version:
-        # Versions are numbered without gaps, so the latest is found without listing a stream's many.
-        beyond = 1
-        while self._file(beyond).exists():
-            beyond *= 2
-        first_free = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._file(n).exists())
-        return self._read(first_free - 1)
+        """The latest version. Numbers have no gaps, so bisection finds it without listing a stream's many."""
+        taken, free = 0, 1
+        while self._file(free).exists():
+            taken, free = free, 2 * free
+        while free - taken > 1:
+            middle = (taken + free) // 2
+            taken, free = (middle, free) if self._file(middle).exists() else (taken, middle)
+        return self._read(taken)
 
     def commit(self, base: Version, parts: dict[str, str], **notes: str | None) -> None:
         """Make `parts` the version after `base`. Fails if another writer has done so first."""

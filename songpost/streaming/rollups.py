@@ -14,7 +14,7 @@ from songpost.functions.units import celsius_to_fahrenheit
 from songpost.operators import activity
 from songpost.operators.relational import union_evolving
 from songpost.sources.stored import StoredTable, period_for
-from songpost.streaming.run import StreamRun
+from songpost.streaming.run import StreamRun, same_stream
 
 
 def _accumulate(
@@ -25,7 +25,10 @@ def _accumulate(
     table = StoredTable(run.spark, f"{run.output_dir}/{name}", combine(stream).schema, time_column, period)
 
     def add(batch: DataFrame, load: str) -> None:
-        if table.last_load() != load:
+        last_load = table.last_load()
+        if last_load and not same_stream(last_load, load):
+            raise RuntimeError(f"{name} was built from another checkpoint, so its rows would be counted twice")
+        if last_load != load:
             table.update(batch, lambda stored: combine(stored.select(batch.columns).union(batch)), load)
 
     run.for_each_batch(stream, add)

@@ -55,6 +55,16 @@ class StreamRun:
             query.stop()
 
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, str], None], mode: str = "append") -> None:
-        """Call `apply(batch, load)` per batch. After a stop, the last batch may come again as the same `load`."""
-        writer = stream.writeStream.outputMode(mode)
-        self.run(writer.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}")))
+        """Call `apply(batch, load)` per batch. After a stop, the last batch may come again as the same `load`.
+
+        A load is named `<stream id>_<batch number>`; the id stays the same as long as the checkpoint does.
+        """
+
+        def named(batch: DataFrame, number: int) -> None:
+            apply(batch, f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}_{number}")
+
+        self.run(stream.writeStream.outputMode(mode).foreachBatch(named))
+
+
+def same_stream(load: str, other: str) -> bool:
+    return load.partition("_")[0] == other.partition("_")[0]

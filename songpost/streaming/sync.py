@@ -1,5 +1,9 @@
 """Streams that keep the stored series themselves."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +41,21 @@ def stream_sync_environment(
     return _stream_sync(StreamRun(spark, "sync_environment", input_dir, output_dir, every), READINGS)
 
 
+def _thin_out(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Keep the first row per key of each Arrow batch, where it is read.
+
+    A streaming `dropDuplicates` has no step before its shuffle, so all copies of a row would go to one task.
+    """
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return rows.mapInArrow(first_rows, rows.schema)
+
+
 def stream_dedup(
     spark: SparkSession,
     input_dir: str,
@@ -54,11 +73,12 @@ def stream_dedup(
     run = StreamRun(spark, "dedup", input_dir, output_dir, every)
     stream = run.read("detections", *DETECTION_KEY, "detected_at", "species_id", "confidence", "ingested_at")
     delay = F.unix_micros("ingested_at") - F.unix_micros("detected_at")
-    on_time = stream.where(delay <= late_hours * HOUR_SECONDS * 10**6)
+    key = list(DETECTION_KEY)
+    on_time = _thin_out(stream.where(delay <= late_hours * HOUR_SECONDS * 10**6), key)
     if forget_after:
-        unique = on_time.withWatermark("ingested_at", forget_after).dropDuplicatesWithinWatermark(list(DETECTION_KEY))
+        unique = on_time.withWatermark("ingested_at", forget_after).dropDuplicatesWithinWatermark(key)
     else:
-        unique = on_time.dropDuplicates(list(DETECTION_KEY))
+        unique = on_time.dropDuplicates(key)
 
     path = f"{run.output_dir}/unique_detections"
     run.run(unique.writeStream.format("parquet").option("path", path))

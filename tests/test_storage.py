@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from songpost.schemas import DETECTIONS, TABLES
-from songpost.session import shared_folder
+from songpost.session import SHUFFLE_SETTING, shared_folder, size_shuffles
 from songpost.sources.imports import read_response_files, read_station_caches
 from songpost.sources.inputs import Inputs
 from songpost.sources.stored import StoredTable, period_for
@@ -97,6 +97,25 @@ def test_larger_histories_get_shorter_periods():
     assert period_for(10**6, longest="month") == "month"
 
 
+def test_a_table_that_outgrows_its_period_is_cut_finer(spark, out, monkeypatch):
+    table = StoredTable(spark, out, DETECTIONS, "detected_at", "year")
+    table.replace(frame(spark, "detections", [*HISTORY, detection(time=at("2024-06-01T00:00"))]))
+    assert len(table.folder.current().parts) == 2
+
+    monkeypatch.setattr("songpost.sources.stored.MIN_PARTITION_BYTES", 1)
+    table.update(frame(spark, "detections", HISTORY[:1]), lambda stored: stored)
+    assert len(table.folder.current().parts) == table.read().count() == 5
+
+
+def test_shuffles_are_sized_to_the_input_unless_the_session_has_its_own_number(spark, settings):
+    settings({SHUFFLE_SETTING: "5"})
+    size_shuffles(spark, lambda: 2**40)
+    assert spark.conf.get(SHUFFLE_SETTING) == "5"
+    spark.conf.unset(SHUFFLE_SETTING)
+    size_shuffles(spark, lambda: 2**40)
+    assert spark.conf.get(SHUFFLE_SETTING) == "32768"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, **settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

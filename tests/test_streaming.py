@@ -1,6 +1,7 @@
 """Streams end with the same table for any order and batching of their rows, and across stops."""
 
 import random
+import shutil
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -64,6 +65,14 @@ def test_a_replayed_file_is_not_counted_again(spark, tmp_path, out):
         assert values(rollups.stream_daily_counts(spark, folder, out), "detection_count") == [1]
 
 
+def test_a_rollup_is_not_added_to_from_a_new_checkpoint(spark, tmp_path, out):
+    folder = write_inputs(tmp_path, detections=[detection()])
+    rollups.stream_daily_counts(spark, folder, out)
+    shutil.copytree(f"{out}/live_daily_counts", tmp_path / "restored" / "live_daily_counts")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        rollups.stream_daily_counts(spark, folder, str(tmp_path / "restored"))
+
+
 def test_detections_wait_for_a_lagging_sensor_stream(spark, odd_tables, tmp_path, out):
     folder = land(tmp_path, "detections", shuffled_rows(odd_tables, "detections"))
     (tmp_path / "sensor_readings.parquet").mkdir()

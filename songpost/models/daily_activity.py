@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from songpost.functions.times import utc_date
 from songpost.models.holdout import is_held_out
-from songpost.operators.environment import with_daily_count
+from songpost.operators.environment import sensor_days, with_daily_count
 
 # The weather measures used, and the departure from a station's normal that counts as one unit.
-WEATHER_UNITS = {"temperature": 10.0, "humidity": 20.0, "barometric_pressure": 10.0}
+WEATHER_UNITS = {"avg_temperature": 10.0, "avg_humidity": 20.0, "avg_pressure": 10.0}
 
 # Beyond this many units a departure is taken to be a sensor fault, and counts no further.
 MAX_DEPARTURE = 2.5
@@ -28,43 +27,47 @@ NEARBY_DAYS = 15
 # ... and its overall mean weighs as much as this many of them.
 PRIOR_DAYS = 10
 
+# A day with more than this many times a station's typical count, such as an upload sent over and over,
+# is learnt as having that many. It would otherwise lift the level of all the days around it.
+BURST_FACTOR = 20
+
 
 def examples(readings: DataFrame, detections: DataFrame) -> DataFrame:
-    """Each sensor day with its median weather, which spikes do not move, and its `detection_count`.
+    """Each sensor day with its mean weather and its `detection_count`.
 
     `known_count` is that count on training days and null on held-out ones. All features are made from
     it, so nothing of a held-out day's detections reaches the model.
     """
-    days = readings.groupBy("station_id", utc_date("read_at").alias("activity_date")).agg(
-        *(F.percentile_approx(name, 0.5, 100).alias(name) for name in WEATHER_UNITS)
-    )
-    counted = with_daily_count(days.where("temperature IS NOT NULL"), detections)
+    counted = with_daily_count(sensor_days(readings).select("station_id", "activity_date", *WEATHER_UNITS), detections)
     return counted.withColumn("known_count", F.when(~is_held_out("activity_date"), F.col("detection_count")))
 
 
 def _mean_of_other_days(window: WindowSpec, prior: Column, prior_days: float) -> Column:
-    """The mean known count of the window's other days, drawn towards `prior`."""
-    total = F.coalesce(F.sum("known_count").over(window), F.lit(0)) - F.coalesce("known_count", F.lit(0))
-    days = F.count("known_count").over(window) - F.isnotnull("known_count").cast("int")
+    """The mean label of the window's other days, drawn towards `prior`."""
+    total = F.zeroifnull(F.sum("label").over(window)) - F.zeroifnull("label")
+    days = F.count("label").over(window) - F.isnotnull("label").cast("int")
     return (total + prior * prior_days) / (days + prior_days)
 
 
 def with_features(examples: DataFrame) -> DataFrame:
-    """Add the `baseline` to beat, the log of the station's level as `offset`, and the `features`."""
+    """Add the `baseline` to beat, the `label` to learn, the station's log level as `offset`, and the `features`."""
     (network_mean,) = examples.agg(F.avg("known_count")).first()
     station = Window.partitionBy("station_id")
+    burst = F.ceil(BURST_FACTOR * F.exp(F.avg(F.log1p("known_count")).over(station)))
+    days = examples.withColumn("label", F.when(F.col("known_count") > burst, burst).otherwise(F.col("known_count")))
+
     nearby = station.orderBy(F.unix_date("activity_date")).rangeBetween(-NEARBY_DAYS, NEARBY_DAYS)
     overall = _mean_of_other_days(station, F.lit(network_mean or 1.0), 0.5)
     level = _mean_of_other_days(nearby, overall, PRIOR_DAYS)
 
     def departure(name: str, window: WindowSpec) -> Column:
-        normal = F.avg(F.when(F.isnotnull("known_count"), F.col(name))).over(window)
-        units = F.coalesce((F.col(name) - normal) / WEATHER_UNITS[name], F.lit(0.0))
+        normal = F.avg(F.when(F.isnotnull("label"), F.col(name))).over(window)
+        units = F.zeroifnull((F.col(name) - normal) / WEATHER_UNITS[name])
         return F.greatest(F.lit(-MAX_DEPARTURE), F.least(units, F.lit(MAX_DEPARTURE)))
 
     season = F.dayofyear("activity_date") * (2 * math.pi / 365.25)
     departures = (departure(name, window) for name in WEATHER_UNITS for window in (station, nearby))
-    return examples.withColumns(
+    return days.withColumns(
         {
             "baseline": F.coalesce(F.avg("known_count").over(station), F.lit(network_mean)),
             "offset": F.log(level),
@@ -75,12 +78,10 @@ def with_features(examples: DataFrame) -> DataFrame:
 
 def fit(days: DataFrame) -> GeneralizedLinearRegressionModel | None:
     """`None` if no training day has a detection."""
-    if days.where("known_count > 0").isEmpty():
+    if days.where("label > 0").isEmpty():
         return None
-    regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="known_count", offsetCol="offset", regParam=0.01, tol=1e-3
-    )
-    return regression.fit(days.where("known_count IS NOT NULL"))
+    regression = GeneralizedLinearRegression(family="poisson", offsetCol="offset", regParam=0.01, tol=1e-3)
+    return regression.fit(days.where("label IS NOT NULL"))
 
 
 def predict(model: GeneralizedLinearRegressionModel | None, days: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from songpost.functions.times import hour_start, utc_date
 from songpost.functions.units import celsius_to_fahrenheit
 from songpost.operators import activity
 from songpost.operators.relational import union_evolving
-from songpost.sources.stored import StoredTable, period_for
 from songpost.streaming.run import StreamRun, same_stream
 
 
@@ -21,8 +20,7 @@ def _accumulate(
     run: StreamRun, stream: DataFrame, combine: Callable[[DataFrame], DataFrame], name: str, time_column: str
 ) -> DataFrame:
     """Keep `combine(all rows of the stream)` in a table, given that `combine` also takes its own results."""
-    period = period_for(run.inputs.size("detections", "sensor_readings"))
-    table = StoredTable(run.spark, f"{run.output_dir}/{name}", combine(stream).schema, time_column, period)
+    table = run.table(name, combine(stream).schema, time_column)
 
     def add(batch: DataFrame, load: str) -> None:
         last_load = table.last_load()

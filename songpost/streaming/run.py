@@ -4,12 +4,13 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from songpost import schemas
 from songpost.session import output_folder
 from songpost.sources.files import Location
 from songpost.sources.inputs import Inputs
+from songpost.sources.stored import StoredTable, period_for
 from songpost.sources.versions import VersionedFolder, publish, published_path
 
 # A backlog is worked off in this many batches, or in more if they would be too large.
@@ -46,13 +47,10 @@ class StreamRun:
                 rows.write.option("maxRecordsPerFile", rows_per_file).parquet(release.path("files"))
         return published_path(self.spark, replay, "files")
 
-    def run(self, writer: DataStreamWriter) -> None:
-        trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{self._folder}/checkpoint").trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    def table(self, name: str, schema: StructType, time_column: str | None = None) -> StoredTable:
+        """The output table that the job keeps."""
+        period = period_for(self.inputs.size("detections", "sensor_readings"))
+        return StoredTable(self.spark, f"{self.output_dir}/{name}", schema, time_column, period)
 
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, str], None], mode: str = "append") -> None:
         """Call `apply(batch, load)` per batch. After a stop, the last batch may come again as the same `load`.
@@ -63,7 +61,13 @@ class StreamRun:
         def named(batch: DataFrame, number: int) -> None:
             apply(batch, f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}_{number}")
 
-        self.run(stream.writeStream.outputMode(mode).foreachBatch(named))
+        trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
+        writer = stream.writeStream.outputMode(mode).foreachBatch(named).trigger(**trigger)
+        query = writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def same_stream(load: str, other: str) -> bool:

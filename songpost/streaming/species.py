@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songpost.operators.species import earliest, most_detected
-from songpost.sources.stored import StoredTable
 from songpost.streaming.run import StreamRun
 
 
 def _publish_state(run: StreamRun, state: DataFrame, present: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
-    table = StoredTable(run.spark, f"{run.output_dir}/{name}", present(state).schema)
+    table = run.table(name, present(state).schema)
     run.for_each_batch(state, lambda batch, load: table.replace(present(batch), load), mode="complete")
     return table.read()
 

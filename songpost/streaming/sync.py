@@ -1,15 +1,13 @@
 """Streams that keep the stored series themselves."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songpost.functions.times import HOUR_SECONDS
 from songpost.jobs.series import DETECTIONS, READINGS, Series, SeriesStore
+from songpost.operators.relational import keep_last, with_keys_of
 from songpost.schemas import DETECTION_KEY, RAW_PAGES
+from songpost.session import cached
 from songpost.sources.inputs import no_rows
 from songpost.streaming.run import StreamRun
 
@@ -41,21 +39,6 @@ def stream_sync_environment(
     return _stream_sync(StreamRun(spark, "sync_environment", input_dir, output_dir, every), READINGS)
 
 
-def _thin_out(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Keep the first row per key of each Arrow batch, where it is read.
-
-    A streaming `dropDuplicates` has no step before its shuffle, so all copies of a row would go to one task.
-    """
-
-    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].to_numpy())
-
-    return rows.mapInArrow(first_rows, rows.schema)
-
-
 def stream_dedup(
     spark: SparkSession,
     input_dir: str,
@@ -66,20 +49,23 @@ def stream_dedup(
 ) -> DataFrame:
     """Append each detection to a table once, leaving out rows stored more than `late_hours` after they were heard.
 
-    A correction can bring an id back at any time, so the state keeps every key, and nothing else.
-    `forget_after="30 days"` bounds it with a watermark, at a price: an id that returns later passes
-    again, and a station that lags further behind the others loses rows.
+    A correction can bring an id back at any time, so each batch is checked against the keys of the whole
+    table. `forget_after="30 days"` checks it against watermarked state instead. That is cheaper per batch,
+    but an id that returns later passes again, and a station that lags further behind the others loses rows.
     """
     run = StreamRun(spark, "dedup", input_dir, output_dir, every)
-    stream = run.read("detections", *DETECTION_KEY, "detected_at", "species_id", "confidence", "ingested_at")
-    delay = F.unix_micros("ingested_at") - F.unix_micros("detected_at")
-    key = list(DETECTION_KEY)
-    on_time = _thin_out(stream.where(delay <= late_hours * HOUR_SECONDS * 10**6), key)
+    key, stored_at = list(DETECTION_KEY), F.unix_micros("ingested_at")
+    stream = run.read("detections", *key, "detected_at", "species_id", "confidence", "ingested_at")
+    stream = stream.where(stored_at - F.unix_micros("detected_at") <= late_hours * HOUR_SECONDS * 10**6)
+    table = run.table("unique_detections", stream.schema, "ingested_at")
     if forget_after:
-        unique = on_time.withWatermark("ingested_at", forget_after).dropDuplicatesWithinWatermark(key)
-    else:
-        unique = on_time.dropDuplicates(key)
+        stream = stream.withWatermark("ingested_at", forget_after).dropDuplicatesWithinWatermark(key)
+
+    def append_unseen(batch: DataFrame, load: str) -> None:
+        with cached(keep_last(batch, key, [-stored_at])) as firsts:
+            if firsts.count() and table.last_load() != load:
+                new = firsts if forget_after else firsts.join(with_keys_of(table.read(), firsts, key), key, "left_anti")
+                table.update(firsts, lambda stored: stored.unionByName(new), load)
 
-    path = f"{run.output_dir}/unique_detections"
-    run.run(unique.writeStream.format("parquet").option("path", path))
-    return spark.read.schema(stream.schema).parquet(path)
+    run.for_each_batch(stream, append_unseen)
+    return table.read()

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from songpost.jobs import models
-from songpost.models import poisson
+from songpost.models import daily_activity, poisson
 from songpost.plans.activity_sql import LOCAL_HOURS
 from songpost.plans.environment import count_trend_fit
 from songpost.plans.shared_sql import DETECTION_DATE, LATEST_DETECTIONS, SENSOR_DAYS
@@ -100,6 +100,17 @@ def test_the_activity_model_beats_the_station_mean_without_seeing_held_out_days(
     assert_same(blind_predictions.drop("detection_count"), predictions.drop("detection_count"))
 
 
+def test_a_burst_of_copies_does_not_lift_the_days_around_it(spark, sample_tables, tmp_path):
+    busiest = f"FROM ({COUNTED_DAYS}) WHERE day(activity_date) % 5 > 0 ORDER BY detection_count DESC, 1, 2 LIMIT 1"
+    (day,) = run_sql(busiest, sample_tables).to_pylist()
+    copy = detection(time=at(f"{day['activity_date']}T06:00"), station_id=day["station_id"])
+    detections, readings = rows_of(sample_tables, "detections"), rows_of(sample_tables, "sensor_readings")
+    folder = write_inputs(tmp_path, detections=detections + [copy] * (len(detections) // 2), sensor_readings=readings)
+
+    errors = daily_activity.evaluate(models.activity_weather_model(spark, folder)).first()
+    assert errors.model_error <= 0.95 * errors.baseline_error
+
+
 def test_activity_is_predicted_from_one_training_day_for_a_station_without_any(spark, tmp_path):
     training, held_out = at("2025-05-09T12:00"), at("2025-05-10T12:00")
     readings = [reading(training), reading(held_out, 1e300), reading(held_out, station_id=2)]

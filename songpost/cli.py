@@ -23,6 +23,13 @@ _MODULES = (
     *(sync_streams, rollups, species_streams),
 )
 
+_OPTION_HELP = {
+    "output_dir": "the folder of the tables that the job keeps (default: a new one under spark.checkpoint.dir)",
+    "as_of": "the present, in ISO 8601 (default: now)",
+    "every": 'keep running, and look for new files at this interval, such as "1 minute"',
+    "quarantine_dir": "file the bad pages in this folder",
+}
+
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session and an input folder, by name."""
@@ -45,12 +52,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("input_dir", help="the folder of the input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder instead of showing it")
         for option in list(inspect.signature(function).parameters.values())[2:]:
-            flag = "--" + option.name.replace("_", "-")
-            if option.name == "as_of":
-                command.add_argument(flag, type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
-            else:
-                kind, *_ = get_args(option.annotation) or [option.annotation]
-                command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
+            kind, *_ = get_args(option.annotation) or [option.annotation]
+            command.add_argument(
+                "--" + option.name.replace("_", "-"),
+                type=datetime.fromisoformat if kind is datetime else kind,
+                default=datetime.now(UTC) if kind is datetime else option.default,
+                help=_OPTION_HELP.get(option.name, "default: %(default)s"),
+            )
     return parser
 
 

@@ -79,10 +79,11 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
 
 
 def land(folder: Path, name: str, rows: list[dict]) -> str:
-    """Add a file to a table that is a folder of files."""
+    """Add a file to a table that is a folder of files. It stays hidden until it is complete."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(name, rows), table / ".landing")
+    (table / ".landing").rename(table / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -9,6 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from songpost.defaults import AS_OF
+from songpost.sources.stored import read_stored
+from songpost.sources.versions import VersionedFolder
 from songpost.streaming import rollups, rollups_sql, species, species_sql, sync, sync_sql
 from tests.builders import ago, detection, land, records, values, write_inputs
 from tests.compare import assert_same, run_sql
@@ -73,6 +77,28 @@ def test_a_rollup_is_not_added_to_from_a_new_checkpoint(spark, tmp_path, out):
         rollups.stream_daily_counts(spark, folder, str(tmp_path / "restored"))
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, tmp_path, out):
+    folder, table = land(tmp_path, "detections", [detection()]), VersionedFolder(spark, f"{out}/live_daily_counts")
+
+    def count_at(version: int) -> list[int]:
+        deadline = time.monotonic() + 120
+        while table.current().number < version and time.monotonic() < deadline and not job.done():
+            time.sleep(0.2)
+        return values(read_stored(spark, table.path), "detection_count")
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(rollups.stream_daily_counts, spark, folder, out, every="200 milliseconds")
+        try:
+            assert count_at(1) == [1]
+            land(tmp_path, "detections", [detection()] * 2)
+            assert count_at(2) == [3]
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert values(job.result(), "detection_count") == [3]
+
+
 def test_detections_wait_for_a_lagging_sensor_stream(spark, odd_tables, tmp_path, out):
     folder = land(tmp_path, "detections", shuffled_rows(odd_tables, "detections"))
     (tmp_path / "sensor_readings.parquet").mkdir()

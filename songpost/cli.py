@@ -9,17 +9,17 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songpost.jobs import landing, models, report, sync
+from songpost.jobs import landing, models, report, responses, sync
 from songpost.jobs import site as site_jobs
 from songpost.jobs import upkeep as upkeep_jobs
-from songpost.plans import activity, environment, responses, site, species, upkeep
+from songpost.plans import activity, environment, site, species, upkeep
 from songpost.streaming import rollups
 from songpost.streaming import species as species_streams
 from songpost.streaming import sync as sync_streams
 
 _MODULES = (
-    *(report, sync, landing, upkeep_jobs, site_jobs, models),
-    *(species, activity, environment, responses, upkeep, site),
+    *(report, sync, landing, responses, upkeep_jobs, site_jobs, models),
+    *(species, activity, environment, upkeep, site),
     *(sync_streams, rollups, species_streams),
 )
 
@@ -27,7 +27,6 @@ _OPTION_HELP = {
     "output_dir": "the folder of the tables that the job keeps (default: a new one under spark.checkpoint.dir)",
     "as_of": "the present, in ISO 8601 (default: now)",
     "every": 'keep running, and look for new files at this interval, such as "1 minute"',
-    "quarantine_dir": "file the bad pages in this folder",
 }
 
 

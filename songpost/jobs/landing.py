@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from songpost.operators import paging
 from songpost.session import cached, output_folder
 from songpost.sources.inputs import Inputs
-from songpost.sources.responses import PAGE_KEY, check_pages, distinct_pages, parse_paging
+from songpost.sources.responses import PAGE_KEY, check_pages, distinct_pages, of_kind, parse_paging
 from songpost.sources.versions import publish
 
 
@@ -25,7 +25,7 @@ def validate_responses(spark: SparkSession, input_dir: str, output_dir: str | No
 
 def accept_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find where and why each paged fetch ends, and write the pages that count."""
-    landed = Inputs(spark, input_dir)["raw_pages"].where(F.col("kind").isin(*paging.PAGE_LIMITS))
+    landed = of_kind(Inputs(spark, input_dir)["raw_pages"], *paging.PAGE_LIMITS)
     # Reduced to a few numbers first, so that finding the ends shuffles no bodies.
     facts = paging.paging_facts(parse_paging(landed)).distinct()
     with cached(facts), publish(spark, f"{output_folder(spark, output_dir)}/accepted") as release:

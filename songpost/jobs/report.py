@@ -97,14 +97,15 @@ def _sync_all(spark: SparkSession, input_dir: str, output_dir: str, as_of: datet
     def detections_then_species() -> tuple[DataFrame, DataFrame]:
         return sync.sync_detections(spark, input_dir, output_dir), sync.sync_species_meta(spark, input_dir, output_dir)
 
-    overviews = Inputs(spark, input_dir)["station_overviews"]
-    (detections, species_meta), readings, probabilities = run_together(
+    inputs = Inputs(spark, input_dir)
+    (detections, species_meta), readings, probabilities, _ = run_together(
         spark,
         detections_then_species,
         lambda: sync.sync_environment(spark, input_dir, output_dir, as_of),
         lambda: sync.refresh_probabilities(spark, input_dir, output_dir, as_of),
+        lambda: sync.quarantine_species_pages(inputs, output_dir),
     )
-    return StationData(overviews, detections, readings, species_meta, probabilities)
+    return StationData(inputs["station_overviews"], detections, readings, species_meta, probabilities)
 
 
 def daily_refresh(

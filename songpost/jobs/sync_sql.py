@@ -1,8 +1,8 @@
 """What the jobs of `sync` return on their first run, in DuckDB SQL."""
 
 from songpost import schemas
+from songpost.jobs import responses_sql as decoded
 from songpost.jobs.landing_sql import judged_pages
-from songpost.plans import responses_sql as decoded
 from songpost.plans.shared_sql import LATEST_DETECTIONS, NEWEST_PAGE_FIRST, PRESENT, WEEK_START, newest_pages
 from songpost.plans.upkeep_sql import DETECTION_MARKS, STATION_STARTS
 

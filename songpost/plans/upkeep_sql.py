@@ -1,6 +1,6 @@
 """What the queries of `upkeep` return, in DuckDB SQL."""
 
-from songpost.plans.responses_sql import DECODE_DETECTIONS, DECODE_TOP_SPECIES, REPORTED_DAYS
+from songpost.jobs.responses_sql import DECODE_DETECTIONS, DECODE_TOP_SPECIES, REPORTED_DAYS
 from songpost.plans.shared_sql import DETECTION_DATE, instant, newest_pages
 
 DETECTION_MARKS = "SELECT station_id, max(detected_at) AS mark FROM detections GROUP BY ALL"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from songpost.schemas import INT, RAW_PAGES, STRING, record
 from songpost.sources.files import Location
 from songpost.sources.inputs import no_rows
+from songpost.sources.responses import check_pages
 from songpost.sources.versions import VersionedFolder, publish, published_path
 
 # A rejected page has its body as landed and no `node_no`; a rejected node has its fields as JSON.
@@ -13,11 +14,16 @@ REJECTS = record(RAW_PAGES, node_no=INT, reason=STRING, error_message=STRING)
 
 
 def page_rejects(pages: DataFrame) -> DataFrame:
-    """The parsed pages that are bad, or that are good but lost a field to its type."""
+    """The checked pages that are bad, or that are good but lost a field to its type."""
     fields = {"node_no": F.expr("CAST(NULL AS int)"), "reason": F.expr("IF(mistyped, 'mistyped', page_status)")}
     return pages.where("page_status != 'ok' OR mistyped").withColumns(fields).select(REJECTS.names)
 
 
+def bad_pages(raw_pages: DataFrame) -> DataFrame:
+    """Each bad one among landed pages, once. They are checked where they are read, so no good page is shuffled."""
+    return page_rejects(check_pages(raw_pages)).distinct()
+
+
 def node_rejects(nodes: DataFrame, kind: str, reason: Column) -> DataFrame:
     """The decoded nodes for which `reason` is not null."""
     fields = {

@@ -82,15 +82,19 @@ _PAGING_DATA = f"struct<station: struct<detections: {_PAGING}, sensors: struct<e
 _ANY_OBJECT = "struct<>"
 
 
+def of_kind(raw_pages: DataFrame, *kinds: str) -> DataFrame:
+    return raw_pages.where(F.col("kind").isin(*kinds))
+
+
 def distinct_pages(raw_pages: DataFrame) -> DataFrame:
     """Each page once, with the number of `copies` that landed."""
     rest = [F.expr(f"first({name}) AS {name}") for name in raw_pages.columns if name not in PAGE_KEY]
     return raw_pages.groupBy(*PAGE_KEY).agg(*rest, F.count("*").alias("copies"))
 
 
-def fingerprint(raw_pages: DataFrame, kind: str) -> str:
-    """A name for the set of landed pages of one kind, whatever their order, files and copies."""
-    hashes = raw_pages.where(F.col("kind") == kind).select(F.xxhash64(*PAGE_ORDER).alias("page"))
+def fingerprint(raw_pages: DataFrame) -> str:
+    """A name for a set of landed pages, whatever their order, files and copies."""
+    hashes = raw_pages.select(F.xxhash64(*PAGE_ORDER).alias("page"))
     name = "format_string('%d-pages-%x', count(DISTINCT page), zeroifnull(bit_xor(DISTINCT page)))"
     return hashes.selectExpr(name).first()[0]
 
@@ -153,12 +157,12 @@ def _with_payload(pages: DataFrame, kind: str) -> DataFrame:
 
 def parse_pages(raw_pages: DataFrame, kind: str) -> DataFrame:
     """Each page of one kind once, checked. Only a good page has a `payload`, and a flawless one drops its `body`."""
-    return _with_payload(distinct_pages(raw_pages.where(F.col("kind") == kind)), kind)
+    return _with_payload(distinct_pages(of_kind(raw_pages, kind)), kind)
 
 
 def newest_pages(raw_pages: DataFrame, kind: str) -> DataFrame:
     """Each station's newest good page of one kind, with its `payload`."""
-    good = _with_payload(raw_pages.where(F.col("kind") == kind), kind).where("page_status = 'ok'")
+    good = _with_payload(of_kind(raw_pages, kind), kind).where("page_status = 'ok'")
     return keep_last(good, ["station_id"], PAGE_ORDER)
 
 

@@ -52,13 +52,13 @@ def test_count_trends_maximise_the_likelihood(spark, tables):
         assert np.abs(newton_step).max() < 1e-8
 
 
-def test_every_species_is_in_the_nearest_of_four_clusters(spark, sample_tables, out, settings):
-    hours = run_sql(f"SELECT species_id, local_hour FROM ({LOCAL_HOURS})", sample_tables).to_pandas()
+def test_every_species_is_in_the_nearest_of_four_clusters(spark, tables, out, settings):
+    hours = run_sql(f"SELECT species_id, local_hour FROM ({LOCAL_HOURS})", tables).to_pandas()
     counts = hours.value_counts().unstack(fill_value=0).reindex(columns=range(24), fill_value=0)
     counts = counts[counts.sum(axis=1) >= 20].sort_index()
     profiles = counts.to_numpy() / counts.to_numpy().sum(axis=1, keepdims=True)
 
-    result = models.activity_profile_clusters(spark, sample_tables, out)
+    result = models.activity_profile_clusters(spark, tables, out)
     ids, totals, clusters, distances = map(np.array, zip(*values(result, *result.columns)))
     assert list(ids) == list(counts.index) and list(totals) == list(counts.sum(axis=1))
     means = np.array([profiles[clusters == number].mean(axis=0) for number in range(4)])
@@ -68,7 +68,7 @@ def test_every_species_is_in_the_nearest_of_four_clusters(spark, sample_tables,
     assert np.array([mean for _, mean in written]) == pytest.approx(means)
 
     settings({"spark.sql.shuffle.partitions": "3"})
-    assert_same(models.activity_profile_clusters(spark, sample_tables), result)
+    assert_same(models.activity_profile_clusters(spark, tables), result)
 
 
 @pytest.mark.parametrize("rhythms", [1, 2])
@@ -78,24 +78,26 @@ def test_few_rhythms_give_few_clusters(spark, tmp_path, rhythms):
     assert set(values(clusters, "cluster_no", "distance")) == {(number, 0) for number in range(rhythms)}
 
 
-def test_the_activity_model_beats_the_station_mean_without_seeing_held_out_days(spark, sample_tables, tmp_path, out):
-    predictions = models.activity_weather_model(spark, sample_tables, out)
+def test_the_activity_model_beats_the_station_mean_on_unseen_days(spark, tables, sample_tables, tmp_path, out):
+    predictions = models.activity_weather_model(spark, tables, out)
     expected = f"""
     WITH days AS (SELECT *, if(day(activity_date) % 5 = 0, NULL, detection_count) AS known FROM ({COUNTED_DAYS}))
     SELECT station_id, activity_date, detection_count,
            coalesce(avg(known) OVER (PARTITION BY station_id), avg(known) OVER ()) AS baseline
     FROM days QUALIFY known IS NULL
     """
-    assert_same(predictions.drop("predicted"), run_sql(expected, sample_tables))
+    assert_same(predictions.drop("predicted"), run_sql(expected, tables))
 
     truth, baseline, predicted = map(np.array, zip(*values(predictions, "detection_count", "baseline", "predicted")))
     errors = {"model_error": ((predicted - truth) ** 2).sum(), "baseline_error": ((baseline - truth) ** 2).sum()}
-    assert errors["model_error"] <= 0.95 * errors["baseline_error"]
+    assert np.isfinite(predicted).all() and (predicted >= 0).all()
+    # The odd tables' weather is random, so there is nothing to learn from it.
+    assert tables != sample_tables or errors["model_error"] <= 0.95 * errors["baseline_error"]
     (reported,) = records(read_published(spark, f"{out}/activity_model", "evaluation"))
     assert reported == pytest.approx({"held_out_days": len(truth), **errors})
 
-    training_only = [row for row in rows_of(sample_tables, "detections") if row["detected_at"].day % 5]
-    blind = write_inputs(tmp_path, detections=training_only, sensor_readings=rows_of(sample_tables, "sensor_readings"))
+    training_only = [row for row in rows_of(tables, "detections") if row["detected_at"].day % 5]
+    blind = write_inputs(tmp_path, detections=training_only, sensor_readings=rows_of(tables, "sensor_readings"))
     blind_predictions = models.activity_weather_model(spark, blind)
     assert_same(blind_predictions.drop("detection_count"), predictions.drop("detection_count"))
 

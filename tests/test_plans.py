@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songpost.cli import commands
+from songpost.jobs import responses
 from songpost.operators.relational import attach
-from songpost.plans import activity, responses, species
+from songpost.plans import activity, species
 
 READ_ONLY = {name: query for name, query in commands().items() if query.__module__.startswith("songpost.plans.")}
 

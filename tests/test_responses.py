@@ -1,7 +1,8 @@
 """Checking and decoding landed pages. The broken bodies are made up for the tests."""
 
 from songpost.jobs.landing import accept_pages, validate_responses
-from songpost.plans.responses import decode_detections
+from songpost.jobs.responses import decode_detections
+from songpost.jobs.sync import sync_detections
 from songpost.sources import decode
 from songpost.sources.quarantine import Quarantine
 from songpost.sources.responses import parse_pages
@@ -62,14 +63,18 @@ def test_parsing_the_payload_changes_no_status(spark):
     assert values(decode.detections(pages), "fetch_id") == [0, 1]
 
 
-def test_a_field_of_the_wrong_type_is_null_and_its_page_is_quarantined(spark, tmp_path, out):
+def test_a_field_of_the_wrong_type_is_null_and_a_bad_page_is_set_aside(spark, tmp_path, out):
     odd = paged([node("a", ago(hours=1), score="high"), None, node(7, ago(hours=2), score=3)])
-    folder = write_inputs(tmp_path, raw_pages=[odd, page("detections", body="<html>")])
+    folder = write_inputs(tmp_path, raw_pages=[odd, *[page("detections", body="<html>")] * 2])
+    bad = ("malformed", "<html>")
 
-    nodes = decode_detections(spark, folder, quarantine_dir=out)
+    nodes = decode_detections(spark, folder, out)
     assert values(nodes, "node_no", "detection_id", "score") == [(0, "a", None), (1, None, None), (2, "7", 3.0)]
-    rejects = Quarantine(spark, f"{out}/detections").read()
-    assert values(rejects, "reason", "body") == [("malformed", "<html>"), ("mistyped", odd["body"])]
+    assert values(read_published(spark, f"{out}/set_aside/detections", "pages"), "reason", "body") == [bad]
+
+    assert values(sync_detections(spark, folder, out), "detection_id", "score") == [("7", 3.0), ("a", None)]
+    rejects = Quarantine(spark, f"{out}/quarantine/detections").read().where("node_no IS NULL")
+    assert values(rejects, "reason", "body") == [bad, ("mistyped", odd["body"])]
 
 
 def test_a_missing_breakdown_is_four_zeros(spark):

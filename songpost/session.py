@@ -20,7 +20,10 @@ MAX_SHUFFLE_PARTITIONS = 200_000
 SETTINGS = {
     # Split a hot join key even where the next operator must shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let adaptive execution size the partitions of cached tables too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A task keeps a sketch for each day or month that it reads, instead of sorting its rows after 128 of them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Spark's default encoding has no statistics, so a time filter could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A repeated key inside a response's errors must not hide them.

@@ -67,7 +67,10 @@ def activity_profile_clusters(
 
 
 def seasonal_presence_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn weekly species probabilities from all detections, for the stations that have no snapshot."""
+    """Learn weekly species probabilities from all detections, for the stations that have no snapshot.
+
+    The rows have a snapshot's columns, so `operators.seasons` makes the same heatmap from them.
+    """
     inputs = Inputs(spark, input_dir)
     with (
         cached(presence.sightings(inputs["detections"])) as sightings,
@@ -77,6 +80,7 @@ def seasonal_presence_model(spark: SparkSession, input_dir: str, output_dir: str
         model = release.write_all(
             seasons=lambda: presence.seasons(stations, sightings),
             regional_levels=lambda: presence.regional_levels(stations, sightings),
+            names=lambda: presence.names(inputs["detections"]),
         )
         covered = inputs["species_probabilities"].select("station_id").distinct()
         uncovered = stations.join(covered, "station_id", "left_anti")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from songpost.defaults import PER_STATION
 from songpost.functions.times import WEEKS_PER_YEAR, utc_date, week_of_year
-from songpost.operators.relational import attach
+from songpost.operators.relational import attach, keep_last
 
 # A region is a cell of this many degrees, so the globe has fewer than a hundred.
 REGION_DEGREES = 30
@@ -37,6 +37,12 @@ def sightings(detections: DataFrame) -> DataFrame:
     return detections.where("species_id IS NOT NULL").select("station_id", "species_id", *week).distinct()
 
 
+def names(detections: DataFrame) -> DataFrame:
+    """The common name under which each species is detected most often."""
+    used = detections.dropna(subset=["species_id", "common_name"]).groupBy("species_id", "common_name").count()
+    return keep_last(used, ["species_id"], ["count", "common_name"]).drop("count")
+
+
 def _per_week(value: str) -> Column:
     """Aggregate one row per week of the year into a map."""
     return F.map_from_entries(F.collect_list(F.struct("week_no", value)))
@@ -109,7 +115,12 @@ def regional_levels(stations: DataFrame, sightings: DataFrame) -> DataFrame:
 
 
 def predict(
-    stations: DataFrame, sightings: DataFrame, seasons: DataFrame, regional_levels: DataFrame, min_level: float = 0.05
+    stations: DataFrame,
+    sightings: DataFrame,
+    seasons: DataFrame,
+    regional_levels: DataFrame,
+    names: DataFrame,
+    min_level: float = 0.05,
 ) -> DataFrame:
     """The weekly probabilities of each species that a station has heard, or that reaches `min_level` in its region."""
     common = F.collect_list(F.when(F.col("regional_level") >= min_level, F.col("species_id")))
@@ -126,6 +137,7 @@ def predict(
         .join(stations, "station_id")
     )
     pairs = attach(attach(pairs, regional_levels, ["region", "species_id"]), seasons, ["south", "species_id"])
+    pairs = pairs.join(names, "species_id", "left")
 
     season = F.coalesce("season", F.array_repeat(F.lit(1.0), WEEKS_PER_YEAR))
     chances = F.zip_with("listening", season, lambda years, factor: years * factor)
@@ -134,4 +146,6 @@ def predict(
     level = (F.col("weeks_heard") + PRIOR_WEEKS * prior) / F.aggregate(chances, F.lit(PRIOR_WEEKS), lambda a, b: a + b)
     weekly = pairs.withColumn("level", level).select("*", F.posexplode(season).alias("week_no", "factor"))
     probability = F.least(F.col("level") * F.col("factor"), F.lit(MAX_PROBABILITY))
-    return weekly.select("station_id", "species_id", F.col("week_no").cast("long"), probability.alias("probability"))
+    return weekly.select(
+        "station_id", "species_id", "common_name", F.col("week_no").cast("long"), probability.alias("probability")
+    )

@@ -1,10 +1,21 @@
-"""Checks of the stored detections, against each other and against the service's own summaries."""
+"""Checks of the stored tables, in themselves and against the service's own summaries."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from songpost.functions.times import utc_date
+from songpost.defaults import PER_STATION
+from songpost.functions.labels import mapped
+from songpost.functions.times import DAY_SECONDS, HOUR_SECONDS, hour_start, utc_date
 from songpost.operators.relational import attach
+from songpost.schemas import DETECTION_KEY
+
+# More than the weather moves within an hour, in °C, % and hPa.
+MAX_HOURLY_SWING = {"temperature": 15.0, "humidity": 50.0, "barometric_pressure": 15.0}
+
+# A working sensor's last digit changes sooner than this.
+STUCK_SECONDS = 300
 
 
 def reconcile_daily_counts(reported_days: DataFrame, detections: DataFrame) -> DataFrame:
@@ -56,3 +67,40 @@ def name_conflicts(detections: DataFrame) -> DataFrame:
         "ids_of_name": F.count("*").over(Window.partitionBy("common_name")),
     }
     return pairs.withColumns(partners).where("names_of_id > 1 OR ids_of_name > 1")
+
+
+def ingestion_lag(detections: DataFrame, late_days: Sequence[int] = (1, 3, 7)) -> DataFrame:
+    """Per station, how many detections were corrected, and how many were first stored more than some days late."""
+    lag = F.unix_micros("ingested_at") - F.unix_micros("detected_at")
+    once_each = detections.groupBy(*DETECTION_KEY).agg(
+        F.min_by(lag, "ingested_at").alias("lag"), (F.min("ingested_at") < F.max("ingested_at")).alias("corrected")
+    )
+    late = (F.count_if(F.col("lag") > days * DAY_SECONDS * 10**6).alias(f"later_than_{days}d") for days in late_days)
+    return once_each.groupBy("station_id").agg(
+        F.count("*").alias("detections"),
+        F.count_if("corrected").alias("corrected"),
+        *late,
+        (F.max("lag") / (HOUR_SECONDS * 10**6)).alias("max_lag_hours"),
+    )
+
+
+def sensor_faults(readings: DataFrame, by: Sequence[str] = PER_STATION) -> DataFrame:
+    """The hours in which a measure was `stuck` on one value, or had a `spike` that weather cannot explain.
+
+    Both show in an hour's extremes, so the readings are only aggregated, and copies change nothing.
+    """
+
+    def extremes(measure: str) -> Column:
+        measured_at = F.when(F.isnotnull(measure), F.unix_seconds("read_at"))
+        seconds = F.max(measured_at) - F.min(measured_at)
+        return F.struct(F.min(measure).alias("low"), F.max(measure).alias("high"), seconds.alias("seconds"))
+
+    hours = readings.groupBy(*by, hour_start("read_at").alias("hour_start"))
+    wide = hours.agg(*(extremes(measure).alias(measure) for measure in MAX_HOURLY_SWING))
+    long = wide.unpivot([*by, "hour_start"], list(MAX_HOURLY_SWING), "measure_name", "hour")
+
+    swing = F.col("hour.high") - F.col("hour.low")
+    stuck = (swing == 0) & (F.col("hour.seconds") >= STUCK_SECONDS)
+    fault = F.when(stuck, "stuck").when(swing > mapped(F.col("measure_name"), MAX_HOURLY_SWING), "spike")
+    faults = long.select(*by, "hour_start", "measure_name", fault.alias("fault"), "hour.low", "hour.high")
+    return faults.where("fault IS NOT NULL")

@@ -64,3 +64,13 @@ def top_species_feed_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 def species_name_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The species that go by several names, and the names that several species share."""
     return audits.name_conflicts(Inputs(spark, input_dir)["detections"])
+
+
+def ingestion_lag(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How late each station's detections arrive and how often they are corrected, to choose its sync by."""
+    return audits.ingestion_lag(Inputs(spark, input_dir)["detections"])
+
+
+def sensor_faults(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The hours in which a sensor was stuck or spiked, which distort its daily means and trend lines."""
+    return audits.sensor_faults(Inputs(spark, input_dir)["sensor_readings"])

@@ -1,7 +1,7 @@
 """What the queries of `upkeep` return, in DuckDB SQL."""
 
 from songpost.jobs.responses_sql import DECODE_DETECTIONS, DECODE_TOP_SPECIES, REPORTED_DAYS
-from songpost.plans.shared_sql import DETECTION_DATE, instant, newest_pages
+from songpost.plans.shared_sql import DETECTION_DATE, READING_HOUR, instant, newest_pages
 
 DETECTION_MARKS = "SELECT station_id, max(detected_at) AS mark FROM detections GROUP BY ALL"
 STATION_STARTS = f"SELECT station_id, {instant('earliest_detection_at')} AS started FROM station_overviews"
@@ -91,3 +91,23 @@ JOIN (SELECT species_id, count(DISTINCT common_name) AS names_of_id FROM named G
 JOIN (SELECT common_name, count(DISTINCT species_id) AS ids_of_name FROM named GROUP BY ALL) USING (common_name)
 WHERE names_of_id > 1 OR ids_of_name > 1 GROUP BY ALL
 """
+
+INGESTION_LAG = """
+SELECT station_id, count(*) AS detections, count(*) FILTER (versions > 1) AS corrected,
+       count(*) FILTER (hours > 24) AS later_than_1d, count(*) FILTER (hours > 72) AS later_than_3d,
+       count(*) FILTER (hours > 168) AS later_than_7d, max(hours) AS max_lag_hours
+FROM (
+    SELECT station_id, count(DISTINCT ingested_at) AS versions,
+           first(epoch_us(ingested_at) - epoch_us(detected_at) ORDER BY ingested_at) / 3600e6 AS hours
+    FROM detections GROUP BY station_id, detection_id
+) GROUP BY station_id
+"""
+
+SENSOR_FAULTS = f"""
+SELECT station_id, {READING_HOUR} AS hour_start, measure_name,
+       CASE WHEN count(DISTINCT v) = 1 AND floor(epoch(max(read_at))) - floor(epoch(min(read_at))) >= 300 THEN 'stuck'
+            WHEN max(v) - min(v) > if(measure_name = 'humidity', 50, 15) THEN 'spike' END AS fault,
+       min(v) AS low, max(v) AS high
+FROM sensor_readings UNPIVOT (v FOR measure_name IN (temperature, humidity, barometric_pressure))
+GROUP BY 1, 2, 3 HAVING fault IS NOT NULL
+"""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from songpost.defaults import AS_OF
-from songpost.operators import activity, catalog, distributions, environment, geo, species, stations, trends
+from songpost.operators import activity, audits, catalog, distributions, environment, geo, species, stations, trends
 from songpost.operators.relational import trailing_window
 from songpost.schemas import GRADES
 from songpost.sources.inputs import Inputs
@@ -161,3 +161,14 @@ def test_short_and_former_addresses(spark):
     former = values(catalog.alias_redirects(entries), "from_path")
     assert former == ["/guide", "/posts/field_guide/v1", "/posts/maps/", "/top"]
     assert values(catalog.redirect_conflicts(entries), "from_path", "pages") == [("/guide", 2)]
+
+
+def test_a_stuck_sensor_needs_time_and_not_copies(spark):
+    series = {1: [(0, 5.0), (300, 5.0)], 2: [(0, 5.0)] * 20 + [(299, 5.0), (600, None)], 3: [(0, 5.0), (40, 85.0)]}
+    rows = [
+        reading(ago(seconds=-second), value, station_id=station)
+        for station, points in series.items()
+        for second, value in points
+    ]
+    faults = audits.sensor_faults(frame(spark, "sensor_readings", rows))
+    assert values(faults, "station_id", "fault", "high") == [(1, "stuck", 5.0), (3, "spike", 85.0)]

@@ -6,6 +6,7 @@ import pytest
 
 from songpost.jobs import models
 from songpost.models import daily_activity, poisson
+from songpost.operators.seasons import seasonal_top_species
 from songpost.plans.activity_sql import LOCAL_HOURS
 from songpost.plans.environment import count_trend_fit
 from songpost.plans.shared_sql import DETECTION_DATE, LATEST_DETECTIONS, SENSOR_DAYS
@@ -161,7 +162,9 @@ def test_presence_beats_a_stations_own_record_on_held_out_weeks(spark, sample_ta
 
 
 def test_presence_covers_the_stations_without_a_snapshot(spark, tables):
-    predicted = models.seasonal_presence_model(spark, tables).toArrow().to_pandas()
+    snapshots = models.seasonal_presence_model(spark, tables)
+    assert not seasonal_top_species(snapshots).isEmpty()
+    predicted = snapshots.toArrow().to_pandas()
     uncovered = """
     SELECT station_id FROM station_overviews UNION SELECT station_id FROM detections
     EXCEPT SELECT station_id FROM species_probabilities

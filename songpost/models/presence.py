@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from songpost.defaults import PER_STATION
 from songpost.functions.times import WEEKS_PER_YEAR, utc_date, week_of_year
-from songpost.operators.relational import attach, keep_last
+from songpost.operators.relational import attach, keep_last, spread
 
 # A region is a cell of this many degrees, so the globe has fewer than a hundred.
 REGION_DEGREES = 30
@@ -76,8 +76,8 @@ def stations(overviews: DataFrame, sightings: DataFrame) -> DataFrame:
 def _smoothed(weekly: DataFrame, key: list[str], value: str) -> DataFrame:
     """Spread each week's value over its neighbours, around the turn of the year too."""
     shift = F.col("shift")
-    spread = weekly.withColumn("shift", F.explode(F.sequence(F.lit(-SMOOTHING_WEEKS), F.lit(SMOOTHING_WEEKS))))
-    weeks = spread.groupBy(*key, F.pmod(F.col("week_no") + shift, WEEKS_PER_YEAR).alias("week_no")).agg(
+    shifted = weekly.withColumn("shift", F.explode(F.sequence(F.lit(-SMOOTHING_WEEKS), F.lit(SMOOTHING_WEEKS))))
+    weeks = shifted.groupBy(*key, F.pmod(F.col("week_no") + shift, WEEKS_PER_YEAR).alias("week_no")).agg(
         F.sum(F.col(value) * (1 - F.abs(shift) / (SMOOTHING_WEEKS + 1))).alias(value)
     )
     years = weeks.groupBy(*key).agg(_per_week(value).alias(value), F.sum(value).alias(f"total_{value}"))
@@ -137,7 +137,7 @@ def predict(
         .join(stations, "station_id")
     )
     pairs = attach(attach(pairs, regional_levels, ["region", "species_id"]), seasons, ["south", "species_id"])
-    pairs = pairs.join(names, "species_id", "left")
+    pairs = spread(pairs.join(names, "species_id", "left"), PER_STATION)
 
     season = F.coalesce("season", F.array_repeat(F.lit(1.0), WEEKS_PER_YEAR))
     chances = F.zip_with("listening", season, lambda years, factor: years * factor)

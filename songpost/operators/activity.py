@@ -15,7 +15,7 @@ from songpost.defaults import MONTH_DAYS, PER_STATION, WEEK_DAYS
 from songpost.functions.labels import hour_label
 from songpost.functions.times import utc_date, utc_hour, year_month
 from songpost.operators.ranking import largest_first
-from songpost.operators.relational import with_group_total, within_days
+from songpost.operators.relational import spread, with_group_total, within_days
 
 _BLOCK_DAYS = 32
 
@@ -125,7 +125,7 @@ def weekly_top_history(tallies: DataFrame, limit: int = 10, by: Sequence[str] =
     first_week, last_week = F.col("day"), F.col("day") + (WEEK_DAYS - 1)
     block_starts = F.sequence(first_week - F.pmod(first_week, _BLOCK_DAYS), last_week, F.lit(_BLOCK_DAYS))
     days = add_up(tallies, *by, F.unix_date("activity_date").alias("day"), "species_id")
-    blocks = days.withColumn("block", F.explode(block_starts)).repartition(*by, "block")
+    blocks = spread(days.withColumn("block", F.explode(block_starts)), (*by, "block"))
 
     week_ends = F.sequence(F.greatest(first_week, "block"), F.least(last_week, F.col("block") + (_BLOCK_DAYS - 1)))
     counts = (

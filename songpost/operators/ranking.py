@@ -37,6 +37,7 @@ def rank_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column
     marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = checkpoint(rows.orderBy(*by, *order).withColumns(marks))
     slices = placed.groupBy(*by, "_slice").agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+    # This window sees one row per group and slice.
     earlier = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_slice")) - F.col("_rows")
     shifts = slices.select(*by, "_slice", (earlier - F.col("_first") + 1).alias("_shift"))
     ranked = attach(placed, shifts, [*by, "_slice"], "inner")

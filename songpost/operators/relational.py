@@ -94,6 +94,11 @@ def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return attach(rows, F.broadcast(keys) if small else keys.distinct(), key, "left_semi")
 
 
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle by `key` before a step that multiplies rows. Adaptive execution may not merge these partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_SETTING)), *key)
+
+
 def is_skewed(rows: DataFrame, key: Sequence[str]) -> bool:
     """Whether a shuffle by `key` would give one task many rows, and many times its share."""
     tasks = max(1_000, int(rows.sparkSession.conf.get(SHUFFLE_SETTING)))

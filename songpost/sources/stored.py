@@ -13,12 +13,15 @@ from songpost.functions.times import in_utc, utc_date
 from songpost.schemas import TIMESTAMP
 from songpost.sources.files import Location
 from songpost.sources.inputs import no_rows
-from songpost.sources.versions import Version, VersionedFolder, new_write_id
+from songpost.sources.versions import Parts, Version, VersionedFolder, new_write_id
 
 Period = Literal["day", "month", "year"]
 
 MIN_PARTITION_BYTES = 16 * 2**20
 
+# A partition that has been added to this often is rewritten in one piece by the next update.
+MAX_WRITES_PER_PARTITION = 16
+
 
 def period_for(history_bytes: int, longest: Period = "year") -> Period:
     """The shortest period that would not cut a year of that size into tiny files."""
@@ -83,22 +86,27 @@ class StoredTable:
         if parts:
             self.folder.commit(base, parts, period=self._period, load=load)
 
+    def append(self, rows: DataFrame, load: str | None = None) -> None:
+        self.update(rows.limit(0), lambda stored: stored.unionByName(rows), load)
+
     def update(self, touched: DataFrame, merge: Callable[[DataFrame], DataFrame], load: str | None = None) -> None:
         """Rewrite only the partitions in which `touched` has a time.
 
-        `merge` gets their stored rows and returns their new content; a partition left without rows
-        is dropped from the table. A table that has outgrown its period is rewritten whole, once.
+        `merge` gets their stored rows, and its result takes their place; rows of it that belong to other
+        partitions are added to those. It must pass on rows that do not concern it, since partitions in many
+        pieces, or all of a table that has outgrown its period, are rewritten along the way.
         """
         base = self.folder.current()
         period = self._fitting_period(base)
         stale = set(base.parts)
         if period == base.notes.get("period"):
-            stale &= self._parts_of(touched, period)
-        kept = {part: write for part, write in base.parts.items() if part not in stale}
-        written = self._write(merge(self._scan(base, stale)), period)
-        if strays := written.keys() & kept.keys():
-            raise ValueError(f"the merge has rows in partitions that it did not read: {sorted(strays)}")
-        self.folder.commit(base, kept | written, period=period, load=load)
+            scattered = {part for part, writes in base.parts.items() if len(writes) >= MAX_WRITES_PER_PARTITION}
+            stale &= self._parts_of(touched, period) | scattered
+
+        parts = {part: writes for part, writes in base.parts.items() if part not in stale}
+        for part, writes in self._write(merge(self._scan(base, stale)), period).items():
+            parts[part] = parts.get(part, []) + writes
+        self.folder.commit(base, parts, period=period, load=load)
 
     def _fitting_period(self, version: Version) -> Period:
         period = version.notes.get("period", self._period)
@@ -123,7 +131,7 @@ class StoredTable:
         paths = self.folder.paths(version, parts)
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
-    def _write(self, rows: DataFrame, period: Period) -> dict[str, str]:
+    def _write(self, rows: DataFrame, period: Period) -> Parts:
         rows = rows.select(*self.schema.names, self._period_start(period).alias("period"))
         if self.time_column:
             # Tasks get whole days, or weeks of a longer period. Rebalancing splits a busy one over many.

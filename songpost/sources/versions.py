@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from songpost.session import run_together
 from songpost.sources.files import Location
 
+Parts = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Version:
-    """`parts` maps each part to the write that holds it. Number 0 is the state before any write."""
+    """`parts` maps each part to the writes that hold it. Number 0 is the state before any write."""
 
     number: int = 0
-    parts: dict[str, str] = field(default_factory=dict)
+    parts: Parts = field(default_factory=dict)
     notes: dict[str, str | None] = field(default_factory=dict)
 
 
@@ -50,7 +52,7 @@ class VersionedFolder:
             taken, free = (middle, free) if self._file(middle).exists() else (taken, middle)
         return self._read(taken)
 
-    def commit(self, base: Version, parts: dict[str, str], **notes: str | None) -> None:
+    def commit(self, base: Version, parts: Parts, **notes: str | None) -> None:
         """Make `parts` the version after `base`. Fails if another writer has done so first."""
         version = Version(base.number + 1, parts, notes)
         draft = self.location(f"_draft-{new_write_id()}.json")
@@ -58,7 +60,7 @@ class VersionedFolder:
         draft.move_to(self._file(version.number))
 
     def paths(self, version: Version, parts: Iterable[str]) -> list[str]:
-        return [f"{self.path}/{version.parts[part]}/{part}" for part in parts]
+        return [f"{self.path}/{write}/{part}" for part in parts for write in version.parts[part]]
 
     def superseded(self, keep_versions: int = 2) -> list[str]:
         """The folders that the latest versions do not use, which a retention job may expire between runs."""
@@ -68,8 +70,8 @@ class VersionedFolder:
         found = (f"{self.path}/{write}/{part}" for write in writes for part in self.written_parts(write))
         return [path for path in found if path not in used]
 
-    def written_parts(self, write_id: str) -> dict[str, str]:
-        return {name: write_id for name in self.location(write_id).names() if not name.startswith(("_", "."))}
+    def written_parts(self, write_id: str) -> Parts:
+        return {name: [write_id] for name in self.location(write_id).names() if not name.startswith(("_", "."))}
 
     def location(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")

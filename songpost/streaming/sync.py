@@ -63,9 +63,10 @@ def stream_dedup(
 
     def append_unseen(batch: DataFrame, load: str) -> None:
         with cached(keep_last(batch, key, [-stored_at])) as firsts:
+            # Counted even if the table has this load, because watermarked state is only saved once a batch is read.
             if firsts.count() and table.last_load() != load:
                 new = firsts if forget_after else firsts.join(with_keys_of(table.read(), firsts, key), key, "left_anti")
-                table.update(firsts, lambda stored: stored.unionByName(new), load)
+                table.append(new, load)
 
     run.for_each_batch(stream, append_unseen)
     return table.read()

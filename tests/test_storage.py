@@ -61,9 +61,20 @@ def test_an_update_rewrites_only_what_it_touches_and_drops_what_it_empties(spark
 
 
 def test_an_update_cannot_overwrite_a_partition_that_it_did_not_read(spark, table):
-    with pytest.raises(ValueError, match="did not read"):
-        table.update(frame(spark, "detections", HISTORY[-1:]), lambda _: frame(spark, "detections", HISTORY[:1]))
-    assert table.read().count() == len(HISTORY)
+    table.update(frame(spark, "detections", HISTORY[-1:]), lambda _: frame(spark, "detections", HISTORY[:1]))
+    assert values(table.read(), "species_id") == ["early february", "january", "january", "late february"]
+
+
+def test_appending_rewrites_nothing_until_a_partition_is_in_many_pieces(spark, table, monkeypatch):
+    monkeypatch.setattr("songpost.sources.stored.MAX_WRITES_PER_PARTITION", 3)
+    first_files, kept = set(table.read().inputFiles()), []
+    for _ in range(3):
+        table.append(frame(spark, "detections", HISTORY[-1:]))
+        kept.append(first_files <= set(table.read().inputFiles()))
+
+    assert kept == [True, True, False]
+    assert table.read().count() == len(HISTORY) + 3
+    assert len(table.read().inputFiles()) == len(first_files)
 
 
 def test_a_stop_before_the_commit_leaves_the_earlier_table(spark, table, break_commit):

@@ -50,6 +50,13 @@ def test_a_later_run_moves_a_corrected_row_and_leaves_other_partitions_alone(spa
     assert len(set(first.inputFiles()) & set(second.inputFiles())) == 1
 
 
+def test_new_detections_are_added_without_rewriting_any_file(spark, tmp_path, out):
+    first = sync.sync_detections(spark, write_inputs(tmp_path / "dawn", detections=[detection(time=ago(hours=6))]), out)
+    landed = write_inputs(tmp_path / "noon", raw_pages=[paged([node("b", AS_OF)] * 2)])
+    second = sync.sync_detections(spark, landed, out)
+    assert second.count() == 2 and set(first.inputFiles()) < set(second.inputFiles())
+
+
 def test_pages_landing_again_do_not_bring_back_a_superseded_node(spark, tmp_path, out):
     first_version = paged([node("a", ago(hours=1), "wrong")], fetched_at=ago(minutes=30))
     correction = paged([node("a", ago(hours=2), "right")])

@@ -39,7 +39,9 @@ def cluster(profiles: DataFrame, clusters: int = 4) -> DataFrame:
         return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     for seed in _SEEDS:
-        model = KMeans(predictionCol="cluster_no", k=clusters, seed=seed, maxIter=300, tol=1e-12).fit(points)
+        # Each retry looks longer for starting points, which finds profiles that barely differ.
+        k_means = KMeans(predictionCol="cluster_no", k=clusters, seed=seed, initSteps=2 + seed, maxIter=300, tol=1e-12)
+        model = k_means.fit(points)
         sizes = model.summary.clusterSizes
         if len(sizes) == clusters and all(sizes):
             return model.transform(points).drop("features")

@@ -23,8 +23,13 @@ def daily_sketches(detections: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("detection_count"), *sketches)
 
 
-def _distinct(sketches: Column | str) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+def _estimate(sketch: Column) -> Column:
+    # Merged with itself, a sketch forgets the order in which it was filled, so equal sets give equal estimates.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
+def _distinct(sketches: str) -> Column:
+    return _estimate(F.hll_union_agg(sketches))
 
 
 def estimate_range(sketches: DataFrame, first: date, last: date) -> DataFrame:
@@ -39,7 +44,7 @@ def rolling_richness(sketches: DataFrame, days: int = MONTH_DAYS) -> DataFrame:
     own_day = F.col("days_later") == 0
     windows = spread.groupBy(F.date_add("activity_date", "days_later").alias("activity_date")).agg(
         F.max(F.when(own_day, F.col("detection_count"))).alias("detection_count"),
-        F.max(F.when(own_day, F.hll_sketch_estimate("species"))).alias("species_day"),
+        F.max(F.when(own_day, _estimate(F.col("species")))).alias("species_day"),
         *(_distinct(name).alias(f"{name}_{days}d") for name in SKETCHED),
     )
     return windows.where("detection_count IS NOT NULL")

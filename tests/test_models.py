@@ -72,7 +72,7 @@ def test_every_species_is_in_the_nearest_of_four_clusters(spark, tables, out, se
     assert_same(models.activity_profile_clusters(spark, tables), result)
 
 
-@pytest.mark.parametrize("rhythms", [1, 2])
+@pytest.mark.parametrize("rhythms", [1, 2, 4])
 def test_few_rhythms_give_few_clusters(spark, tmp_path, rhythms):
     rows = [detection(str(species), ago(hours=species % rhythms)) for species in range(5) for _ in range(20)]
     clusters = models.activity_profile_clusters(spark, write_inputs(tmp_path, detections=rows))

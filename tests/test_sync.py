@@ -1,3 +1,4 @@
+import random
 from datetime import timedelta
 from pathlib import Path
 
@@ -5,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from songpost.defaults import AS_OF
-from songpost.jobs import sync
+from songpost.jobs import series, sync
 from songpost.schemas import DETECTIONS
+from songpost.sources.inputs import Inputs
 from songpost.sources.quarantine import Quarantine
 from songpost.sources.stored import read_stored
-from tests.builders import ago, arrow_table, detection, node, page, paged, reading, values, write_inputs
+from tests.builders import ago, arrow_table, detection, frame, node, page, paged, reading, values, write_inputs
 
 MARK = ago(days=1)
 
@@ -65,6 +67,19 @@ def test_pages_landing_again_do_not_bring_back_a_superseded_node(spark, tmp_path
     assert values(table, "species_id") == ["right"]
 
 
+def test_merging_in_many_pieces_and_any_order_equals_merging_once(spark, tmp_path, out, daily_partitions, monkeypatch):
+    monkeypatch.setattr("songpost.sources.stored.MAX_WRITES_PER_PARTITION", 2)
+    chance = random.Random(0)
+    versions = [[(str(chance.randrange(9)), ago(days=chance.randrange(5))) for _ in range(3)] for _ in range(6)]
+    pages = [paged([node(*version) for version in nodes], fetch_id=number) for number, nodes in enumerate(versions)]
+
+    store = series.SeriesStore(series.DETECTIONS, Inputs(spark, str(tmp_path)), out)
+    for landed in chance.sample(pages, len(pages)):
+        store.take(frame(spark, "raw_pages", [landed]), f"fetch-{landed['fetch_id']}")
+    latest = dict(version for nodes in versions for version in nodes)
+    assert values(store.read(), "detection_id", "detected_at") == sorted(latest.items())
+
+
 def test_a_first_load_that_takes_nothing_writes_no_table(spark, tmp_path, out):
     folder = write_inputs(tmp_path, detections=[detection()], raw_pages=[paged([node(None, AS_OF)])])
     assert sync.first_load_detections(spark, folder, out).isEmpty()

@@ -17,6 +17,7 @@ def non_empty(text: Column | str) -> Column:
 
 
 def or_text(text: Column | str, fallback: str = "") -> Column:
+    """`fallback` in place of a null."""
     return F.coalesce(text, F.lit(fallback))
 
 

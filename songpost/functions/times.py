@@ -54,6 +54,7 @@ def hour_start(instant: Column | str) -> Column:
 
 
 def next_whole_second(instant: Column | str) -> Column:
+    """One second later, with the fraction cut off."""
     return F.timestamp_seconds(F.unix_seconds(instant) + 1)
 
 

@@ -29,6 +29,7 @@ def tally(detections: DataFrame, zone: Column | str | None = None) -> DataFrame:
 
 
 def add_up(tallies: DataFrame, *key: Column | str) -> DataFrame:
+    """One tally per key."""
     return tallies.groupBy(*key).agg(F.sum("detection_count").alias("detection_count"))
 
 
@@ -63,10 +64,12 @@ def daily_counts(tallies: DataFrame, by: Sequence[str] = PER_STATION) -> DataFra
 
 
 def daily_activity(tallies: DataFrame, by: Sequence[str] = PER_STATION) -> DataFrame:
+    """Detections and species per day; a silent day has no row."""
     return volume_and_richness(tallies, (*by, "activity_date"))
 
 
 def monthly_volume(tallies: DataFrame, by: Sequence[str] = PER_STATION) -> DataFrame:
+    """Detections and species per month. A species heard on many of its days counts once."""
     months = tallies.withColumn("year_month", F.trunc("activity_date", "month"))
     return volume_and_richness(months, (*by, "year_month")).withColumn("year_month", year_month("year_month"))
 
@@ -79,6 +82,7 @@ def time_of_day_counts(tallies: DataFrame, by: Sequence[str] = PER_STATION) -> D
 
 
 def hourly_activity(tallies: DataFrame, by: Sequence[str] = PER_STATION) -> DataFrame:
+    """Detections per hour of day, over all species and days."""
     label = hour_label(F.col("hour_of_day")).alias("hour_label")
     return add_up(tallies, *by, "hour_of_day").select(*by, "hour_of_day", label, "detection_count")
 

@@ -34,6 +34,7 @@ def _categories() -> Column:
 
 
 def listing(entries: DataFrame) -> DataFrame:
+    """Every entry with its rank and page in its own listing."""
     pages = _pages(entries, ["listing"], "author")
     return pages.select("entry_id", "listing", "rank_no", "page_no", "title", "author", "published_on")
 
@@ -45,6 +46,7 @@ def category_views(entries: DataFrame) -> DataFrame:
 
 
 def search(entries: DataFrame, term: str) -> DataFrame:
+    """The entries that contain `term`, ranked and paged among the hits of their listing."""
     pages = _pages(entries.where(contains_term(SEARCHED, term)), ["listing"])
     return pages.select("entry_id", "listing", "rank_no", "page_no", "title", "published_on")
 

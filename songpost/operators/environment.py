@@ -136,9 +136,8 @@ def sensor_gaps(readings: DataFrame, detections: DataFrame, longer_than_seconds:
     stretches = F.sequence(time_slot("gap_start", stretch), time_slot("gap_end", stretch))
     pieces = gaps.withColumn("stretch", F.explode(stretches))
     heard = detections.select("station_id", "detected_at", time_slot("detected_at", stretch).alias("stretch"))
-    nearby = attach(heard, pieces, ["station_id", "stretch"], "inner")
-    inside = nearby.where("gap_start < detected_at AND detected_at < gap_end")
-    counts = inside.groupBy("station_id", "gap_start").agg(F.count("*").alias("detection_count"))
+    inside = F.count_if(F.expr("gap_start < detected_at AND detected_at < gap_end")).alias("detection_count")
+    counts = attach(heard, pieces, ["station_id", "stretch"]).groupBy("station_id", "gap_start").agg(inside)
 
     timed = gaps.withColumn("gap_seconds", F.call_function("div", micros, F.lit(10**6)))
     return attach(timed, counts, ["station_id", "gap_start"]).fillna(0, ["detection_count"])

@@ -25,6 +25,7 @@ def points(occurrences: DataFrame) -> DataFrame:
 
 
 def search(points: DataFrame, genus: str | None = None, limit: int | None = None) -> DataFrame:
+    """The points of one genus, or of all; with a `limit`, only those with the smallest ids."""
     found = points if genus is None else points.where(F.col("genus_name") == genus)
     return found if limit is None else found.orderBy("occurrence_id").limit(limit)
 

@@ -11,6 +11,7 @@ from songpost.session import checkpoint
 
 
 def largest_first(measure: str, tie_breaker: str) -> list[Column]:
+    """The sort order of a top list."""
     return [F.desc_nulls_last(measure), F.asc_nulls_last(tie_breaker)]
 
 
@@ -40,7 +41,7 @@ def rank_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column
     # This window sees one row per group and slice.
     earlier = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_slice")) - F.col("_rows")
     shifts = slices.select(*by, "_slice", (earlier - F.col("_first") + 1).alias("_shift"))
-    ranked = attach(placed, shifts, [*by, "_slice"], "inner")
+    ranked = attach(placed, shifts, [*by, "_slice"])
     return ranked.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias("rank_no"))
 
 

@@ -59,6 +59,7 @@ def summarise_recent(
 
 
 def most_detected(counts: DataFrame, limit: int | None, by: Sequence[str] = PER_STATION) -> DataFrame:
+    """Rank species by `detection_count`, ties by id, and keep the first `limit`."""
     return rank(counts, by, largest_first("detection_count", "species_id"), limit)
 
 

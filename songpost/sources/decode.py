@@ -21,6 +21,7 @@ _DETECTION_SPAN_FIELDS = {"earliest_detection_at": "earliestDetectionAt", "lates
 
 
 def detections(pages: DataFrame) -> DataFrame:
+    """One row per node, with the fields of its species; `detected_at` is null if it is unreadable."""
     return pages.select(*PAGE, F.posexplode("payload.nodes").alias("node_no", "node")).select(
         *PAGE,
         "node_no",
@@ -36,12 +37,14 @@ def detections(pages: DataFrame) -> DataFrame:
 
 
 def environment(pages: DataFrame) -> DataFrame:
+    """One row per node, with its measures as sent; `read_at` is null if it is unreadable."""
     return pages.select(*PAGE, F.posexplode("payload.nodes").alias("node_no", "node")).select(
         *PAGE, "node_no", parse_instant(F.col("node.timestamp")).alias("read_at"), *_fields("node", **MEASURE_FIELDS)
     )
 
 
 def species(pages: DataFrame) -> DataFrame:
+    """One row per looked-up species. Its id is text, even if it was sent as a number."""
     return pages.select(*PAGE, F.posexplode("payload").alias("node_no", "node")).select(
         *PAGE, "node_no", F.col("node.id").alias("species_id"), *_species_metadata("node")
     )
@@ -72,6 +75,7 @@ def reported_days(pages: DataFrame) -> DataFrame:
 
 
 def daily_counts(pages: DataFrame) -> DataFrame:
+    """One row per day and species, each with the day's total; a day without species gives none."""
     entries = reported_days(pages).select("*", F.posexplode("counts").alias("entry_no", "entry"))
     return entries.select(
         *PAGE,
@@ -85,6 +89,7 @@ def daily_counts(pages: DataFrame) -> DataFrame:
 
 
 def time_of_day(pages: DataFrame) -> DataFrame:
+    """One row per species and bin; `bin_hour` is null if the bin's key is no number."""
     entries = pages.select(*PAGE, F.posexplode("payload").alias("entry_no", "entry"))
     return entries.select("*", F.posexplode("entry.bins").alias("bin_no", "bin")).select(
         *PAGE,
@@ -97,6 +102,7 @@ def time_of_day(pages: DataFrame) -> DataFrame:
 
 
 def probabilities(pages: DataFrame) -> DataFrame:
+    """One row per species and week, which is the value's place in the species' list."""
     entries = pages.select(*PAGE, F.posexplode("payload").alias("entry_no", "entry"))
     return entries.select("*", F.posexplode("entry.weeks").alias("week_no", "probability")).select(
         *PAGE,

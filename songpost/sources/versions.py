@@ -35,6 +35,8 @@ class Version:
 
 
 class VersionedFolder:
+    """The versions at one path."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -112,12 +114,12 @@ class Release:
 
 
 @contextmanager
-def publish(spark: SparkSession, path: str) -> Iterator[Release]:
+def publish(spark: SparkSession, path: str, **notes: str) -> Iterator[Release]:
     """What the block writes replaces the earlier release at `path`, unless the block fails."""
     folder = VersionedFolder(spark, path)
     base, write_id = folder.current(), new_write_id()
     yield Release(spark, f"{path}/{write_id}")
-    folder.commit(base, folder.written_parts(write_id))
+    folder.commit(base, folder.written_parts(write_id), **notes)
 
 
 def published_path(spark: SparkSession, path: str, name: str) -> str:
@@ -130,4 +132,5 @@ def published_path(spark: SparkSession, path: str, name: str) -> str:
 
 
 def read_published(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table of the current release at `path`."""
     return spark.read.parquet(published_path(spark, path, name))

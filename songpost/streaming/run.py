@@ -40,10 +40,13 @@ class StreamRun:
 
     def _split(self, table: str, rows: DataFrame) -> str:
         """A stream takes whole files, so copy the rows into several. A restart finds the same ones again."""
-        replay = f"{self._folder}/replay/{table}"
-        if not VersionedFolder(self.spark, replay).exists():
+        replay, size = f"{self._folder}/replay/{table}", str(self.inputs.size(table))
+        copied_size = VersionedFolder(self.spark, replay).current().notes.get("size")
+        if copied_size not in (None, size):
+            raise ValueError(f"{self.inputs.path(table)} has changed; a table that grows must be a folder of files")
+        if copied_size is None:
             rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES**2)
-            with publish(self.spark, replay) as release:
+            with publish(self.spark, replay, size=size) as release:
                 rows.write.option("maxRecordsPerFile", rows_per_file).parquet(release.path("files"))
         return published_path(self.spark, replay, "files")
 
@@ -71,4 +74,5 @@ class StreamRun:
 
 
 def same_stream(load: str, other: str) -> bool:
+    """Whether two loads are batches from the same checkpoint."""
     return load.partition("_")[0] == other.partition("_")[0]

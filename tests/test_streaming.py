@@ -63,10 +63,12 @@ def test_a_batch_that_comes_again_after_a_stop_counts_once(
     assert_same(job(spark, folder, out), run_sql(sql, odd_tables))
 
 
-def test_a_replayed_file_is_not_counted_again(spark, tmp_path, out):
+def test_a_replayed_file_is_not_counted_again_and_must_not_change(spark, tmp_path, out):
     folder = write_inputs(tmp_path, detections=[detection()])
     for _ in range(2):
         assert values(rollups.stream_daily_counts(spark, folder, out), "detection_count") == [1]
+    with pytest.raises(ValueError, match="has changed"):
+        rollups.stream_daily_counts(spark, write_inputs(tmp_path, detections=[detection(), detection()]), out)
 
 
 def test_a_rollup_is_not_added_to_from_a_new_checkpoint(spark, tmp_path, out):

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from songpost.functions.times import HOUR_SECONDS
 from songpost.jobs.series import DETECTIONS, READINGS, Series, SeriesStore
-from songpost.operators.relational import keep_last, with_keys_of
+from songpost.operators.relational import keep_last_unseen
 from songpost.schemas import DETECTION_KEY, RAW_PAGES
-from songpost.session import cached
 from songpost.sources.inputs import no_rows
 from songpost.streaming.run import StreamRun
 
@@ -62,11 +61,11 @@ def stream_dedup(
         stream = stream.withWatermark("ingested_at", forget_after).dropDuplicatesWithinWatermark(key)
 
     def append_unseen(batch: DataFrame, load: str) -> None:
-        with cached(keep_last(batch, key, [-stored_at])) as firsts:
-            # Counted even if the table has this load, because watermarked state is only saved once a batch is read.
-            if firsts.count() and table.last_load() != load:
-                new = firsts if forget_after else firsts.join(with_keys_of(table.read(), firsts, key), key, "left_anti")
-                table.append(new, load)
+        if table.last_load() == load:
+            # Spark saves watermarked state only for a batch that has been read.
+            batch.count()
+        else:
+            table.append(batch if forget_after else keep_last_unseen(batch, table.read(), key, [-stored_at]), load)
 
     run.for_each_batch(stream, append_unseen)
     return table.read()

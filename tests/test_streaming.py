@@ -127,11 +127,16 @@ def test_each_detection_that_is_on_time_passes_once(spark, tables):
 
 
 @pytest.mark.parametrize(("forget_after", "expected"), [(None, ["first", "lagging"]), ("30 days", ["first"])])
-def test_ids_are_remembered_across_a_restart(spark, tmp_path, out, forget_after, expected):
+def test_ids_are_remembered_across_a_restart(spark, tmp_path, out, break_commit, forget_after, expected):
     arrivals = [
         [detection("first", detection_id="a"), detection("late", ago(hours=48, microseconds=1), ingested_at=AS_OF)],
         [detection("correction", detection_id="a"), detection("lagging", ago(days=300), station_id=2)],
     ]
-    for rows in arrivals:
-        passed = sync.stream_dedup(spark, land(tmp_path, "detections", rows), out, forget_after=forget_after)
-    assert values(passed, "species_id") == expected
+    folder = land(tmp_path, "detections", arrivals[0])
+    break_commit("unique_detections", after=True)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        sync.stream_dedup(spark, folder, out, forget_after=forget_after)
+    assert values(sync.stream_dedup(spark, folder, out, forget_after=forget_after), "species_id") == ["first"]
+
+    land(tmp_path, "detections", arrivals[1])
+    assert values(sync.stream_dedup(spark, folder, out, forget_after=forget_after), "species_id") == expected

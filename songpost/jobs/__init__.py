@@ -1,6 +1,6 @@
 """Named jobs that write. Each returns its main result.
 
-A job never changes its input folder. It keeps versioned tables in `output_dir`, so it can be stopped
+A job never changes its input files. It keeps versioned tables in `output_dir`, so it can be stopped
 at any point and run again; without an `output_dir` it takes a new folder under `spark.checkpoint.dir`.
 
 Beside each module, `*_sql.py` states the same results in plain DuckDB SQL, which the tests compare

@@ -1,4 +1,7 @@
-"""The input folder: one `NAME.parquet`, a file or a folder of files, per table."""
+"""The input folder: one `NAME.parquet`, a file or a folder of files, per table.
+
+If the folder is also the output of syncs, a table that they keep there takes the place of its `NAME.parquet`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -6,6 +9,7 @@ from pyspark.sql.types import StructType
 from songpost import schemas
 from songpost.session import configure, size_shuffles
 from songpost.sources.files import Location
+from songpost.sources.versions import VersionedFolder
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -24,8 +28,8 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A missing table has no rows, and a column that older files lack is null."""
-        if self.location(name).exists():
-            return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        if paths := self._paths(name):
+            return self.spark.read.schema(schemas.TABLES[name]).parquet(*paths)
         if not Location(self.spark, self.folder).exists():
             raise FileNotFoundError(f"no input folder at {self.folder}")
         return no_rows(self.spark, schemas.TABLES[name])
@@ -33,18 +37,19 @@ class Inputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def location(self, name: str) -> Location:
-        return Location(self.spark, self.path(name))
-
     def size(self, *names: str) -> int:
         """The bytes that these tables take up together."""
-        return sum(self.location(name).size() for name in names)
+        return sum(Location(self.spark, path).size() for name in names for path in self._paths(name))
 
     def require_declared_columns(self, name: str) -> None:
-        """Refuse a table whose files have other columns than its schema declares."""
-        if not self.size(name):
+        """Refuse a `NAME.parquet` whose files have other columns than the table's schema declares."""
+        if not Location(self.spark, self.path(name)).size():
             return
         found = self.spark.read.option("mergeSchema", True).parquet(self.path(name)).columns
         differing = set(found) ^ set(schemas.TABLES[name].names)
         if differing:
             raise ValueError(f"{self.path(name)} has missing or unknown columns: {', '.join(sorted(differing))}")
+
+    def _paths(self, name: str) -> list[str]:
+        synced = VersionedFolder(self.spark, f"{self.folder}/{name}").current_paths()
+        return synced or ([self.path(name)] if Location(self.spark, self.path(name)).exists() else [])

@@ -32,11 +32,10 @@ def period_for(history_bytes: int, longest: Period = "year") -> Period:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table at `path`, for a reader that does not know its schema."""
-    folder = VersionedFolder(spark, path)
-    version = folder.current()
-    if not version.parts:
+    paths = VersionedFolder(spark, path).current_paths()
+    if not paths:
         raise FileNotFoundError(f"no rows are stored at {path}")
-    return spark.read.parquet(*folder.paths(version, version.parts))
+    return spark.read.parquet(*paths)
 
 
 class StoredTable:

@@ -64,6 +64,10 @@ class VersionedFolder:
     def paths(self, version: Version, parts: Iterable[str]) -> list[str]:
         return [f"{self.path}/{write}/{part}" for part in parts for write in version.parts[part]]
 
+    def current_paths(self) -> list[str]:
+        version = self.current()
+        return self.paths(version, version.parts)
+
     def superseded(self, keep_versions: int = 2) -> list[str]:
         """The folders that the latest versions do not use, which a retention job may expire between runs."""
         versions = map(self._read, range(self.current().number + 1)[-keep_versions:])

@@ -31,7 +31,7 @@ class StreamRun:
     def read(self, table: str, *columns: str, where: str = "true") -> DataFrame:
         """Stream `columns` of an input table. A folder is watched for new files; a single file is replayed."""
         path = self.inputs.path(table)
-        if not self.inputs.location(table).is_folder():
+        if not Location(self.spark, path).is_folder():
             path = self._split(table, self.inputs[table].where(where).select(*columns))
         backlog = Location(self.spark, path).file_count()
         share = MAX_FILES_PER_BATCH if self._every else math.ceil(backlog / BACKLOG_BATCHES)

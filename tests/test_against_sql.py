@@ -1,4 +1,4 @@
-"""Every query with a fixed result returns what its SQL statement says, and every query copes with no rows."""
+"""Every query with an SQL statement returns what that says, and every query copes with no rows."""
 
 import importlib
 import importlib.util

@@ -7,11 +7,12 @@ import pytest
 
 from songpost.defaults import AS_OF
 from songpost.jobs import series, sync
+from songpost.plans.upkeep import high_water_mark
 from songpost.schemas import DETECTIONS
 from songpost.sources.inputs import Inputs
 from songpost.sources.quarantine import Quarantine
 from songpost.sources.stored import read_stored
-from tests.builders import ago, arrow_table, detection, frame, node, page, paged, reading, values, write_inputs
+from tests.builders import ago, arrow_table, detection, frame, land, node, page, paged, reading, values, write_inputs
 
 MARK = ago(days=1)
 
@@ -59,6 +60,15 @@ def test_new_detections_are_added_without_rewriting_any_file(spark, tmp_path, ou
     assert second.count() == 2 and set(first.inputFiles()) < set(second.inputFiles())
 
 
+def test_queries_on_a_folder_that_is_synced_in_place_see_the_synced_table(spark, tmp_path):
+    folder = write_inputs(tmp_path, detections=[detection(time=MARK)])
+    for day, time in enumerate((ago(hours=1), AS_OF), start=1):
+        land(tmp_path, "raw_pages", [paged([node(f"day {day}", time)])])
+        sync.sync_detections(spark, folder, folder)
+        assert values(high_water_mark(spark, folder), "latest_at", "row_count") == [(time, 1 + day)]
+    assert pq.read_table(tmp_path / "detections.parquet").num_rows == 1
+
+
 def test_pages_landing_again_do_not_bring_back_a_superseded_node(spark, tmp_path, out):
     first_version = paged([node("a", ago(hours=1), "wrong")], fetched_at=ago(minutes=30))
     correction = paged([node("a", ago(hours=2), "right")])

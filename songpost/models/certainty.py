@@ -26,9 +26,14 @@ def examples(detections: DataFrame) -> DataFrame:
     """Each detection's latest version, with its `row_role`: `training`, `held_out` or `unlabelled`."""
     graded = F.col("certainty").isin(*GRADES)
     role = F.when(graded & is_held_out(utc_date("detected_at")), "held_out").when(graded, "training")
-    cell = (F.coalesce(F.rint(F.col(name) / _SCORE_STEP), F.lit(_MISSING)).alias(name) for name in SCORES)
+    cells = (_cell_centre(name).alias(name) for name in SCORES)
     latest = keep_last(detections, DETECTION_KEY, ["ingested_at"])
-    return latest.select(*DETECTION_KEY, role.otherwise("unlabelled").alias("row_role"), "certainty", *cell)
+    return latest.select(*DETECTION_KEY, role.otherwise("unlabelled").alias("row_role"), "certainty", *cells)
+
+
+def _cell_centre(score: str) -> Column:
+    """In the score's own units, so that the saved tree can also be given raw scores."""
+    return F.coalesce(F.rint(F.col(score) / _SCORE_STEP) * _SCORE_STEP, F.lit(_MISSING))
 
 
 def _features() -> Column:

@@ -86,6 +86,7 @@ class StoredTable:
             self.folder.commit(base, parts, period=self._period, load=load)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
+        """Add `rows` beside the stored files."""
         self.update(rows.limit(0), lambda stored: stored.unionByName(rows), load)
 
     def update(self, touched: DataFrame, merge: Callable[[DataFrame], DataFrame], load: str | None = None) -> None:

@@ -1,5 +1,9 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +14,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The whole address, with the scheme of the file system that Spark takes it to be on."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -43,8 +51,24 @@ class Location:
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        """Create the folder; it must not exist yet."""
+        if self.exists() or not self._files.mkdirs(self._path):
+            raise FileExistsError(f"{self._path.toString()} is taken")
+
     def move_to(self, target: "Location") -> None:
         """Rename the file to a name that is still free."""
         self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"{target._path.toString()} is taken")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside `parent`, and remove that folder when the block ends."""
+    folder = Location(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+    folder.make_folder()
+    try:
+        yield folder.uri()
+    finally:
+        folder._files.delete(folder._path, True)

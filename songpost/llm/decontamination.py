@@ -172,13 +172,15 @@ def _word_runs(text: bytes, width: int) -> Iterator[tuple[bytes, ...]]:
 def _blocks(items: DataFrame, shingle_words: int, min_words: int) -> Iterator[list[Item]]:
     """The items in at least one block. Only one block, and one partition of the items, is held at a time."""
 
-    def describe(texts: list[bytes]) -> list[tuple]:
-        texts = [_plain(text) for text in texts]
-        words = Words(texts)
-        sets = map(distinct, words.shingles(shingle_words))
-        return [(n, text, min(n, shingle_words), len(s), s) for text, n, s in zip(texts, words.counts.tolist(), sets)]
-
-    described = text_function(describe, "n_words long, words binary, width int, size int, hashes array<long>")("text")
+    def describe(text: bytes) -> tuple:
+        plain = _plain(text)
+        words = Words([plain])
+        width = min(int(words.counts[0]), shingle_words)
+        hashes = distinct(words.shingles(max(width, 1))[0])
+        return words.counts[0], plain, width, len(hashes), hashes
+
+    columns = "n_words long, words binary, width int, size int, hashes array<long>"
+    described = text_function(lambda texts: list(map(describe, texts)), columns)("text")
     rows = items.select(F.col("item_id").cast("long"), "text").distinct().select("item_id", described.alias("it"))
     block, size = [], 0
     for row in rows.select("item_id", "it.*").where(F.col("n_words") >= min_words).drop("n_words").toLocalIterator():

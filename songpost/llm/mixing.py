@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from songpost.llm.tables import broadcast_if_small, pack, shuffle_partitions, unpack
+from songpost.llm.ordering import pack_with_draw
+from songpost.llm.tables import shuffle_partitions, unpack
 from songpost.operators.ranking import rank_large_groups
 from songpost.operators.relational import attach
 from songpost.session import checkpoint
@@ -65,18 +66,19 @@ def _placed(
     if volume < 0 or max_epochs < 1:
         raise ValueError("volume must not be negative, and max_epochs must be at least 1")
     size = word_count("text") if size is None else F.coalesce(size, F.lit(0)).cast("long")
-    rows = pack(docs, source=F.col("source"), size=size, draw=F.xxhash64(F.lit(seed), *identity))
+    # Inside a struct, a null source is a join key like any other.
+    rows = pack_with_draw(docs, identity, seed, source=F.struct("source"), size=size)
 
     # Running totals in two levels: over the slices of a source's random order, then within each slice. However large
     # a source is, a slice is a fraction of one partition, and their number does not change the result.
     slice_bits = (4 * shuffle_partitions(docs)).bit_length()
     rows = rows.withColumn("slice", F.shiftright("draw", 64 - slice_bits))
     slices = checkpoint(rows.groupBy("source", "slice").agg(F.sum("size").alias("size")))
-    sources = _source_targets(slices, schedules, volume, max_epochs)
-    starts = checkpoint(slices.select("source", "slice", _size_before(["source"], ["slice"]).alias("slice_start")))
+    starts = slices.select("source", "slice", _size_before(["source"], ["slice"]).alias("slice_start"))
+    starts = attach(starts, _source_targets(slices, schedules, volume, max_epochs), ["source"])
+    # The window and the join share one shuffle of the documents.
     rows = rows.withColumn("start", _size_before(["source", "slice"], ["draw", "size"]))
-    rows = attach(rows, broadcast_if_small(starts), ["source", "slice"])
-    rows = attach(rows, broadcast_if_small(sources), ["source"])
+    rows = rows.join(starts, ["source", "slice"], "left")
 
     middle = F.col("slice_start") + F.col("start") + F.col("size") / 2
     epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))
@@ -87,7 +89,8 @@ def _placed(
 
 def _source_targets(sized: DataFrame, schedules: DataFrame, volume: float, max_epochs: int) -> DataFrame:
     """Per `source` of rows with a `size`: `source_size`, `target`, `weights`, and the `areas` up to each weight."""
-    given = schedules.groupBy("source").agg(F.max(F.col("weights").cast("array<double>")).alias("weights"))
+    given = schedules.select(F.struct("source").alias("source"), F.col("weights").cast("array<double>"))
+    given = given.groupBy("source").agg(F.max("weights").alias("weights"))
     sources = attach(sized.groupBy("source").agg(F.sum("size").alias("source_size")), given, ["source"])
     at_least_two = "IF(size(weights) > 1, weights, array_repeat(get(weights, 0), 2))"
     trapezoids = (

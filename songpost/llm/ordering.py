@@ -1,19 +1,33 @@
-"""Ranges of a sort key that are fixed before the rows are shuffled.
+"""Random orders and ranges of a sort key that are the same in every pass over a table and every retry of a task."""
 
-Spark's own range sort draws new bounds whenever it runs, and reads whole rows to do so. Fixed bounds are drawn from
-the key alone, and mean the same in every pass over a table and in every retry of a task.
-"""
-
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from songpost.llm.tables import broadcast_if_small, pack
+from songpost.operators import relational
+from songpost.session import checkpoint
+
 _SAMPLES_PER_RANGE = 100
 _MAX_SAMPLES = 4_000_000
 
 
+def pack_with_draw(docs: DataFrame, identity: Sequence[str], seed: int, **columns: Column) -> DataFrame:
+    """`pack` the rows with a `draw`, a hash of the columns of `identity` that puts them in a random order.
+
+    The repeats of a row would have one draw, and so go to one task. Therefore rows with a very common value in the
+    first of the columns are numbered too, and saved with their draws, since a second numbering might differ.
+    """
+    rows = pack(docs, draw=F.xxhash64(F.lit(seed), *identity), owner=F.xxhash64(identity[0]), **columns)
+    common = checkpoint(rows.groupBy("owner").count().where(F.col("count") > relational.HOT_GROUP_ROWS))
+    if not common.count():
+        return rows
+    rare, repeats = (rows.join(broadcast_if_small(common), "owner", how) for how in ("left_anti", "left_semi"))
+    return rare.union(checkpoint(repeats.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))))
+
+
 def long_array(values: Iterable[int]) -> Column:
     """A constant array, which is sent to the JVM in one call however long it is."""
     return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast("array<long>")
@@ -30,7 +44,10 @@ def count_up_to(ascending: Column, length: int, value: Column) -> Column:
 
 
 class KeyRanges:
-    """At most `wanted` ranges of an integer key, with about equally many rows each. Nulls are in the first."""
+    """At most `wanted` ranges of an integer key, with about equally many rows each. Nulls are in the first.
+
+    Spark's own range sort draws new bounds whenever it runs, and reads whole rows to do so. These come from the key.
+    """
 
     def __init__(self, rows: DataFrame, key: str, wanted: int):
         keys = rows.select(key).dropna()

@@ -11,8 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from songpost.llm.ordering import KeyRanges, count_up_to, long_array
-from songpost.llm.tables import pack, shuffle_partitions, unpack
+from songpost.llm.ordering import KeyRanges, count_up_to, long_array, pack_with_draw
+from songpost.llm.tables import shuffle_partitions, unpack
 from songpost.session import checkpoint
 from songpost.sources.files import Location
 
@@ -40,19 +40,19 @@ def assign_shards(
         raise ValueError(f"there must be a shard, and from 1 to {MAX_CURVE_BITS} bits over all dimensions")
     cells = {f"cell_{number}": _cell(docs, name, bits) for number, name in enumerate(dimensions)}
     weight = F.lit(1) if weight is None else F.greatest(weight, F.lit(0))
-    rows = pack(docs, weight=weight.cast("long"), tie=F.xxhash64(*identity), **cells)
+    rows = pack_with_draw(docs, identity, seed=0, weight=weight.cast("long"), **cells)
     rows = with_hilbert_index(rows, list(cells), bits)
     spare = 63 - bits * len(dimensions)
-    rows = rows.withColumn("key", F.shiftleft("curve_index", spare) + F.shiftrightunsigned("tie", 64 - spare))
+    rows = rows.withColumn("key", F.shiftleft("curve_index", spare) + F.shiftrightunsigned("draw", 64 - spare))
 
     # All that needs the whole table is worked out on the keys alone: a row per range, and then a row per shard.
-    keys = checkpoint(rows.select("key", "weight", "tie"))
+    keys = checkpoint(rows.select("key", "weight", "draw"))
     ranges = KeyRanges(keys, "key", shuffle_partitions(docs))
     totals = sorted(keys.groupBy(ranges.number).agg(F.count("*"), F.sum("weight")).collect())
     rows_before, weight_before = ([0, *accumulate(total[column] for total in totals)] for column in (1, 2))
 
     def cut(keyed: DataFrame) -> DataFrame:
-        in_range = Window.partitionBy("range_no").orderBy("key", "weight", "tie")
+        in_range = Window.partitionBy("range_no").orderBy("key", "weight", "draw")
         so_far = F.sum("weight").over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         placed = ranges.deal(keyed).withColumns(
             {

@@ -27,12 +27,16 @@ from songpost.llm.simple8b import BLOCK, decode, encode
 from songpost.llm.tables import shuffle_partitions
 from songpost.llm.task_files import creating, new_folder, open_file
 from songpost.llm.tokenizing import Encoder
+from songpost.operators.relational import is_skewed
 from songpost.sources.files import Location
 
 _MAGIC = int.from_bytes(b"SIMPLE8B", "little")
 _FOOTER_WORDS = 3
 _READ_BATCH_IDS = 2**20
 
+# The doc_ids of a batch, each document's number of ids, and all ids end to end.
+EncodedBatch = tuple[pa.Array, np.ndarray, np.ndarray]
+
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, *, order: Column | None = None
@@ -48,7 +52,7 @@ def write_token_files(
     per_worker = spark.sparkContext.broadcast({"tokenizer": Path(tokenizer_file).read_text(encoding="utf-8")})
     folder = new_folder(spark, folder)
 
-    def encoded(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    def encoded(batch: pa.RecordBatch) -> EncodedBatch:
         if "encoder" not in per_worker.value:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -64,9 +68,7 @@ def write_token_files(
 
     key = F.col("doc_id") if order is None else order
     rows = docs.select(key.cast("long").alias("key"), F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    dealt = KeyRanges(rows, "key", shuffle_partitions(docs)).deal(rows)
-    ordered = dealt.sortWithinPartitions("key", "doc_id", F.xxhash64("text")).select("doc_id", "text")
-    files = ordered.mapInArrow(write, "name string, documents long, ids long").collect()
+    files = _sorted(rows).select("doc_id", "text").mapInArrow(write, "name string, documents long, ids long").collect()
     per_worker.destroy()
     index = {"end_id": end_id, "files": [file.asDict() for file in files]}
     Location(spark, f"{folder}/index.json").write_text(json.dumps(index))
@@ -87,8 +89,18 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return numbers.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def write_token_file(file: pa.NativeFile, batches: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]]) -> tuple[int, int]:
-    """Write batches of doc_ids, their numbers of ids, and the ids. Returns how many documents and ids there were."""
+def _sorted(rows: DataFrame) -> DataFrame:
+    """The files' bounds come from the key alone, unless one key has so many rows that it must fill several files."""
+    order, files = ["key", "doc_id", F.xxhash64("text")], shuffle_partitions(rows)
+    if is_skewed(rows, ["key"]):
+        dealt = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(files, *order, "origin")
+    else:
+        dealt = KeyRanges(rows, "key", files).deal(rows)
+    return dealt.sortWithinPartitions(*order)
+
+
+def write_token_file(file: pa.NativeFile, batches: Iterable[EncodedBatch]) -> tuple[int, int]:
+    """Write one file, and count its documents and ids."""
     doc_ids, lengths, offsets = [], [np.zeros(0, np.int64)], []
 
     def write_words(words: np.ndarray) -> int:

@@ -9,7 +9,7 @@ from songpost.models import certainty, daily_activity, presence, rhythms
 from songpost.operators.stations import local_tally
 from songpost.session import cached, output_folder
 from songpost.sources.inputs import Inputs
-from songpost.sources.versions import Release, publish
+from songpost.sources.versions import Release, publish, read_published
 
 log = logging.getLogger(__name__)
 
@@ -40,13 +40,18 @@ def activity_weather_model(spark: SparkSession, input_dir: str, output_dir: str
     return predictions
 
 
-def certainty_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn certainty grades from the scores; return a grade for each held-out or ungraded detection."""
+def certainty_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, resolution: float = 0.01
+) -> DataFrame:
+    """Learn certainty grades from the scores; return a grade for each held-out or ungraded detection.
+
+    Training rounds the scores to multiples of `resolution`, or not at all for 0. Grading uses them as they are.
+    """
     with (
         cached(certainty.examples(Inputs(spark, input_dir)["detections"])) as examples,
         publish(spark, f"{output_folder(spark, output_dir)}/certainty_model") as release,
     ):
-        model = _saved(certainty.fit(examples), release)
+        model = _saved(certainty.fit(examples, resolution), release)
         predictions = release.write("predictions", certainty.predict(model, examples))
         _report(certainty.evaluate(predictions), release)
     return predictions
@@ -66,10 +71,14 @@ def activity_profile_clusters(
         return release.write("species", rhythms.distances(clustered, means))
 
 
-def seasonal_presence_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def seasonal_presence_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, min_level: float = 0.05
+) -> DataFrame:
     """Learn weekly species probabilities from all detections, for the stations that have no snapshot.
 
-    The rows have a snapshot's columns, so `operators.seasons` makes the same heatmap from them.
+    The rows have a snapshot's columns, so `operators.seasons` makes the same heatmap from them. They cover the
+    species that a station has heard, and those heard in at least `min_level` of the listening weeks of its region.
+    `presence_probabilities` answers for any other station and species from the published model.
     """
     inputs = Inputs(spark, input_dir)
     with (
@@ -78,10 +87,19 @@ def seasonal_presence_model(spark: SparkSession, input_dir: str, output_dir: str
     ):
         stations = release.write("stations", presence.stations(inputs["station_overviews"], sightings))
         model = release.write_all(
+            records=lambda: presence.records(sightings),
             seasons=lambda: presence.seasons(stations, sightings),
             regional_levels=lambda: presence.regional_levels(stations, sightings),
             names=lambda: presence.names(inputs["detections"]),
         )
         covered = inputs["species_probabilities"].select("station_id").distinct()
         uncovered = stations.join(covered, "station_id", "left_anti")
-        return release.write("probabilities", presence.predict(uncovered, sightings, **model))
+        pairs = presence.likely_pairs(uncovered, model["records"], model["regional_levels"], min_level)
+        return release.write("probabilities", presence.predict(pairs, stations, **model))
+
+
+def presence_probabilities(pairs: DataFrame, output_dir: str) -> DataFrame:
+    """The weekly probabilities of any rows of `station_id` and `species_id`, by the model published in `output_dir`."""
+    factors = ("stations", "records", "seasons", "regional_levels", "names")
+    path = f"{output_dir}/presence_model"
+    return presence.predict(pairs, **{name: read_published(pairs.sparkSession, path, name) for name in factors})

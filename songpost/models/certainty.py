@@ -11,10 +11,6 @@ from songpost.operators.relational import keep_last
 from songpost.schemas import DETECTION_KEY, GRADES, SCORES
 from songpost.session import cached
 
-# Scores are counted in cells of this width. The tree learns from the cells, whose number does not
-# grow with the history, instead of passing over every detection once per level.
-_SCORE_STEP = 0.05
-
 # Below every real score, so that the tree can give missing scores a branch of their own.
 _MISSING = -1.0
 
@@ -26,22 +22,23 @@ def examples(detections: DataFrame) -> DataFrame:
     """Each detection's latest version, with its `row_role`: `training`, `held_out` or `unlabelled`."""
     graded = F.col("certainty").isin(*GRADES)
     role = F.when(graded & is_held_out(utc_date("detected_at")), "held_out").when(graded, "training")
-    cells = (_cell_centre(name).alias(name) for name in SCORES)
+    scores = (F.coalesce(name, F.lit(_MISSING)).alias(name) for name in SCORES)
     latest = keep_last(detections, DETECTION_KEY, ["ingested_at"])
-    return latest.select(*DETECTION_KEY, role.otherwise("unlabelled").alias("row_role"), "certainty", *cells)
-
-
-def _cell_centre(score: str) -> Column:
-    """In the score's own units, so that the saved tree can also be given raw scores."""
-    return F.coalesce(F.rint(F.col(score) / _SCORE_STEP) * _SCORE_STEP, F.lit(_MISSING))
+    return latest.select(*DETECTION_KEY, role.otherwise("unlabelled").alias("row_role"), "certainty", *scores)
 
 
 def _features() -> Column:
     return array_to_vector(F.array(*SCORES)).alias("features", metadata={"ml_attr": {"num_attrs": len(SCORES)}})
 
 
-def fit(examples: DataFrame) -> DecisionTreeClassificationModel | None:
-    """A decision tree, as grades are thresholds on the scores. `None` without training rows."""
+def fit(examples: DataFrame, resolution: float) -> DecisionTreeClassificationModel | None:
+    """A decision tree, as grades are thresholds on the scores. `None` without training rows.
+
+    All training rows are counted in cells `resolution` wide. The tree learns from the cells, whose number does not
+    grow with the history, instead of passing over every detection once per level.
+    """
+    if resolution:
+        examples = examples.withColumns({name: F.rint(F.col(name) / resolution) * resolution for name in SCORES})
     label = (F.array_position(F.lit(list(GRADES)), F.col("certainty")) - 1).cast("double")
     classes = {"ml_attr": {"type": "nominal", "vals": list(GRADES)}}
     cells = examples.where("row_role = 'training'").groupBy("certainty", *SCORES).count()

@@ -18,8 +18,8 @@ from songpost.operators.environment import sensor_days, with_daily_count
 # The weather measures used, and the departure from a station's normal that counts as one unit.
 WEATHER_UNITS = {"avg_temperature": 10.0, "avg_humidity": 20.0, "avg_pressure": 10.0}
 
-# Beyond this many units a departure is taken to be a sensor fault, and counts no further.
-MAX_DEPARTURE = 2.5
+# The effect of a departure levels off smoothly towards this many units, since a huge one is a sensor fault.
+DEPARTURE_SCALE = 3.0
 
 # A station's level follows its training days within this many days ...
 NEARBY_DAYS = 15
@@ -27,9 +27,9 @@ NEARBY_DAYS = 15
 # ... and its overall mean weighs as much as this many of them.
 PRIOR_DAYS = 10
 
-# A day with more than this many times a station's typical count, such as an upload sent over and over,
-# is learnt as having that many. It would otherwise lift the level of all the days around it.
-BURST_FACTOR = 20
+# Days are learnt with their true counts and Cauchy weights: one with this many times the station's typical count
+# weighs half. An upload sent over and over would otherwise lift the level of all the days around it.
+BURST_SCALE = 20
 
 
 def examples(readings: DataFrame, detections: DataFrame) -> DataFrame:
@@ -43,18 +43,20 @@ def examples(readings: DataFrame, detections: DataFrame) -> DataFrame:
 
 
 def _mean_of_other_days(window: WindowSpec, prior: Column, prior_days: float) -> Column:
-    """The mean label of the window's other days, drawn towards `prior`."""
-    total = F.zeroifnull(F.sum("label").over(window)) - F.zeroifnull("label")
-    days = F.count("label").over(window) - F.isnotnull("label").cast("int")
+    """The weighted mean label of the window's other days, drawn towards `prior`."""
+    total, days = (
+        F.zeroifnull(F.sum(term).over(window)) - F.zeroifnull(term)
+        for term in (F.col("weight") * F.col("label"), F.col("weight"))
+    )
     return (total + prior * prior_days) / (days + prior_days)
 
 
 def with_features(examples: DataFrame) -> DataFrame:
-    """Add the `baseline` to beat, the `label` to learn, the station's log level as `offset`, and the `features`."""
+    """Add the `baseline` to beat, the `label` and its `weight`, the log level as `offset`, and the `features`."""
     (network_mean,) = examples.agg(F.avg("known_count")).first()
     station = Window.partitionBy("station_id")
-    burst = F.ceil(BURST_FACTOR * F.exp(F.avg(F.log1p("known_count")).over(station)))
-    days = examples.withColumn("label", F.when(F.col("known_count") > burst, burst).otherwise(F.col("known_count")))
+    burst = F.col("known_count") / (BURST_SCALE * F.exp(F.avg(F.log1p("known_count")).over(station)))
+    days = examples.withColumns({"label": F.col("known_count"), "weight": 1 / (1 + burst**2)})
 
     nearby = station.orderBy(F.unix_date("activity_date")).rangeBetween(-NEARBY_DAYS, NEARBY_DAYS)
     overall = _mean_of_other_days(station, F.lit(network_mean or 1.0), 0.5)
@@ -63,7 +65,7 @@ def with_features(examples: DataFrame) -> DataFrame:
     def departure(name: str, window: WindowSpec) -> Column:
         normal = F.avg(F.when(F.isnotnull("label"), F.col(name))).over(window)
         units = F.zeroifnull((F.col(name) - normal) / WEATHER_UNITS[name])
-        return F.greatest(F.lit(-MAX_DEPARTURE), F.least(units, F.lit(MAX_DEPARTURE)))
+        return DEPARTURE_SCALE * F.tanh(units / DEPARTURE_SCALE)
 
     season = F.dayofyear("activity_date") * (2 * math.pi / 365.25)
     departures = (departure(name, window) for name in WEATHER_UNITS for window in (station, nearby))
@@ -80,7 +82,9 @@ def fit(days: DataFrame) -> GeneralizedLinearRegressionModel | None:
     """`None` if no training day has a detection."""
     if days.where("label > 0").isEmpty():
         return None
-    regression = GeneralizedLinearRegression(family="poisson", offsetCol="offset", regParam=0.01, tol=1e-3)
+    regression = GeneralizedLinearRegression(
+        family="poisson", offsetCol="offset", weightCol="weight", regParam=0.01, tol=1e-3
+    )
     return regression.fit(days.where("label IS NOT NULL"))
 
 

@@ -1,6 +1,6 @@
 """The probability that a station hears a species in a week of the year, learnt from the network.
 
-    probability = level(station, species) × season(species, week)
+    probability = saturated(level(station, species) × season(species, week))
 
 The *season* says how much more often than usual listening stations hear the species in that week. The
 *level* is the station's own record, corrected for the seasons in which it listened, and drawn towards
@@ -27,7 +27,7 @@ SMOOTHING_WEEKS = 4
 PRIOR_SIGHTINGS = 2.0
 PRIOR_WEEKS = 4.0
 
-MAX_PROBABILITY = 0.99
+_PAIR = ("station_id", "species_id")
 
 
 def sightings(detections: DataFrame) -> DataFrame:
@@ -114,38 +114,55 @@ def regional_levels(stations: DataFrame, sightings: DataFrame) -> DataFrame:
     return heard.selectExpr("region", "species_id", "count / weeks AS regional_level", "regional_richness")
 
 
+def records(sightings: DataFrame) -> DataFrame:
+    """In how many weeks each station has heard each of its species."""
+    return sightings.groupBy(*_PAIR).agg(F.count("*").alias("weeks_heard"))
+
+
+def likely_pairs(stations: DataFrame, records: DataFrame, regional_levels: DataFrame, min_level: float) -> DataFrame:
+    """Each of these stations with the species that it has heard, or that reach `min_level` in its region."""
+    common = regional_levels.where(F.col("regional_level") >= min_level)
+    lists = common.groupBy("region").agg(F.collect_list("species_id").alias("common"))
+    regional = attach(_in_known_regions(stations, regional_levels), lists, ["region"])
+    own = records.join(stations, "station_id", "left_semi").select(*_PAIR)
+    return own.union(regional.select("station_id", F.explode("common"))).distinct()
+
+
 def predict(
+    pairs: DataFrame,
     stations: DataFrame,
-    sightings: DataFrame,
+    records: DataFrame,
     seasons: DataFrame,
     regional_levels: DataFrame,
     names: DataFrame,
-    min_level: float = 0.05,
 ) -> DataFrame:
-    """The weekly probabilities of each species that a station has heard, or that reaches `min_level` in its region."""
-    common = F.collect_list(F.when(F.col("regional_level") >= min_level, F.col("species_id")))
-    regions = regional_levels.groupBy("region").agg(common.alias("common"))
-    known_region = F.nvl2("common", "region", F.lit(NETWORK))
-    stations = attach(stations, regions, ["region"]).withColumn("region", known_region).drop("common")
-
-    pairs = (
-        attach(stations, regions, ["region"])
-        .select("station_id", F.explode("common").alias("species_id"), F.lit(0).alias("weeks_heard"))
-        .union(sightings.select("station_id", "species_id", F.lit(1)))
-        .groupBy("station_id", "species_id")
-        .agg(F.sum("weeks_heard").alias("weeks_heard"))
-        .join(stations, "station_id")
-    )
+    """The weekly probabilities of any `pairs` of station and species.
+
+    An unknown station gets those of the network, and a species that a region has never heard gets 0 there.
+    """
+    pairs = pairs.select(*_PAIR).join(_in_known_regions(stations, regional_levels), "station_id", "left")
+    pairs = pairs.fillna({"region": NETWORK, "south": False, "weeks": 0, "sightings": 0})
+    pairs = attach(pairs, records, _PAIR)
     pairs = attach(attach(pairs, regional_levels, ["region", "species_id"]), seasons, ["south", "species_id"])
     pairs = spread(pairs.join(names, "species_id", "left"), PER_STATION)
 
     season = F.coalesce("season", F.array_repeat(F.lit(1.0), WEEKS_PER_YEAR))
-    chances = F.zip_with("listening", season, lambda years, factor: years * factor)
+    weekly_chances = F.zip_with("listening", season, lambda years, factor: years * factor)
+    chances = F.zeroifnull(F.aggregate(weekly_chances, F.lit(0.0), lambda total, more: total + more))
     sensitivity = F.expr("(sightings / regional_richness + 1) / (weeks + 1)")
-    prior = 1 - F.pow(1 - F.col("regional_level"), sensitivity)
-    level = (F.col("weeks_heard") + PRIOR_WEEKS * prior) / F.aggregate(chances, F.lit(PRIOR_WEEKS), lambda a, b: a + b)
+    prior = F.zeroifnull(1 - F.pow(1 - F.col("regional_level"), sensitivity))
+    level = (F.zeroifnull("weeks_heard") + PRIOR_WEEKS * prior) / (chances + PRIOR_WEEKS)
     weekly = pairs.withColumn("level", level).select("*", F.posexplode(season).alias("week_no", "factor"))
-    probability = F.least(F.col("level") * F.col("factor"), F.lit(MAX_PROBABILITY))
-    return weekly.select(
-        "station_id", "species_id", "common_name", F.col("week_no").cast("long"), probability.alias("probability")
-    )
+    probability = _saturated(F.col("level") * F.col("factor"))
+    return weekly.select(*_PAIR, "common_name", F.col("week_no").cast("long"), probability.alias("probability"))
+
+
+def _saturated(rate: Column) -> Column:
+    """Nearly the rate itself up to about 0.7. Beyond that it keeps rising, but never reaches 1."""
+    return rate / (1 + rate**6) ** (1 / 6)
+
+
+def _in_known_regions(stations: DataFrame, regional_levels: DataFrame) -> DataFrame:
+    known = regional_levels.select("region", F.lit(True).alias("known")).distinct()
+    region = F.nvl2("known", "region", F.lit(NETWORK))
+    return attach(stations, known, ["region"]).withColumn("region", region).drop("known")

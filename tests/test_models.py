@@ -140,6 +140,28 @@ def test_the_certainty_model_grades_what_it_has_not_learnt_from(spark, tables, s
     assert tables != sample_tables or accuracy >= baseline + 0.25
 
 
+def test_a_boundary_between_grades_is_found_to_the_resolution_asked_for(spark, tmp_path):
+    grades = {0.5004: "unlikely", 0.5016: "uncertain"}
+    rows = [detection(time=ago(days=1), score=score, certainty=grade) for score, grade in grades.items()]
+    rows += [detection(detection_id=str(score), score=score) for score in (0.5008, 0.5012)]
+    predictions = models.certainty_model(spark, write_inputs(tmp_path, detections=rows), resolution=0)
+    graded = values(predictions, "detection_id", "predicted_certainty")
+    assert graded == [("0.5008", "unlikely"), ("0.5012", "uncertain")]
+
+
+def test_the_presence_model_answers_for_species_and_stations_that_it_did_not_list(spark, tmp_path, out):
+    rows = [detection("common", ago(weeks=week), station_id=station) for week in range(30) for station in (1, 2)]
+    listed = models.seasonal_presence_model(spark, write_inputs(tmp_path, detections=[*rows, detection("rare")]), out)
+    assert listed.where("station_id = 2 AND species_id = 'rare'").isEmpty()
+
+    pairs = [(1, "common"), (1, "rare"), (99, "rare"), (2, "rare"), (2, "unheard")]
+    answers = models.presence_probabilities(spark.createDataFrame(pairs, "station_id long, species_id string"), out)
+    means = answers.toArrow().to_pandas().groupby(["station_id", "species_id"]).probability.mean()
+    assert answers.count() == 52 * len(pairs) and means[pairs[-1]] == 0
+    assert all(means[likelier] > means[rarer] for likelier, rarer in zip(pairs, pairs[1:]))
+    assert_same(*(table.where("station_id = 1") for table in (answers, listed)))
+
+
 def test_presence_beats_a_stations_own_record_on_held_out_weeks(spark, sample_tables, tmp_path):
     detections = pq.read_table(f"{sample_tables}/detections.parquet")
     rows = detections.select(["station_id", "species_id", "detected_at"]).to_pandas()
@@ -170,5 +192,5 @@ def test_presence_covers_the_stations_without_a_snapshot(spark, tables):
     EXCEPT SELECT station_id FROM species_probabilities
     """
     assert set(predicted.station_id) == set(run_sql(uncovered, tables)["station_id"].to_pylist())
-    assert predicted.probability.between(0, 1).all()
+    assert predicted.probability.between(0, 1, inclusive="left").all()
     assert (predicted.groupby(["station_id", "species_id"]).week_no.agg(["nunique", "size"]) == 52).all(axis=None)

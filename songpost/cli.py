@@ -5,6 +5,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from importlib import import_module
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +31,14 @@ _OPTION_HELP = {
     "every": 'keep running, and look for new files at this interval, such as "1 minute"',
 }
 
+Commands = dict[str, Callable[..., DataFrame]]
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+
+def commands(modules: Sequence[ModuleType] = _MODULES) -> Commands:
     """Every public function that takes a session and an input folder, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -42,33 +46,37 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="songpost", description="Analytics for a network of bird listening stations.")
+def _parser(program: str, offered: Commands) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=import_module(program).__doc__.splitlines()[0])
     choices = parser.add_subparsers(dest="command", required=True, metavar="NAME")
-    for name, function in commands().items():
+    for name, function in offered.items():
         purpose = inspect.getdoc(function)
         command = choices.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("input_dir", help="the folder of the input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder instead of showing it")
         for option in list(inspect.signature(function).parameters.values())[2:]:
             kind, *_ = get_args(option.annotation) or [option.annotation]
+            reading = {"type": datetime.fromisoformat if kind is datetime else kind}
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
-                type=datetime.fromisoformat if kind is datetime else kind,
+                **({"action": argparse.BooleanOptionalAction} if kind is bool else reading),
                 default=datetime.now(UTC) if kind is datetime else option.default,
                 help=_OPTION_HELP.get(option.name, "default: %(default)s"),
             )
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None, program: str = "songpost", modules: Sequence[ModuleType] = _MODULES
+) -> None:
+    offered = commands(modules)
+    arguments = vars(_parser(program, offered).parse_args(argv))
     name, save = arguments.pop("command"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("songpost").setLevel(logging.INFO)
 
     spark = SparkSession.builder.appName(f"songpost {name}").getOrCreate()
-    result = commands()[name](spark, **arguments)
+    result = offered[name](spark, **arguments)
     if save:
         result.write.parquet(save)
     else:

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songpost.defaults import AS_OF, MONTH_DAYS, YEAR_DAYS
+from songpost.defaults import AS_OF, MONTH_DAYS, WEEK_DAYS, YEAR_DAYS
 from songpost.jobs import sync
 from songpost.operators import activity, environment, seasons, species, stations, trends
 from songpost.operators.relational import trailing_window, union_evolving
@@ -33,40 +33,54 @@ class StationData:
 def publish_report(data: StationData, path: str, as_of: datetime) -> dict[str, DataFrame]:
     """Write all report tables, publish them together or not at all, and return them as read back.
 
-    The first wave reads the stored tables, and rolls the detections up by species, by recent window, by
-    day and by hour. The second wave reads only those rollups.
+    The detections are aggregated twice, by day and species and by hour and species. All tables about them
+    are made from those two rollups.
     """
-    tallies = activity.tally(data.detections)
+    spark, tallies = data.detections.sparkSession, activity.tally(data.detections)
+    windows = species.window_flags(as_of, (WEEK_DAYS, MONTH_DAYS, YEAR_DAYS))
     with (
-        publish(data.detections.sparkSession, path) as release,
-        cached(species.summarise(data.detections)) as summary,
-        cached(species.summarise_recent(data.detections, as_of)) as recent,
-        cached(activity.daily_rollup(tallies, as_of, (MONTH_DAYS, YEAR_DAYS))) as days,
+        publish(spark, path) as release,
+        cached(species.roll_up(tallies, "station_id", "activity_date", *windows)) as days,
     ):
-        first = release.write_all(
-            top_species=lambda: species.top_species(summary, data.species_meta),
-            top_species_recent=lambda: species.recent_top_species(recent, data.species_meta),
-            time_of_day_counts=lambda: activity.time_of_day_counts(tallies),
-            environment_activity=lambda: environment.daily_conditions_and_activity(data.readings, days, as_of),
-            environment_hourly=lambda: environment.hourly_means(data.readings),
-            seasonal_top_species=lambda: seasons.seasonal_top_species(data.probabilities),
-            current_conditions=lambda: stations.current_conditions(data.overviews),
-        )
-        second = release.write_all(
-            station_totals=lambda: stations.station_totals(data.overviews, summary),
-            certainty_stack=lambda: species.certainty_stack(summary),
-            rare_species=lambda: species.rare_species(summary, data.species_meta),
-            species_gallery=lambda: species.gallery(summary, data.species_meta),
-            arrival_digest=lambda: species.arrival_digest(recent.where(F.col("period_days") == MONTH_DAYS), as_of),
-            daily_detection_counts=lambda: activity.daily_counts(trailing_window(days, as_of, YEAR_DAYS)),
-            monthly_volume=lambda: activity.monthly_volume(trailing_window(days, as_of, YEAR_DAYS)),
-            daily_activity=lambda: activity.daily_activity(trailing_window(days, as_of, MONTH_DAYS)),
-            hourly_activity=lambda: activity.hourly_activity(first["time_of_day_counts"]),
-            top_species_by_hour=lambda: activity.top_species_by_hour(first["time_of_day_counts"]),
-            environment_trends=lambda: trends.weather_trends(first["environment_activity"]),
-            coverage_summary=lambda: environment.coverage(first["environment_activity"]),
-        )
-    return first | second
+
+        def all_time_tables() -> dict[str, DataFrame]:
+            with cached(species.summarise(data.detections, rollup=days)) as summary:
+                return release.write_all(
+                    top_species=lambda: species.top_species(summary, data.species_meta),
+                    station_totals=lambda: stations.station_totals(data.overviews, summary),
+                    certainty_stack=lambda: species.certainty_stack(summary),
+                    rare_species=lambda: species.rare_species(summary, data.species_meta),
+                    species_gallery=lambda: species.gallery(summary, data.species_meta),
+                )
+
+        def recent_tables() -> dict[str, DataFrame]:
+            with cached(species.summarise_recent(data.detections, as_of, rollup=days)) as recent:
+                month = recent.where(F.col("period_days") == MONTH_DAYS)
+                return release.write_all(
+                    top_species_recent=lambda: species.recent_top_species(recent, data.species_meta),
+                    arrival_digest=lambda: species.arrival_digest(month, as_of),
+                )
+
+        def other_tables() -> dict[str, DataFrame]:
+            first = release.write_all(
+                time_of_day_counts=lambda: activity.time_of_day_counts(tallies),
+                environment_activity=lambda: environment.daily_conditions_and_activity(data.readings, days, as_of),
+                environment_hourly=lambda: environment.hourly_means(data.readings),
+                seasonal_top_species=lambda: seasons.seasonal_top_species(data.probabilities),
+                current_conditions=lambda: stations.current_conditions(data.overviews),
+            )
+            return first | release.write_all(
+                daily_detection_counts=lambda: activity.daily_counts(trailing_window(days, as_of, YEAR_DAYS)),
+                monthly_volume=lambda: activity.monthly_volume(trailing_window(days, as_of, YEAR_DAYS)),
+                daily_activity=lambda: activity.daily_activity(trailing_window(days, as_of, MONTH_DAYS)),
+                hourly_activity=lambda: activity.hourly_activity(first["time_of_day_counts"]),
+                top_species_by_hour=lambda: activity.top_species_by_hour(first["time_of_day_counts"]),
+                environment_trends=lambda: trends.weather_trends(first["environment_activity"]),
+                coverage_summary=lambda: environment.coverage(first["environment_activity"]),
+            )
+
+        all_time, recent, others = run_together(spark, all_time_tables, recent_tables, other_tables)
+    return all_time | recent | others
 
 
 def manifest(tables: dict[str, DataFrame]) -> DataFrame:
@@ -105,7 +119,7 @@ def _sync_all(spark: SparkSession, input_dir: str, output_dir: str, as_of: datet
         lambda: sync.refresh_probabilities(spark, input_dir, output_dir, as_of),
         lambda: sync.quarantine_species_pages(inputs, output_dir),
     )
-    return StationData(inputs["station_overviews"], detections, readings, species_meta, probabilities)
+    return StationData(sync.current_overviews(inputs, output_dir), detections, readings, species_meta, probabilities)
 
 
 def daily_refresh(
@@ -115,14 +129,18 @@ def daily_refresh(
     as_of: datetime = AS_OF,
     attempts: int = 3,
     retry_seconds: float = 30,
+    refresh_overviews: bool = False,
 ) -> DataFrame:
     """Sync the four stored tables, publish the report from them, and return what each station now has stored.
 
+    With `refresh_overviews`, the stations' records and weather are first brought up to date from the landed pages too.
     A failed attempt leaves the earlier report in place, and the next one skips the merges that are done.
     """
     output_dir = output_folder(spark, output_dir)
     for attempt in range(1, attempts + 1):
         try:
+            if refresh_overviews:
+                sync.latest_overviews(spark, input_dir, output_dir)
             data = _sync_all(spark, input_dir, output_dir, as_of)
             publish_report(data, f"{output_dir}/report", as_of)
             return stations.stored_state(**vars(data), as_of=as_of)

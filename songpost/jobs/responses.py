@@ -1,7 +1,8 @@
 """Flatten landed responses into typed rows.
 
 Each `decode_` job returns the rows of the good pages of one kind, counting a page that landed twice
-once. It sets the bad pages aside, with body and reason, in `<output_dir>/set_aside/<kind>`.
+once. It sets the bad pages aside, with body and reason, in `<output_dir>/set_aside/<kind>`. The parsed
+pages are saved there too, so that no body is parsed for both purposes.
 """
 
 from collections.abc import Callable
@@ -11,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from songpost.session import output_folder
 from songpost.sources import decode
 from songpost.sources.inputs import Inputs
-from songpost.sources.quarantine import bad_pages
-from songpost.sources.responses import newest_pages, of_kind, parse_pages
+from songpost.sources.quarantine import page_rejects
+from songpost.sources.responses import parse_stored_pages
 from songpost.sources.versions import publish
 
 
 def _decoded(inputs: Inputs, kind: str, flatten: Callable[[DataFrame], DataFrame], output_dir: str | None) -> DataFrame:
-    landed = inputs["raw_pages"]
     with publish(inputs.spark, f"{output_folder(inputs.spark, output_dir)}/set_aside/{kind}") as release:
-        release.write("pages", bad_pages(of_kind(landed, kind)))
-    return flatten(parse_pages(landed, kind)).drop("fetched_at")
+        parsed = release.write("parsed", parse_stored_pages(inputs["raw_pages"], kind))
+        release.write("pages", page_rejects(parsed.where("page_status != 'ok'")))
+    return flatten(parsed).drop("fetched_at")
 
 
 def decode_detections(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,8 +62,3 @@ def decode_probabilities(spark: SparkSession, input_dir: str, output_dir: str |
 def decode_overview(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per landed overview: the station's facts, counts, weather and latest reading."""
     return _decoded(Inputs(spark, input_dir), "overview", decode.overview, output_dir)
-
-
-def latest_overviews(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The `station_overviews` table, made from each station's newest good overview page."""
-    return decode.station_overviews(newest_pages(Inputs(spark, input_dir)["raw_pages"], "overview"))

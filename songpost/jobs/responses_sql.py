@@ -1,6 +1,6 @@
 """What the queries of `responses` return, in DuckDB SQL."""
 
-from songpost.plans.shared_sql import good_pages, instant, newest_pages
+from songpost.plans.shared_sql import NEWEST_PAGE_FIRST, good_pages, instant
 
 
 def _elements(rows: str, path: str, source: str = "doc", name: str = "e") -> str:
@@ -106,7 +106,7 @@ SELECT fetch_id, page_no, station_id, s ->> 'name' AS station_name, s ->> 'locat
 FROM ({_stations(good_pages("overview"))})
 """
 
-LATEST_OVERVIEWS = f"""
+OVERVIEW_RECORDS = f"""
 SELECT station_id, s ->> 'name' AS station_name, s ->> 'location' AS location_name,
        s ->> 'timezone' AS time_zone, s ->> 'type' AS station_type,
        from_json(s -> 'coords', '{{"lat": "DOUBLE", "lon": "DOUBLE"}}') AS coords,
@@ -121,5 +121,6 @@ SELECT station_id, s ->> 'name' AS station_name, s ->> 'location' AS location_na
        CASE WHEN json_type(e) = 'OBJECT' THEN struct_pack(
            temperature, humidity, barometric_pressure, sound_pressure_level, aqi, eco2, voc, read_at
        ) END AS sensor
-FROM (SELECT *, {_MEASURES}, e ->> 'timestamp' AS read_at FROM ({_stations(newest_pages("overview"))}))
+FROM (SELECT *, {_MEASURES}, e ->> 'timestamp' AS read_at FROM ({_stations(good_pages("overview"))}))
+QUALIFY row_number() OVER (PARTITION BY station_id {NEWEST_PAGE_FIRST}) = 1
 """

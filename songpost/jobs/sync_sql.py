@@ -111,3 +111,8 @@ SELECT * FROM incoming
 UNION ALL
 SELECT * FROM species_probabilities ANTI JOIN incoming USING (station_id)
 """
+
+LATEST_OVERVIEWS = f"""
+WITH landed AS ({decoded.OVERVIEW_RECORDS})
+FROM landed UNION ALL FROM station_overviews ANTI JOIN landed USING (station_id)
+"""

@@ -8,29 +8,18 @@ from pyspark.sql.types import StructType
 
 from songpost.defaults import AS_OF, MONTH_DAYS, WEEK_DAYS
 from songpost.functions.times import in_utc, utc_date
+from songpost.jobs import counting
 from songpost.operators import metadata, sketches
-from songpost.operators.activity import add_up, tally
-from songpost.operators.increments import stored_versions
-from songpost.operators.relational import conform, keep_last, keep_last_wide, split_repeated, union_evolving
-from songpost.schemas import DATE, DETECTION_KEY, DETECTIONS, LONG, STRING, record
-from songpost.session import cached, output_folder
+from songpost.operators.relational import conform, keep_last_wide, split_repeated, union_evolving
+from songpost.schemas import DETECTION_KEY, DETECTIONS, LONG, record
+from songpost.session import checkpoint, output_folder
 from songpost.sources.inputs import Inputs
-from songpost.sources.stored import StoredTable, period_for
+from songpost.sources.stored import StoredTable
 from songpost.sources.versions import publish
 
-COUNT_KEY = ("station_id", "activity_date", "species_id")
-DAILY_COUNTS = record(station_id=LONG, activity_date=DATE, species_id=STRING, detection_count=LONG)
 
-
-def _table(
-    inputs: Inputs, output_dir: str | None, name: str, schema: StructType = DETECTIONS, time_column: str = "detected_at"
-) -> StoredTable:
-    path = f"{output_folder(inputs.spark, output_dir)}/{name}"
-    return StoredTable(inputs.spark, path, schema, time_column, period_for(inputs.size("detections"), longest="month"))
-
-
-def _latest(detections: DataFrame) -> DataFrame:
-    return keep_last(detections, DETECTION_KEY, ["ingested_at"])
+def _table(inputs: Inputs, output_dir: str | None, name: str, schema: StructType = DETECTIONS) -> StoredTable:
+    return StoredTable(inputs.spark, f"{output_folder(inputs.spark, output_dir)}/{name}", schema, "detected_at")
 
 
 def compact_detections(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,46 +53,27 @@ def store_and_scan_recent(
     return table.read_since(in_utc(as_of) - timedelta(days=days)).withColumn("activity_date", utc_date("detected_at"))
 
 
-def advance_daily_counts(table: StoredTable, detections: DataFrame, before: datetime) -> None:
-    """Make `table` count each detection stored before `before` once, in its latest version.
-
-    The table remembers how far it has counted. A detection stored since then adds one to its day and
-    species, and takes one from where an earlier version was counted. Only the partitions of the days
-    that change are rewritten.
-    """
-    before, last_load = in_utc(before), table.last_load()
-    stored_at = F.col("ingested_at")
-    rows = tally(detections.where(stored_at < before))
-    if last_load is None:
-        table.replace(add_up(_latest(rows), *COUNT_KEY), before.isoformat())
-        return
-    counted_before = datetime.fromisoformat(last_load)
-    if before <= counted_before:
-        return
-
-    def net(*tallies: DataFrame) -> DataFrame:
-        return add_up(union_evolving(*tallies), *COUNT_KEY).where("detection_count != 0")
-
-    latest = _latest(rows.where(stored_at >= counted_before))
-    with cached(latest.select("detection_id", *COUNT_KEY, "detection_count")) as added:
-        withdrawn = stored_versions(rows.where(stored_at < counted_before), added)
-        with cached(net(added, withdrawn.withColumn("detection_count", F.lit(-1)))) as changes:
-            table.update(changes, lambda counts: net(counts, changes), before.isoformat())
-
-
 def incremental_daily_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Build daily species counts from what was stored until a week ago, then update them with the rest."""
-    inputs = Inputs(spark, input_dir)
-    detections = inputs["detections"]
-    table = _table(inputs, output_dir, "daily_species_counts", DAILY_COUNTS, "activity_date")
-    if not table.exists():
-        advance_daily_counts(table, detections, in_utc(as_of) - timedelta(days=WEEK_DAYS))
-    (last_stored,) = detections.agg(F.unix_micros(F.max("ingested_at"))).first()
-    if last_stored is not None:
-        advance_daily_counts(table, detections, datetime(1970, 1, 1) + timedelta(microseconds=last_stored + 1))
-    return table.read()
+    """Keep daily species counts in which each detection counts once, in its latest version.
+
+    A first run on landed files counts what was stored until a week before `as_of`, and then updates that with the
+    rest. Later runs take the files that have landed since, or the days that syncs have changed.
+    """
+    inputs, output_dir = Inputs(spark, input_dir), output_folder(spark, output_dir)
+    counts = StoredTable(spark, f"{output_dir}/daily_species_counts", counting.DAILY_COUNTS, "activity_date")
+    source = counting.counted_table(spark, inputs.synced("detections").path)
+    if not source.exists():
+        source = counting.counted_table(spark, f"{output_dir}/counted_detections")
+        files, in_ledger = checkpoint(inputs.landed_files("detections")), F.lit(False)
+        if not source.exists():
+            in_ledger = (F.col("ingested_at") < in_utc(as_of) - timedelta(days=WEEK_DAYS)).eqNullSafe(True)
+            source.replace(counting.latest_in(files, in_ledger))
+            counting.recount(counts, source)
+        counting.take_files(source, files, ~in_ledger)
+    counting.recount(counts, source)
+    return counts.read()
 
 
 def batch_missing_ids(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ history, a stored rollup of it, and a rollup that a stream keeps adding to.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from songpost.defaults import MONTH_DAYS, PER_STATION, WEEK_DAYS
 from songpost.functions.labels import hour_label
 from songpost.functions.times import utc_date, utc_hour, year_month
 from songpost.operators.ranking import largest_first
-from songpost.operators.relational import spread, with_group_total, within_days
+from songpost.operators.relational import spread, with_group_total
 
 _BLOCK_DAYS = 32
 
@@ -33,19 +32,6 @@ def add_up(tallies: DataFrame, *key: Column | str) -> DataFrame:
     return tallies.groupBy(*key).agg(F.sum("detection_count").alias("detection_count"))
 
 
-def daily_rollup(
-    tallies: DataFrame, as_of: datetime, windows: Sequence[int], by: Sequence[str] = PER_STATION
-) -> DataFrame:
-    """Tallies per day, species and name, on which trailing windows of those lengths are still exact.
-
-    The day on which a window starts is split at that instant, and each tally keeps its latest `detected_at`.
-    """
-    key = (*by, "activity_date", "species_id", "common_name")
-    days = tallies.groupBy(*key, *(within_days("detected_at", as_of, length) for length in windows))
-    totals = days.agg(F.max("detected_at").alias("detected_at"), F.sum("detection_count").alias("detection_count"))
-    return totals.select(*key, "detected_at", "detection_count")
-
-
 def volume_and_richness(tallies: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's `detection_count` and exact `species_richness`.
 

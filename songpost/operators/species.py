@@ -1,6 +1,6 @@
 """Which species a station hears: rankings, rarities, arrivals and gallery cards.
 
-`summarise` makes the one pass over the detections. All later steps see one row per station and
+`roll_up` makes the one pass over all detections. The steps after `summarise` see one row per station and
 species, so a busy station is no larger to them than a quiet one.
 """
 
@@ -14,11 +14,15 @@ from songpost.defaults import MONTH_DAYS, PER_STATION, WEEK_DAYS
 from songpost.functions.labels import arrival_line, certainty_label
 from songpost.functions.text import contains_term, non_empty, or_text, shorten
 from songpost.operators.ranking import largest_first, paginate, rank
-from songpost.operators.relational import trailing_window, with_group_total, within_days
+from songpost.operators.relational import attach, trailing_window, with_group_total, with_keys_of, within_days
 from songpost.schemas import GRADES, SPECIES_DETAILS, SPECIES_NAMES
+from songpost.session import checkpoint
 
 CARD_SUMMARY_LENGTH = 150
 
+# Up to this many instants are looked for by a filter that reaches the files, and more by a join.
+MAX_FILTER_VALUES = 5_000
+
 _SPECIES = ("species_id", *SPECIES_NAMES)
 _RANKING = ("rank_no", *_SPECIES, *SPECIES_DETAILS, "detection_count", *GRADES, "average_probability")
 
@@ -33,17 +37,59 @@ def certainty_breakdown() -> list[Column]:
     return [F.count_if(F.col("certainty") == grade).alias(grade) for grade in GRADES]
 
 
-def summarise(detections: DataFrame, by: Sequence[str] = PER_STATION, **extra: Column) -> DataFrame:
-    """Each species' count, grades, mean probability and `extra` aggregates, under its earliest names."""
-    summary = detections.groupBy(*by, "species_id").agg(
-        earliest(*SPECIES_NAMES).alias("earliest"),
+def roll_up(detections: DataFrame, *key: Column | str) -> DataFrame:
+    """Totals per `key`, species and pair of names, with the first time and the latest, as `detected_at`.
+
+    All of them have a fixed width, so Spark adds them up in a hash table instead of sorting the detections.
+    """
+    return detections.groupBy(*key, *_SPECIES).agg(
+        F.min("detected_at").alias("first_detected_at"),
+        F.max("detected_at").alias("detected_at"),
         F.count("*").alias("detection_count"),
         *certainty_breakdown(),
-        F.avg("probability").alias("average_probability"),
+        F.sum("probability").alias("probability_sum"),
+        F.count("probability").alias("probability_count"),
+    )
+
+
+def window_flags(as_of: datetime, periods: Sequence[int]) -> list[Column]:
+    """Keys that split a rollup where these trailing windows start, so that the windows are exact on it."""
+    return [within_days("detected_at", as_of, days).alias(f"within_{days}_days") for days in periods]
+
+
+def summarise(
+    detections: DataFrame, by: Sequence[str] = PER_STATION, rollup: DataFrame | None = None, **extra: Column
+) -> DataFrame:
+    """Each species' count, grades and mean probability, under its earliest names.
+
+    They come from `rollup`, a `roll_up` of the detections by `by` or more, as do the `extra` aggregates.
+    """
+    names, first = F.struct(*SPECIES_NAMES).alias("names"), F.unix_micros("first_detected_at")
+    summary = (roll_up(detections, *by) if rollup is None else rollup).groupBy(*by, "species_id").agg(
+        F.min("first_detected_at").alias("detected_at"),
+        F.min(F.struct(first, names))["names"].alias("names"),
+        F.max(F.struct(-first, names))["names"].alias("rival"),
+        *(F.sum(name).alias(name) for name in ("detection_count", *GRADES)),
+        F.try_divide(F.sum("probability_sum"), F.sum("probability_count")).alias("average_probability"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
-    names = (f"earliest.{name}" for name in SPECIES_NAMES)
-    return summary.selectExpr("* EXCEPT (earliest)", *names, "earliest.detected_at AS first_detected_at")
+    key = [name for name in (*by, "species_id", "detected_at") if name in detections.columns]
+    settled = _settle_tied_names(checkpoint(summary), detections, key)
+    return settled.selectExpr("* EXCEPT (names, rival, detected_at)", "names.*", "detected_at AS first_detected_at")
+
+
+def _settle_tied_names(summary: DataFrame, detections: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Where a species has two names at its first instant, let the ids of those few detections decide."""
+    tied = summary.where("names != rival")
+    instants = tied.select(F.unix_micros("detected_at")).limit(MAX_FILTER_VALUES + 1).collect()
+    if not instants:
+        return summary
+    if len(instants) <= MAX_FILTER_VALUES:
+        rows = detections.where(f"detected_at IN ({', '.join(f'timestamp_micros({at})' for (at,) in instants)})")
+    else:
+        rows = with_keys_of(detections, tied, key)
+    firsts = rows.withColumn("names", F.struct(*SPECIES_NAMES)).groupBy(*key).agg(earliest("names").alias("first"))
+    return attach(summary, firsts, key).withColumn("names", F.coalesce("first.names", "names")).drop("first")
 
 
 def summarise_recent(
@@ -51,11 +97,14 @@ def summarise_recent(
     as_of: datetime,
     periods: Sequence[int] = (WEEK_DAYS, MONTH_DAYS),
     by: Sequence[str] = PER_STATION,
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
-    """The summaries of several trailing windows, told apart by `period_days`, from one scan."""
+    """The summaries of several trailing windows, told apart by `period_days`. A `rollup` needs their `window_flags`."""
+    if rollup is None:
+        rollup = roll_up(trailing_window(detections, as_of, max(periods)), *by, *window_flags(as_of, periods))
     windows = F.array(*(F.when(within_days("detected_at", as_of, days), days) for days in periods))
-    recent = trailing_window(detections, as_of, max(periods)).withColumn("period_days", F.explode(windows))
-    return summarise(recent.where("period_days IS NOT NULL"), (*by, "period_days"))
+    recent = trailing_window(rollup, as_of, max(periods)).withColumn("period_days", F.explode(windows))
+    return summarise(detections, (*by, "period_days"), recent.where("period_days IS NOT NULL"))
 
 
 def most_detected(counts: DataFrame, limit: int | None, by: Sequence[str] = PER_STATION) -> DataFrame:
@@ -84,7 +133,7 @@ def recent_top_species(
 
 def network_ranking(detections: DataFrame, species_meta: DataFrame) -> DataFrame:
     """All species over all stations, with the number of `stations` that heard each."""
-    summary = summarise(detections, by=(), stations=F.count_distinct("station_id"))
+    summary = summarise(detections, (), roll_up(detections, "station_id"), stations=F.count_distinct("station_id"))
     return with_details(most_detected(summary, limit=None, by=()), species_meta).select(*_RANKING, "stations")
 
 

@@ -1,5 +1,7 @@
 """Declared schemas of the input tables, and the column groups they share."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -32,7 +34,7 @@ DETECTION_KEY = ("station_id", "detection_id")
 READING_KEY = ("station_id", "read_at")
 
 
-def record(*bases: StructType, **fields: DataType) -> StructType:
+def record(*bases: Iterable[StructField], **fields: DataType) -> StructType:
     """A struct with the fields of `bases`, followed by the nullable `fields`."""
     inherited = [field for base in bases for field in base]
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])

@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Spark's default encoding has no statistics, so a time filter could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A table has a folder per day. Spark would list each in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # A repeated key inside a response's errors must not hide them.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state lives on the executors' disks instead of their heaps.

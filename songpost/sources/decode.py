@@ -153,7 +153,7 @@ def station_overviews(pages: DataFrame) -> DataFrame:
     )
     sensor = _fields("payload.sensors.environment", **MEASURE_FIELDS, read_at="timestamp")
     return pages.where("payload IS NOT NULL").select(
-        "station_id",
+        *PAGE,
         *_fields("payload", **_STATION_FIELDS, coords="coords", counts="counts", **_DETECTION_SPAN_FIELDS),
         F.when(F.isnotnull("payload.weather"), F.struct(*weather)).alias("weather"),
         F.when(F.isnotnull("payload.sensors.environment"), F.struct(*sensor)).alias("sensor"),

@@ -29,7 +29,7 @@ class Location:
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def file_count(self) -> int:
-        return self._files.getContentSummary(self._path).getFileCount()
+        return self._files.getContentSummary(self._path).getFileCount() if self.exists() else 0
 
     def names(self) -> list[str]:
         """The names in the folder, sorted; none if it is missing."""

@@ -28,18 +28,37 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A missing table has no rows, and a column that older files lack is null."""
-        if paths := self._paths(name):
+        return self.read(name, self._paths(name))
+
+    def read(self, name: str, paths: list[str]) -> DataFrame:
+        """Some of a table's files or folders."""
+        if paths:
             return self.spark.read.schema(schemas.TABLES[name]).parquet(*paths)
         if not Location(self.spark, self.folder).exists():
             raise FileNotFoundError(f"no input folder at {self.folder}")
         return no_rows(self.spark, schemas.TABLES[name])
 
+    def with_all_columns(self, name: str) -> DataFrame:
+        """The table with the columns that its schema declares, followed by any others that its files have."""
+        declared, paths = self[name], self._paths(name)
+        if not declared.inputFiles():
+            return declared
+        found = self.spark.read.option("mergeSchema", True).parquet(*paths).schema
+        others = StructType([field for field in found if field.name.lower() not in declared.columns])
+        return self.spark.read.schema(schemas.record(declared.schema, others)).parquet(*paths)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def size(self, *names: str) -> int:
-        """The bytes that these tables take up together."""
-        return sum(Location(self.spark, path).size() for name in names for path in self._paths(name))
+    def landed_paths(self, name: str) -> list[str]:
+        return [self.path(name)] if Location(self.spark, self.path(name)).exists() else []
+
+    def landed_files(self, name: str) -> DataFrame:
+        """The `path`, `length` and `modificationTime` of each file of `NAME.parquet`."""
+        return self.spark.read.format("binaryFile").load(self.landed_paths(name)).drop("content")
+
+    def synced(self, name: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.folder}/{name}")
 
     def require_declared_columns(self, name: str) -> None:
         """Refuse a `NAME.parquet` whose files have other columns than the table's schema declares."""
@@ -51,5 +70,4 @@ class Inputs:
             raise ValueError(f"{self.path(name)} has missing or unknown columns: {', '.join(sorted(differing))}")
 
     def _paths(self, name: str) -> list[str]:
-        synced = VersionedFolder(self.spark, f"{self.folder}/{name}").current_paths()
-        return synced or ([self.path(name)] if Location(self.spark, self.path(name)).exists() else [])
+        return self.synced(name).current_paths() or self.landed_paths(name)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songpost.operators.relational import keep_last
+from songpost.operators.relational import keep_last, split_repeated
 
 PAGE_KEY = ("fetch_id", "page_no")
 
@@ -160,9 +160,15 @@ def parse_pages(raw_pages: DataFrame, kind: str) -> DataFrame:
     return _with_payload(distinct_pages(of_kind(raw_pages, kind)), kind)
 
 
-def newest_pages(raw_pages: DataFrame, kind: str) -> DataFrame:
-    """Each station's newest good page of one kind, with its `payload`."""
-    good = _with_payload(of_kind(raw_pages, kind), kind).where("page_status = 'ok'")
+def parse_stored_pages(raw_pages: DataFrame, kind: str) -> DataFrame:
+    """`parse_pages` for a whole stored table. Only the bodies of pages that landed more than once are shuffled."""
+    unique, repeated = split_repeated(of_kind(raw_pages, kind), PAGE_KEY)
+    return _with_payload(unique.withColumn("copies", F.lit(1)).unionByName(distinct_pages(repeated)), kind)
+
+
+def newest_pages(raw_pages: DataFrame, kind: str, where: str = "true") -> DataFrame:
+    """Each station's newest good page of one kind, with its `payload`, among those for which `where` holds."""
+    good = _with_payload(of_kind(raw_pages, kind), kind).where("page_status = 'ok'").where(where)
     return keep_last(good, ["station_id"], PAGE_ORDER)
 
 

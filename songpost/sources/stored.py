@@ -1,9 +1,9 @@
 """Parquet tables that jobs keep up to date, partition by partition."""
 
-from bisect import bisect_right
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import replace
 from datetime import datetime
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +11,16 @@ from pyspark.sql.types import StructType
 
 from songpost.functions.times import in_utc, utc_date
 from songpost.schemas import TIMESTAMP
-from songpost.sources.files import Location
 from songpost.sources.inputs import no_rows
 from songpost.sources.versions import Parts, Version, VersionedFolder, new_write_id
 
-Period = Literal["day", "month", "year"]
+DAY_COLUMN = "stored_day"
 
-MIN_PARTITION_BYTES = 16 * 2**20
-
-# A partition that has been added to this often is rewritten in one piece by the next update.
+# A partition or log that has been added to this often is rewritten in one piece by the next update.
 MAX_WRITES_PER_PARTITION = 16
 
-
-def period_for(history_bytes: int, longest: Period = "year") -> Period:
-    """The shortest period that would not cut a year of that size into tiny files."""
-    if history_bytes >= 365 * MIN_PARTITION_BYTES:
-        return "day"
-    return "month" if history_bytes >= 12 * MIN_PARTITION_BYTES else longest
+Merge = Callable[[DataFrame], DataFrame]
+Logs = Mapping[str, DataFrame] | None
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -39,10 +32,10 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 class StoredTable:
-    """A versioned table, partitioned by the UTC day, month or year of `time_column` if it has one.
+    """A versioned table, partitioned by the UTC day of `time_column`, by a hash of the station, or not at all.
 
-    A write may name its `load`, such as a set of landed pages or a stream's batch. The name is
-    committed with the rows, so a restarted job can ask whether that load is in the table already.
+    A write may name its `load`, such as a stream's batch, and add rows to named `logs`, such as the pages
+    that it took. Both are committed with the rows, so a restarted job can ask what is in the table already.
     """
 
     def __init__(
@@ -51,13 +44,14 @@ class StoredTable:
         path: str,
         schema: StructType,
         time_column: str | None = None,
-        period: Period = "day",
+        station_buckets: int = 1,
     ):
         self.spark = spark
         self.schema = schema
         self.time_column = time_column
         self.folder = VersionedFolder(spark, path)
-        self._period = period
+        self._buckets = station_buckets
+        self._part_column = DAY_COLUMN if time_column else f"bucket_of_{station_buckets}"
 
     def exists(self) -> bool:
         return self.folder.exists()
@@ -65,78 +59,100 @@ class StoredTable:
     def last_load(self) -> str | None:
         return self.folder.current().notes.get("load")
 
+    def log(self, name: str) -> DataFrame | None:
+        """All rows that writes have added to this log since the table was last replaced, if any has."""
+        paths = [self.folder.side_path(write, name) for write in self.folder.current().logs.get(name, [])]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def read(self) -> DataFrame:
         """All rows; a table that was never written has none."""
         version = self.folder.current()
         return self._scan(version, version.parts)
 
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        """The rows of these partitions, and of any that were cut another way and so may hold the same rows."""
+        version = self.folder.current()
+        return self._scan(version, (part for part in version.parts if part in parts or not self.fits(part)))
+
     def read_since(self, start: datetime) -> DataFrame:
         """The rows from `start` on. Earlier partitions are not even listed."""
-        version, start = self.folder.current(), in_utc(start)
-        parts = sorted(version.parts)
-        # The last partition that begins on or before that day is the first that can hold it.
-        parts = parts[max(0, bisect_right(parts, f"period={start.date()}") - 1) :]
-        return self._scan(version, parts).where(F.col(self.time_column) >= start)
-
-    def replace(self, rows: DataFrame, load: str | None = None) -> None:
-        """Make `rows` the whole table. No rows leave the table as it is."""
-        base = self.folder.current()
-        parts = self._write(rows, self._period)
-        if parts:
-            self.folder.commit(base, parts, period=self._period, load=load)
+        start = in_utc(start)
+        days = {part for part in self.folder.current().parts if part >= f"{DAY_COLUMN}={start.date()}"}
+        return self.read_parts(days).where(F.col(self.time_column) >= start)
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that these rows belong to: one value per day or bucket, however many rows there are."""
+        return {f"{self._part_column}={value}" for (value,) in rows.select(self._part_value()).distinct().collect()}
+
+    def fits(self, part: str) -> bool:
+        """Whether a stored partition was cut the way that this table cuts them."""
+        return part.startswith(f"{self._part_column}=")
+
+    def replace(
+        self, rows: DataFrame, load: str | None = None, logs: Logs = None, schema: StructType | None = None
+    ) -> None:
+        """Make `rows` the whole table, which from now on has the wider `schema` if one is given.
+
+        No rows leave the table as it is.
+        """
+        base = replace(self.folder.current(), logs={}, notes={"schema": schema and schema.json()})
+        write_id = new_write_id()
+        if parts := self._write(rows, base, write_id):
+            self._commit(base, write_id, parts, load, logs)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add `rows` beside the stored files."""
-        self.update(rows.limit(0), lambda stored: stored.unionByName(rows), load)
+        self.rewrite((), lambda stored: stored.unionByName(rows), load)
+
+    def update(self, touched: DataFrame, merge: Merge, load: str | None = None) -> None:
+        """`rewrite` the partitions that the rows of `touched` belong to."""
+        self.rewrite(self.parts_of(touched), merge, load)
 
-    def update(self, touched: DataFrame, merge: Callable[[DataFrame], DataFrame], load: str | None = None) -> None:
-        """Rewrite only the partitions in which `touched` has a time.
+    def rewrite(self, touched: Collection[str], merge: Merge, load: str | None = None, logs: Logs = None) -> None:
+        """Rewrite only these partitions.
 
         `merge` gets their stored rows, and its result takes their place; rows of it that belong to other
         partitions are added to those. It must pass on rows that do not concern it, since partitions in many
-        pieces, or all of a table that has outgrown its period, are rewritten along the way.
+        pieces, or cut another way, are rewritten along the way.
         """
-        base = self.folder.current()
-        period = self._fitting_period(base)
-        stale = set(base.parts)
-        if period == base.notes.get("period"):
-            scattered = {part for part, writes in base.parts.items() if len(writes) >= MAX_WRITES_PER_PARTITION}
-            stale &= self._parts_of(touched, period) | scattered
-
-        parts = {part: writes for part, writes in base.parts.items() if part not in stale}
-        for part, writes in self._write(merge(self._scan(base, stale)), period).items():
-            parts[part] = parts.get(part, []) + writes
-        self.folder.commit(base, parts, period=period, load=load)
-
-    def _fitting_period(self, version: Version) -> Period:
-        period = version.notes.get("period", self._period)
-        if period == "day":
-            return period
-        size = sum(Location(self.spark, path).size() for path in self.folder.paths(version, version.parts))
-        return period_for(size, longest=period)
-
-    def _parts_of(self, rows: DataFrame, period: Period) -> set[str]:
-        # One value per day at most, however many rows there are.
-        starts = rows.select(self._period_start(period).cast("string")).distinct().collect()
-        return {f"period={start}" for (start,) in starts}
-
-    def _period_start(self, period: str) -> Column:
+        base, write_id = self.folder.current(), new_write_id()
+        parts = {
+            part: writes
+            for part, writes in base.parts.items()
+            if part not in touched and self.fits(part) and len(writes) < MAX_WRITES_PER_PARTITION
+        }
+        for part in self._write(merge(self._scan(base, base.parts.keys() - parts.keys())), base, write_id):
+            parts[part] = [*parts.get(part, []), write_id]
+        self._commit(base, write_id, parts, load, logs)
+
+    def _part_value(self) -> Column:
         if self.time_column is None:
-            return F.lit("all")
+            return F.pmod(F.xxhash64("station_id"), self._buckets) if self._buckets > 1 else F.lit(0)
         time = F.col(self.time_column)
-        date = utc_date(time) if self.schema[self.time_column].dataType == TIMESTAMP else time
-        return date if period == "day" else F.trunc(date, period)
+        return (utc_date(time) if self.schema[self.time_column].dataType == TIMESTAMP else time).cast("string")
+
+    def _schema_of(self, version: Version) -> StructType:
+        wider = version.notes.get("schema")
+        return StructType.fromJson(json.loads(wider)) if wider else self.schema
 
     def _scan(self, version: Version, parts: Iterable[str]) -> DataFrame:
-        paths = self.folder.paths(version, parts)
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
-
-    def _write(self, rows: DataFrame, period: Period) -> Parts:
-        rows = rows.select(*self.schema.names, self._period_start(period).alias("period"))
-        if self.time_column:
-            # Tasks get whole days, or weeks of a longer period. Rebalancing splits a busy one over many.
-            stretch = self._period_start("day" if period == "day" else "week")
-            rows = rows.withColumn("_stretch", stretch).hint("rebalance", "_stretch").drop("_stretch")
-        write_id = new_write_id()
-        rows.write.partitionBy("period").parquet(f"{self.folder.path}/{write_id}")
+        paths, schema = self.folder.paths(version, parts), self._schema_of(version)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def _write(self, rows: DataFrame, base: Version, write_id: str) -> Parts:
+        columns = (f"`{name}`" for name in self._schema_of(base).names)
+        rows = rows.select(*columns, self._part_value().alias(self._part_column))
+        if self.time_column or self._buckets > 1:
+            # Tasks get whole partitions. Rebalancing splits a busy one over many.
+            rows = rows.hint("rebalance", self._part_column)
+        rows.write.partitionBy(self._part_column).parquet(f"{self.folder.path}/{write_id}")
         return self.folder.written_parts(write_id)
+
+    def _commit(self, base: Version, write_id: str, parts: Parts, load: str | None, logs: Logs) -> None:
+        pieces = dict(base.logs)
+        for name, entries in (logs or {}).items():
+            if len(pieces.setdefault(name, [])) >= MAX_WRITES_PER_PARTITION:
+                entries, pieces[name] = entries.unionByName(self.log(name)), []
+            entries.write.parquet(self.folder.side_path(write_id, name))
+            pieces[name] = [*pieces[name], write_id]
+        self.folder.commit(base, parts, pieces, load=load, schema=base.notes.get("schema"))

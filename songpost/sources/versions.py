@@ -5,6 +5,7 @@ names the folders that make up the new version:
 
     <path>/_versions/0000000002.json
     <path>/<write id>/<part>/*.parquet
+    <path>/<write id>/_side/<name>/*.parquet
 
 Nothing is overwritten or removed, so a stopped run leaves the earlier version whole and a reader
 keeps the version it opened. A path takes one writer at a time.
@@ -27,11 +28,12 @@ Parts = dict[str, list[str]]
 
 @dataclass(frozen=True)
 class Version:
-    """`parts` maps each part to the writes that hold it. Number 0 is the state before any write."""
+    """`parts` and `logs` map each of these to the writes that hold it. Number 0 is the state before any write."""
 
     number: int = 0
     parts: Parts = field(default_factory=dict)
     notes: dict[str, str | None] = field(default_factory=dict)
+    logs: Parts = field(default_factory=dict)
 
 
 class VersionedFolder:
@@ -52,11 +54,14 @@ class VersionedFolder:
         while free - taken > 1:
             middle = (taken + free) // 2
             taken, free = (middle, free) if self._file(middle).exists() else (taken, middle)
-        return self._read(taken)
+        return self.version(taken)
 
-    def commit(self, base: Version, parts: Parts, **notes: str | None) -> None:
+    def version(self, number: int) -> Version:
+        return Version(**json.loads(self._file(number).read_text())) if number else Version()
+
+    def commit(self, base: Version, parts: Parts, logs: Parts | None = None, **notes: str | None) -> None:
         """Make `parts` the version after `base`. Fails if another writer has done so first."""
-        version = Version(base.number + 1, parts, notes)
+        version = Version(base.number + 1, parts, notes, logs or {})
         draft = self.location(f"_draft-{new_write_id()}.json")
         draft.write_text(json.dumps(asdict(version), indent=1, sort_keys=True))
         draft.move_to(self._file(version.number))
@@ -64,13 +69,17 @@ class VersionedFolder:
     def paths(self, version: Version, parts: Iterable[str]) -> list[str]:
         return [f"{self.path}/{write}/{part}" for part in parts for write in version.parts[part]]
 
+    def side_path(self, write_id: str, name: str) -> str:
+        """Where a write keeps a table that is about its rows instead of among them."""
+        return f"{self.path}/{write_id}/_side/{name}"
+
     def current_paths(self) -> list[str]:
         version = self.current()
         return self.paths(version, version.parts)
 
     def superseded(self, keep_versions: int = 2) -> list[str]:
         """The folders that the latest versions do not use, which a retention job may expire between runs."""
-        versions = map(self._read, range(self.current().number + 1)[-keep_versions:])
+        versions = map(self.version, range(self.current().number + 1)[-keep_versions:])
         used = {path for version in versions for path in self.paths(version, version.parts)}
         writes = [name for name in self.location("").names() if name.startswith("write-")]
         found = (f"{self.path}/{write}/{part}" for write in writes for part in self.written_parts(write))
@@ -85,9 +94,6 @@ class VersionedFolder:
     def _file(self, number: int) -> Location:
         return self.location(f"_versions/{number:010d}.json")
 
-    def _read(self, number: int) -> Version:
-        return Version(**json.loads(self._file(number).read_text())) if number else Version()
-
 
 def new_write_id() -> str:
     return f"write-{uuid.uuid4().hex}"

@@ -3,6 +3,8 @@
 Each works through what has landed, in several batches, and stops; run again on the same `output_dir`,
 it goes on from its checkpoint. With `every="1 minute"` it keeps running instead.
 
-None of them has a watermark unless asked to. A watermark is one clock for all stations, so a station that uploads days
-behind the others would lose its rows.
+They also follow what syncs do to the tables of their input folder, so their counts are those of the synced tables.
+
+None of them has a watermark. A watermark is one clock for all stations, so a station that uploads days behind the
+others would lose its rows.
 """

@@ -13,6 +13,7 @@ from songpost.functions.times import hour_start, utc_date
 from songpost.functions.units import celsius_to_fahrenheit
 from songpost.operators import activity
 from songpost.operators.relational import union_evolving
+from songpost.session import cached
 from songpost.streaming.run import StreamRun, same_stream
 
 
@@ -20,25 +21,26 @@ def _accumulate(
     run: StreamRun, stream: DataFrame, combine: Callable[[DataFrame], DataFrame], name: str, time_column: str
 ) -> DataFrame:
     """Keep `combine(all rows of the stream)` in a table, given that `combine` also takes its own results."""
-    table = run.table(name, combine(stream).schema, time_column)
+    table = run.table(name, combine(stream).schema, time_column=time_column)
 
     def add(batch: DataFrame, load: str) -> None:
         last_load = table.last_load()
         if last_load and not same_stream(last_load, load):
             raise RuntimeError(f"{name} was built from another checkpoint, so its rows would be counted twice")
         if last_load != load:
-            table.update(batch, lambda stored: combine(stored.select(batch.columns).union(batch)), load)
+            with cached(combine(batch)) as changes:
+                table.update(changes, lambda stored: combine(stored.union(changes)), load)
 
     run.for_each_batch(stream, add)
     return table.read()
 
 
 def _mean_terms(**measures: Column) -> list[Column]:
-    """Each measure as a sum and a count, which unlike a mean can be added to."""
+    """Each measure as a sum and a count, which unlike a mean can be added to and taken from."""
     return [
-        term
+        (F.col("weight") * term).alias(f"{name}_{part}")
         for name, value in measures.items()
-        for term in (value.alias(f"{name}_sum"), value.isNotNull().cast("long").alias(f"{name}_count"))
+        for part, term in (("sum", value), ("count", value.isNotNull().cast("long")))
     ]
 
 
@@ -57,10 +59,11 @@ def stream_daily_counts(
     """Keep the detections per station, day and species current, with each day's total."""
     run = StreamRun(spark, "daily_counts", input_dir, output_dir, every)
     columns = ("station_id", "activity_date", "species_id", "common_name", "detection_count")
-    tallies = activity.tally(run.read("detections", "station_id", "detected_at", "species_id", "common_name"))
+    rows = run.follow("detections", "station_id", "detected_at", "species_id", "common_name")
+    tallies = activity.tally(rows).withColumn("detection_count", F.col("weight"))
 
     def combine(rows: DataFrame) -> DataFrame:
-        return activity.daily_counts(rows).select(*columns, "daily_total")
+        return activity.daily_counts(rows).where("detection_count != 0").select(*columns, "daily_total")
 
     return _accumulate(run, tallies.select(*columns), combine, "live_daily_counts", "activity_date")
 
@@ -72,14 +75,15 @@ def stream_environment_hourly(
     run = StreamRun(spark, "environment_hourly", input_dir, output_dir, every)
     key = ("station_id", "hour_start")
     means = {"avg_temp_f": celsius_to_fahrenheit(F.col("temperature")), "avg_humidity": F.col("humidity")}
-    terms = run.read("sensor_readings", "station_id", "read_at", "temperature", "humidity").select(
-        "station_id", hour_start("read_at").alias("hour_start"), F.lit(1).alias("readings"), *_mean_terms(**means)
+    terms = run.follow("sensor_readings", "station_id", "read_at", "temperature", "humidity").select(
+        "station_id", hour_start("read_at").alias("hour_start"), F.expr("weight AS readings"), *_mean_terms(**means)
     )
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(F.sum("readings").alias("readings"), *_added_means(means))
 
-    return _accumulate(run, terms, combine, "live_environment_hourly", "hour_start").select(*key, "readings", *means)
+    hours = _accumulate(run, terms, combine, "live_environment_hourly", "hour_start")
+    return hours.where("readings > 0").select(*key, "readings", *means)
 
 
 def stream_environment_activity(
@@ -88,7 +92,7 @@ def stream_environment_activity(
     """Keep each station's daily weather beside its detections and richness current, from two streams.
 
     The streams are stacked instead of joined, so either may lag. A day's detections wait in its row,
-    with the set of its species, and the row shows once the day has a temperature.
+    with a count for each species, and the row shows once the day has a temperature.
     """
     run = StreamRun(spark, "environment_activity", input_dir, output_dir, every)
     key = ("station_id", "activity_date")
@@ -97,24 +101,21 @@ def stream_environment_activity(
         "avg_humidity": F.col("humidity"),
         "avg_pressure": F.col("barometric_pressure"),
     }
-    readings = run.read("sensor_readings", "station_id", "read_at", "temperature", "humidity", "barometric_pressure")
-    measured = readings.select(
-        "station_id",
-        utc_date("read_at").alias("activity_date"),
-        F.lit(0).alias("detection_count"),
-        *_mean_terms(**means),
-    )
-    tallies = activity.tally(run.read("detections", "station_id", "detected_at", "species_id"))
-    heard = tallies.select(*key, "detection_count", F.array("species_id").alias("species"))
+    readings = run.follow("sensor_readings", "station_id", "read_at", "temperature", "humidity", "barometric_pressure")
+    measured = readings.select("station_id", utc_date("read_at").alias("activity_date"), *_mean_terms(**means))
+    tallies = activity.tally(run.follow("detections", "station_id", "detected_at", "species_id"))
+    heard = tallies.select(*key, F.array(F.struct("species_id", "weight")).alias("species"))
 
     def combine(rows: DataFrame) -> DataFrame:
-        # Collected as a set, a day holds each species once or twice, however often it was heard.
-        species = F.array_distinct(F.flatten(F.collect_set("species")))
-        return rows.groupBy(*key).agg(
+        # A row per species, of which the first takes along the terms of the means.
+        entries = rows.select("*", F.posexplode_outer("species").alias("place", "entry"))
+        terms = (F.sum(F.when(F.zeroifnull("place") == 0, F.col(name))).alias(name) for name in measured.columns[2:])
+        per_species = entries.groupBy(*key, "entry.species_id").agg(F.sum("entry.weight").alias("weight"), *terms)
+        return per_species.groupBy(*key).agg(
             *_added_means(means),
-            F.sum("detection_count").alias("detection_count"),
-            F.size(species).cast("long").alias("species_richness"),
-            species.alias("species"),
+            F.zeroifnull(F.sum("weight")).alias("detection_count"),
+            F.count_if(F.col("weight") > 0).alias("species_richness"),
+            F.collect_list(F.when(F.col("weight") != 0, F.struct("species_id", "weight"))).alias("species"),
         )
 
     days = _accumulate(run, union_evolving(measured, heard), combine, "live_environment_activity", "activity_date")

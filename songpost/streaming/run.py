@@ -4,19 +4,24 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from songpost import schemas
 from songpost.session import output_folder
 from songpost.sources.files import Location
 from songpost.sources.inputs import Inputs
-from songpost.sources.stored import StoredTable, period_for
+from songpost.sources.stored import StoredTable
 from songpost.sources.versions import VersionedFolder, publish, published_path
+from songpost.streaming.changes import ChangeFeed
 
 # A backlog is worked off in this many batches, or in more if they would be too large.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+# How often a running stream looks for new versions of the synced tables.
+POLL_SECONDS = 5
+
 
 class StreamRun:
     """One run of the job `name`, whose checkpoint is kept in `<output_dir>/streams/<name>`."""
@@ -27,20 +32,38 @@ class StreamRun:
         self.output_dir = output_folder(spark, output_dir)
         self._folder = f"{self.output_dir}/streams/{name}"
         self._every = every
+        self._feeds: list[ChangeFeed] = []
 
     def read(self, table: str, *columns: str, where: str = "true") -> DataFrame:
-        """Stream `columns` of an input table. A folder is watched for new files; a single file is replayed."""
+        """Stream `columns` of `NAME.parquet`. A folder is watched, even before it exists; a single file is replayed."""
         path = self.inputs.path(table)
-        if not Location(self.spark, path).is_folder():
-            path = self._split(table, self.inputs[table].where(where).select(*columns))
+        landed = Location(self.spark, path)
+        if not landed.exists():
+            if not Location(self.spark, self.inputs.folder).exists():
+                raise FileNotFoundError(f"no input folder at {self.inputs.folder}")
+            # Spark refuses a missing folder, but not a pattern that nothing matches yet.
+            path += "/[^_.]*"
+        elif not landed.is_folder():
+            path = self._split(table, self.inputs.read(table, [path]).where(where).select(*columns))
+        return self._watch(path, schemas.TABLES[table]).where(where).select(*columns)
+
+    def follow(self, table: str, *columns: str) -> DataFrame:
+        """`read` the table, and what syncs do to it in the input folder. A row's `weight` is negative if it left."""
+        feed = ChangeFeed(self.inputs, table, columns, f"{self._folder}/changes/{table}")
+        feed.catch_up()
+        self._feeds.append(feed)
+        changes = self._watch(feed.path, schemas.record(schemas.TABLES[table], weight=schemas.LONG), nested=True)
+        return self.read(table, *columns).withColumn("weight", F.lit(1)).union(changes.select(*columns, "weight"))
+
+    def _watch(self, path: str, schema: StructType, nested: bool = False) -> DataFrame:
         backlog = Location(self.spark, path).file_count()
         share = MAX_FILES_PER_BATCH if self._every else math.ceil(backlog / BACKLOG_BATCHES)
         files = self.spark.readStream.option("maxFilesPerTrigger", max(1, min(share, MAX_FILES_PER_BATCH)))
-        return files.schema(schemas.TABLES[table]).parquet(path).where(where).select(*columns)
+        return files.schema(schema).parquet(path, recursiveFileLookup=nested)
 
     def _split(self, table: str, rows: DataFrame) -> str:
         """A stream takes whole files, so copy the rows into several. A restart finds the same ones again."""
-        replay, size = f"{self._folder}/replay/{table}", str(self.inputs.size(table))
+        replay, size = f"{self._folder}/replay/{table}", str(Location(self.spark, self.inputs.path(table)).size())
         copied_size = VersionedFolder(self.spark, replay).current().notes.get("size")
         if copied_size not in (None, size):
             raise ValueError(f"{self.inputs.path(table)} has changed; a table that grows must be a folder of files")
@@ -50,10 +73,9 @@ class StreamRun:
                 rows.write.option("maxRecordsPerFile", rows_per_file).parquet(release.path("files"))
         return published_path(self.spark, replay, "files")
 
-    def table(self, name: str, schema: StructType, time_column: str | None = None) -> StoredTable:
-        """The output table that the job keeps."""
-        period = period_for(self.inputs.size("detections", "sensor_readings"))
-        return StoredTable(self.spark, f"{self.output_dir}/{name}", schema, time_column, period)
+    def table(self, name: str, schema: StructType, **partitioning) -> StoredTable:
+        """An output table that the job keeps."""
+        return StoredTable(self.spark, f"{self.output_dir}/{name}", schema, **partitioning)
 
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, str], None], mode: str = "append") -> None:
         """Call `apply(batch, load)` per batch. After a stop, the last batch may come again as the same `load`.
@@ -68,6 +90,9 @@ class StreamRun:
         writer = stream.writeStream.outputMode(mode).foreachBatch(named).trigger(**trigger)
         query = writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
         try:
+            while self._every and not query.awaitTermination(POLL_SECONDS):
+                for feed in self._feeds:
+                    feed.catch_up()
             query.awaitTermination()
         finally:
             query.stop()

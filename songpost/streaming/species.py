@@ -1,69 +1,103 @@
 """Streams that keep one fact per station and species.
 
-That state does not grow with time, so it lives in Spark's state store, and each batch publishes the
-whole of it as the table's next version.
+That state does not grow with time, so it lives in Spark's state store. A batch gives only the facts that changed,
+and only the buckets of their stations are written again.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from songpost.operators.relational import keep_last
 from songpost.operators.species import earliest, most_detected
+from songpost.session import cached
 from songpost.streaming.run import StreamRun
 
+STATION_BUCKETS = 32
+
+_KEY = ("station_id", "species_id")
 
-def _publish_state(run: StreamRun, state: DataFrame, present: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
-    table = run.table(name, present(state).schema)
-    run.for_each_batch(state, lambda batch, load: table.replace(present(batch), load), mode="complete")
-    return table.read()
+
+def _overlay(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    versions = stored.select(*changed.columns, F.lit(0).alias("is_new")).union(changed.withColumn("is_new", F.lit(1)))
+    return keep_last(versions, _KEY, ["is_new"]).drop("is_new")
 
 
 def stream_top_species(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None, limit: int = 10
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    limit: int = 10,
+    buckets: int = STATION_BUCKETS,
 ) -> DataFrame:
-    """Keep a leaderboard of each station's most detected species current, with the station's totals."""
+    """Keep a leaderboard of each station's most detected species current, with the station's totals.
+
+    A detection that a sync corrects leaves the count of its old species, but not its `latest_detected_at`.
+    """
     run = StreamRun(spark, "top_species", input_dir, output_dir, every)
-    totals = (
-        run.read("detections", "station_id", "species_id", "detected_at")
-        .groupBy("station_id", "species_id")
-        .agg(F.count("*").alias("detection_count"), F.max("detected_at").alias("latest_detected_at"))
+    latest = F.max(F.when(F.col("weight") > 0, F.col("detected_at")))
+    state = (
+        run.follow("detections", *_KEY, "detected_at")
+        .groupBy(*_KEY)
+        .agg(F.sum("weight").alias("detection_count"), latest.alias("latest_detected_at"))
     )
 
-    def leaderboard(species: DataFrame) -> DataFrame:
+    def leaders(species: DataFrame) -> DataFrame:
         station = Window.partitionBy("station_id")
         overall = {
             "total_detections": F.sum("detection_count").over(station),
             "total_species": F.count("*").over(station),
         }
-        return most_detected(species.withColumns(overall), limit).select(
+        return most_detected(species.where("detection_count > 0").withColumns(overall), limit).select(
             "station_id", "rank_no", "species_id", "detection_count", "latest_detected_at", *overall
         )
 
-    return _publish_state(run, totals, leaderboard, "leaderboard")
+    totals = run.table("species_totals", state.schema, station_buckets=buckets)
+    leaderboard = run.table("leaderboard", leaders(state).schema, station_buckets=buckets)
+
+    def rank_again(batch: DataFrame, load: str) -> None:
+        with cached(batch):
+            touched = totals.parts_of(batch)
+            totals.rewrite(touched, lambda stored: _overlay(stored, batch), load)
+        # After a change in the number of buckets, the leaderboard has none of the new ones yet.
+        touched |= totals.folder.current().parts.keys() - leaderboard.folder.current().parts.keys()
+        leaderboard.rewrite(touched, lambda _: leaders(totals.read_parts(touched)), load)
+
+    run.for_each_batch(state, rank_again, mode="update")
+    return leaderboard.read()
 
 
 def stream_first_sightings(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    buckets: int = STATION_BUCKETS,
 ) -> DataFrame:
-    """Keep each station's first detection of each species current, flagging species that need metadata."""
+    """Keep each station's first detection of each species current, flagging species that need metadata.
+
+    A later correction withdraws no sighting.
+    """
     run = StreamRun(spark, "first_sightings", input_dir, output_dir, every)
     linked = run.inputs["species_meta"].select("species_id", F.isnull("ebird_url").alias("needs_meta"))
-    columns = ("station_id", "species_id", "detected_at", "detection_id", "ingested_at", "common_name")
-    firsts = (
-        run.read("detections", *columns, where="species_id IS NOT NULL")
-        .groupBy("station_id", "species_id")
+    state = (
+        run.follow("detections", *_KEY, "detected_at", "detection_id", "ingested_at", "common_name")
+        .where("species_id IS NOT NULL AND weight > 0")
+        .groupBy(*_KEY)
         .agg(earliest("common_name").alias("first"))
+        .selectExpr(*_KEY, "first.detected_at AS first_detected_at", "first.detection_id", "first.common_name")
     )
 
-    def sightings(species: DataFrame) -> DataFrame:
-        return species.join(linked, "species_id", "left").select(
-            "station_id",
-            "species_id",
-            F.col("first.detected_at").alias("first_detected_at"),
-            "first.detection_id",
-            "first.common_name",
-            F.coalesce("needs_meta", F.lit(True)).alias("needs_meta"),
-        )
+    def flagged(firsts: DataFrame) -> DataFrame:
+        needs_meta = F.coalesce("needs_meta", F.lit(True)).alias("needs_meta")
+        return firsts.join(linked, "species_id", "left").select(*firsts.columns, needs_meta)
 
-    return _publish_state(run, firsts, sightings, "first_sightings")
+    table = run.table("first_sightings", flagged(state).schema, station_buckets=buckets)
+
+    def write_changes(batch: DataFrame, load: str) -> None:
+        # Spark cannot cache the batch as it comes, in the sort order of its aggregation.
+        with cached(batch.repartition("station_id")) as changed:
+            table.update(changed, lambda stored: flagged(_overlay(stored, changed)), load)
+
+    run.for_each_batch(state, write_changes, mode="update")
+    return table.read()

@@ -7,7 +7,9 @@ from songpost.functions.times import HOUR_SECONDS
 from songpost.jobs.series import DETECTIONS, READINGS, Series, SeriesStore
 from songpost.operators.relational import keep_last_unseen
 from songpost.schemas import DETECTION_KEY, RAW_PAGES
+from songpost.session import cached
 from songpost.sources.inputs import no_rows
+from songpost.sources.keyed import KeyedTable
 from songpost.streaming.run import StreamRun
 
 
@@ -39,33 +41,24 @@ def stream_sync_environment(
 
 
 def stream_dedup(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    late_hours: int = 48,
-    forget_after: str | None = None,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None, late_hours: int = 48
 ) -> DataFrame:
     """Append each detection to a table once, leaving out rows stored more than `late_hours` after they were heard.
 
-    A correction can bring an id back at any time, so each batch is checked against the keys of the whole
-    table. `forget_after="30 days"` checks it against watermarked state instead. That is cheaper per batch,
-    but an id that returns later passes again, and a station that lags further behind the others loses rows.
+    A correction can bring an id back at any time. The table's index of keys tells on which days to look for it.
     """
     run = StreamRun(spark, "dedup", input_dir, output_dir, every)
-    key, stored_at = list(DETECTION_KEY), F.unix_micros("ingested_at")
-    stream = run.read("detections", *key, "detected_at", "species_id", "confidence", "ingested_at")
-    stream = stream.where(stored_at - F.unix_micros("detected_at") <= late_hours * HOUR_SECONDS * 10**6)
-    table = run.table("unique_detections", stream.schema, "ingested_at")
-    if forget_after:
-        stream = stream.withWatermark("ingested_at", forget_after).dropDuplicatesWithinWatermark(key)
+    stored_at = F.unix_micros("ingested_at")
+    stream = run.follow("detections", *DETECTION_KEY, "detected_at", "species_id", "confidence", "ingested_at")
+    on_time = stored_at - F.unix_micros("detected_at") <= late_hours * HOUR_SECONDS * 10**6
+    stream = stream.where(on_time & (F.col("weight") > 0)).drop("weight")
+    table = KeyedTable(spark, f"{run.output_dir}/unique_detections", stream.schema, "ingested_at", DETECTION_KEY)
 
     def append_unseen(batch: DataFrame, load: str) -> None:
-        if table.last_load() == load:
-            # Spark saves watermarked state only for a batch that has been read.
-            batch.count()
-        else:
-            table.append(batch if forget_after else keep_last_unseen(batch, table.read(), key, [-stored_at]), load)
+        if table.last_load() != load:
+            with cached(batch):
+                seen = table.read_parts(table.parts_holding(batch))
+                table.append(keep_last_unseen(batch, seen, DETECTION_KEY, [-stored_at]), load)
 
     run.for_each_batch(stream, append_unseen)
     return table.read()

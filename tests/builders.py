@@ -3,6 +3,8 @@
 import itertools
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -87,6 +89,18 @@ def land(folder: Path, name: str, rows: list[dict]) -> str:
     return str(folder)
 
 
+@contextmanager
+def unreadable(table: str, *days: str) -> Iterator[None]:
+    """Deliberately corrupt a stored table's files of these days for a while, so that reading one fails."""
+    contents = {file: file.read_bytes() for day in days for file in Path(table).glob(f"*/*={day}/*.parquet")}
+    assert len(contents) >= len(days)
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

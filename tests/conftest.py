@@ -75,12 +75,6 @@ def settings(spark) -> Iterator:
             spark.conf.set(key, value)
 
 
-@pytest.fixture
-def daily_partitions(monkeypatch) -> None:
-    """Partition small tables like large ones."""
-    monkeypatch.setattr("songpost.sources.stored.MIN_PARTITION_BYTES", 0)
-
-
 @pytest.fixture
 def break_commit(monkeypatch):
     """Make the next commits at a path with this ending fail, just before or just after they take effect."""

@@ -33,6 +33,26 @@ def test_a_renamed_species_ranks_under_its_first_name_but_has_two_daily_rows(spa
     assert values(activity.daily_counts(activity.tally(rows)), "common_name", "daily_total") == [("New", 2), ("Old", 2)]
 
 
+@pytest.mark.parametrize("filter_values", [100, 1])
+def test_names_tied_on_the_first_instant_go_by_id_and_then_by_storing(spark, monkeypatch, filter_values):
+    monkeypatch.setattr(species, "MAX_FILTER_VALUES", filter_values)
+    rows = heard(
+        spark,
+        detection("by id", detection_id="2", common_name="A"),
+        detection("by id", detection_id="10", common_name="B"),
+        detection("by id", detection_id="3", common_name="C"),
+        detection(None, detection_id="4", common_name="Corrected", ingested_at=ago(days=-1)),
+        detection(None, detection_id="4", common_name="First stored"),
+        detection("nameless", ago(days=9), common_name=None),
+        detection("nameless", detection_id="5", common_name="Named"),
+        detection("nameless", detection_id="6", common_name=None),
+    )
+    names = {"by id": "B", None: "First stored", "nameless": None}
+    assert dict(values(species.summarise(rows), "species_id", "common_name")) == names
+    week = species.summarise_recent(rows, AS_OF).where("period_days = 7")
+    assert dict(values(week, "species_id", "common_name")) == names | {"nameless": "Named"}
+
+
 def test_ties_go_by_id_as_text_with_null_last(spark):
     summary = species.summarise(heard(spark, detection("2"), detection(None), detection("10")))
     assert values(species.most_detected(summary, None), "rank_no", "species_id") == [(1, "10"), (2, "2"), (3, None)]

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from songpost.cli import commands
 from songpost.jobs import responses
 from songpost.operators.relational import attach
+from songpost.operators.species import roll_up
 from songpost.plans import activity, species
+from songpost.sources import decode
+from songpost.sources.inputs import Inputs
+from songpost.sources.responses import parse_pages, parse_stored_pages
 
 READ_ONLY = {name: query for name, query in commands().items() if query.__module__.startswith("songpost.plans.")}
 
@@ -42,9 +46,17 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, sample_tables):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*100, Partial", plan(species.top_species(spark, sample_tables)))
 
 
+def test_detections_are_summed_up_without_being_sorted(spark, sample_tables):
+    text = plan(roll_up(Inputs(spark, sample_tables)["detections"], "station_id"))
+    assert "HashAggregate" in text and "Sort" not in text
+
+
 def test_the_optimizer_does_not_copy_the_json_parse(spark, sample_tables):
-    # Once with types, and once more for the bodies that fail that.
-    assert plan(responses.decode_time_of_day(spark, sample_tables)).count("from_json") == 2
+    # Once with types, and once more for the bodies that fail that. A job's result reads the parsed pages.
+    for parse in (parse_pages, parse_stored_pages):
+        pages = parse(Inputs(spark, sample_tables)["raw_pages"], "time_of_day")
+        assert plan(decode.time_of_day(pages)).count("from_json") == 2
+    assert "from_json" not in plan(responses.decode_time_of_day(spark, sample_tables))
 
 
 def test_a_hot_key_is_split_even_when_the_lookup_was_grouped_by_it(spark, settings):

@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from songpost.schemas import DETECTIONS, TABLES
+from songpost.schemas import DETECTION_KEY, DETECTIONS, TABLES
 from songpost.session import SHUFFLE_SETTING, shared_folder, size_shuffles
 from songpost.sources.imports import read_response_files, read_station_caches
 from songpost.sources.inputs import Inputs
-from songpost.sources.stored import StoredTable, period_for
+from songpost.sources.keyed import KeyedTable
+from songpost.sources.stored import StoredTable
 from songpost.sources.versions import VersionedFolder, publish, read_published
 from tests.builders import at, detection, frame, values
 
@@ -24,9 +25,9 @@ HISTORY = [
 ]
 
 
-@pytest.fixture(params=["day", "month"])
-def table(request, spark, out) -> StoredTable:
-    stored = StoredTable(spark, out, DETECTIONS, "detected_at", request.param)
+@pytest.fixture
+def table(spark, out) -> StoredTable:
+    stored = StoredTable(spark, out, DETECTIONS, "detected_at")
     stored.replace(frame(spark, "detections", HISTORY), load="first")
     return stored
 
@@ -46,7 +47,7 @@ def test_no_rows_do_not_replace_a_table(spark, table):
 def test_recent_rows_are_read_without_the_older_files(table):
     recent = table.read_since(at("2025-02-20T12:00"))
     assert values(recent, "species_id") == ["late february", "march"]
-    assert not any("period=2025-01" in path for path in recent.inputFiles())
+    assert len(recent.inputFiles()) == 2
 
 
 def test_an_update_rewrites_only_what_it_touches_and_drops_what_it_empties(spark, table):
@@ -57,7 +58,7 @@ def test_an_update_rewrites_only_what_it_touches_and_drops_what_it_empties(spark
     assert set(table.read().inputFiles()) < set(before.inputFiles())
     assert before.count() == len(HISTORY)
     assert table.folder.superseded() == []
-    assert ["period=2025-03" in path for path in table.folder.superseded(keep_versions=1)] == [True]
+    assert ["day=2025-03-05" in path for path in table.folder.superseded(keep_versions=1)] == [True]
 
 
 def test_an_update_cannot_overwrite_a_partition_that_it_did_not_read(spark, table):
@@ -103,19 +104,40 @@ def test_a_release_is_published_whole_or_not_at_all(spark, out):
     assert read_published(spark, out, "numbers").count() == 1
 
 
-def test_larger_histories_get_shorter_periods():
-    assert [period_for(size) for size in (10**6, 10**9, 10**12)] == ["year", "month", "day"]
-    assert period_for(10**6, longest="month") == "month"
+def test_a_table_that_was_cut_another_way_is_cut_again_by_its_next_update(spark, out):
+    StoredTable(spark, out, DETECTIONS, station_buckets=4).replace(frame(spark, "detections", HISTORY))
+    table = KeyedTable(spark, out, DETECTIONS, "detected_at", DETECTION_KEY)
+    assert values(table.read_since(at("2025-03-01T00:00")), "species_id") == ["march"]
+    assert max(values(table.latest_times(), "detected_at")) == HISTORY[-1]["detected_at"]
 
+    table.update(frame(spark, "detections", HISTORY[:1]), lambda stored: stored)
+    assert len(table.folder.current().parts) == table.read().count() == len(HISTORY)
 
-def test_a_table_that_outgrows_its_period_is_cut_finer(spark, out, monkeypatch):
-    table = StoredTable(spark, out, DETECTIONS, "detected_at", "year")
-    table.replace(frame(spark, "detections", [*HISTORY, detection(time=at("2024-06-01T00:00"))]))
-    assert len(table.folder.current().parts) == 2
 
-    monkeypatch.setattr("songpost.sources.stored.MIN_PARTITION_BYTES", 1)
-    table.update(frame(spark, "detections", HISTORY[:1]), lambda stored: stored)
-    assert len(table.folder.current().parts) == table.read().count() == 5
+def test_a_log_is_committed_with_the_rows_and_kept_in_few_pieces(spark, table, monkeypatch, break_commit):
+    monkeypatch.setattr("songpost.sources.stored.MAX_WRITES_PER_PARTITION", 2)
+    break_commit("out")
+    with pytest.raises(OSError):
+        table.rewrite((), lambda stored: stored, logs={"seen": spark.range(9, 10)})
+    assert table.log("seen") is None
+
+    for number in range(3):
+        table.rewrite((), lambda stored: stored, logs={"seen": spark.range(number, number + 1)})
+    assert values(table.log("seen"), "id") == [0, 1, 2] and len(table.folder.current().logs["seen"]) == 1
+
+
+@pytest.mark.parametrize("broadcast_keys", [1000, 1])
+def test_keys_and_marks_follow_a_row_that_moves(spark, out, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("songpost.operators.relational.MAX_BROADCAST_KEYS", broadcast_keys)
+    table = KeyedTable(spark, out, DETECTIONS, "detected_at", DETECTION_KEY)
+    table.replace(frame(spark, "detections", HISTORY))
+    moved = frame(spark, "detections", [HISTORY[-1] | {"detected_at": at("2025-01-01T00:00")}])
+    wanted = moved.union(frame(spark, "detections", [HISTORY[0], HISTORY[1] | {"station_id": 2}]))
+    assert table.parts_holding(wanted) == {"stored_day=2025-01-31", "stored_day=2025-03-05"}
+
+    table.rewrite(table.parts_holding(moved), lambda _: moved)
+    assert table.parts_holding(wanted) == {"stored_day=2025-01-31", "stored_day=2025-01-01"}
+    assert max(values(table.latest_times(), "detected_at")) == HISTORY[-2]["detected_at"]
 
 
 def test_shuffles_are_sized_to_the_input_unless_the_session_has_its_own_number(spark, settings):

@@ -11,10 +11,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from songpost.defaults import AS_OF
+from songpost.jobs.sync import sync_detections, sync_environment
 from songpost.sources.stored import read_stored
 from songpost.sources.versions import VersionedFolder
 from songpost.streaming import rollups, rollups_sql, species, species_sql, sync, sync_sql
-from tests.builders import ago, detection, land, records, values, write_inputs
+from tests.builders import ago, detection, land, node, paged, reading, records, unreadable, values, write_inputs
 from tests.compare import assert_same, run_sql
 
 # Each job, its SQL, the table it keeps and the inputs that it streams.
@@ -46,7 +47,7 @@ def shuffled_rows(folder: str, table: str) -> list[dict]:
 
 @pytest.mark.parametrize(("job", "sql", "kept", "streamed"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
 def test_a_batch_that_comes_again_after_a_stop_counts_once(
-    spark, odd_tables, tmp_path, out, break_commit, daily_partitions, job, sql, kept, streamed
+    spark, odd_tables, tmp_path, out, break_commit, job, sql, kept, streamed
 ):
     standing = {"detections", "sensor_readings", "species_meta"} - set(streamed)
     folder = write_inputs(tmp_path, **{table: shuffled_rows(odd_tables, table) for table in standing})
@@ -79,21 +80,32 @@ def test_a_rollup_is_not_added_to_from_a_new_checkpoint(spark, tmp_path, out):
         rollups.stream_daily_counts(spark, folder, str(tmp_path / "restored"))
 
 
-def test_a_running_stream_takes_files_as_they_land(spark, tmp_path, out):
-    folder, table = land(tmp_path, "detections", [detection()]), VersionedFolder(spark, f"{out}/live_daily_counts")
+def test_a_running_stream_takes_files_as_they_land_and_follows_a_sync(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("songpost.streaming.run.POLL_SECONDS", 1)
+    folder, table = str(tmp_path), VersionedFolder(spark, f"{out}/live_daily_counts")
 
-    def count_at(version: int) -> list[int]:
+    def wait_until(reached) -> None:
         deadline = time.monotonic() + 120
-        while table.current().number < version and time.monotonic() < deadline and not job.done():
-            time.sleep(0.2)
-        return values(read_stored(spark, table.path), "detection_count")
+        while not reached():
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.5)
+
+    def counts() -> list[int]:
+        return values(read_stored(spark, table.path), "detection_count") if table.current_paths() else []
 
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(rollups.stream_daily_counts, spark, folder, out, every="200 milliseconds")
         try:
-            assert count_at(1) == [1]
-            land(tmp_path, "detections", [detection()] * 2)
-            assert count_at(2) == [3]
+            # The folder of detections does not exist when the stream starts.
+            wait_until(lambda: spark.streams.active)
+            land(tmp_path, "detections", [detection(time=ago(hours=1))])
+            wait_until(lambda: counts() == [1])
+            land(tmp_path, "detections", [detection(time=ago(hours=1))] * 3)
+            wait_until(lambda: counts() == [4])
+            # The sync drops two repeats and adds a detection.
+            new = node("new", AS_OF) | {"species": {"commonName": "Bird 1"}}
+            sync_detections(spark, land(tmp_path, "raw_pages", [paged([new])]), folder)
+            wait_until(lambda: counts() == [3])
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()
@@ -101,6 +113,45 @@ def test_a_running_stream_takes_files_as_they_land(spark, tmp_path, out):
     assert values(job.result(), "detection_count") == [3]
 
 
+def test_streams_count_what_syncs_in_place_have_added_and_corrected(spark, tmp_path, out):
+    yesterday, today = ago(days=1), ago(hours=1)
+    wrong_reading = reading(yesterday, 100.0, ingested_at=ago(days=2))
+    stored = {"detections": [detection("wren", yesterday)] * 2, "sensor_readings": [wrong_reading, reading(yesterday)]}
+    folder = write_inputs(tmp_path, **stored)
+
+    def sync_and_stream(landed: dict) -> list:
+        sync_detections(spark, land(tmp_path, "raw_pages", [paged([landed])]), folder)
+        activity = rollups.stream_environment_activity(spark, folder, out)
+        return [
+            values(rollups.stream_daily_counts(spark, folder, out), "species_id", "detection_count", "daily_total"),
+            values(species.stream_top_species(spark, folder, out), "species_id", "detection_count", "total_species"),
+            values(activity, "avg_temp_f", "detection_count", "species_richness"),
+        ]
+
+    assert sync_and_stream(node("a", ago(hours=23), "owl")) == [
+        [("owl", 1, 2), ("wren", 1, 2)],
+        [("owl", 1, 2), ("wren", 1, 2)],
+        [(131.0, 2, 2)],
+    ]
+    sync_environment(spark, folder, folder)
+    assert sync_and_stream(node("a", today, "lark")) == [
+        [("lark", 1, 1), ("wren", 1, 1)],
+        [("lark", 1, 2), ("wren", 1, 2)],
+        [(50.0, 1, 1)],
+    ]
+    assert values(rollups.stream_environment_hourly(spark, folder, out), "readings", "avg_temp_f") == [(1, 50.0)]
+    for job in (sync.stream_dedup, species.stream_first_sightings):
+        assert values(job(spark, folder, out), "species_id") == ["lark", "wren"]
+
+
+@pytest.mark.parametrize("job", [species.stream_top_species, species.stream_first_sightings])
+def test_a_batch_of_one_row_rewrites_only_the_bucket_of_its_station(spark, tmp_path, out, job):
+    before = job(spark, land(tmp_path, "detections", [detection(station_id=number) for number in range(12)]), out)
+    after = job(spark, land(tmp_path, "detections", [detection("new", station_id=5)]), out)
+    assert after.count() == 13 and len(before.inputFiles()) > 5
+    assert len(set(before.inputFiles()) ^ set(after.inputFiles())) == 2
+
+
 def test_detections_wait_for_a_lagging_sensor_stream(spark, odd_tables, tmp_path, out):
     folder = land(tmp_path, "detections", shuffled_rows(odd_tables, "detections"))
     (tmp_path / "sensor_readings.parquet").mkdir()
@@ -126,17 +177,16 @@ def test_each_detection_that_is_on_time_passes_once(spark, tables):
     assert {tuple(row.values()) for row in passed} <= on_time
 
 
-@pytest.mark.parametrize(("forget_after", "expected"), [(None, ["first", "lagging"]), ("30 days", ["first"])])
-def test_ids_are_remembered_across_a_restart(spark, tmp_path, out, break_commit, forget_after, expected):
-    arrivals = [
-        [detection("first", detection_id="a"), detection("late", ago(hours=48, microseconds=1), ingested_at=AS_OF)],
-        [detection("correction", detection_id="a"), detection("lagging", ago(days=300), station_id=2)],
-    ]
-    folder = land(tmp_path, "detections", arrivals[0])
+def test_ids_are_remembered_across_a_restart_without_reading_other_days(spark, tmp_path, out, break_commit):
+    late = detection("late", ago(hours=48, microseconds=1), ingested_at=AS_OF)
+    folder = land(tmp_path, "detections", [detection("first", detection_id="a"), detection("old", ago(days=30)), late])
     break_commit("unique_detections", after=True)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        sync.stream_dedup(spark, folder, out, forget_after=forget_after)
-    assert values(sync.stream_dedup(spark, folder, out, forget_after=forget_after), "species_id") == ["first"]
-
-    land(tmp_path, "detections", arrivals[1])
-    assert values(sync.stream_dedup(spark, folder, out, forget_after=forget_after), "species_id") == expected
+        sync.stream_dedup(spark, folder, out)
+    assert values(sync.stream_dedup(spark, folder, out), "species_id") == ["first", "old"]
+
+    lagging = detection("lagging", ago(days=300), station_id=2)
+    land(tmp_path, "detections", [detection("correction", ago(days=-1), detection_id="a"), lagging])
+    with unreadable(f"{out}/unique_detections", "2025-04-10"):
+        passed = sync.stream_dedup(spark, folder, out)
+    assert values(passed, "species_id") == ["first", "lagging", "old"]

@@ -12,7 +12,21 @@ from songpost.schemas import DETECTIONS
 from songpost.sources.inputs import Inputs
 from songpost.sources.quarantine import Quarantine
 from songpost.sources.stored import read_stored
-from tests.builders import ago, arrow_table, detection, frame, land, node, page, paged, reading, values, write_inputs
+from songpost.streaming.sync import stream_sync_detections
+from tests.builders import (
+    ago,
+    arrow_table,
+    detection,
+    frame,
+    land,
+    node,
+    page,
+    paged,
+    reading,
+    unreadable,
+    values,
+    write_inputs,
+)
 
 MARK = ago(days=1)
 
@@ -43,7 +57,7 @@ def test_older_files_gain_the_newer_columns(spark, tmp_path, out):
     assert values(table, "species_id", "color", "ingested_at") == [("new", "red", AS_OF), ("old", None, None)]
 
 
-def test_a_later_run_moves_a_corrected_row_and_leaves_other_partitions_alone(spark, tmp_path, out, daily_partitions):
+def test_a_later_run_moves_a_corrected_row_and_leaves_other_partitions_alone(spark, tmp_path, out):
     stored = [detection("wrong", ago(days=100), detection_id="moved"), detection("kept", ago(days=200))]
     first = sync.sync_detections(spark, write_inputs(tmp_path / "monday", detections=stored), out)
     landed = write_inputs(tmp_path / "tuesday", raw_pages=[paged([node("moved", AS_OF, "right")])])
@@ -77,7 +91,63 @@ def test_pages_landing_again_do_not_bring_back_a_superseded_node(spark, tmp_path
     assert values(table, "species_id") == ["right"]
 
 
-def test_merging_in_many_pieces_and_any_order_equals_merging_once(spark, tmp_path, out, daily_partitions, monkeypatch):
+def test_a_new_page_beats_a_synced_row_even_if_it_was_fetched_earlier(spark, tmp_path, out):
+    first = paged([node("a", ago(hours=2), "stored")])
+    folder = land(tmp_path, "raw_pages", [first])
+    sync.sync_detections(spark, folder, out)
+    land(tmp_path, "raw_pages", [paged([node("a", ago(hours=1), "incoming")], fetched_at=ago(minutes=30)), first])
+    assert values(sync.sync_detections(spark, folder, out), "species_id") == ["incoming"]
+
+
+def test_the_change_log_says_what_happened_to_a_synced_table(spark, tmp_path, out):
+    first = paged([node("a", ago(hours=2), "stored"), node("b", ago(hours=2), "stored")])
+    folder = land(tmp_path, "raw_pages", [first])
+    sync.sync_detections_lookback(spark, folder, out)
+    nodes = [node("a", ago(days=2), "incoming"), node("b", ago(hours=2), "stored")]
+    for landing in (paged(nodes, fetched_at=ago(minutes=30)), first):
+        changes = sync.sync_detections_lookback(spark, land(tmp_path, "raw_pages", [landing]), out)
+        assert values(changes, "species_id", "change_kind") == [("incoming", "update"), ("stored", "same")]
+        assert values(read_stored(spark, f"{out}/detections"), "species_id") == ["incoming", "stored"]
+
+
+def test_a_page_is_taken_once_its_fetch_turns_out_not_to_have_failed(spark, tmp_path, out):
+    folder = write_inputs(tmp_path, detections=[detection(time=MARK, detection_id="stored")])
+    past_the_end = page("detections", fetch_id=9, page_no=3, body="")
+    land(tmp_path, "raw_pages", [paged([node("a", AS_OF)], True, fetch_id=9, fetched_at=MARK), past_the_end])
+    assert values(sync.sync_detections(spark, folder, out), "detection_id") == ["stored"]
+    land(tmp_path, "raw_pages", [paged([node("b", ago(hours=1))], False, fetch_id=9, page_no=2)])
+    assert values(sync.sync_detections(spark, folder, out), "detection_id") == ["a", "b", "stored"]
+    assert Quarantine(spark, f"{out}/quarantine/detections").read().count() == 1
+
+
+def test_an_undeclared_column_survives_two_syncs(spark, tmp_path, out):
+    stored = arrow_table("detections", [detection(time=MARK, detection_id=name) for name in ("kept", "corrected")])
+    pq.write_table(stored.append_column("field note", [["heard twice", "unsure"]]), tmp_path / "detections.parquet")
+    for landed in (node("new", ago(hours=1)), node("corrected", AS_OF)):
+        assert sync.sync_detections(spark, land(tmp_path, "raw_pages", [paged([landed])]), out).schema == DETECTIONS
+    notes = dict(values(read_stored(spark, f"{out}/detections"), "detection_id", "field note"))
+    assert notes == {"kept": "heard twice", "corrected": None, "new": None}
+
+
+@pytest.mark.parametrize(
+    ("job", "broadcast_keys"),
+    [(sync.sync_detections, 1), (sync.sync_detections_lookback, 1000), (stream_sync_detections, 1000)],
+)
+def test_a_later_sync_opens_no_file_of_the_days_that_it_leaves_alone(
+    spark, tmp_path, out, monkeypatch, job, broadcast_keys
+):
+    history = [detection("old", ago(days=days), detection_id=f"day {days}") for days in (30, 20, 10)]
+    folder = write_inputs(tmp_path, detections=history)
+    job(spark, folder, out)
+
+    monkeypatch.setattr("songpost.operators.relational.MAX_BROADCAST_KEYS", broadcast_keys)
+    land(tmp_path, "raw_pages", [paged([node("day 20", AS_OF, "moved"), node("today", AS_OF, "new")])])
+    with unreadable(f"{out}/detections", "2025-04-10", "2025-04-30"):
+        job(spark, folder, out)
+    assert values(read_stored(spark, f"{out}/detections"), "species_id") == ["moved", "new", "old", "old"]
+
+
+def test_merging_in_many_pieces_and_any_order_equals_merging_once(spark, tmp_path, out, monkeypatch):
     monkeypatch.setattr("songpost.sources.stored.MAX_WRITES_PER_PARTITION", 2)
     chance = random.Random(0)
     versions = [[(str(chance.randrange(9)), ago(days=chance.randrange(5))) for _ in range(3)] for _ in range(6)]
@@ -125,6 +195,23 @@ def test_readings_are_taken_from_the_next_whole_second_up_to_the_present(spark,
     assert values(table, "station_id", "read_at") == [(1, mark), (1, next_second), (1, AS_OF), (2, ago(seconds=-1))]
 
 
+def test_readings_after_the_present_are_taken_by_a_later_run(spark, tmp_path, out):
+    pages = [paged([{"timestamp": time.isoformat()} for time in (AS_OF, ago(hours=-1))], kind="environment")]
+    folder = write_inputs(tmp_path, sensor_readings=[reading(MARK)], raw_pages=pages)
+    assert [sync.sync_environment(spark, folder, out, as_of).count() for as_of in (AS_OF, ago(days=-1))] == [2, 3]
+
+
+def test_an_overview_without_a_record_does_not_hide_an_older_one(spark, tmp_path):
+    stored = [{"station_id": station, "station_name": "stored"} for station in (1, 2, 3)]
+    pages = [page("overview", {"name": "landed"}, fetched_at=MARK), page("overview", None)]
+    pages += [page("overview", {"name": None}, station_id=2), page("overview", station_id=3, body="")]
+    folder = write_inputs(tmp_path, station_overviews=stored)
+    for landed in (pages, [page("overview", {"name": "older"}, fetched_at=ago(days=2))]):
+        sync.latest_overviews(spark, write_inputs(tmp_path, raw_pages=landed), folder)
+        names = values(Inputs(spark, folder)["station_overviews"], "station_id", "station_name")
+        assert names == [(1, "landed"), (2, None), (3, "stored")]
+
+
 def test_a_sensor_table_with_other_columns_is_refused(spark, tmp_path, out):
     narrower = arrow_table("sensor_readings", [reading(MARK)]).drop_columns("voc")
     pq.write_table(narrower, tmp_path / "sensor_readings.parquet")

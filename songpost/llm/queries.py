@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from songpost.llm import decontamination, language, mixing, near_duplicates, quality, repeated_lines, sharding, warc
 from songpost.llm.batches import utf8
+from songpost.llm.fingerprints import compare_texts
 from songpost.llm.tables import read_table
 from songpost.llm.token_files import read_token_files, write_token_files
 from songpost.session import checkpoint, output_folder
@@ -76,8 +77,17 @@ def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's bottom-k fingerprint, and the number of distinct shingles that it suggests."""
+    return compare_texts(read_table(spark, input_dir, "documents").select("doc_id", "text"), others=()).drop("text")
+
+
 def hilbert_shards(spark: SparkSession, input_dir: str, output_dir: str | None = None, shards: int = 16) -> DataFrame:
-    """Write shards of equally many documents, clustered by language, source and length, and list what is in them."""
+    """Write shards of equally many documents, clustered by language, source and length, and list what is in them.
+
+    `law` says that the shards are balanced by rows. With one shard more every cut would move, so no document has a
+    `grown_shard`. Its `size` is the bytes of its text and of a separator.
+    """
     folder = f"{output_folder(spark, output_dir)}/shards"
     docs = read_table(spark, input_dir, "documents")
     sharding.write_shards(sharding.assign_shards(docs, SHARD_DIMENSIONS, shards), folder, SHARD_DIMENSIONS)

@@ -14,9 +14,11 @@ def _shingles(key: str, words: str, table: str, width: int) -> str:
     FROM (SELECT {key}, {words} AS w FROM {table}) WHERE len(w) > 0"""
 
 
+_WORDS = f"regexp_extract_all({_lower('text')}, '[^{_SPACE}]+')"
+
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE
-shingles AS MATERIALIZED ({_shingles("doc_id", f"regexp_extract_all({_lower('text')}, '[^{_SPACE}]+')", "documents", 3)}),
+shingles AS MATERIALIZED ({_shingles("doc_id", _WORDS, "documents", 3)}),
 sized AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
@@ -41,7 +43,7 @@ FROM judged GROUP BY doc_id
 
 # The sources fill up in the order of size per weight, and the true level is the highest that any such prefix gives.
 MIX_TARGETS = f"""
-WITH sized AS (SELECT doc_id, source, coalesce(len(regexp_extract_all(text, '[^{_SPACE}]+')), 0) AS size FROM documents),
+WITH sized AS (SELECT doc_id, source, coalesce(len({_WORDS}), 0) AS size FROM documents),
 sources AS (
     SELECT source, sum(size)::BIGINT AS source_size,
            [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight

@@ -17,7 +17,7 @@ CACHE_BYTES = 64 * 2**20
 
 # The library takes some hundred bytes for each byte that it is working on.
 _LIBRARY_BATCH_BYTES = 2**15
-_TEST_TEXT = "It's 1,024 Birds,  i.e. (two) FLOCKS!?\n\n\tCafé ÉTÉ; don't stop... e.g.\r\nИ птицы: 鳥   end. ".encode()
+_TEST_TEXT = "It's 1,024 Birds,  i.e. (a) FLOCK!?\n\n\tCafé ÉTÉ; don't stop... e.g.\r\nИ птицы: 鳥 \xa0 end. ".encode()
 
 
 class Encoder:

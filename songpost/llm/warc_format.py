@@ -57,7 +57,8 @@ def write_records(chunks: Iterator[dict], archive: BinaryIO, date: str, gzip_lev
 
 def parse_records(file: pa.NativeFile, archive: str, chunk_bytes: int) -> Iterator[dict]:
     """The rows of `CHUNK_SCHEMA` in the file named `archive`."""
-    stream = io.BufferedReader(pa.CompressedInputStream(file, "gzip") if archive.endswith(".gz") else file, BUFFER_BYTES)
+    unpacked = pa.CompressedInputStream(file, "gzip") if archive.endswith(".gz") else file
+    stream = io.BufferedReader(unpacked, BUFFER_BYTES)
     while stream.peek(1):
         version, *lines = _read_head(stream, _MAX_HEAD_BYTES).decode(errors="replace").split("\r\n")
         fields = _fields(lines)

@@ -47,7 +47,7 @@ def odd_documents() -> list[dict]:
         document(902, ""),
         document(903, " \t\r\n\x0b\x0c\n"),
         document(904, "one"),
-        document(905, "Été 鳥 🐦 a b \x00 İ J̌ <|endoftext|>\r\n", source=""),
+        document(905, "Été 鳥 🐦 a\xa0b \x00 İ J\u030c <|endoftext|>\r\n", source=""),
         document(906, prose("long", 120_000)),
         document(907, "w" * 50_000),
         *[document(908, prose("repeated"))] * 2,

@@ -27,7 +27,8 @@ def test_short_texts_are_compared_exactly(spark):
 
 
 def test_estimates_for_long_texts_are_unbiased_and_as_close_as_the_sketch_size_allows(spark):
-    pairs = [(f"{prose(n, 1200)} {prose((n, 'a'), 400)}", f"{prose(n, 1200)} {prose((n, 'b'), 1400)}") for n in range(60)]
+    endings = [(prose((n, "a"), 400), prose((n, "b"), 1400)) for n in range(60)]
+    pairs = [(f"{prose(n, 1200)} {one}", f"{prose(n, 1200)} {other}") for n, (one, other) in enumerate(endings)]
     ratios = np.array([estimates(row) for row in compared(spark, pairs, 256)]) / [exact(*pair) for pair in pairs]
     assert ratios.mean(axis=0) == pytest.approx(1, abs=0.025)
     assert (ratios.std(axis=0) < 1.5 / 256**0.5).all()

@@ -26,7 +26,8 @@ def test_held_out_samples_are_identified_without_their_labels(spark, sample_tabl
     right = [guess["lang_pred"] == row["lang"] for guess, row in zip(predictions, rows) if guess["held_out"]]
     assert np.mean(right) >= 0.97 and all(0 <= guess["score"] <= 1 for guess in predictions)
 
-    blind = [row | {"lang": "xx", "source": None} if guess["held_out"] else row for guess, row in zip(predictions, rows)]
+    hidden = {"lang": "xx", "source": None}
+    blind = [row | hidden if guess["held_out"] else row for guess, row in zip(predictions, rows)]
     again = queries.language_predictions(spark, write_corpus(tmp_path, documents=blind[::-1]))
     assert sorted(records(again), key=lambda row: row["doc_id"]) == predictions
 

@@ -44,7 +44,8 @@ def test_graded_preferences_rank_new_texts_and_a_quantile_cuts_them(spark):
     expected = {0: [0, 1, 2, 3, 4], 0.2: [0, 1, 2, 3], 0.5: [0, 1, 2, 3], 0.6: [0, 1], 1: []}
     for share, accepted in expected.items():
         ranking = quality.rank_corpus(docs, ranker, reject_share=share)
-        assert values(ranking.accepted(docs), "doc_id") == values(ranking.scores().where("accepted"), "doc_id") == accepted
+        assert values(ranking.accepted(docs), "doc_id") == accepted
+        assert values(ranking.scores().where("accepted"), "doc_id") == accepted
         assert ranking.rejected_share == pytest.approx(1 - len(accepted) / 5)
 
 

@@ -49,7 +49,7 @@ def test_which_lines_are_equal_and_how_they_are_counted(spark, either_way):
         "Menu\nfirst\n\nMENU": ("first\n", 4, 2),
         "\t menu\r\n \nsecond": (" \nsecond", 3, 1),
         "menu": ("", 1, 1),
-        "menu \nme nu": ("menu \nme nu", 2, 0),
+        "menu\xa0\nme nu": ("menu\xa0\nme nu", 2, 0),
         "twice\ntwice\ntwice\nÉté": ("twice\ntwice\ntwice\nÉté", 4, 0),
         "twice\nété": ("twice\nété", 2, 0),
         "été\n": ("été\n", 2, 0),

@@ -23,7 +23,8 @@ def assert_runs_of_the_curve(sharded, shards: int) -> list[int]:
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 3), (2, 1), (2, 4), (3, 3), (4, 2)])
 def test_the_curve_visits_every_cell_once_in_steps_of_one(spark, dimensions, bits):
     axes = [f"axis_{number}" for number in range(dimensions)]
-    grid = spark.createDataFrame(list(product(range(2**bits), repeat=dimensions)), axes).withColumn("cell", F.array(axes))
+    grid = spark.createDataFrame(list(product(range(2**bits), repeat=dimensions)), axes)
+    grid = grid.withColumn("cell", F.array(axes))
     indexes, cells = zip(*values(sharding.with_hilbert_index(grid, axes, bits), "curve_index", "cell"))
     assert list(indexes) == list(range(2 ** (bits * dimensions)))
     assert (np.abs(np.diff(cells, axis=0)).sum(axis=1) == 1).all()

@@ -8,7 +8,7 @@ from songpost.llm.minhash import BandedMinHash
 from songpost.llm.shingles import shingle_sets
 from tests.llm.corpus import word_shingles
 
-PIECES = st.sampled_from(["a", "A", "b", "\x00", "é", "É", " ", "\n", "\x0b", "\x1c", " ", "x" * 7, "y" * 30])
+PIECES = st.sampled_from(["a", "A", "b", "\x00", "é", "É", " ", "\n", "\x0b", "\x1c", "\xa0", "x" * 7, "y" * 30])
 TEXTS = st.lists(st.lists(PIECES, max_size=30).map("".join), max_size=6)
 
 

@@ -2,7 +2,6 @@ import json
 import os
 import zlib
 from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,8 @@ from tests.llm.corpus import numbered, odd_documents, prose, read_rows, table, w
 WORD_ENDS, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 RUNS = st.lists(st.tuples(st.integers(0, 64), st.integers(1, 700)), max_size=8)
-PIECES = ["a", "The", "I", "J", "'s", "'LL", "'", ".", ",", "!", "7", " ", "  ", "\n", "\r", "\t", "\x1c", "\x00", "é", "É"]
-PIECES += ["́", "̌", "̇", " ", "\u0085", " ", "Σ", "ß", "鳥", "🐦", "<|endoftext|>"]
+PIECES = ["a", "The", "I", "J", "'s", "'LL", "'", ".", ",", "!", "7", " ", "  ", "\n", "\r", "\t", "\x1c", "\x00"]
+PIECES += ["é", "É", "\u0301", "\u030c", "\u0307", "\xa0", "\x85", "\u2003", "Σ", "ß", "鳥", "🐦", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join) | st.text(max_size=20), max_size=5)
 
 

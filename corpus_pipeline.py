@@ -53,7 +53,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, and return the last one's result.
 
-    Each result is saved in `stages/` of `output_dir` and read back for the next stage. The token files are in `tokens/`.
+    Each result is saved in `<output_dir>/stages` and read back for the next stage. The token files go to
+    `<output_dir>/tokens`.
     """
     folder = output_folder(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")

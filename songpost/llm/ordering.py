@@ -44,15 +44,15 @@ def count_up_to(ascending: Column, length: int, value: Column) -> Column:
 
 
 class KeyRanges:
-    """At most `wanted` ranges of an integer key, with about equally many rows each. Nulls are in the first.
+    """At most `wanted` ranges of an integer key, about equal in rows or in `load`. Nulls are in the first.
 
     Spark's own range sort draws new bounds whenever it runs, and reads whole rows to do so. These come from the key.
     """
 
-    def __init__(self, rows: DataFrame, key: str, wanted: int):
-        keys = rows.select(key).dropna()
-        share = min(wanted * _SAMPLES_PER_RANGE, _MAX_SAMPLES) / max(keys.count(), 1)
-        sample = np.unique(keys.sample(min(share, 1.0), seed=0).toArrow()[key].to_numpy())
+    def __init__(self, rows: DataFrame, key: str, wanted: int, load: str = "1"):
+        keys = rows.selectExpr(key, f"{load} AS load").dropna()
+        chance = min(wanted * _SAMPLES_PER_RANGE, _MAX_SAMPLES) / (keys.agg(F.sum("load")).first()[0] or 1)
+        sample = np.unique(keys.where(F.rand(seed=0) < chance * F.col("load")).toArrow()[key].to_numpy())
         self.count = max(1, min(wanted, len(sample)))
         bounds = sample[np.arange(1, self.count) * len(sample) // self.count]
         self.number = count_up_to(long_array(bounds.tolist()), len(bounds), F.col(key))

@@ -46,8 +46,11 @@ def assign_shards(
     rows = rows.withColumn("key", F.shiftleft("curve_index", spare) + F.shiftrightunsigned("draw", 64 - spare))
 
     # All that needs the whole table is worked out on the keys alone: a row per range, and then a row per shard.
-    keys = checkpoint(rows.select("key", "weight", "draw"))
-    ranges = KeyRanges(keys, "key", shuffle_partitions(docs))
+    # The curve may bring all long texts together, so the tasks' ranges are equal in bytes and not in rows.
+    lengths = (F.octet_length(F.col("row")[name]) for name, kind in docs.dtypes if kind in ("string", "binary"))
+    row_bytes = sum(map(F.zeroifnull, lengths), F.lit(8 * len(docs.columns)).cast("long"))
+    keys = checkpoint(rows.select("key", "weight", "draw", row_bytes.alias("bytes")))
+    ranges = KeyRanges(keys, "key", shuffle_partitions(docs), load="bytes")
     totals = sorted(keys.groupBy(ranges.number).agg(F.count("*"), F.sum("weight")).collect())
     rows_before, weight_before = ([0, *accumulate(total[column] for total in totals)] for column in (1, 2))
 

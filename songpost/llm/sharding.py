@@ -132,7 +132,8 @@ def _cell(docs: DataFrame, dimension: str, bits: int) -> Column:
     counts = checkpoint(counts.orderBy("value").withColumn("slice", F.spark_partition_id()))
     sizes = dict(counts.groupBy("slice").agg(F.sum("count")).collect())
     if not sizes:
-        return F.lit(0).cast("long")
+        # Always 0. The optimizer would copy a literal through all steps of the curve, doubling it at each.
+        return count_up_to(F.array(dimension), 1, F.col(dimension)).cast("long")
     before = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes) + 1))]
     end = long_array(before)[F.col("slice")] + F.sum("count").over(Window.partitionBy("slice").orderBy("value"))
     cells = counts.withColumn("cell", F.floor((end - F.col("count") / 2) / before[-1] * 2**bits))

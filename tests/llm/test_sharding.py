@@ -81,6 +81,13 @@ def test_odd_rows_all_get_a_place_even_in_more_shards_than_rows(spark):
     assert values(sharded, "doc_id", "text", "key") == values(docs, "doc_id", "text", "key")
 
 
+def test_dimensions_that_are_all_null_put_every_row_into_the_first_cell(spark):
+    rows = spark.createDataFrame([(number, None, None) for number in range(6)], "id long, x string, y long")
+    rows = rows.withColumn("z", F.lit(None).cast("long"))
+    sharded = sharding.assign_shards(rows, ["z", "x", "y"], 2, identity=["id"])
+    assert values(sharded, "shard", "curve_index") == [(0, 0)] * 3 + [(1, 0)] * 3
+
+
 def test_key_ranges_rise_with_the_key_and_have_a_partition_each(spark):
     rows = spark.range(5000).selectExpr("IF(id < 10, NULL, id * id * id - 1000000) AS key")
     dealt = KeyRanges(rows, "key", 5).deal(rows).withColumn("partition", F.spark_partition_id())

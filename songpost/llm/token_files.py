@@ -52,18 +52,20 @@ def write_token_files(
     per_worker = spark.sparkContext.broadcast({"tokenizer": Path(tokenizer_file).read_text(encoding="utf-8")})
     folder = new_folder(spark, folder)
 
-    def encoded(batch: pa.RecordBatch) -> EncodedBatch:
+    def encoded(batch: pa.RecordBatch) -> Iterator[EncodedBatch]:
         if "encoder" not in per_worker.value:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             per_worker.value["encoder"] = Encoder(per_worker.value["tokenizer"])
-        ids, ends = per_worker.value["encoder"].encode(batch["text"].to_pylist())
-        return batch["doc_id"], np.diff(ends, prepend=0) + 1, np.insert(ids, ends, end_id)
+        for part, ids, ends in per_worker.value["encoder"].encode(batch["text"].to_pylist()):
+            yield batch["doc_id"][part], np.diff(ends, prepend=0) + 1, np.insert(ids, ends, end_id)
+        # Arrow would keep what it has freed, which counts against the executor for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = f"part-{TaskContext.get().partitionId():06}.s8b"
         with creating(f"{folder}/{name}") as file:
-            documents, ids = write_token_file(file, map(encoded, batches))
+            documents, ids = write_token_file(file, chain.from_iterable(map(encoded, batches)))
         yield pa.record_batch({"name": [name], "documents": [documents], "ids": [ids]})
 
     key = F.col("doc_id") if order is None else order

@@ -4,6 +4,7 @@ Most tokenizers never merge across the end of a word, so a text's ids are those
 tested on the tokenizer at hand, and one that fails the test is given whole texts.
 """
 
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -11,9 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from songpost.llm.batches import bounded_slices
+from songpost.llm.batches import BATCH_BYTES, bounded_slices
 
 CACHE_BYTES = 64 * 2**20
+_PIECE_WORDS = 2**15
 
 # The library takes some hundred bytes for each byte that it is working on.
 _LIBRARY_BATCH_BYTES = 2**15
@@ -28,37 +30,46 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._forget()
+        self._words: list[pa.Array] = []
+        self._ids: list[pa.ListArray] = []
         has_phrases = any(not token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         self.by_words = not has_phrases and self._words_add_up(fold=False)
         self._folds = self.by_words and self._words_add_up(fold=True)
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and where each text's ids end."""
-        if not self.by_words:
-            ids = self._ask_library(texts)
-            return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
-        words, text_ends = _split(texts, self._folds)
-        coded = words.dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[text_ends]
+    def encode(self, texts: list[bytes]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For one slice of the texts after another: their ids end to end, and where each text's ids end.
+
+        The words of all texts are looked up together, but the large arrays are made for one slice at a time.
+        """
+        parts = list(bounded_slices(texts, BATCH_BYTES))
+        if not (self.by_words and any(texts)):
+            for part in parts:
+                ids = self._ask_library(texts[part])
+                yield part, ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
+            return
+        words, text_ends = zip(*(_split(texts[part], self._folds) for part in parts))
+        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        distinct_ids, start = self._ids_of(coded.dictionary), 0
+        for part, ends in zip(parts, text_ends):
+            ids = distinct_ids.take(coded.indices[start : start + ends[-1]])
+            yield part, ids.values.to_numpy(), ids.offsets.to_numpy()[ends]
+            start += ends[-1]
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        """Look up distinct words, and learn the new ones. A full cache starts again from nothing."""
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
-            self._forget()
-        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known, places = np.flatnonzero(wanted_at >= 0), np.full(len(words), -1)
-        places[wanted_at[known]] = known
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._ask_library(new_words.to_pylist())])
-        return self._ids.take(places)
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), self._ask_library([])
+        """Look up distinct words, and add the new ones as a piece of the cache. A full cache starts from nothing."""
+        if sum(piece.nbytes for piece in (*self._words, *self._ids)) > CACHE_BYTES:
+            self._words, self._ids = [], []
+        wanted_at = pc.index_in(pa.chunked_array(self._words, pa.binary()), words).fill_null(-1).to_numpy()
+        per_piece = np.split(wanted_at >= 0, np.cumsum([len(piece) for piece in self._words], dtype=int))
+        found = [ids.filter(wanted) for ids, wanted in zip(self._ids, per_piece)]
+        known = wanted_at[wanted_at >= 0]
+        unknown = np.delete(np.arange(len(words)), known)
+        for start in range(0, len(unknown), _PIECE_WORDS):
+            new_words = words.take(unknown[start : start + _PIECE_WORDS])
+            found.append(self._ask_library(new_words.to_pylist()))
+            self._words.append(new_words)
+            self._ids.append(found[-1])
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate([known, unknown])))
 
     def _ask_library(self, texts: list[bytes]) -> pa.ListArray:
         def ids(part: slice) -> list[list[int]]:

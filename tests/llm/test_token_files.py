@@ -44,8 +44,8 @@ def ids_of(text: str | None, name: str = WORD_ENDS) -> list[int]:
 
 
 def encoded(by: tokenizing.Encoder, texts: list[str]) -> list[list[int]]:
-    ids, ends = by.encode([text.encode() for text in texts])
-    return [part.tolist() for part in np.split(ids, ends)[:-1]]
+    slices = by.encode([text.encode() for text in texts])
+    return [part.tolist() for _, ids, ends in slices for part in np.split(ids, ends)[:-1]]
 
 
 @settings(deadline=None)
@@ -81,6 +81,12 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     assert encoded(encoder(name), texts) == [ids_of(text, name) for text in texts]
 
 
+def test_slices_with_and_without_words_line_up_with_their_texts(monkeypatch):
+    monkeypatch.setattr(tokenizing, "BATCH_BYTES", 20)
+    texts = ["", prose(0, 9), "a", "", prose(1, 9), prose(0, 12), "", ""]
+    assert encoded(encoder(WORD_ENDS), texts) == [ids_of(text) for text in texts]
+
+
 def test_a_full_cache_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", 3000)
     for seed in (0, 0, 1, 2, 0):

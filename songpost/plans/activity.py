@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from songpost.defaults import AS_OF, MONTH_DAYS, YEAR_DAYS
-from songpost.operators import activity, sketches, stations
-from songpost.operators.relational import trailing_window
+from songpost.operators import activity, encounters, sketches, stations
+from songpost.operators.relational import keep_last, trailing_window
+from songpost.schemas import DETECTION_KEY
 from songpost.sources.inputs import Inputs
 
 
@@ -14,6 +15,10 @@ def _tallies(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, days:
     return activity.tally(trailing_window(Inputs(spark, input_dir)["detections"], as_of, days))
 
 
+def _latest_detections(spark: SparkSession, input_dir: str) -> DataFrame:
+    return keep_last(Inputs(spark, input_dir)["detections"], DETECTION_KEY, ["ingested_at"])
+
+
 def station_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each station's headline figures: detections, species, and its first and latest day."""
     inputs = Inputs(spark, input_dir)
@@ -68,6 +73,16 @@ def weekly_top_history(spark: SparkSession, input_dir: str, limit: int = 10) ->
     return activity.weekly_top_history(_tallies(spark, input_dir), limit)
 
 
+def species_visits(spark: SparkSession, input_dir: str, pause_seconds: int = 300) -> DataFrame:
+    """Each species' runs of detections at a station, so that one bird singing for long counts as one visit."""
+    return encounters.visits(_latest_detections(spark, input_dir), pause_seconds)
+
+
+def species_cooccurrence(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The species that are heard at the same station in the same hour, and how much more often than by chance."""
+    return encounters.cooccurrence(_latest_detections(spark, input_dir))
+
+
 def approx_frequent_species(spark: SparkSession, input_dir: str) -> DataFrame:
     """The species that make up 2 % or more of the network's detections in a month, from a sketch."""
     return sketches.frequent_species(Inputs(spark, input_dir)["detections"])

@@ -3,6 +3,7 @@
 from songpost.plans.shared_sql import (
     DETECTION_DATE,
     DETECTION_HOUR,
+    LATEST_DETECTIONS,
     MONTH_START,
     MOST_DETECTED_FIRST,
     RICHNESS,
@@ -102,3 +103,31 @@ SELECT station_id, report_date,
        (sum(detection_count) OVER (PARTITION BY station_id, report_date))::BIGINT AS week_total
 FROM weeks QUALIFY rank_no <= 10
 """
+
+SPECIES_VISITS = f"""
+WITH marked AS (
+    SELECT *, epoch_us(detected_at) - lag(epoch_us(detected_at))
+              OVER (PARTITION BY station_id, species_id ORDER BY detected_at) > 300000000 AS after_pause
+    FROM ({LATEST_DETECTIONS})
+),
+numbered AS (
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY station_id, species_id ORDER BY detected_at) AS visit
+    FROM marked
+)
+SELECT station_id, species_id, min(detected_at) AS visit_start, max(detected_at) AS visit_end,
+       count(*) AS detection_count, max(confidence) AS best_confidence
+FROM numbered GROUP BY station_id, species_id, visit
+"""
+
+SPECIES_COOCCURRENCE = f"""
+WITH heard AS (
+    SELECT DISTINCT station_id, date_trunc('hour', detected_at AT TIME ZONE 'UTC') AS hour_start, species_id
+    FROM ({LATEST_DETECTIONS}) WHERE species_id IS NOT NULL
+),
+counted AS (SELECT *, count(*) OVER (PARTITION BY species_id) AS total FROM heard)
+SELECT a.species_id AS species_a, b.species_id AS species_b, count(*) AS hours_together,
+       count(DISTINCT station_id) AS stations, a.total AS hours_a, b.total AS hours_b,
+       count(*) * (SELECT count(DISTINCT (station_id, hour_start)) FROM heard) / (a.total * b.total) AS lift
+FROM counted AS a JOIN counted AS b USING (station_id, hour_start)
+WHERE a.species_id < b.species_id GROUP BY a.species_id, b.species_id, a.total, b.total
+"""

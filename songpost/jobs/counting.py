@@ -52,7 +52,7 @@ def recount(counts: StoredTable, source: StoredTable) -> None:
         return
     days = now.parts.keys() | counts.folder.current().parts.keys()
     last_number, _, last_path = (counts.last_load() or "").partition(" ")
-    if last_path == source.folder.path:
+    if last_path == source.folder.path and source.folder.has(int(last_number)):
         before = source.folder.version(int(last_number)).parts
         if all(map(source.fits, before)):
             days = {day for day in before.keys() | now.parts.keys() if before.get(day) != now.parts.get(day)}

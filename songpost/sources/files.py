@@ -62,6 +62,11 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"{target._path.toString()} is taken")
 
+    def remove(self) -> None:
+        """Remove the file, or the folder with all that is in it. Only for what this process has made."""
+        if not self._files.delete(self._path, True) and self.exists():
+            raise OSError(f"{self._path.toString()} could not be removed")
+
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from songpost.functions.times import in_utc, utc_date
 from songpost.schemas import TIMESTAMP
 from songpost.sources.inputs import no_rows
-from songpost.sources.versions import Parts, Version, VersionedFolder, new_write_id
+from songpost.sources.versions import Parts, Version, VersionedFolder
 
 DAY_COLUMN = "stored_day"
 
@@ -64,9 +64,9 @@ class StoredTable:
         paths = [self.folder.side_path(write, name) for write in self.folder.current().logs.get(name, [])]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def read(self) -> DataFrame:
-        """All rows; a table that was never written has none."""
-        version = self.folder.current()
+    def read(self, version: Version | None = None) -> DataFrame:
+        """All rows of a version, by default the current one. A table that was never written has none."""
+        version = version or self.folder.current()
         return self._scan(version, version.parts)
 
     def read_parts(self, parts: Collection[str]) -> DataFrame:
@@ -96,7 +96,7 @@ class StoredTable:
         No rows leave the table as it is.
         """
         base = replace(self.folder.current(), logs={}, notes={"schema": schema and schema.json()})
-        write_id = new_write_id()
+        write_id = self.folder.begin_write(base)
         if parts := self._write(rows, base, write_id):
             self._commit(base, write_id, parts, load, logs)
 
@@ -115,7 +115,8 @@ class StoredTable:
         partitions are added to those. It must pass on rows that do not concern it, since partitions in many
         pieces, or cut another way, are rewritten along the way.
         """
-        base, write_id = self.folder.current(), new_write_id()
+        base = self.folder.current()
+        write_id = self.folder.begin_write(base)
         parts = {
             part: writes
             for part, writes in base.parts.items()

@@ -7,8 +7,9 @@ names the folders that make up the new version:
     <path>/<write id>/<part>/*.parquet
     <path>/<write id>/_side/<name>/*.parquet
 
-Nothing is overwritten or removed, so a stopped run leaves the earlier version whole and a reader
-keeps the version it opened. A path takes one writer at a time.
+Nothing is overwritten, so a stopped run leaves the earlier version whole and a reader keeps the
+version it opened. Old versions are expired only on request, and a process removes only what it has
+written itself. A path takes one writer at a time.
 """
 
 import json
@@ -17,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +38,17 @@ class Version:
     logs: Parts = field(default_factory=dict)
 
 
+@dataclass
+class _OwnOutput:
+    """What this process has made at one path: its `writes`, each with the number that it is for, and its `versions`."""
+
+    writes: dict[str, int] = field(default_factory=dict)
+    versions: set[int] = field(default_factory=set)
+
+
+_OWN_OUTPUT: dict[str, _OwnOutput] = {}
+
+
 class VersionedFolder:
     """The versions at one path."""
 
@@ -44,11 +57,16 @@ class VersionedFolder:
         self.path = path
 
     def exists(self) -> bool:
-        return self._file(1).exists()
+        return self._oldest() > 0
+
+    def has(self, number: int) -> bool:
+        """Whether this version has been committed and is still on record."""
+        return self._file(number).exists()
 
     def current(self) -> Version:
         """The latest version. Numbers have no gaps, so bisection finds it without listing a stream's many."""
-        taken, free = 0, 1
+        taken = self._oldest()
+        free = taken + 1
         while self._file(free).exists():
             taken, free = free, 2 * free
         while free - taken > 1:
@@ -59,12 +77,25 @@ class VersionedFolder:
     def version(self, number: int) -> Version:
         return Version(**json.loads(self._file(number).read_text())) if number else Version()
 
+    def newest(self, count: int) -> list[Version]:
+        """Up to `count` of the latest versions, oldest first."""
+        if count < 1:
+            raise ValueError("at least one version must be kept")
+        return [self.version(number) for number in range(1, self.current().number + 1)[-count:] if self.has(number)]
+
+    def begin_write(self, base: Version) -> str:
+        """The id of a new folder, for what the version after `base` adds."""
+        write_id = new_write_id()
+        self._own().writes[write_id] = base.number + 1
+        return write_id
+
     def commit(self, base: Version, parts: Parts, logs: Parts | None = None, **notes: str | None) -> None:
         """Make `parts` the version after `base`. Fails if another writer has done so first."""
         version = Version(base.number + 1, parts, notes, logs or {})
         draft = self.location(f"_draft-{new_write_id()}.json")
         draft.write_text(json.dumps(asdict(version), indent=1, sort_keys=True))
         draft.move_to(self._file(version.number))
+        self._own().versions.add(version.number)
 
     def paths(self, version: Version, parts: Iterable[str]) -> list[str]:
         return [f"{self.path}/{write}/{part}" for part in parts for write in version.parts[part]]
@@ -78,12 +109,29 @@ class VersionedFolder:
         return self.paths(version, version.parts)
 
     def superseded(self, keep_versions: int = 2) -> list[str]:
-        """The folders that the latest versions do not use, which a retention job may expire between runs."""
-        versions = map(self.version, range(self.current().number + 1)[-keep_versions:])
-        used = {path for version in versions for path in self.paths(version, version.parts)}
+        """The folders that the latest versions do not use, whichever process wrote them."""
+        kept = self.newest(keep_versions)
         writes = [name for name in self.location("").names() if name.startswith("write-")]
-        found = (f"{self.path}/{write}/{part}" for write in writes for part in self.written_parts(write))
-        return [path for path in found if path not in used]
+        return [f"{self.path}/{name}" for write in writes for name in self._unused(write, kept)]
+
+    def expire(self, keep_versions: int) -> None:
+        """Remove what this process has written here and the latest versions do not use.
+
+        Nothing that those use is touched, so they stay readable wherever this stops. A write that is still under way
+        stays too, and so does the output of earlier processes, which `superseded` lists.
+        """
+        kept, own = self.newest(keep_versions), self._own()
+        if not kept:
+            return
+        for write, number in list(own.writes.items()):
+            if number <= kept[-1].number:
+                for name in self._unused(write, kept):
+                    self.location(name).remove()
+                    own.writes.pop(name, None)
+        # From the oldest on, so that the numbers left have no gap.
+        for number in takewhile(own.versions.__contains__, range(self._oldest(), kept[0].number)):
+            self._file(number).remove()
+            own.versions.remove(number)
 
     def written_parts(self, write_id: str) -> Parts:
         return {name: [write_id] for name in self.location(write_id).names() if not name.startswith(("_", "."))}
@@ -91,6 +139,29 @@ class VersionedFolder:
     def location(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _unused(self, write: str, kept: Sequence[Version]) -> list[str]:
+        """The write's folder if `kept` use nothing in it, or else the parts and side tables that they do not use."""
+        parts = {part for version in kept for part, writes in version.parts.items() if write in writes}
+        sides = {name for version in kept for name, writes in version.logs.items() if write in writes}
+        if not (parts or sides):
+            return [write] if self.location(write).exists() else []
+        written_sides = set(self.location(f"{write}/_side").names())
+        if parts:
+            # A side table that is no log describes the write's rows.
+            sides |= written_sides.difference(*(version.logs for version in kept))
+        unused = [*(self.written_parts(write).keys() - parts), *(f"_side/{name}" for name in written_sides - sides)]
+        return [f"{write}/{name}" for name in sorted(unused)]
+
+    def _oldest(self) -> int:
+        """The lowest number on record, or 0. The numbers are listed only once the first has expired."""
+        if self.has(1):
+            return 1
+        stems = (name.removesuffix(".json") for name in self.location("_versions").names())
+        return min((int(stem) for stem in stems if stem.isdecimal()), default=0)
+
+    def _own(self) -> _OwnOutput:
+        return _OWN_OUTPUT.setdefault(self.location("").uri(), _OwnOutput())
+
     def _file(self, number: int) -> Location:
         return self.location(f"_versions/{number:010d}.json")
 
@@ -99,6 +170,13 @@ def new_write_id() -> str:
     return f"write-{uuid.uuid4().hex}"
 
 
+def expire_output(spark: SparkSession, output_dir: str, keep_versions: int) -> None:
+    """`expire` every table, report and stream output that this process has published in `output_dir`."""
+    inside = f"{Location(spark, output_dir).uri().rstrip('/')}/"
+    for path in [path for path in list(_OWN_OUTPUT) if f"{path}/".startswith(inside)]:
+        VersionedFolder(spark, path).expire(keep_versions)
+
+
 class Release:
     """Tables on their way to being published together."""
 
@@ -127,7 +205,8 @@ class Release:
 def publish(spark: SparkSession, path: str, **notes: str) -> Iterator[Release]:
     """What the block writes replaces the earlier release at `path`, unless the block fails."""
     folder = VersionedFolder(spark, path)
-    base, write_id = folder.current(), new_write_id()
+    base = folder.current()
+    write_id = folder.begin_write(base)
     yield Release(spark, f"{path}/{write_id}")
     folder.commit(base, folder.written_parts(write_id), **notes)
 

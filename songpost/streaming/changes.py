@@ -32,6 +32,8 @@ class ChangeFeed:
         fed, now = max(map(int, self._entries.names()), default=0), versions.current()
         if now.number == fed:
             return
+        if fed and not versions.has(fed):
+            raise FileNotFoundError(f"version {fed} of {versions.path} expired before this stream had moved past it")
         before = versions.version(fed)
         old = set(versions.paths(before, before.parts) if fed else inputs.landed_paths(self._table))
         new = set(versions.paths(now, now.parts))

@@ -7,11 +7,11 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from importlib import import_module
 from types import ModuleType
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songpost.jobs import landing, models, report, responses, sync
+from songpost.jobs import catch_up, landing, models, report, responses, retention, sync
 from songpost.jobs import site as site_jobs
 from songpost.jobs import upkeep as upkeep_jobs
 from songpost.plans import activity, environment, site, species, upkeep
@@ -20,7 +20,7 @@ from songpost.streaming import species as species_streams
 from songpost.streaming import sync as sync_streams
 
 _MODULES = (
-    *(report, sync, landing, responses, upkeep_jobs, site_jobs, models),
+    *(report, catch_up, sync, landing, responses, upkeep_jobs, retention, site_jobs, models),
     *(species, activity, environment, upkeep, site),
     *(sync_streams, rollups, species_streams),
 )
@@ -28,6 +28,8 @@ _MODULES = (
 _OPTION_HELP = {
     "output_dir": "the folder of the tables that the job keeps (default: a new one under spark.checkpoint.dir)",
     "as_of": "the present, in ISO 8601 (default: now)",
+    "as_of_times": "the present of each daily run, in ISO 8601",
+    "cutoffs": "the times of ingestion at which the versions end, in ISO 8601",
     "every": 'keep running, and look for new files at this interval, such as "1 minute"',
 }
 
@@ -55,17 +57,23 @@ def _parser(program: str, offered: Commands) -> argparse.ArgumentParser:
         command.add_argument("input_dir", help="the folder of the input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder instead of showing it")
         for option in list(inspect.signature(function).parameters.values())[2:]:
-            kind, *_ = get_args(option.annotation) or [option.annotation]
-            reading = {"type": datetime.fromisoformat if kind is datetime else kind}
-            command.add_argument(
-                "--" + option.name.replace("_", "-"),
-                **({"action": argparse.BooleanOptionalAction} if kind is bool else reading),
-                default=datetime.now(UTC) if kind is datetime else option.default,
-                help=_OPTION_HELP.get(option.name, "default: %(default)s"),
-            )
+            explanation = _OPTION_HELP.get(option.name, "default: %(default)s")
+            command.add_argument("--" + option.name.replace("_", "-"), **_reading(option), help=explanation)
     return parser
 
 
+def _reading(option: inspect.Parameter) -> dict:
+    """How to read a parameter. A time is now unless it is given, and a list of times must be given."""
+    kind, *_ = get_args(option.annotation) or [option.annotation]
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction, "default": option.default}
+    if kind is not datetime:
+        return {"type": kind, "default": option.default}
+    if get_origin(option.annotation) is Sequence:
+        return {"type": datetime.fromisoformat, "nargs": "+", "required": True}
+    return {"type": datetime.fromisoformat, "default": datetime.now(UTC)}
+
+
 def main(
     argv: Sequence[str] | None = None, program: str = "songpost", modules: Sequence[ModuleType] = _MODULES
 ) -> None:

@@ -2,8 +2,10 @@
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from songpost.sources.versions import publish
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class StationData:
@@ -39,7 +43,7 @@ def publish_report(data: StationData, path: str, as_of: datetime) -> dict[str, D
     spark, tallies = data.detections.sparkSession, activity.tally(data.detections)
     windows = species.window_flags(as_of, (WEEK_DAYS, MONTH_DAYS, YEAR_DAYS))
     with (
-        publish(spark, path) as release,
+        publish(spark, path, as_of=as_of.isoformat()) as release,
         cached(species.roll_up(tallies, "station_id", "activity_date", *windows)) as days,
     ):
 
@@ -105,18 +109,17 @@ def station_report(
     return manifest(publish_report(data, f"{output_folder(spark, output_dir)}/report", as_of))
 
 
-def _sync_all(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime) -> StationData:
+def sync_all(inputs: Inputs, output_dir: str, as_of: datetime) -> StationData:
     """The species table is judged against the synced detections. The other two depend on neither."""
 
     def detections_then_species() -> tuple[DataFrame, DataFrame]:
-        return sync.sync_detections(spark, input_dir, output_dir), sync.sync_species_meta(spark, input_dir, output_dir)
+        return sync.merge_detections(inputs, output_dir), sync.merge_species(inputs, output_dir)
 
-    inputs = Inputs(spark, input_dir)
     (detections, species_meta), readings, probabilities, _ = run_together(
-        spark,
+        inputs.spark,
         detections_then_species,
-        lambda: sync.sync_environment(spark, input_dir, output_dir, as_of),
-        lambda: sync.refresh_probabilities(spark, input_dir, output_dir, as_of),
+        lambda: sync.merge_readings(inputs, output_dir, as_of),
+        lambda: sync.merge_probabilities(inputs, output_dir, as_of),
         lambda: sync.quarantine_species_pages(inputs, output_dir),
     )
     return StationData(sync.current_overviews(inputs, output_dir), detections, readings, species_meta, probabilities)
@@ -137,13 +140,23 @@ def daily_refresh(
     A failed attempt leaves the earlier report in place, and the next one skips the merges that are done.
     """
     output_dir = output_folder(spark, output_dir)
+
+    def refresh() -> StationData:
+        inputs = Inputs(spark, input_dir)
+        if refresh_overviews:
+            sync.merge_overviews(inputs, output_dir)
+        data = sync_all(inputs, output_dir, as_of)
+        publish_report(data, f"{output_dir}/report", as_of)
+        return data
+
+    return stations.stored_state(**vars(retried(refresh, attempts, retry_seconds)), as_of=as_of)
+
+
+def retried(run: Callable[[], Result], attempts: int, retry_seconds: float) -> Result:
+    """Try a daily run until it succeeds. Every failure is logged, and that of the last attempt is raised."""
     for attempt in range(1, attempts + 1):
         try:
-            if refresh_overviews:
-                sync.latest_overviews(spark, input_dir, output_dir)
-            data = _sync_all(spark, input_dir, output_dir, as_of)
-            publish_report(data, f"{output_dir}/report", as_of)
-            return stations.stored_state(**vars(data), as_of=as_of)
+            return run()
         except Exception:
             log.exception("daily refresh failed on attempt %d of %d", attempt, attempts)
             if attempt == attempts:

@@ -19,16 +19,20 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class Inputs:
-    """Reads the tables of one folder with their declared schemas: `inputs["detections"]`."""
+    """Reads the tables of one folder with their declared schemas: `inputs["detections"]`.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A table among the `stand_ins` is handed out in place of the folder's.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **stand_ins: DataFrame):
         self.spark = configure(spark)
         self.folder = folder
+        self._stand_ins = stand_ins
         size_shuffles(spark, lambda: Location(spark, folder).size())
 
     def __getitem__(self, name: str) -> DataFrame:
         """A missing table has no rows, and a column that older files lack is null."""
-        return self.read(name, self._paths(name))
+        return self._stand_ins[name] if name in self._stand_ins else self.read(name, self._paths(name))
 
     def read(self, name: str, paths: list[str]) -> DataFrame:
         """Some of a table's files or folders."""

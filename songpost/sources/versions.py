@@ -13,6 +13,7 @@ written itself. A path takes one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -27,6 +28,8 @@ from songpost.sources.files import Location
 
 Parts = dict[str, list[str]]
 
+_WRITE_ID = re.compile("write-[0-9a-f]{32}")
+
 
 @dataclass(frozen=True)
 class Version:
@@ -109,10 +112,10 @@ class VersionedFolder:
         return self.paths(version, version.parts)
 
     def superseded(self, keep_versions: int = 2) -> list[str]:
-        """The folders that the latest versions do not use, whichever process wrote them."""
-        kept = self.newest(keep_versions)
-        writes = [name for name in self.location("").names() if name.startswith("write-")]
-        return [f"{self.path}/{name}" for write in writes for name in self._unused(write, kept)]
+        """The folders with data that the latest versions do not use, whichever process wrote them."""
+        kept, writes = self.newest(keep_versions), filter(_WRITE_ID.fullmatch, self.location("").names())
+        filled = (write for write in writes if self.written_parts(write) or self.location(f"{write}/_side").exists())
+        return [f"{self.path}/{name}" for write in filled for name in self._unused(write, kept)]
 
     def expire(self, keep_versions: int) -> None:
         """Remove what this process has written here and the latest versions do not use.

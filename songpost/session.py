@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
@@ -39,9 +39,9 @@ SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply those of `SETTINGS` that the session's owner has left unset."""
-    for key, value in SETTINGS.items():
+def configure(spark: SparkSession, settings: Mapping[str, str] = SETTINGS) -> SparkSession:
+    """Apply those of the settings that the session's owner has left unset."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

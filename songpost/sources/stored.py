@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from songpost.functions.times import in_utc, utc_date
 from songpost.schemas import TIMESTAMP
+from songpost.session import configure, run_together
 from songpost.sources.inputs import no_rows
 from songpost.sources.versions import Parts, Version, VersionedFolder
 
@@ -19,6 +21,9 @@ DAY_COLUMN = "stored_day"
 # A partition or log that has been added to this often is rewritten in one piece by the next update.
 MAX_WRITES_PER_PARTITION = 16
 
+# A small shuffle can still feed hundreds of day files, which one task would write one after another.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 Merge = Callable[[DataFrame], DataFrame]
 Logs = Mapping[str, DataFrame] | None
 
@@ -46,7 +51,7 @@ class StoredTable:
         time_column: str | None = None,
         station_buckets: int = 1,
     ):
-        self.spark = spark
+        self.spark = configure(spark, _WRITE_SETTINGS)
         self.schema = schema
         self.time_column = time_column
         self.folder = VersionedFolder(spark, path)
@@ -97,8 +102,9 @@ class StoredTable:
         """
         base = replace(self.folder.current(), logs={}, notes={"schema": schema and schema.json()})
         write_id = self.folder.begin_write(base)
-        if parts := self._write(rows, base, write_id):
-            self._commit(base, write_id, parts, load, logs)
+        parts, log_pieces = self._write_with_logs(rows, logs, base, write_id)
+        if parts:
+            self._commit(base, parts, log_pieces, load)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add `rows` beside the stored files."""
@@ -122,9 +128,11 @@ class StoredTable:
             for part, writes in base.parts.items()
             if part not in touched and self.fits(part) and len(writes) < MAX_WRITES_PER_PARTITION
         }
-        for part in self._write(merge(self._scan(base, base.parts.keys() - parts.keys())), base, write_id):
+        rows = merge(self._scan(base, base.parts.keys() - parts.keys()))
+        written, log_pieces = self._write_with_logs(rows, logs, base, write_id)
+        for part in written:
             parts[part] = [*parts.get(part, []), write_id]
-        self._commit(base, write_id, parts, load, logs)
+        self._commit(base, parts, log_pieces, load)
 
     def _part_value(self) -> Column:
         if self.time_column is None:
@@ -146,14 +154,25 @@ class StoredTable:
         if self.time_column or self._buckets > 1:
             # Tasks get whole partitions. Rebalancing splits a busy one over many.
             rows = rows.hint("rebalance", self._part_column)
-        rows.write.partitionBy(self._part_column).parquet(f"{self.folder.path}/{write_id}")
+        # The folder is new, but the write's logs may have got there first.
+        rows.write.partitionBy(self._part_column).parquet(f"{self.folder.path}/{write_id}", mode="append")
         return self.folder.written_parts(write_id)
 
-    def _commit(self, base: Version, write_id: str, parts: Parts, load: str | None, logs: Logs) -> None:
+    def _write_with_logs(self, rows: DataFrame, logs: Logs, base: Version, write_id: str) -> tuple[Parts, Parts]:
+        """Write both at the same time, and return the partitions written and all pieces of the logs."""
+        if not logs:
+            return self._write(rows, base, write_id), base.logs
+        steps = partial(self._write, rows, base, write_id), partial(self._write_logs, logs, base, write_id)
+        return tuple(run_together(self.spark, *steps))
+
+    def _write_logs(self, logs: Mapping[str, DataFrame], base: Version, write_id: str) -> Parts:
         pieces = dict(base.logs)
-        for name, entries in (logs or {}).items():
+        for name, entries in logs.items():
             if len(pieces.setdefault(name, [])) >= MAX_WRITES_PER_PARTITION:
                 entries, pieces[name] = entries.unionByName(self.log(name)), []
             entries.write.parquet(self.folder.side_path(write_id, name))
             pieces[name] = [*pieces[name], write_id]
-        self.folder.commit(base, parts, pieces, load=load, schema=base.notes.get("schema"))
+        return pieces
+
+    def _commit(self, base: Version, parts: Parts, log_pieces: Parts, load: str | None) -> None:
+        self.folder.commit(base, parts, log_pieces, load=load, schema=base.notes.get("schema"))

@@ -32,15 +32,20 @@ def text_function(
 ) -> Callable[..., Column]:
     """Make a column function of one that maps a list of UTF-8 texts to a list of values of the SQL type `returns`.
 
-    Further columns are passed as further lists.
+    Further columns are passed as further lists. Results go back to Spark after every `batch_bytes` of text, so a
+    worker never holds those of a whole batch of Spark's.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        lists = [column.to_pylist() for column in columns]
-        results = (function(*(values[part] for values in lists)) for part in bounded_slices(lists[0], batch_bytes))
-        return pa.chunked_array([pa.array(result, arrow_type) for result in results], arrow_type).combine_chunks()
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            # Spark passes a single column without the tuple.
+            lists = [column.to_pylist() for column in (batch if isinstance(batch, tuple) else [batch])]
+            for part in bounded_slices(lists[0], batch_bytes):
+                yield pa.array(function(*(values[part] for values in lists)), arrow_type)
+        # Arrow would keep what it has freed, which counts against the executor while the worker is idle.
+        pa.default_memory_pool().release_unused()
 
     # The optimizer would copy a deterministic call into every filter on its result, and so run it twice.
     call = F.arrow_udf(apply, spark_type).asNondeterministic()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from songpost.llm.batches import text_function
 from songpost.llm.shingles import Words, distinct
-from songpost.llm.tables import broadcast_if_small, pack, unpack
+from songpost.llm.tables import broadcast_if_small, configure_session, pack, unpack
 from songpost.operators.relational import attach
 from songpost.session import checkpoint
 
@@ -58,6 +58,7 @@ def find_items(
     """
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
+    configure_session(docs)
     threshold = Fraction(containment).limit_denominator(10**6)
 
     def search(block: list[Item]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from songpost.llm.batches import text_function
 from songpost.llm.shingles import shingle_sets
-from songpost.llm.tables import pack, unpack
+from songpost.llm.tables import configure_session, pack, unpack
 from songpost.operators.ranking import rank
 
 SKETCH_SIZE = 64
@@ -80,6 +80,7 @@ def compare_texts(rows: DataFrame, others: Sequence[str], k: int = SKETCH_SIZE)
 
     For each of those, `NAME_fingerprint`, `NAME_resemblance` and `NAME_containment`, of `text` in it, are added.
     """
+    configure_session(rows)
     sketched = pack(rows, own=sketch("text", k), **{f"{name}_sketch": sketch(name, k) for name in others})
     own = F.col("own")
     results = {"fingerprint": to_hex(own), "distinct_shingles": distinct_shingles(own, k)}

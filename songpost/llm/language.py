@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songpost.llm.batches import text_function
-from songpost.llm.tables import pack, unpack
+from songpost.llm.tables import configure_session, pack, unpack
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -84,6 +84,7 @@ def train_language_model(
 
     Rows with a null `lang` or without a letter teach nothing. A higher `cost` fits the sample more closely.
     """
+    configure_session(labelled)
     examples = _sample_features(labelled.select("lang", "text").dropna(), sample_size)
     family_of = {language: name for name, languages in families.items() for language in languages}
     members: dict[str, list[str]] = {}
@@ -109,6 +110,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, one without a letter, and any text under a model that learned nothing are `und` with score 0.
     """
+    configure_session(docs)
     predict = text_function(lambda texts: [model.predict(text) for text in texts], "lang_pred string, score double")
     rows = pack(docs, prediction=predict(F.when(_has_letter("text"), F.col("text"))))
     return unpack(rows.select("row", "prediction.*"), "lang_pred", "score")

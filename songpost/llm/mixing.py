@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songpost.llm.ordering import pack_with_draw
-from songpost.llm.tables import shuffle_partitions, unpack
+from songpost.llm.tables import configure_session, shuffle_partitions, unpack
 from songpost.operators.ranking import rank_large_groups
 from songpost.operators.relational import attach
 from songpost.session import checkpoint
@@ -65,6 +65,7 @@ def _placed(
 ) -> DataFrame:
     if volume < 0 or max_epochs < 1:
         raise ValueError("volume must not be negative, and max_epochs must be at least 1")
+    configure_session(docs)
     size = word_count("text") if size is None else F.coalesce(size, F.lit(0)).cast("long")
     # Inside a struct, a null source is a join key like any other.
     rows = pack_with_draw(docs, identity, seed, source=F.struct("source"), size=size)

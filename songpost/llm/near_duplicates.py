@@ -23,7 +23,7 @@ from songpost.llm.batches import text_function
 from songpost.llm.components import connected_components
 from songpost.llm.minhash import BandedMinHash
 from songpost.llm.shingles import shingle_sets
-from songpost.llm.tables import Store, broadcast_if_small, pack, scratch_tables, unpack
+from songpost.llm.tables import Store, broadcast_if_small, configure_session, pack, scratch_tables, unpack
 from songpost.operators.relational import attach, keep_last
 from songpost.session import checkpoint
 
@@ -48,7 +48,7 @@ def near_duplicate_groups(
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(10**6)
-    with scratch_tables(docs.sparkSession) as store:
+    with scratch_tables(configure_session(docs)) as store:
         sketches = store(_sketches(docs, shingle_words, BandedMinHash(similarity, miss_chance)))
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = store(_copies(linkable))

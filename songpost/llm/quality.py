@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from songpost.llm.batches import text_function
 from songpost.llm.shingles import Words, distinct
-from songpost.llm.tables import pack, unpack
+from songpost.llm.tables import configure_session, pack, unpack
 from songpost.operators.relational import attach
 from songpost.session import checkpoint
 
@@ -121,6 +121,7 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, *, max_pairs: int = 100_
 
     A pair that names an id not in `docs` is ignored. Without pairs, all documents are equally strong.
     """
+    configure_session(docs)
     ends = ("better_id", "worse_id")
     pairs = checkpoint(preferences.select(*ends).dropna().orderBy(F.xxhash64(*ends)).limit(max_pairs))
     ids = F.broadcast(pairs.select(F.explode(F.array(*ends)).alias("doc_id")).distinct())
@@ -160,6 +161,7 @@ def rank_corpus(
     """
     if (reject_share is None) == (labels is None):
         raise ValueError("give either reject_share or labels")
+    configure_session(docs)
     strengths = checkpoint(docs.select("doc_id", ranker.strength("text").alias("strength")))
     if labels is None:
         spread = _Spread(strengths.withColumn("good", F.lit(None).cast("boolean")), ranker.step)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from songpost.llm.batches import text_function, utf8
 from songpost.llm.perfect_hash import CountTable, as_keys
-from songpost.llm.tables import pack, unpack
+from songpost.llm.tables import configure_session, pack, unpack
 from songpost.operators.relational import attach
 from songpost.session import checkpoint
 
@@ -47,6 +47,7 @@ class LineIndex:
 
 def index_lines(docs: DataFrame, floor: int = 2) -> LineIndex:
     """Count the lines of all documents. The index serves any threshold from `floor` up, on any documents."""
+    configure_session(docs)
     counts = docs.select(F.explode(_distinct_digests("text")).alias("digest")).groupBy("digest").count()
     counts = checkpoint(counts.where(F.col("count") >= floor))
     shard_count = max(1, math.ceil(counts.count() / LINES_PER_SHARD))
@@ -68,6 +69,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, index: LineInd
     An index of up to `MAX_BROADCAST_INDEX_BYTES` goes to the documents, which are then not shuffled at all.
     To a larger one the documents send the hashes of their lines.
     """
+    configure_session(docs)
     index = index or index_lines(docs, floor=min(2, min_documents))
     if min_documents < max(index.floor, 1):
         raise ValueError(f"min_documents must be at least {max(index.floor, 1)} for this index")

@@ -7,23 +7,26 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songpost.session import SHUFFLE_SETTING, configure, shared_folder, size_shuffles
+from songpost.session import SETTINGS, SHUFFLE_SETTING, configure, shared_folder, size_shuffles
 from songpost.sources.files import Location, temporary_folder
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
 # A Python worker holds a few copies of its batch, outside the executor's heap.
-_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+CORPUS_SETTINGS = SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 Store = Callable[[DataFrame], DataFrame]
 
 
+def configure_session(rows: DataFrame) -> SparkSession:
+    """Have the table's session bound Python's batches and split hot join keys, unless its owner chose otherwise."""
+    return configure(rows.sparkSession, CORPUS_SETTINGS)
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read `NAME.parquet`, a file or a folder, and apply the library's settings where the session has none."""
     path = f"{input_dir}/{name}.parquet"
-    size_shuffles(configure(spark), lambda: Location(spark, path).size())
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    size_shuffles(configure(spark, CORPUS_SETTINGS), lambda: Location(spark, path).size())
     return spark.read.parquet(path)
 
 

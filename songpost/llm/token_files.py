@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from songpost.llm.batches import utf8
 from songpost.llm.ordering import KeyRanges
 from songpost.llm.simple8b import BLOCK, decode, encode
-from songpost.llm.tables import shuffle_partitions
+from songpost.llm.tables import configure_session, shuffle_partitions
 from songpost.llm.task_files import creating, new_folder, open_file
 from songpost.llm.tokenizing import Encoder
 from songpost.operators.relational import is_skewed
@@ -47,7 +47,7 @@ def write_token_files(
     each other by the integer `order`, by default `doc_id`, with nulls first and ties by id and a hash of the text.
     A null or empty text is just the end id, and a repeated row is written again.
     """
-    spark = docs.sparkSession
+    spark = configure_session(docs)
     # Python workers keep a broadcast value while the job lasts, and with it the words that they have encoded.
     per_worker = spark.sparkContext.broadcast({"tokenizer": Path(tokenizer_file).read_text(encoding="utf-8")})
     folder = new_folder(spark, folder)

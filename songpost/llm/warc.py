@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from songpost.defaults import AS_OF
 from songpost.functions.times import in_utc
 from songpost.llm.batches import utf8
-from songpost.llm.tables import broadcast_if_small
+from songpost.llm.tables import broadcast_if_small, configure_session
 from songpost.llm.task_files import creating, new_folder, open_file
 from songpost.llm.warc_format import CHUNK_SCHEMA, parse_records, write_records
 from songpost.operators.relational import attach
@@ -69,7 +69,7 @@ def write_archives(chunks: DataFrame, folder: str, *, as_of: datetime = AS_OF, g
     A record's chunks must follow each other, as `page_chunks` leaves them; their running digest is checked against
     the record's. `as_of` is the records' date. The file `_SUCCESS` appears when all archives are whole.
     """
-    spark, date = chunks.sparkSession, f"{in_utc(as_of):%Y-%m-%dT%H:%M:%SZ}"
+    spark, date = configure_session(chunks), f"{in_utc(as_of):%Y-%m-%dT%H:%M:%SZ}"
     folder = new_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,6 +115,7 @@ def list_records(chunks: DataFrame) -> DataFrame:
     A revisit gets those of the record that it refers to, whose page is `refers_to_page`; they are null if that
     record is in none of the archives. `intact` says whether the digest is the one that the record states.
     """
+    configure_session(chunks)
     measured = {"bytes_so_far": "payload_bytes", "digest_so_far": "payload_digest"}
     records = checkpoint(chunks.where("is_last").drop("chunk", "chunk_no", "is_last").withColumnsRenamed(measured))
     is_revisit = F.col("record_type").eqNullSafe("revisit")

@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from songpost.llm import queries
+from songpost.llm.tables import CORPUS_SETTINGS
 from tests.builders import values
 from tests.llm.corpus import (
     SCHEMAS,
@@ -43,9 +44,11 @@ def test_every_stage_takes_effect_and_the_tokens_follow_the_curriculum(spark, tm
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
-def test_each_stage_takes_odd_rows_and_extra_columns(spark, tmp_path, name, stage):
-    docs = with_clashing_columns(table(spark, ROWS + odd_documents()))
-    result = stage(spark, docs, write_corpus(tmp_path, **SIDE_TABLES))
+def test_each_stage_takes_odd_rows_and_extra_columns_in_a_session_of_its_own(spark, tmp_path, name, stage):
+    session = spark.newSession()
+    docs = with_clashing_columns(table(session, ROWS + odd_documents()))
+    result = stage(session, docs, write_corpus(tmp_path, **SIDE_TABLES))
+    assert {key: session.conf.get(key, None) for key in CORPUS_SETTINGS} == CORPUS_SETTINGS
     assert result.toArrow().num_rows > 0
     assert name == "tokens" or result.dtypes == docs.dtypes
 

@@ -153,16 +153,17 @@ def _features(text: bytes) -> Features:
 
 
 def _sample_features(labelled: DataFrame, sample_size: int) -> dict[str, list[Features]]:
-    """Texts are drawn by their hash, so the sample does not depend on how the table is laid out."""
-    counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    """Texts are drawn by their hash, so the sample depends neither on the table's layout nor on copies in it."""
+    labelled = labelled.where(_has_letter("text"))
+    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect())
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not counts:
         return {}
-    rows_of = F.create_map(*(F.lit(value) for entry in counts.items() for value in entry))
+    texts_of = F.create_map(*(F.lit(value) for entry in counts.items() for value in entry))
     # About the place of the text in a random order of its language. The first places of all languages are taken.
-    place = (F.xxhash64("text") / 2.0**64 + 0.5) * rows_of[F.col("lang")]
-    drawn = labelled.where((place < sample_size / len(counts)) & _has_letter("text")).distinct()
+    place = (F.xxhash64("text") / 2.0**64 + 0.5) * texts_of[F.col("lang")]
+    drawn = labelled.where(place < sample_size / len(counts)).distinct()
     features = text_function(lambda texts: list(map(_features, texts)), "cells array<short>, values array<float>")
     rows = drawn.select(place.alias("place"), "lang", features("text").alias("features"))
     sample = rows.orderBy("place", "lang").limit(sample_size).select("lang", "features.*").toArrow()

@@ -48,6 +48,13 @@ def test_close_relatives_are_told_apart_by_machines_of_their_own(spark):
     assert all(truth == guess and score > 0.5 for truth, guess, score in found)
 
 
+def test_a_language_is_learned_whose_few_texts_have_many_copies(spark):
+    varied = numbered((prose(number, 30, ALPHABETS["da"]) for number in range(10)), lang="da")
+    copied = numbered([prose("copy", 30, ALPHABETS["ru"])] * 5000, lang="ru")
+    model = language.train_language_model(table(spark, varied + copied), sample_size=20)
+    assert model.predict(prose("unseen", 30, ALPHABETS["ru"]).encode())[0] == "ru"
+
+
 def test_texts_without_letters_are_undetermined_and_other_columns_stay(spark):
     rows = numbered(["12 + 3 = 15 🐦", "鳥"], lang="ja") + odd_documents()
     docs = with_clashing_columns(table(spark, rows))

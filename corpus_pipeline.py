@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from songpost.llm import decontamination, mixing, near_duplicates, quality
 from songpost.llm.queries import CURRICULUM, MAX_EPOCHS, MIX_VOLUME, write_and_list_tokens
-from songpost.llm.tables import read_table
+from songpost.llm.tables import files_digest, read_table
 from songpost.session import output_folder
+from songpost.sources.versions import VersionedFolder, publish, published_path
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,18 +56,30 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, and return the last one's result.
 
-    Each result is saved in `<output_dir>/stages` and read back for the next stage. The token files go to
-    `<output_dir>/tokens`.
+    Each result is published whole in `<output_dir>/<stage>`, with a note of what it was made from, and read back for
+    the next stage. So a stopped run goes on with its first unfinished stage, and one whose input files have changed
+    starts over. `token_folder` finds the token files. After a change of code or tokenizer, take a new `output_dir`.
     """
     folder = output_folder(spark, output_dir)
-    docs = read_table(spark, sf_dir, "documents")
+    docs, origin = read_table(spark, sf_dir, "documents"), files_digest(spark, sf_dir, INPUT_TABLES)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir, folder) if stage is encode_tokens else stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/stages/{name}")
-        docs = spark.read.parquet(f"{folder}/stages/{name}")
+        path = f"{folder}/{name}"
+        if VersionedFolder(spark, path).current().notes.get("origin") != origin:
+            with publish(spark, path, origin=origin) as release:
+                options = {"output_dir": release.path("files")} if stage is encode_tokens else {}
+                # One file per task, so that the files' numbers give the order of the rows.
+                writer = stage(spark, docs, sf_dir, **options).write.option("maxRecordsPerFile", 0)
+                writer.parquet(release.path("rows"))
+        rows = published_path(spark, path, "rows")
+        docs, origin = spark.read.parquet(rows), rows.removeprefix(folder)
     return docs
 
 
+def token_folder(spark: SparkSession, output_dir: str) -> str:
+    """Where the last finished run into `output_dir` put its token files."""
+    return f"{published_path(spark, f'{output_dir}/tokens', 'files')}/tokens"
+
+
 def _stored_order(docs: DataFrame) -> Column | None:
     """The number of a row's part file and its place in it, or nothing for rows that do not come from Parquet."""
     try:

@@ -1,7 +1,7 @@
 """Reading a corpus, and the table handling that the operators share."""
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,13 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def files_digest(spark: SparkSession, input_dir: str, names: Sequence[str]) -> str:
+    """A text that changes when a file of these tables is added, removed or written again. No file is opened."""
+    files = spark.read.format("binaryFile").load([f"{input_dir}/{name}.parquet" for name in names])
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count} files, {digest}"
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SHUFFLE_SETTING))
 

@@ -6,6 +6,8 @@ import pytest
 import corpus_pipeline
 from songpost.llm import queries
 from songpost.llm.tables import CORPUS_SETTINGS
+from songpost.llm.token_files import read_token_files
+from songpost.sources.versions import VersionedFolder, published_path
 from tests.builders import values
 from tests.llm.corpus import (
     SCHEMAS,
@@ -30,9 +32,10 @@ SIDE_TABLES = {
 }
 
 
-def test_every_stage_takes_effect_and_the_tokens_follow_the_curriculum(spark, tmp_path, out):
+def test_every_stage_takes_effect_and_the_tokens_follow_the_curriculum(spark, tmp_path, out, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "25"})
     tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=ROWS, **SIDE_TABLES), out)
-    stages = [pq.read_table(f"{out}/stages/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [pq.read_table(published_path(spark, f"{out}/{name}", "rows")) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.column_names == SCHEMAS["documents"].names for stage in stages)
 
     good, unique, clean, mixed = (stage["doc_id"].to_pylist() for stage in stages)
@@ -43,6 +46,30 @@ def test_every_stage_takes_effect_and_the_tokens_follow_the_curriculum(spark, tm
     assert [doc_id for _, doc_id in values(tokens, "start", "doc_id")] == mixed
 
 
+def test_a_stopped_run_goes_on_where_it_was_and_changed_inputs_start_it_over(spark, tmp_path, out, break_commit):
+    def times_done() -> list[int]:
+        return [VersionedFolder(spark, f"{out}/{name}").current().number for name, _ in corpus_pipeline.STAGES]
+
+    corpus = write_corpus(tmp_path, documents=ROWS, **SIDE_TABLES)
+    break_commit("/tokens")
+    with pytest.raises(OSError, match="stopped by the test"):
+        corpus_pipeline.run(spark, corpus, out)
+    assert times_done() == [1, 1, 1, 1, 0]
+
+    listed = values(corpus_pipeline.run(spark, corpus, out), "start", "doc_id", "n_tokens")
+    assert len(listed) == 90
+    assert values(corpus_pipeline.run(spark, corpus, out), "start", "doc_id", "n_tokens") == listed
+    assert times_done() == [1, 1, 1, 1, 1]
+
+    write_corpus(tmp_path, documents=ROWS[:30], **SIDE_TABLES)
+    break_commit("/near_duplicates", after=True)
+    with pytest.raises(OSError, match="stopped by the test"):
+        corpus_pipeline.run(spark, corpus, out)
+    assert times_done() == [2, 2, 1, 1, 1]
+    written = read_token_files(spark, corpus_pipeline.token_folder(spark, out))
+    assert values(written, "start", "doc_id", "n_tokens") == listed
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows_and_extra_columns_in_a_session_of_its_own(spark, tmp_path, name, stage):
     session = spark.newSession()

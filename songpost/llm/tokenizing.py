@@ -16,6 +16,7 @@ from songpost.llm.batches import BATCH_BYTES, bounded_slices
 
 CACHE_BYTES = 64 * 2**20
 _PIECE_WORDS = 2**15
+_RUN_WORDS = 64
 
 # The library takes some hundred bytes for each byte that it is working on.
 _LIBRARY_BATCH_BYTES = 2**15
@@ -35,6 +36,7 @@ class Encoder:
         has_phrases = any(not token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         self.by_words = not has_phrases and self._words_add_up(fold=False)
         self._folds = self.by_words and self._words_add_up(fold=True)
+        self._ends_word = _word_end_table(self._tokenizer)
 
     def encode(self, texts: list[bytes]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one slice of the texts after another: their ids end to end, and where each text's ids end.
@@ -64,12 +66,23 @@ class Encoder:
         found = [ids.filter(wanted) for ids, wanted in zip(self._ids, per_piece)]
         known = wanted_at[wanted_at >= 0]
         unknown = np.delete(np.arange(len(words)), known)
-        for start in range(0, len(unknown), _PIECE_WORDS):
-            new_words = words.take(unknown[start : start + _PIECE_WORDS])
-            found.append(self._ask_library(new_words.to_pylist()))
-            self._words.append(new_words)
-            self._ids.append(found[-1])
-        return pa.concat_arrays(found).take(np.argsort(np.concatenate([known, unknown])))
+        plain = np.asarray(pc.match_substring_regex(words.take(unknown).view(pa.string()), r"^ \p{Ll}+$"), bool)
+        for places, in_runs in ((unknown[plain], self._ends_word is not None), (unknown[~plain], False)):
+            for start in range(0, len(places), _PIECE_WORDS):
+                new_words = words.take(places[start : start + _PIECE_WORDS])
+                found.append(self._ask_in_runs(new_words) if in_runs else self._ask_library(new_words.to_pylist()))
+                self._words.append(new_words)
+                self._ids.append(found[-1])
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate([known, unknown[plain], unknown[~plain]])))
+
+    def _ask_in_runs(self, words: pa.Array) -> pa.ListArray:
+        """Spare the library's cost per text: give it many words of letters as one, and cut at the marked word ends."""
+        bounds = np.r_[0 : len(words) : _RUN_WORDS, len(words)]
+        ids = self._ask_library(pc.binary_join(pa.ListArray.from_arrays(bounds, words), b"").to_pylist()).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        if len(ends) != len(words):
+            return self._ask_library(words.to_pylist())
+        return pa.ListArray.from_arrays(np.r_[0, ends], ids)
 
     def _ask_library(self, texts: list[bytes]) -> pa.ListArray:
         def ids(part: slice) -> list[list[int]]:
@@ -84,6 +97,17 @@ class Encoder:
         return self._ask_library(words.to_pylist()).values == self._ask_library([_TEST_TEXT]).values
 
 
+def _word_end_table(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Whether each id is the last of a word, for a vocabulary that marks this."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix:
+        return None
+    vocabulary = tokenizer.get_vocab()
+    table = np.zeros(max(vocabulary.values()) + 1, bool)
+    table[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return table
+
+
 def _split(texts: list[bytes], fold: bool) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into words, each with the white space before it, and tell how many there are up to each text's end.
 

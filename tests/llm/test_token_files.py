@@ -93,6 +93,23 @@ def test_a_full_cache_changes_nothing(monkeypatch):
         assert encoded(encoder(WORD_ENDS), [prose(seed)]) == [ids_of(prose(seed))]
 
 
+@pytest.mark.parametrize("letters", ["abcéßя", "abcq"])
+def test_runs_of_words_are_cut_apart_again_also_if_the_tokenizer_splits_some(letters):
+    description = json.loads(library(WORD_ENDS).to_str())
+    description["normalizer"]["normalizers"].append({"type": "Replace", "pattern": {"String": "q"}, "content": " q "})
+    splitting = tokenizing.Encoder(json.dumps(description))
+    texts = [prose(seed, 300, letters) for seed in range(3)]
+    assert splitting.by_words
+    assert encoded(splitting, texts) == [ids_of(text.replace("q", " q ")) for text in texts]
+
+
+def test_bytes_that_are_no_utf8_are_replacement_characters():
+    # Corrupted on purpose for this test.
+    broken = b"some caf\xc3 and \xff\xfe words \xe9t\xe9"
+    ((_, ids, _),) = encoder(WORD_ENDS).encode([broken])
+    assert ids.tolist() == ids_of(broken.decode(errors="replace"))
+
+
 def test_a_tokenizer_whose_words_do_not_add_up_gets_whole_texts():
     description = json.loads(library(BYTE_LEVEL).to_str())
     description["normalizer"] = {"type": "Prepend", "prepend": "# "}

@@ -1,6 +1,6 @@
 """Named jobs over an input folder with the tables `documents`, `labels`, `benchmark` and `pages`.
 
-Each applies one operator to a whole table and returns a row per document or page.
+Each applies one operator to a whole table and returns a row per document, page or word.
 """
 
 import os
@@ -8,7 +8,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songpost.llm import decontamination, language, mixing, near_duplicates, quality, repeated_lines, sharding, warc
+from songpost.llm import (
+    alignment,
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_lines,
+    sharding,
+    simhash,
+    spelling,
+    warc,
+)
 from songpost.llm.batches import utf8
 from songpost.llm.fingerprints import compare_texts
 from songpost.llm.tables import read_table
@@ -23,6 +35,9 @@ MAX_EPOCHS = 2
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 2
 
+BYTE_TOKENIZER_NAME = "byte_bpe_50k.json"
+PIECE_MODEL_NAME = "piece_bpe_32k.model"
+
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 
 
@@ -115,6 +130,38 @@ def benchmark_contamination(spark: SparkSession, input_dir: str, containment: fl
     return decontamination.flag_contaminated(docs, items, containment=containment)
 
 
+def simhash_groups(spark: SparkSession, input_dir: str, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and its group of documents with fingerprints close to each other."""
+    docs = read_table(spark, input_dir, "documents")
+    groups = simhash.simhash_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def token_alignment(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tokenizer_file: str | None = None,
+    piece_model_file: str | None = None,
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are in the corpus."""
+    index = alignment.write_alignment_index(
+        read_table(spark, input_dir, "documents"),
+        f"{output_folder(spark, output_dir)}/alignment",
+        tokenizer_file or _tokenizer_path(BYTE_TOKENIZER_NAME),
+        piece_model_file or _tokenizer_path(PIECE_MODEL_NAME),
+        kept={"groups_sha256": F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")},
+    )
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return index.document_scores().select("doc_id", *counts, "groups_sha256")
+
+
+def spelling_variants(spark: SparkSession, input_dir: str, min_length: int = 5, min_count: int = 3) -> DataFrame:
+    """Each word of the corpus with the much commoner spelling that is one edit away, and the root of such steps."""
+    words = spelling.letter_runs(read_table(spark, input_dir, "documents"))
+    return spelling.group_variants(words, min_length=min_length, min_count=min_count)
+
+
 def write_and_list_tokens(
     docs: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None, order: Column | None = None
 ) -> DataFrame:
@@ -123,12 +170,15 @@ def write_and_list_tokens(
     The tokenizer defaults to `TOKENIZER_NAME` in the folder that the environment variable TOKENIZER_DIR names.
     """
     folder = f"{output_folder(docs.sparkSession, output_dir)}/tokens"
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    write_token_files(docs, folder, tokenizer_file, END_ID, order=order)
+    write_token_files(docs, folder, tokenizer_file or _tokenizer_path(TOKENIZER_NAME), END_ID, order=order)
     written = read_token_files(docs.sparkSession, folder)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def _tokenizer_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -78,3 +78,30 @@ SELECT doc_id, item_id, count(*) / size AS containment
 FROM ({_shingles("doc_id", _PLAIN_WORDS, "documents", 5)}) JOIN items USING (shingle)
 GROUP BY doc_id, item_id, size HAVING 10 * count(*) >= 8 * size
 """
+
+LETTER_RUNS = f"SELECT doc_id, unnest(regexp_extract_all({_lower('text')}, '[a-zÀ-ÿ]+')) AS word FROM documents"
+
+
+def variant_groups(occurrences: str) -> str:
+    """Near words are found by what is left of them without one letter."""
+    return f"""
+WITH RECURSIVE
+words AS MATERIALIZED (SELECT word, count(*) AS n FROM ({occurrences}) WHERE len(word) >= 5 GROUP BY word HAVING n >= 3),
+rests AS MATERIALIZED (
+    SELECT DISTINCT *, unnest([left(word, i) || substr(word, i + 2) FOR i IN range(len(word) + 1)]) AS rest FROM words),
+near AS (
+    SELECT DISTINCT a.word, b.word AS other, b.n AS other_n FROM rests a JOIN rests b USING (rest)
+    WHERE a.word = rest AND b.word != rest OR b.word = rest AND a.word != rest OR len(a.word) = len(b.word)
+          AND len([i FOR i IN range(1, len(a.word) + 1) IF a.word[i] != b.word[i]]) = 1),
+forms AS MATERIALIZED (
+    SELECT word, n, count(other) AS n_near, CASE WHEN max(other_n) >= 2 * n THEN max(other_n) END AS form_n,
+           CASE WHEN max(other_n) >= 2 * n THEN first(other ORDER BY other_n DESC, other) END AS form
+    FROM words LEFT JOIN near USING (word) GROUP BY word, n),
+steps AS (
+    SELECT word AS origin, word AS root, form AS onward FROM forms
+    UNION ALL SELECT origin, word, form FROM steps JOIN forms ON word = onward)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN steps ON origin = word AND onward IS NULL
+"""
+
+
+SPELLING_VARIANTS = variant_groups(LETTER_RUNS)

@@ -4,7 +4,9 @@ Most tokenizers never merge across the end of a word, so a text's ids are those
 tested on the tokenizer at hand, and one that fails the test is given whole texts.
 """
 
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -19,24 +21,24 @@ _PIECE_WORDS = 2**15
 _RUN_WORDS = 64
 
 # The library takes some hundred bytes for each byte that it is working on.
-_LIBRARY_BATCH_BYTES = 2**15
+_LIBRARY_BYTES = 2**15
+
+# The characters beyond ASCII that some tokenizer takes for white space, as the numbers that their UTF-8 bytes make.
+_WIDE_BLANKS = [
+    int.from_bytes(chr(code).encode())
+    for code in (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF)
+]
 _TEST_TEXT = "It's 1,024 Birds,  i.e. (a) FLOCK!?\n\n\tCafé ÉTÉ; don't stop... e.g.\r\nИ птицы: 鳥 \xa0 end. ".encode()
 
 
-class Encoder:
-    """The strings of special tokens are ordinary text, so no document can forge the end of one."""
+class WordEncoder(ABC):
+    """Turns texts into ids through a cache of words, if it is `cuttable` and its words add up to their text."""
 
-    def __init__(self, tokenizer_json: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
+    def __init__(self, cuttable: bool):
         self._words: list[pa.Array] = []
         self._ids: list[pa.ListArray] = []
-        has_phrases = any(not token.special for token in self._tokenizer.get_added_tokens_decoder().values())
-        self.by_words = not has_phrases and self._words_add_up(fold=False)
+        self.by_words = cuttable and self._words_add_up(fold=False)
         self._folds = self.by_words and self._words_add_up(fold=True)
-        self._ends_word = _word_end_table(self._tokenizer)
 
     def encode(self, texts: list[bytes]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one slice of the texts after another: their ids end to end, and where each text's ids end.
@@ -67,7 +69,7 @@ class Encoder:
         known = wanted_at[wanted_at >= 0]
         unknown = np.delete(np.arange(len(words)), known)
         plain = np.asarray(pc.match_substring_regex(words.take(unknown).view(pa.string()), r"^ \p{Ll}+$"), bool)
-        for places, in_runs in ((unknown[plain], self._ends_word is not None), (unknown[~plain], False)):
+        for places, in_runs in ((unknown[plain], True), (unknown[~plain], False)):
             for start in range(0, len(places), _PIECE_WORDS):
                 new_words = words.take(places[start : start + _PIECE_WORDS])
                 found.append(self._ask_in_runs(new_words) if in_runs else self._ask_library(new_words.to_pylist()))
@@ -76,26 +78,73 @@ class Encoder:
         return pa.concat_arrays(found).take(np.argsort(np.concatenate([known, unknown[plain], unknown[~plain]])))
 
     def _ask_in_runs(self, words: pa.Array) -> pa.ListArray:
-        """Spare the library's cost per text: give it many words of letters as one, and cut at the marked word ends."""
+        """Spare the library's cost per text: give it many words of letters as one, and cut its ids where words end."""
         bounds = np.r_[0 : len(words) : _RUN_WORDS, len(words)]
         ids = self._ask_library(pc.binary_join(pa.ListArray.from_arrays(bounds, words), b"").to_pylist()).values
-        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        ends = self._word_ends(ids.to_numpy(), words)
         if len(ends) != len(words):
             return self._ask_library(words.to_pylist())
         return pa.ListArray.from_arrays(np.r_[0, ends], ids)
 
-    def _ask_library(self, texts: list[bytes]) -> pa.ListArray:
-        def ids(part: slice) -> list[list[int]]:
-            strings = [text.decode(errors="replace") for text in texts[part]]
-            return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-
-        parts = map(ids, bounded_slices(texts, _LIBRARY_BATCH_BYTES))
-        return pa.array(chain.from_iterable(parts), pa.list_(pa.uint32()))
-
     def _words_add_up(self, fold: bool) -> bool:
         words, _ = _split([_TEST_TEXT], fold)
         return self._ask_library(words.to_pylist()).values == self._ask_library([_TEST_TEXT]).values
 
+    @abstractmethod
+    def _ask_library(self, texts: list[bytes]) -> pa.ListArray:
+        """Each text's ids, as unsigned 32-bit integers."""
+
+    @abstractmethod
+    def _word_ends(self, ids: np.ndarray, words: pa.Array) -> np.ndarray:
+        """Where each of the words ends in their ids, as far as that can be told."""
+
+
+class Encoder(WordEncoder):
+    """The ids of one tokenizer. The strings of special tokens are ordinary text, so no document can forge an end."""
+
+    def __init__(self, tokenizer_json: str):
+        self._tokenizer = plain_tokenizer(tokenizer_json)
+        self._ends_word = _word_end_table(self._tokenizer)
+        super().__init__(cuttable=not has_phrases(self._tokenizer))
+
+    def _ask_library(self, texts: list[bytes]) -> pa.ListArray:
+        return library_ids(partial(tokenizer_ids, self._tokenizer), texts)
+
+    def _ask_in_runs(self, words: pa.Array) -> pa.ListArray:
+        return self._ask_library(words.to_pylist()) if self._ends_word is None else super()._ask_in_runs(words)
+
+    def _word_ends(self, ids: np.ndarray, words: pa.Array) -> np.ndarray:
+        return np.flatnonzero(self._ends_word[ids]) + 1
+
+
+def plain_tokenizer(tokenizer_json: str) -> Tokenizer:
+    """A tokenizer that neither cuts nor pads, and reads the strings of special tokens as ordinary text."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def has_phrases(tokenizer: Tokenizer) -> bool:
+    """Whether it has added tokens that are looked for in texts, and so may reach across words."""
+    return any(not token.special for token in tokenizer.get_added_tokens_decoder().values())
+
+
+def tokenizer_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def library_ids(encode: Callable[[list[str]], list[list[int]]], texts: list[bytes]) -> pa.ListArray:
+    """Each text's ids, from a library that is given a few texts at a time."""
+    parts = ([text.decode(errors="replace") for text in texts[part]] for part in bounded_slices(texts, _LIBRARY_BYTES))
+    return pa.array(chain.from_iterable(map(encode, parts)), pa.list_(pa.uint32()))
+
+
+def reach_across_words(tokens: list[bytes]) -> bool:
+    """Whether any of these tokens has a place inside it at which texts are cut into words."""
+    return len(_split(tokens, fold=False)[0]) > sum(map(bool, tokens))
+
 
 def _word_end_table(tokenizer: Tokenizer) -> np.ndarray | None:
     """Whether each id is the last of a word, for a vocabulary that marks this."""
@@ -111,16 +160,17 @@ def _word_end_table(tokenizer: Tokenizer) -> np.ndarray | None:
 def _split(texts: list[bytes], fold: bool) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into words, each with the white space before it, and tell how many there are up to each text's end.
 
-    A cut is made only where the bytes alone show that a word ends: before white space that follows a visible ASCII
-    character or a two-byte one above U+00BF, and before a full stop or comma that follows an ASCII letter. With
-    `fold`, for a tokenizer that ignores both, line feeds become spaces and A to Z lower case, unless an accent follows.
+    A cut is made only where the bytes alone show that a word ends: before a space or line feed that follows a visible
+    character of any script, and before a full stop or comma that follows an ASCII letter. With `fold`, for a
+    tokenizer that ignores both, line feeds become spaces and A to Z lower case, unless an accent follows.
     """
-    data = np.frombuffer(bytearray(b"".join([*texts, b"  "])), np.uint8)
-    before, here = data[1:-1], data[2:]
-    after_visible = (before - 33 < 94) | (data[:-2] - 0xC3 < 0xE0 - 0xC3)
-    after_letter = (before | 32) - ord("a") < 26
-    is_cut = np.zeros(len(data), bool)
-    is_cut[2:] = ((here == 32) | (here == 10)) & after_visible | ((here == 44) | (here == 46)) & after_letter
+    padded = np.frombuffer(bytearray(b"".join([b"   ", *texts, b"  "])), np.uint8)
+    data, before = padded[3:], padded[2:-1]
+    is_blank, after_letter = (data == 32) | (data == 10), (before | 32) - ord("a") < 26
+    is_cut = is_blank & (before > 32) & (before != 127) | ((data == 44) | (data == 46)) & after_letter
+    wide = np.flatnonzero(is_cut & (before >= 128))
+    last_bytes = padded[wide].astype(np.int32) << 16 | padded[wide + 1].astype(np.int32) << 8 | padded[wide + 2]
+    is_cut[wide[np.isin(last_bytes, _WIDE_BLANKS) | np.isin(last_bytes & 0xFFFF, _WIDE_BLANKS)]] = False
     text_bounds = np.cumsum([0, *map(len, texts)])
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut[: text_bounds[-1] + 1]).astype(np.int32)

@@ -6,16 +6,15 @@ its upper bound calls for: more of the smallest hashes than an item of that size
 A document is sketched for each partition that it is large enough for, by its hashes up to the partition's
 highest, so its sketch grows with it. No contained item can be missed, and each candidate is verified on its words.
 
-Words are runs of letters and digits, compared without case.
+The corpus is sketched once, however many items there are, and the sketches are joined by their hashes. A bit table of
+bounded size keeps most hashes that no item has out of that join.
+
+Words are runs of letters and digits, compared without case. In scripts without spaces, each character is a word.
 """
 
-import math
 import re
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
-from itertools import groupby
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,49 +22,42 @@ from pyspark.sql import functions as F
 
 from songpost.llm.batches import text_function
 from songpost.llm.shingles import Words, distinct
-from songpost.llm.tables import broadcast_if_small, configure_session, pack, unpack
+from songpost.llm.tables import Store, broadcast_if_small, configure_session, pack, scratch_tables, unpack
 from songpost.operators.relational import attach
 from songpost.session import checkpoint
 
-# The corpus is read once for each block of items with this much text. Their index is about as large again.
-BLOCK_BYTES = 32 * 2**20
+MAX_FILTER_BITS = 2**28
 
 # A candidate shares at least this many of an item's smallest hashes, if the item has so many.
 _SPARE_HASHES = 2
+_ITEMS_PER_ROW = 1_000
 _ASCII_WORDS = bytes(byte if byte >= 128 or bytes([byte]).isalnum() else 32 for byte in range(256)).lower()
 _OTHER_SEPARATORS = re.compile(r"[^\x00-\x7f\w]")
+# Thai, Lao, Tibetan, Myanmar, Khmer, the kana and the ideographs.
+_UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
 _ROW_KEY = ["doc_id", "text_hash"]
 
 
-class Item(NamedTuple):
-    """An item's words, its shingles' `width` and number, and their hashes in ascending order."""
-
-    item_id: int | None
-    words: bytes
-    width: int
-    size: int
-    hashes: np.ndarray | None
-
-
 def find_items(
-    docs: DataFrame, items: DataFrame, *, shingle_words: int = 5, containment: float = 0.8, min_item_words: int = 3
+    docs: DataFrame, items: DataFrame, *, shingle_words: int = 5, containment: float = 0.8, min_item_words: int = 1
 ) -> DataFrame:
     """`doc_id`, `text_hash`, `item_id` and `containment` wherever a text has at least that share of an item's shingles.
 
-    `items` has an integer `item_id` and a `text`. An item with fewer words than a shingle must occur whole. One with
-    fewer than `min_item_words`, such as a bare "yes", or with a null text, is no evidence and matches nothing.
-    Repeated documents and items give one row. `text_hash` tells apart rows whose ids are equal or null.
+    `items` has an integer `item_id` and a `text`. An item with fewer words than a shingle must occur whole, and one
+    without words matches nothing. Raise `min_item_words` if an item such as a bare "yes" is to be no evidence either.
+    Texts of any length are searched whole. Repeated documents and items give one row. `text_hash` tells apart rows
+    whose ids are equal or null.
     """
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
-    configure_session(docs)
     threshold = Fraction(containment).limit_denominator(10**6)
-
-    def search(block: list[Item]) -> DataFrame:
-        found = text_function(ItemIndex(block, threshold).search, "array<struct<item_id: long, containment: double>>")
-        return checkpoint(docs.select(*_row_key(), F.inline(found("text"))))
-
-    return reduce(DataFrame.union, map(search, _blocks(items, shingle_words, max(min_item_words, 1)))).distinct()
+    with scratch_tables(configure_session(docs)) as store:
+        described = store(_described(items, shingle_words).where(F.col("n_words") >= max(min_item_words, 1)))
+        sketches = store(_item_sketches(described, threshold))
+        hashes = docs.select(*_row_key(), F.explode(_document_sketch(sketches)).alias("hash")).distinct()
+        hits = attach(hashes, sketches, ["hash"], "inner").groupBy(*_ROW_KEY, "item_no", "needed").count()
+        candidates = store(hits.where("count >= needed").select(*_ROW_KEY, "item_no"))
+        return checkpoint(_verified(docs, candidates, described, threshold, store).distinct())
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
@@ -87,107 +79,86 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
     return unpack(attach(rows, broadcast_if_small(found), _ROW_KEY, "left_anti"))
 
 
-class SizePartition:
-    """The sketches of items with the same shingle width and about the same size, sorted by hash."""
-
-    def __init__(self, items: list[Item], threshold: Fraction):
-        def may_lack(size: int) -> int:
-            return size - math.ceil(threshold * size)
-
-        sketch_length = may_lack(max(item.size for item in items)) + _SPARE_HASHES
-        sketches = [item.hashes[:sketch_length] for item in items]
-        hashes = np.concatenate(sketches)
-        order = np.argsort(hashes)
-        self.width = items[0].width
-        self.hashes = hashes[order]
-        self._items = [item._replace(hashes=None) for item in items]
-        self._owners = np.repeat(np.arange(len(items), dtype=np.int32), [len(s) for s in sketches])[order]
-        self._needed = np.array([len(sketch) - may_lack(item.size) for item, sketch in zip(items, sketches)])
-        self.smallest_document = math.ceil(threshold * min(item.size for item in items))
-
-    def candidates(self, hashes: np.ndarray) -> list[Item]:
-        """The items of whose sketches a document with these distinct hashes has enough."""
-        sketch = hashes[hashes <= self.hashes[-1]]
-        starts, ends = self.hashes.searchsorted(sketch).tolist(), self.hashes.searchsorted(sketch, "right").tolist()
-        if starts == ends:
-            return []
-        owners = np.concatenate([self._owners[start:end] for start, end in zip(starts, ends)])
-        owners, hits = np.unique(owners, return_counts=True)
-        return [self._items[owner] for owner in owners[hits >= self._needed[owners]]]
-
-
-class ItemIndex:
-    """A block of items, in partitions whose sizes double. A bit table first drops the hashes that no sketch has."""
-
-    def __init__(self, items: list[Item], threshold: Fraction):
-        self._threshold = threshold
-        groups = groupby(sorted(items, key=_size_class), _size_class)
-        self.partitions = [SizePartition(list(members), threshold) for _, members in groups]
-        self._mask = 2 ** min(max(sum(len(p.hashes) for p in self.partitions).bit_length() + 8, 20), 25) - 1
-        self._maybe = np.zeros(self._mask + 1, bool)
-        for partition in self.partitions:
-            self._maybe[partition.hashes & self._mask] = True
-
-    def search(self, texts: list[bytes]) -> list[list[tuple[int | None, float]]]:
-        """For each text, the ids of the items that it contains, with their containment."""
-        texts = [_plain(text) for text in texts]
-        words, found = Words(texts), [[] for _ in texts]
-        for width, group in groupby(self.partitions, lambda partition: partition.width):
-            partitions = list(group)
-            for text, shingles, matches in zip(texts, words.shingles(width), found):
-                hashes = shingles[self._maybe[shingles & self._mask]]
-                if len(hashes):
-                    hashes = distinct(hashes)
-                    reachable = (p for p in partitions if len(shingles) >= p.smallest_document)
-                    if candidates := [item for partition in reachable for item in partition.candidates(hashes)]:
-                        matches += self._verified(text, candidates, width)
-        return found
-
-    def _verified(self, text: bytes, candidates: list[Item], width: int) -> list[tuple[int | None, float]]:
-        wanted = [set(_word_runs(item.words, width)) for item in candidates]
-        present = set().union(*wanted).intersection(_word_runs(text, width))
-        shares = (Fraction(len(runs & present), len(runs)) for runs in wanted)
-        return [(item.item_id, float(share)) for item, share in zip(candidates, shares) if share >= self._threshold]
+def _described(items: DataFrame, shingle_words: int) -> DataFrame:
+    """Each distinct item's `words`, its shingles' `width` and number, and their hashes in ascending order."""
 
+    def describe(text: bytes) -> tuple:
+        plain = _plain(text)
+        words = Words([plain])
+        width = min(int(words.counts[0]), shingle_words)
+        hashes = distinct(words.shingles(max(width, 1))[0])
+        return words.counts[0], plain, width, len(hashes), hashes
 
-def _row_key() -> list[Column]:
-    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
+    columns = "n_words long, words binary, width int, size long, hashes array<long>"
+    described = text_function(lambda texts: list(map(describe, texts)), columns)("text")
+    rows = items.select(F.col("item_id").cast("long"), "text").distinct().select("item_id", described.alias("it"))
+    return rows.select(F.monotonically_increasing_id().alias("item_no"), "item_id", "it.*")
+
+
+def _item_sketches(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each `hash` of each item's sketch, with how many of them are `needed`, and `least` of all shingles."""
+    least = f"(size * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator} AS least"
+    sized, partition = items.selectExpr("*", least, "floor(log2(size)) AS size_class"), ["width", "size_class"]
+    lengths = sized.groupBy(*partition).agg(F.expr(f"int(max(size - least)) + {_SPARE_HASHES} AS sketch_length"))
+    sketched = attach(sized, lengths, partition).withColumn("sketch", F.slice("hashes", 1, "sketch_length"))
+    needed = "size(sketch) - (size - least) AS needed"
+    return sketched.selectExpr("item_no", *partition, "least", needed, "explode(sketch) AS hash")
+
+
+def _document_sketch(sketches: DataFrame) -> Column:
+    """The hashes of `text` that may be in an item's sketch. There is one partition per width and power of two."""
+    partitions = sketches.groupBy("width", "size_class").agg(F.min("least"), F.max("hash"), F.count("*")).collect()
+    mask = min(2 ** (sum(count for *_, count in partitions).bit_length() + 12), MAX_FILTER_BITS) - 1
+    words = sketches.groupBy(F.expr(f"(hash & {mask}) DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))"))
+    table, (places, bits) = np.zeros(mask // 64 + 1, np.int64), words.toArrow().columns
+    table[places.to_numpy()] = bits.to_numpy()
+    shared, bounds = sketches.sparkSession.sparkContext.broadcast(table), {}
+    for width, _, least, highest, _ in partitions:
+        bounds.setdefault(width, []).append((least, highest))
+
+    def sketch(texts: list[bytes]) -> list[list[int]]:
+        words, found = Words([_plain(text) for text in texts]), [set() for _ in texts]
+        for width, limits in bounds.items():
+            for shingles, hashes in zip(words.shingles(width), found):
+                maybe = shingles[shared.value[(shingles & mask) >> 6] >> (shingles & 63) & 1 == 1]
+                if len(maybe) and (reachable := [highest for least, highest in limits if len(shingles) >= least]):
+                    hashes.update(maybe[maybe <= max(reachable)].tolist())
+        return list(map(list, found))
+
+    return text_function(sketch, "array<long>")("text")
+
+
+def _verified(docs: DataFrame, candidates: DataFrame, items: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+    """The candidates go to their texts in lists of bounded length. While they are few, no text is shuffled."""
+
+    def shares(text: bytes, listed: list[dict]) -> list[tuple[int | None, float]]:
+        wanted, text = [set(_word_runs(item["words"], item["width"])) for item in listed], _plain(text)
+        in_text = (run for width in {item["width"] for item in listed} for run in _word_runs(text, width))
+        present = set().union(*wanted).intersection(in_text)
+        found = (Fraction(len(runs & present), len(runs)) for runs in wanted)
+        return [(item["item_id"], float(share)) for item, share in zip(listed, found) if share >= threshold]
+
+    crowded = candidates.groupBy(*_ROW_KEY).agg(F.ceil(F.count("*") / _ITEMS_PER_ROW).alias("lists")).where("lists > 1")
+    pairs = attach(attach(candidates, crowded, _ROW_KEY), items, ["item_no"], "inner")
+    lists = pairs.groupBy(*_ROW_KEY, F.pmod(F.xxhash64("item_no"), "lists").alias("list_no"))
+    lists = store(lists.agg(F.collect_list(F.struct("item_id", "words", "width")).alias("listed")))
+    texts = attach(docs.select(*_row_key(), "text"), broadcast_if_small(lists.select("doc_id")), ["doc_id"], "left_semi")
+    verify = text_function(lambda *columns: list(map(shares, *columns)), "array<struct<item_id long, containment double>>")
+    return attach(texts, lists, _ROW_KEY, "inner").select(*_ROW_KEY, F.inline(verify("text", "listed")))
 
 
-def _size_class(item: Item) -> tuple[int, int]:
-    return item.width, item.size.bit_length()
+def _row_key() -> list[Column]:
+    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
 def _plain(text: bytes) -> bytes:
     """The text without case, and with spaces for all but letters and digits."""
     if not text.isascii():
-        text = _OTHER_SEPARATORS.sub(" ", text.decode(errors="replace").casefold()).encode()
+        letters = _OTHER_SEPARATORS.sub(" ", text.decode(errors="replace").casefold())
+        text = _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", letters).encode()
     return text.translate(_ASCII_WORDS)
 
 
 def _word_runs(text: bytes, width: int) -> Iterator[tuple[bytes, ...]]:
     words = text.split()
     return zip(*(words[start:] for start in range(width)))
-
-
-def _blocks(items: DataFrame, shingle_words: int, min_words: int) -> Iterator[list[Item]]:
-    """The items in at least one block. Only one block, and one partition of the items, is held at a time."""
-
-    def describe(text: bytes) -> tuple:
-        plain = _plain(text)
-        words = Words([plain])
-        width = min(int(words.counts[0]), shingle_words)
-        hashes = distinct(words.shingles(max(width, 1))[0])
-        return words.counts[0], plain, width, len(hashes), hashes
-
-    columns = "n_words long, words binary, width int, size int, hashes array<long>"
-    described = text_function(lambda texts: list(map(describe, texts)), columns)("text")
-    rows = items.select(F.col("item_id").cast("long"), "text").distinct().select("item_id", described.alias("it"))
-    block, size = [], 0
-    for row in rows.select("item_id", "it.*").where(F.col("n_words") >= min_words).drop("n_words").toLocalIterator():
-        if block and size + len(row.words) > BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-        block.append(Item(*row)._replace(words=bytes(row.words), hashes=np.array(row.hashes)))
-        size += len(row.words)
-    yield block

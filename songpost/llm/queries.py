@@ -124,10 +124,12 @@ def packed_tokens(
     return write_and_list_tokens(read_table(spark, input_dir, "documents"), output_dir, tokenizer_file)
 
 
-def benchmark_contamination(spark: SparkSession, input_dir: str, containment: float = 0.8) -> DataFrame:
+def benchmark_contamination(
+    spark: SparkSession, input_dir: str, containment: float = 0.8, min_item_words: int = 1
+) -> DataFrame:
     """Whether each document contains an item of the benchmark, and which."""
     docs, items = read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark")
-    return decontamination.flag_contaminated(docs, items, containment=containment)
+    return decontamination.flag_contaminated(docs, items, containment=containment, min_item_words=min_item_words)
 
 
 def simhash_groups(spark: SparkSession, input_dir: str, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

@@ -27,9 +27,9 @@ def test_the_samples_contain_the_items_that_a_full_join_finds(spark, sample_tabl
     assert set(values(flags.where("NOT contaminated"), "containment")) == {0}
 
 
-@pytest.mark.parametrize("block_bytes", [2**20, 4000])
-def test_no_item_of_any_size_is_missed_around_the_threshold(spark, tmp_path, monkeypatch, block_bytes):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+@pytest.mark.parametrize("filter_bits", [2**20, 64])
+def test_no_item_of_any_size_is_missed_around_the_threshold(spark, tmp_path, monkeypatch, filter_bits):
+    monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
     chance = random.Random(0)
     items = [f"which of the following is {prose(size, size)}" for size in (0, 1, 4, 9, 14, 15, 16, 40, 130, 500, 900)]
     texts = []
@@ -45,16 +45,25 @@ def test_no_item_of_any_size_is_missed_around_the_threshold(spark, tmp_path, mon
     assert 0.8 in expected["containment"].to_pylist()
 
 
-def test_case_and_punctuation_do_not_hide_an_item_and_trivial_items_match_nothing(spark):
+def test_case_and_punctuation_do_not_hide_an_item_and_trivial_items_can_be_left_out(spark):
     items = benchmark(["Wie groß ist l’été, and why?", "name three birds", "yes", "?!", "", None]) * 2
     items.append({"item_id": None, "text": prose("no id", 20)})
     texts = ["WIE!! GROSS!! IST\nL'ÉTÉ — AND WHY", "Yes: name three birds.", "name three other birds", "yes"]
     docs = with_clashing_columns(table(spark, numbered(texts) + odd_documents()))
-    flags = decontamination.flag_contaminated(docs, with_clashing_columns(table(spark, items, "benchmark")))
+    items = with_clashing_columns(table(spark, items, "benchmark"))
+    flags = decontamination.flag_contaminated(docs, items, min_item_words=3)
     assert flags.count() == docs.count()
     assert values(matches(flags), "doc_id", "item_id", "containment") == [(0, 0, 1.0), (1, 1, 1.0), (None, None, 1.0)]
 
 
+def test_short_items_and_those_in_scripts_without_spaces_are_found(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_ITEMS_PER_ROW", 1)
+    items = table(spark, benchmark(["barn owl", "nightjar", "哪一种鸟在夜里唱歌？", "นกอะไรร้องเพลง"]), "benchmark")
+    texts = ["A barn owl, a nightjar.", "an owl barn", "请问哪一种鸟在夜里唱歌呢", "哪一种鸟在白天唱歌", "ถามว่านกอะไรร้องเพลงได้"]
+    flags = decontamination.flag_contaminated(table(spark, numbered(texts)), items)
+    assert values(matches(flags), "doc_id", "item_id") == [(0, 0), (0, 1), (2, 2), (4, 3)]
+
+
 def test_only_the_contaminated_rows_of_an_id_go(spark):
     docs = with_clashing_columns(table(spark, odd_documents()))
     end_of_long_text = " ".join(prose("long", 120_000).split()[-15:])

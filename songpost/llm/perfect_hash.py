@@ -52,24 +52,25 @@ class PerfectHash:
 class CountTable:
     """A count for each of a fixed set of keys. The 64-bit fingerprints tell all other keys from them."""
 
-    COLUMNS = "level_slots array<long>, bits binary, fingerprints binary, counts binary"
-
-    def __init__(self, level_slots: list[int], bits: bytes, fingerprints: bytes, counts: bytes):
-        self._hash = PerfectHash(level_slots, bits)
-        self._fingerprints = np.frombuffer(fingerprints, "<u8")
-        self._counts = np.frombuffer(counts, f"<u{len(counts) // len(self._fingerprints)}")
+    def __init__(self, encoded: bytes | memoryview):
+        """Use the arrays where they lie, so that of a mapped file only the probed pages are read."""
+        keys, levels = np.frombuffer(encoded, "<i8", 2).tolist()
+        level_slots = np.frombuffer(encoded, "<i8", levels, 16).tolist()
+        bits_start = 8 * (2 + levels)
+        bits_end = bits_start + sum(level_slots) // 8
+        self._hash = PerfectHash(level_slots, encoded[bits_start:bits_end])
+        self._fingerprints = np.frombuffer(encoded, "<u8", keys, bits_end)
+        self.count_bytes = (len(encoded) - bits_end) // keys - 8
+        self._counts = np.frombuffer(encoded, f"<u{self.count_bytes}", keys, bits_end + 8 * keys)
 
     @staticmethod
-    def encode(keys: np.ndarray, counts: np.ndarray) -> dict:
-        """The `COLUMNS` of a table of one or more distinct keys. The counts are as wide as the largest needs."""
+    def encode(keys: np.ndarray, counts: np.ndarray) -> bytes:
+        """A table of one or more distinct keys: sizes, bits, fingerprints, and counts as wide as the largest needs."""
         perfect = PerfectHash.of(keys)
         order = np.argsort(perfect.places(keys))
-        return {
-            "level_slots": perfect.level_slots,
-            "bits": perfect.bits,
-            "fingerprints": keys[order, 1].astype("<u8").tobytes(),
-            "counts": counts[order].astype(np.min_scalar_type(counts.max()).newbyteorder("<")).tobytes(),
-        }
+        sizes = np.array([len(keys), len(perfect.level_slots), *perfect.level_slots], "<i8")
+        narrow = counts[order].astype(np.min_scalar_type(counts.max()).newbyteorder("<"))
+        return b"".join([sizes, perfect.bits, keys[order, 1].astype("<u8"), narrow])
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Each key's count, or 0 if the table lacks it."""

@@ -2,7 +2,7 @@
 
 The corpus is counted by the 128-bit hashes of its lines, so no line is ever shuffled. The counts go into an index
 whose shards are each a minimal perfect hash with a fingerprint array and a count array, about ten bytes per line.
-Documents then probe the arrays.
+Each shard is a file in a shared folder, and documents probe the arrays where they are read, without any shuffle.
 
 A line ends at a line feed. Lines are equal if they are so without the ASCII white space at their ends and with
 A to Z in lower case. Blank lines are never counted or removed.
@@ -18,15 +18,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songpost.llm.batches import text_function, utf8
+from songpost.llm.arrays import run_starts
+from songpost.llm.batches import text_function
 from songpost.llm.perfect_hash import CountTable, as_keys
 from songpost.llm.tables import configure_session, pack, unpack
-from songpost.operators.relational import attach
-from songpost.session import checkpoint
+from songpost.llm.task_files import creating, file_contents, new_folder
+from songpost.session import checkpoint, output_folder
 
-LINES_PER_SHARD = 2**16
-PROBES_PER_TASK = 2**20
-MAX_BROADCAST_INDEX_BYTES = 64 * 2**20
+LINES_PER_SHARD = 2**18
 
 _BLANK = xxhash.xxh3_128_digest(b"")
 _CLEANED = "text string, n_lines long, n_dropped long"
@@ -34,94 +33,72 @@ _CLEANED = "text string, n_lines long, n_dropped long"
 
 @dataclass(frozen=True)
 class LineIndex:
-    """In how many documents each line occurs, for the lines of at least `floor` documents. One row per shard."""
+    """In how many documents each line occurs, for the lines of at least `floor` documents.
 
-    shards: DataFrame
-    shard_count: int
-    floor: int
+    `folder` has a file for each shard that is not empty, and `shard_bytes` are the sizes of all.
+    """
 
-    def size(self) -> int:
-        """The bytes of all arrays."""
-        return self.shards.selectExpr("sum(length(bits) + length(fingerprints) + length(counts))").first()[0] or 0
+    folder: str
+    shard_bytes: tuple[int, ...]
+    floor: int
 
 
-def index_lines(docs: DataFrame, floor: int = 2) -> LineIndex:
-    """Count the lines of all documents. The index serves any threshold from `floor` up, on any documents."""
-    configure_session(docs)
+def index_lines(docs: DataFrame, floor: int = 2, folder: str | None = None) -> LineIndex:
+    """Count the lines of all documents into a new folder. The index serves any threshold from `floor` up."""
+    spark = configure_session(docs)
+    folder = new_folder(spark, output_folder(spark, folder))
     counts = docs.select(F.explode(_distinct_digests("text")).alias("digest")).groupBy("digest").count()
     counts = checkpoint(counts.where(F.col("count") >= floor))
     shard_count = max(1, math.ceil(counts.count() / LINES_PER_SHARD))
 
     def build(lines: pa.Table) -> pa.Table:
-        arrays = CountTable.encode(as_keys(lines["digest"].to_pylist()), lines["count"].to_numpy())
-        return pa.Table.from_pylist([{"shard": lines["shard"][0].as_py(), **arrays}])
+        shard = lines["shard"][0].as_py()
+        with creating(f"{folder}/{shard}") as file:
+            size = file.write(CountTable.encode(as_keys(lines["digest"].to_pylist()), lines["count"].to_numpy()))
+        return pa.table({"shard": [shard], "size": [size]})
 
     sharded = counts.withColumn("shard", _shard_of("digest", shard_count)).groupBy("shard")
-    return LineIndex(checkpoint(sharded.applyInArrow(build, f"shard long, {CountTable.COLUMNS}")), shard_count, floor)
+    sizes = dict(sharded.applyInArrow(build, "shard long, size long").collect())
+    return LineIndex(folder, tuple(sizes.get(shard, 0) for shard in range(shard_count)), floor)
 
 
-def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, index: LineIndex | None = None) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_documents: int = 10, index: LineIndex | None = None, cache_bytes: int = 2**27
+) -> DataFrame:
     """Remove from `text` every line that `min_documents` documents have, and add `n_lines` and `n_dropped`.
 
     The counts are those of `index`, by default one of `docs` themselves. A line counts once per row, and repeated
-    rows count each. A null or empty text is one empty line. A text that loses all its lines becomes empty.
+    rows count each. A null or empty text is one empty line. A text that loses all its lines becomes empty, and one of
+    any length is cleaned whole.
 
-    An index of up to `MAX_BROADCAST_INDEX_BYTES` goes to the documents, which are then not shuffled at all.
-    To a larger one the documents send the hashes of their lines.
+    A task keeps up to `cache_bytes` of shards open, and opens the others again for each batch. That is cheap on a
+    mounted file system, where they are mapped; on an object store, the cache should hold the index.
     """
     configure_session(docs)
-    index = index or index_lines(docs, floor=min(2, min_documents))
+    index = index or index_lines(docs, floor=min_documents)
     if min_documents < max(index.floor, 1):
         raise ValueError(f"min_documents must be at least {max(index.floor, 1)} for this index")
-    clean = _probe_in_place if index.size() <= MAX_BROADCAST_INDEX_BYTES else _probe_at_shards
-    cleaned = clean(pack(docs), index, min_documents)
-    return unpack(cleaned.select("row", "cleaned.*"), "text", "n_lines", "n_dropped")
-
+    kept_shards, opened = np.searchsorted(np.cumsum(index.shard_bytes), cache_bytes, "right"), {}
 
-def _probe_in_place(rows: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
-    arrays = {shard.pop("shard"): shard for shard in index.shards.toArrow().to_pylist()}
-    shared, shard_count, opened = rows.sparkSession.sparkContext.broadcast(arrays), index.shard_count, {}
+    def probe(shard: int, keys: np.ndarray) -> np.ndarray:
+        table = opened.get(shard) or CountTable(file_contents(f"{index.folder}/{shard}"))
+        if shard < kept_shards:
+            opened[shard] = table
+        return table.counts(keys)
 
     def clean(texts: list[bytes]) -> list[tuple]:
-        if not opened:
-            opened.update((number, CountTable(**shard)) for number, shard in shared.value.items())
         digests = [_digests(text) for text in texts]
         keys = as_keys(chain.from_iterable(digests))
-        shards, counts = (keys[:, 0] >> 32) % shard_count, np.zeros(len(keys), np.int64)
-        for number, table in opened.items():
-            here = np.flatnonzero(shards == number)
-            counts[here] = table.counts(keys[here])
+        shards, counts = (keys[:, 0] >> 32) % len(index.shard_bytes), np.zeros(len(keys), np.int64)
+        order = np.argsort(shards)
+        for here in np.split(order, run_starts(shards[order])[1:]):
+            if index.shard_bytes[shard := int(shards[here[0]])]:
+                counts[here] = probe(shard, keys[here])
         stays = iter((counts < min_documents).tolist())
         return [_keep_lines(text, list(islice(stays, len(own)))) for text, own in zip(texts, digests)]
 
-    return rows.withColumn("cleaned", text_function(clean, _CLEANED, batch_bytes=2**23)("row.text"))
-
-
-def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
-    """Copies of a text probe once, and a shard that a common line makes busy is copied to several tasks."""
-
-    def frequent(probes: pa.Table, shard: pa.Table) -> pa.Table:
-        counts = np.zeros(len(probes))
-        for arrays in shard.drop_columns(["shard", "copy"]).to_pylist():
-            counts = CountTable(**arrays).counts(as_keys(probes["digest"].to_pylist()))
-        return probes.select(["text_key", "digest"]).filter(pa.array(counts >= min_documents))
-
-    def clean(texts: list[bytes], found: list[list[bytes] | None]) -> list[tuple]:
-        goes = (set(digests or ()) for digests in found)
-        return [_keep_lines(text, [line not in gone for line in _digests(text)]) for text, gone in zip(texts, goes)]
-
-    rows = rows.withColumn("text_key", F.unhex(F.sha2(utf8("row.text"), 256)))
-    probes = rows.select("text_key", F.explode(_distinct_digests("row.text")).alias("digest")).distinct()
-    probes = checkpoint(probes.withColumn("shard", _shard_of("digest", index.shard_count)))
-    copies = probes.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("copies"))
-    probes = attach(probes, copies, ["shard"], "inner").withColumn("copy", F.pmod(F.xxhash64("text_key"), "copies"))
-    shards = attach(index.shards, copies, ["shard"], "inner")
-    shards = shards.withColumn("copy", F.expr("explode(sequence(0, copies - 1))")).drop("copies")
-
-    together = probes.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
-    hits = together.applyInArrow(frequent, "text_key binary, digest binary")
-    answered = attach(rows, hits.groupBy("text_key").agg(F.collect_list("digest").alias("found")), ["text_key"])
-    return answered.withColumn("cleaned", text_function(clean, _CLEANED)("row.text", "found"))
+    cleaned = pack(docs, cleaned=text_function(clean, _CLEANED, batch_bytes=2**23)("text"))
+    return unpack(cleaned.select("row", "cleaned.*"), "text", "n_lines", "n_dropped")
 
 
 def _digests(text: bytes) -> list[bytes]:

@@ -41,6 +41,13 @@ def open_file(uri: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
+def file_contents(uri: str) -> memoryview:
+    """On a mounted file system the file is mapped, and shared by all workers of a machine. Elsewhere it is fetched."""
+    files, path = _resolve(uri)
+    with pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(path) as file:
+        return memoryview(file.read_buffer())
+
+
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """Hadoop's addresses are not percent-encoded, and it has a scheme of its own for S3."""
     scheme, _, rest = uri.partition(":")

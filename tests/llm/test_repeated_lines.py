@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -8,12 +10,11 @@ from tests.compare import assert_same
 from tests.llm.corpus import numbered, odd_documents, run_sql, table, with_clashing_columns
 
 
-@pytest.fixture(params=["index goes to the documents", "lines go to the shards"])
+@pytest.fixture(params=[2**20, 600], ids=["all shards stay open", "most are opened again"])
 def either_way(request, monkeypatch) -> None:
-    monkeypatch.setattr(repeated_lines, "LINES_PER_SHARD", 50)
-    if request.param == "lines go to the shards":
-        monkeypatch.setattr(repeated_lines, "MAX_BROADCAST_INDEX_BYTES", -1)
-        monkeypatch.setattr(repeated_lines, "PROBES_PER_TASK", 200)
+    monkeypatch.setattr(repeated_lines, "LINES_PER_SHARD", 5)
+    with_cache = partial(repeated_lines.drop_repeated_lines, cache_bytes=request.param)
+    monkeypatch.setattr(repeated_lines, "drop_repeated_lines", with_cache)
 
 
 def random_keys(count: int, seed: int = 0) -> np.ndarray:
@@ -32,10 +33,10 @@ def test_the_hash_is_minimal_perfect_and_small(count):
 @pytest.mark.parametrize(("largest", "width"), [(255, 1), (256, 2), (2**40, 8)])
 def test_a_count_table_knows_its_keys_and_no_others(largest, width):
     keys, counts = random_keys(200), np.array([largest, *range(1, 200)])
-    arrays = CountTable.encode(keys, counts)
-    assert len(arrays["counts"]) == 200 * width
-    assert CountTable(**arrays).counts(keys).tolist() == counts.tolist()
-    assert not CountTable(**arrays).counts(random_keys(100_000, seed=1)).any()
+    counted = CountTable(CountTable.encode(keys, counts))
+    assert counted.count_bytes == width
+    assert counted.counts(keys).tolist() == counts.tolist()
+    assert not counted.counts(random_keys(100_000, seed=1)).any()
 
 
 def test_the_samples_lose_the_lines_that_the_sql_says(spark, sample_tables, either_way):

@@ -11,18 +11,18 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songpost.jobs import catch_up, landing, models, report, responses, retention, sync
+from songpost.jobs import catch_up, incremental_report, landing, models, report, responses, retention, sync
 from songpost.jobs import site as site_jobs
 from songpost.jobs import upkeep as upkeep_jobs
 from songpost.plans import activity, environment, site, species, upkeep
-from songpost.streaming import rollups
+from songpost.streaming import progress, rollups
 from songpost.streaming import species as species_streams
 from songpost.streaming import sync as sync_streams
 
 _MODULES = (
-    *(report, catch_up, sync, landing, responses, upkeep_jobs, retention, site_jobs, models),
+    *(report, incremental_report, catch_up, sync, landing, responses, upkeep_jobs, retention, site_jobs, models),
     *(species, activity, environment, upkeep, site),
-    *(sync_streams, rollups, species_streams),
+    *(sync_streams, rollups, progress, species_streams),
 )
 
 _OPTION_HELP = {

@@ -3,7 +3,7 @@
 Calendar fields are worked out from the epoch, so no result depends on the session's time zone.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,10 @@ def in_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def epoch_micros(moment: datetime) -> int:
+    return (in_utc(moment) - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
 def parse_instant(text: Column) -> Column:
     """The instant of ISO 8601 text with seconds and `Z` or an offset; null for anything else."""
     return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))

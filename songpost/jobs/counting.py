@@ -1,18 +1,12 @@
-"""Daily species counts that follow a changing history at the cost of what changed.
+"""Daily species counts that follow a changing history at the cost of what changed."""
 
-The counts are taken from a table that has each detection once, partitioned by day: a synced table, or else a narrow
-ledger kept of the landed files. Comparing two versions of that table tells which days to count again.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songpost.operators.activity import add_up, tally
-from songpost.operators.relational import keep_last
-from songpost.schemas import DATE, DETECTION_KEY, LONG, STRING, TIMESTAMP, record
+from songpost.schemas import DATE, LONG, STRING, TIMESTAMP, record
 from songpost.session import cached
-from songpost.sources.inputs import no_rows
-from songpost.sources.keyed import KeyedTable
+from songpost.sources.current import CurrentRows
 from songpost.sources.stored import StoredTable
 
 COUNT_KEY = ("station_id", "activity_date", "species_id")
@@ -20,50 +14,13 @@ DAILY_COUNTS = record(station_id=LONG, activity_date=DATE, species_id=STRING, de
 COUNTED = record(station_id=LONG, detection_id=STRING, detected_at=TIMESTAMP, species_id=STRING, ingested_at=TIMESTAMP)
 
 
-def counted_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, COUNTED, "detected_at", DETECTION_KEY)
-
-
-def latest_in(files: DataFrame, where: Column | str = "true") -> DataFrame:
-    """The latest version of each detection in the listed files."""
-    spark, paths = files.sparkSession, [row.path for row in files.select("path").collect()]
-    rows = spark.read.schema(COUNTED).parquet(*paths) if paths else no_rows(spark, COUNTED)
-    return _latest(rows.where(where))
-
-
-def take_files(ledger: KeyedTable, files: DataFrame, lacking: Column | str = "true") -> None:
-    """Merge the files that the ledger has not taken, of whose rows it is known to have all but those `lacking`.
-
-    If a file that it took has changed or gone, the ledger is made again from all of them.
-    """
-    taken = ledger.log("files")
-    if not ledger.exists() or (taken is not None and not taken.subtract(files).isEmpty()):
-        ledger.replace(latest_in(files), logs={"files": files})
-    elif not (new := files if taken is None else files.subtract(taken)).isEmpty():
-        with cached(latest_in(new, lacking)) as rows:
-            ledger.rewrite(ledger.parts_holding(rows), lambda stored: _latest(stored.union(rows)), logs={"files": new})
-
-
-def recount(counts: StoredTable, source: StoredTable) -> None:
+def recount(counts: StoredTable, source: CurrentRows) -> None:
     """Make `counts` those of `source`. Only the days whose counts differ are rewritten."""
-    now = source.folder.current()
-    load = f"{now.number} {source.folder.path}"
-    if counts.last_load() == load:
-        return
-    days = now.parts.keys() | counts.folder.current().parts.keys()
-    last_number, _, last_path = (counts.last_load() or "").partition(" ")
-    if last_path == source.folder.path and source.folder.has(int(last_number)):
-        before = source.folder.version(int(last_number)).parts
-        if all(map(source.fits, before)):
-            days = {day for day in before.keys() | now.parts.keys() if before.get(day) != now.parts.get(day)}
-
-    withdrawn = counts.read_parts(days).withColumn("detection_count", -F.col("detection_count"))
-    with cached(_net(tally(source.read_parts(days)), withdrawn)) as changes:
-        counts.update(changes, lambda stored: _net(stored, changes), load)
-
-
-def _latest(detections: DataFrame) -> DataFrame:
-    return keep_last(detections, DETECTION_KEY, ["ingested_at"])
+    days, load = source.changed_days(counts)
+    if days:
+        withdrawn = counts.read_parts(days).withColumn("detection_count", -F.col("detection_count"))
+        with cached(_net(tally(source.read_parts(days)), withdrawn)) as changes:
+            counts.update(changes, lambda stored: _net(stored, changes), load)
 
 
 def _net(tallies: DataFrame, more: DataFrame) -> DataFrame:

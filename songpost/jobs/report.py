@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import TypeVar
@@ -11,41 +11,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songpost.defaults import AS_OF, MONTH_DAYS, WEEK_DAYS, YEAR_DAYS
-from songpost.jobs import sync
+from songpost.functions.times import in_utc
+from songpost.jobs import summaries, sync
 from songpost.operators import activity, environment, seasons, species, stations, trends
 from songpost.operators.relational import trailing_window, union_evolving
+from songpost.operators.summaries import cut_at_windows, hour_tallies
 from songpost.session import cached, output_folder, run_together
+from songpost.sources.current import CurrentRows
 from songpost.sources.inputs import Inputs
+from songpost.sources.stored import day_part
 from songpost.sources.versions import publish
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+WINDOWS = (WEEK_DAYS, MONTH_DAYS, YEAR_DAYS)
+
 
 @dataclass(frozen=True)
 class StationData:
-    """The tables that a report is made from."""
+    """What a report is made from.
+
+    `days` is a `species.roll_up` by station and day that is cut where the `WINDOWS` start, and `hours` are tallies by
+    hour of day. `readings` may be rolled up by hour. The `detections` are needed only if `days` has no `first_id`.
+    """
 
     overviews: DataFrame
-    detections: DataFrame
+    days: DataFrame
+    hours: DataFrame
     readings: DataFrame
     species_meta: DataFrame
     probabilities: DataFrame
+    detections: DataFrame | None = None
 
+    def stored_state(self, as_of: datetime, without_overview: bool = False) -> DataFrame:
+        tables = self.overviews, self.days, self.readings, self.species_meta, self.probabilities
+        return stations.stored_state(*tables, as_of, without_overview)
 
-def publish_report(data: StationData, path: str, as_of: datetime) -> dict[str, DataFrame]:
-    """Write all report tables, publish them together or not at all, and return them as read back.
 
-    The detections are aggregated twice, by day and species and by hour and species. All tables about them
-    are made from those two rollups.
-    """
-    spark, tallies = data.detections.sparkSession, activity.tally(data.detections)
-    windows = species.window_flags(as_of, (WEEK_DAYS, MONTH_DAYS, YEAR_DAYS))
-    with (
-        publish(spark, path, as_of=as_of.isoformat()) as release,
-        cached(species.roll_up(tallies, "station_id", "activity_date", *windows)) as days,
-    ):
+def kept_tallies(detections: CurrentRows, output_dir: str, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """The `days` and `hours` of a report, from the summary that is kept of these detections."""
+    days = summaries.species_days(detections, output_dir)
+    cut = cut_at_windows(days, as_of, WINDOWS, lambda dates: detections.read_parts(set(map(day_part, dates))))
+    return cut, hour_tallies(days)
+
+
+def publish_report(data: StationData, path: str, as_of: datetime) -> dict[str, DataFrame]:
+    """Write all report tables, publish them together or not at all, and return them as read back."""
+    spark = data.days.sparkSession
+    with publish(spark, path, as_of=as_of.isoformat()) as release, cached(data.days) as days:
 
         def all_time_tables() -> dict[str, DataFrame]:
             with cached(species.summarise(data.detections, rollup=days)) as summary:
@@ -67,7 +82,7 @@ def publish_report(data: StationData, path: str, as_of: datetime) -> dict[str, D
 
         def other_tables() -> dict[str, DataFrame]:
             first = release.write_all(
-                time_of_day_counts=lambda: activity.time_of_day_counts(tallies),
+                time_of_day_counts=lambda: activity.time_of_day_counts(data.hours),
                 environment_activity=lambda: environment.daily_conditions_and_activity(data.readings, days, as_of),
                 environment_hourly=lambda: environment.hourly_means(data.readings),
                 seasonal_top_species=lambda: seasons.seasonal_top_species(data.probabilities),
@@ -99,9 +114,12 @@ def station_report(
 ) -> DataFrame:
     """Publish every station's report from the input tables as they are, and return its manifest."""
     inputs = Inputs(spark, input_dir)
+    tallies = activity.tally(inputs["detections"])
     data = StationData(
         overviews=inputs["station_overviews"],
-        detections=inputs["detections"],
+        days=species.roll_up(tallies, "station_id", "activity_date", *species.window_flags(as_of, WINDOWS)),
+        hours=tallies,
+        detections=tallies,
         readings=inputs["sensor_readings"],
         species_meta=inputs["species_meta"],
         probabilities=inputs["species_probabilities"],
@@ -110,19 +128,23 @@ def station_report(
 
 
 def sync_all(inputs: Inputs, output_dir: str, as_of: datetime) -> StationData:
-    """The species table is judged against the synced detections. The other two depend on neither."""
+    """Sync the four tables, and summarise the days of the two series that this has changed.
+
+    The species table is judged against the synced detections. The other two depend on neither.
+    """
 
-    def detections_then_species() -> tuple[DataFrame, DataFrame]:
-        return sync.merge_detections(inputs, output_dir), sync.merge_species(inputs, output_dir)
+    def detections_then_species() -> tuple[tuple[DataFrame, DataFrame], DataFrame]:
+        detections = CurrentRows(sync.merge_detections(inputs, output_dir).table)
+        return kept_tallies(detections, output_dir, as_of), sync.merge_species(inputs, output_dir)
 
-    (detections, species_meta), readings, probabilities, _ = run_together(
+    (heard, species_meta), readings, probabilities, _ = run_together(
         inputs.spark,
         detections_then_species,
-        lambda: sync.merge_readings(inputs, output_dir, as_of),
+        lambda: summaries.sensor_hours(CurrentRows(sync.merge_readings(inputs, output_dir, as_of).table), output_dir),
         lambda: sync.merge_probabilities(inputs, output_dir, as_of),
         lambda: sync.quarantine_species_pages(inputs, output_dir),
     )
-    return StationData(sync.current_overviews(inputs, output_dir), detections, readings, species_meta, probabilities)
+    return StationData(sync.current_overviews(inputs, output_dir), *heard, readings, species_meta, probabilities)
 
 
 def daily_refresh(
@@ -138,6 +160,8 @@ def daily_refresh(
 
     With `refresh_overviews`, the stations' records and weather are first brought up to date from the landed pages too.
     A failed attempt leaves the earlier report in place, and the next one skips the merges that are done.
+    The report is made from summaries, so of the stored days a later run opens only those that its syncs touch,
+    and those in which a window starts if `as_of` is not on the hour.
     """
     output_dir = output_folder(spark, output_dir)
 
@@ -149,7 +173,15 @@ def daily_refresh(
         publish_report(data, f"{output_dir}/report", as_of)
         return data
 
-    return stations.stored_state(**vars(retried(refresh, attempts, retry_seconds)), as_of=as_of)
+    return retried(refresh, attempts, retry_seconds).stored_state(as_of)
+
+
+def run_times(as_of_times: Sequence[datetime]) -> list[datetime]:
+    """The times of some daily runs, in order."""
+    times = sorted(map(in_utc, as_of_times))
+    if not times or len({as_of.date() for as_of in times}) < len(times):
+        raise ValueError("as_of_times must name at least one day, and none twice")
+    return times
 
 
 def retried(run: Callable[[], Result], attempts: int, retry_seconds: float) -> Result:

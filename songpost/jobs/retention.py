@@ -14,13 +14,17 @@ from songpost.functions.times import in_utc, utc_date
 from songpost.jobs.series import DETECTIONS, READINGS, Series
 from songpost.operators.relational import union_evolving
 from songpost.session import output_folder, run_together
+from songpost.sources.files import Location
 from songpost.sources.inputs import Inputs
 from songpost.sources.keyed import KeyedTable
+from songpost.sources.versions import publish
 
 log = logging.getLogger(__name__)
 
 CUTOFFS = tuple(AS_OF - timedelta(days=back) for back in (4, 3, 2))
 
+LEFTOVERS = schemas.record(table_name=schemas.STRING, path=schemas.STRING, bytes=schemas.LONG)
+
 
 def expire_table_versions(
     spark: SparkSession,
@@ -33,19 +37,21 @@ def expire_table_versions(
 
     There is a version of the rows ingested before each of the `cutoffs`, and a last one of all rows. Each has the
     latest row of every key, and shares the days that it does not change with the version before. A restart goes on
-    after the versions that it finds in `<output_dir>/history`. What an earlier process wrote is logged, not removed.
+    after the versions that it finds in `<output_dir>/history`.
+
+    What an earlier process wrote is never removed. So every run publishes the table `leftovers` at
+    `<output_dir>/expiry`: the `table_name`, `path` and `bytes` of all that stays although only expired versions need it.
     """
     if keep_versions < 1:
         raise ValueError("keep_versions must be at least 1")
-    inputs, folder = Inputs(spark, input_dir), f"{output_folder(spark, output_dir)}/history"
+    inputs, output_dir, left = Inputs(spark, input_dir), output_folder(spark, output_dir), []
 
     def store_and_expire(series: Series) -> DataFrame:
         name = series.table
-        table = KeyedTable(spark, f"{folder}/{name}", schemas.TABLES[name], series.time_column, series.key)
+        table = KeyedTable(spark, f"{output_dir}/history/{name}", schemas.TABLES[name], series.time_column, series.key)
         _store_versions(table, series, inputs[name], cutoffs)
         table.folder.expire(keep_versions)
-        if left := table.folder.superseded(keep_versions):
-            log.warning("%d superseded folders of earlier runs stay in %s", len(left), table.folder.path)
+        left.extend((name, path, Location(spark, path).size()) for path in table.folder.leftovers(keep_versions))
         kept = table.folder.newest(keep_versions)
         rows = union_evolving(*(table.read(one).withColumn("version_no", F.lit(one.number)) for one in kept))
         day = utc_date(series.time_column).alias("activity_date")
@@ -53,7 +59,12 @@ def expire_table_versions(
             F.count("*").alias("row_count"), F.max("ingested_at").alias("latest_ingested_at")
         )
 
-    return union_evolving(*run_together(spark, *(partial(store_and_expire, one) for one in (DETECTIONS, READINGS))))
+    described = run_together(spark, *(partial(store_and_expire, one) for one in (DETECTIONS, READINGS)))
+    with publish(spark, f"{output_dir}/expiry") as release:
+        release.write("leftovers", spark.createDataFrame(left, LEFTOVERS).coalesce(1))
+    if left:
+        log.warning("%d bytes of earlier runs stay; see %s/expiry", sum(size for *_, size in left), output_dir)
+    return union_evolving(*described)
 
 
 def _store_versions(table: KeyedTable, series: Series, rows: DataFrame, cutoffs: Sequence[datetime]) -> None:

@@ -1,6 +1,7 @@
 """Housekeeping of the detection history, and tables derived from it."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from songpost.jobs import counting
 from songpost.operators import metadata, sketches
 from songpost.operators.relational import conform, keep_last_wide, split_repeated, union_evolving
 from songpost.schemas import DETECTION_KEY, DETECTIONS, LONG, record
-from songpost.session import checkpoint, output_folder
+from songpost.session import output_folder
+from songpost.sources.current import current_rows
 from songpost.sources.inputs import Inputs
 from songpost.sources.stored import StoredTable
 from songpost.sources.versions import publish
@@ -59,20 +61,14 @@ def incremental_daily_counts(
     """Keep daily species counts in which each detection counts once, in its latest version.
 
     A first run on landed files counts what was stored until a week before `as_of`, and then updates that with the
-    rest. Later runs take the files that have landed since, or the days that syncs have changed.
+    rest. Later runs take the files that have landed since, and the days that syncs have changed.
     """
     inputs, output_dir = Inputs(spark, input_dir), output_folder(spark, output_dir)
     counts = StoredTable(spark, f"{output_dir}/daily_species_counts", counting.DAILY_COUNTS, "activity_date")
-    source = counting.counted_table(spark, inputs.synced("detections").path)
-    if not source.exists():
-        source = counting.counted_table(spark, f"{output_dir}/counted_detections")
-        files, in_ledger = checkpoint(inputs.landed_files("detections")), F.lit(False)
-        if not source.exists():
-            in_ledger = (F.col("ingested_at") < in_utc(as_of) - timedelta(days=WEEK_DAYS)).eqNullSafe(True)
-            source.replace(counting.latest_in(files, in_ledger))
-            counting.recount(counts, source)
-        counting.take_files(source, files, ~in_ledger)
-    counting.recount(counts, source)
+    current = partial(current_rows, inputs, "detections", counting.COUNTED, f"{output_dir}/counted_detections")
+    if not (counts.exists() or inputs.synced("detections").exists()):
+        counting.recount(counts, current(until=in_utc(as_of) - timedelta(days=WEEK_DAYS, microseconds=1)))
+    counting.recount(counts, current())
     return counts.read()
 
 

@@ -27,10 +27,24 @@ MEANS = {
 _ACTIVITY = ("detection_count", "species_richness")
 
 
+def roll_up(readings: DataFrame, *key: Column | str) -> DataFrame:
+    """Per `key`: the number of `readings`, the latest `read_at`, and the sum and the count behind each mean.
+
+    It also takes its own result. So a rollup by hour can stand in for the readings wherever only means are asked for.
+    """
+    terms = {"readings": F.count("*")}
+    for measure in MEANS.values():
+        terms |= {f"{measure}_sum": F.sum(measure), f"{measure}_count": F.count(measure)}
+    if terms.keys() <= set(readings.columns):
+        terms = {name: F.sum(name) for name in terms}
+    return readings.groupBy(*key).agg(F.max("read_at").alias("read_at"), *(term.alias(name) for name, term in terms.items()))
+
+
 def _means(readings: DataFrame, *key: Column | str) -> DataFrame:
-    means = (F.avg(measure).alias(name) for name, measure in MEANS.items())
-    fahrenheit = celsius_to_fahrenheit(F.avg("temperature")).alias("avg_temp_f")
-    return readings.groupBy(*key).agg(F.count("*").alias("readings"), *means, fahrenheit)
+    totals = roll_up(readings, *key)
+    means = (f"try_divide({measure}_sum, {measure}_count) AS {name}" for name, measure in MEANS.items())
+    averaged = totals.selectExpr(*totals.columns[: len(key)], "readings", *means)
+    return averaged.withColumn("avg_temp_f", celsius_to_fahrenheit(F.col("avg_temperature")))
 
 
 def daily_means(readings: DataFrame, by: Sequence[str] = PER_STATION) -> DataFrame:

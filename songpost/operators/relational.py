@@ -19,9 +19,13 @@ MAX_BROADCAST_KEYS = 1_000_000
 HOT_GROUP_ROWS = 50_000
 
 
+def window_start(as_of: datetime, days: int) -> datetime:
+    return in_utc(as_of) - timedelta(days=days)
+
+
 def within_days(time_column: str, as_of: datetime, days: int) -> Column:
     """Whether the time is at most `days` times 24 hours before `as_of`. Later times count too."""
-    return F.col(time_column) >= in_utc(as_of) - timedelta(days=days)
+    return F.col(time_column) >= window_start(as_of, days)
 
 
 def trailing_window(rows: DataFrame, as_of: datetime, days: int | None, time_column: str = "detected_at") -> DataFrame:
@@ -94,17 +98,6 @@ def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return attach(rows, F.broadcast(keys) if small else keys.distinct(), key, "left_semi")
 
 
-def keep_last_unseen(rows: DataFrame, seen: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """`keep_last` of the keys that `seen`, a table with one row per key, lacks.
-
-    Few rows are first broadcast to find their keys in `seen`, so that it is not shuffled for their sake.
-    """
-    keys, seen = rows.select(*key), seen.select(*key)
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        seen = seen.join(F.broadcast(keys), list(key), "left_semi")
-    return keep_last(rows, key, order).join(seen, list(key), "left_anti")
-
-
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Shuffle by `key` before a step that multiplies rows. Adaptive execution may not merge these partitions."""
     return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_SETTING)), *key)

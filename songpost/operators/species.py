@@ -37,10 +37,10 @@ def certainty_breakdown() -> list[Column]:
     return [F.count_if(F.col("certainty") == grade).alias(grade) for grade in GRADES]
 
 
-def roll_up(detections: DataFrame, *key: Column | str) -> DataFrame:
+def roll_up(detections: DataFrame, *key: Column | str, **extra: Column) -> DataFrame:
     """Totals per `key`, species and pair of names, with the first time and the latest, as `detected_at`.
 
-    All of them have a fixed width, so Spark adds them up in a hash table instead of sorting the detections.
+    All but the `extra` ones have a fixed width, which Spark adds up in a hash table instead of sorting the detections.
     """
     return detections.groupBy(*key, *_SPECIES).agg(
         F.min("detected_at").alias("first_detected_at"),
@@ -49,6 +49,7 @@ def roll_up(detections: DataFrame, *key: Column | str) -> DataFrame:
         *certainty_breakdown(),
         F.sum("probability").alias("probability_sum"),
         F.count("probability").alias("probability_count"),
+        *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
 
 
@@ -58,24 +59,27 @@ def window_flags(as_of: datetime, periods: Sequence[int]) -> list[Column]:
 
 
 def summarise(
-    detections: DataFrame, by: Sequence[str] = PER_STATION, rollup: DataFrame | None = None, **extra: Column
+    detections: DataFrame | None, by: Sequence[str] = PER_STATION, rollup: DataFrame | None = None, **extra: Column
 ) -> DataFrame:
     """Each species' count, grades and mean probability, under its earliest names.
 
     They come from `rollup`, a `roll_up` of the detections by `by` or more, as do the `extra` aggregates.
+    If that has the `first_id` of each row, the `detections` are not needed.
     """
     names, first = F.struct(*SPECIES_NAMES).alias("names"), F.unix_micros("first_detected_at")
+    tie_break = ["first_id"] if detections is None else []
     summary = (roll_up(detections, *by) if rollup is None else rollup).groupBy(*by, "species_id").agg(
         F.min("first_detected_at").alias("detected_at"),
-        F.min(F.struct(first, names))["names"].alias("names"),
+        F.min(F.struct(first, *tie_break, names))["names"].alias("names"),
         F.max(F.struct(-first, names))["names"].alias("rival"),
         *(F.sum(name).alias(name) for name in ("detection_count", *GRADES)),
         F.try_divide(F.sum("probability_sum"), F.sum("probability_count")).alias("average_probability"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
-    key = [name for name in (*by, "species_id", "detected_at") if name in detections.columns]
-    settled = _settle_tied_names(checkpoint(summary), detections, key)
-    return settled.selectExpr("* EXCEPT (names, rival, detected_at)", "names.*", "detected_at AS first_detected_at")
+    if detections is not None:
+        key = [name for name in (*by, "species_id", "detected_at") if name in detections.columns]
+        summary = _settle_tied_names(checkpoint(summary), detections, key)
+    return summary.selectExpr("* EXCEPT (names, rival, detected_at)", "names.*", "detected_at AS first_detected_at")
 
 
 def _settle_tied_names(summary: DataFrame, detections: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -93,7 +97,7 @@ def _settle_tied_names(summary: DataFrame, detections: DataFrame, key: Sequence[
 
 
 def summarise_recent(
-    detections: DataFrame,
+    detections: DataFrame | None,
     as_of: datetime,
     periods: Sequence[int] = (WEEK_DAYS, MONTH_DAYS),
     by: Sequence[str] = PER_STATION,

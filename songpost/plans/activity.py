@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from songpost.defaults import AS_OF, MONTH_DAYS, YEAR_DAYS
-from songpost.operators import activity, encounters, sketches, stations
-from songpost.operators.relational import keep_last, trailing_window
+from songpost.operators import activity, encounters, neighbours, sketches, stations
+from songpost.operators.relational import keep_last
 from songpost.schemas import DETECTION_KEY
 from songpost.sources.inputs import Inputs
 
 
 def _tallies(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, days: int | None = None) -> DataFrame:
-    return activity.tally(trailing_window(Inputs(spark, input_dir)["detections"], as_of, days))
+    return activity.tally(Inputs(spark, input_dir).recent("detections", as_of, days))
 
 
 def _latest_detections(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -83,6 +83,12 @@ def species_cooccurrence(spark: SparkSession, input_dir: str) -> DataFrame:
     return encounters.cooccurrence(_latest_detections(spark, input_dir))
 
 
+def nearest_confirming_station(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each daily sighting, the nearest other station that heard the species too, to tell visitors from strays."""
+    overviews = Inputs(spark, input_dir)["station_overviews"]
+    return neighbours.confirming_stations(_latest_detections(spark, input_dir), overviews)
+
+
 def approx_frequent_species(spark: SparkSession, input_dir: str) -> DataFrame:
     """The species that make up 2 % or more of the network's detections in a month, from a sketch."""
     return sketches.frequent_species(Inputs(spark, input_dir)["detections"])

@@ -131,3 +131,22 @@ SELECT a.species_id AS species_a, b.species_id AS species_b, count(*) AS hours_t
 FROM counted AS a JOIN counted AS b USING (station_id, hour_start)
 WHERE a.species_id < b.species_id GROUP BY a.species_id, b.species_id, a.total, b.total
 """
+
+NEAREST_CONFIRMING_STATION = f"""
+WITH sightings AS (
+    SELECT station_id, species_id, {DETECTION_DATE} AS activity_date, count(*) AS detection_count,
+           any_value(radians(coords.lat)) AS lat, any_value(radians(coords.lon)) AS lon
+    FROM ({LATEST_DETECTIONS})
+    LEFT JOIN (FROM station_overviews WHERE abs(coords.lat) <= 90 AND abs(coords.lon) <= 180) USING (station_id)
+    WHERE species_id IS NOT NULL GROUP BY ALL
+), pairs AS (
+    SELECT a.*, b.station_id AS other_id,
+           sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2 AS haversine
+    FROM sightings a LEFT JOIN sightings b
+      ON a.species_id = b.species_id AND a.activity_date = b.activity_date AND a.station_id != b.station_id
+)
+SELECT station_id, species_id, activity_date, detection_count, count(other_id) AS other_stations,
+       first(other_id ORDER BY haversine, other_id) FILTER (haversine IS NOT NULL) AS nearest_station_id,
+       2 * 6371 * asin(sqrt(if(min(haversine) > 1, 1, min(haversine)))) AS distance_km
+FROM pairs GROUP BY station_id, species_id, activity_date, detection_count
+"""

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from songpost.defaults import AS_OF, MONTH_DAYS
 from songpost.operators import seasons, species
 from songpost.operators.activity import tally
-from songpost.operators.relational import trailing_window
 from songpost.sources.inputs import Inputs
 
 
@@ -20,7 +19,7 @@ def top_species(spark: SparkSession, input_dir: str, limit: int = 100) -> DataFr
 def top_species_recent(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, limit: int = 50) -> DataFrame:
     """Each station's most detected species of the last 7 and of the last 30 days."""
     inputs = Inputs(spark, input_dir)
-    summaries = species.summarise_recent(inputs["detections"], as_of)
+    summaries = species.summarise_recent(inputs.recent("detections", as_of, MONTH_DAYS), as_of)
     return species.recent_top_species(summaries, inputs["species_meta"], limit)
 
 
@@ -47,7 +46,7 @@ def rare_species_search(spark: SparkSession, input_dir: str, term: str = "warble
 
 
 def _month_summary(inputs: Inputs, as_of: datetime) -> DataFrame:
-    return species.summarise(trailing_window(inputs["detections"], as_of, MONTH_DAYS))
+    return species.summarise(inputs.recent("detections", as_of, MONTH_DAYS))
 
 
 def new_arrivals(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songpost.defaults import AS_OF
-from songpost.operators import audits, increments, metadata
+from songpost.operators import audits, fields, increments, metadata
 from songpost.sources import decode
 from songpost.sources.inputs import Inputs
-from songpost.sources.responses import newest_pages, parse_pages
+from songpost.sources.responses import check_pages, distinct_pages, newest_pages, parse_pages
 
 
 def high_water_mark(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -61,6 +61,12 @@ def top_species_feed_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.feed_coverage(feed, inputs["detections"], inputs["species_meta"])
 
 
+def feed_field_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every field and type that the good responses hold, so that new, vanished, null or retyped fields are noticed."""
+    pages = check_pages(distinct_pages(Inputs(spark, input_dir)["raw_pages"]))
+    return fields.field_audit(pages.where("page_status = 'ok'"))
+
+
 def species_name_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The species that go by several names, and the names that several species share."""
     return audits.name_conflicts(Inputs(spark, input_dir)["detections"])

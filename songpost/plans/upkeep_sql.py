@@ -1,7 +1,7 @@
 """What the queries of `upkeep` return, in DuckDB SQL."""
 
 from songpost.jobs.responses_sql import DECODE_DETECTIONS, DECODE_TOP_SPECIES, REPORTED_DAYS
-from songpost.plans.shared_sql import DETECTION_DATE, READING_HOUR, instant, newest_pages
+from songpost.plans.shared_sql import CHECKED_PAGES, DETECTION_DATE, READING_HOUR, instant, newest_pages
 
 DETECTION_MARKS = "SELECT station_id, max(detected_at) AS mark FROM detections GROUP BY ALL"
 STATION_STARTS = f"SELECT station_id, {instant('earliest_detection_at')} AS started FROM station_overviews"
@@ -111,3 +111,23 @@ SELECT station_id, {READING_HOUR} AS hour_start, measure_name,
 FROM sensor_readings UNPIVOT (v FOR measure_name IN (temperature, humidity, barometric_pressure))
 GROUP BY 1, 2, 3 HAVING fault IS NOT NULL
 """
+
+FEED_FIELD_AUDIT = f"""
+WITH RECURSIVE found AS (
+    SELECT kind, fetch_id, page_no, fetched_at, NULL::VARCHAR AS field_path, doc -> 'data' AS item
+    FROM ({CHECKED_PAGES}) WHERE page_status = 'ok'
+    UNION ALL
+    SELECT kind, fetch_id, page_no, fetched_at, unnest(
+        CASE WHEN json_type(item) = 'ARRAY' THEN [{{p: field_path || '[]', v: v}} FOR v IN json_extract(item, '$[*]')]
+             ELSE [{{p: concat_ws('.', field_path, names[i]), v: members[i]}} FOR i IN range(1, len(names) + 1)
+                   IF NOT list_contains(names[i + 1:], names[i])] END, recursive := true)
+    FROM (SELECT *, json_keys(item) AS names, json_extract(item, '$.*') AS members FROM found)
+)
+SELECT kind, field_path,
+       CASE WHEN coalesce(json_type(item), 'NULL') IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL')
+            THEN lower(coalesce(json_type(item), 'NULL'))
+            WHEN json_type(item) = 'VARCHAR' THEN 'string' ELSE 'number' END AS json_type,
+       count(*) AS value_count, count(DISTINCT (fetch_id, page_no)) AS page_count,
+       min(fetched_at) AS first_seen_at, max(fetched_at) AS last_seen_at
+FROM found WHERE field_path IS NOT NULL GROUP BY ALL
+"""

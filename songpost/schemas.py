@@ -33,6 +33,13 @@ GRADES = ("almost_certain", "very_likely", "uncertain", "unlikely")
 DETECTION_KEY = ("station_id", "detection_id")
 READING_KEY = ("station_id", "read_at")
 
+# The two series: what identifies a row, and when it happened.
+KEYS = {"detections": DETECTION_KEY, "sensor_readings": READING_KEY}
+TIME_COLUMNS = {"detections": "detected_at", "sensor_readings": "read_at"}
+
+# Spark reads a Parquet column as any later type of its line.
+_WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
+
 
 def record(*bases: Iterable[StructField], **fields: DataType) -> StructType:
     """A struct with the fields of `bases`, followed by the nullable `fields`."""
@@ -40,6 +47,29 @@ def record(*bases: Iterable[StructField], **fields: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
 
 
+def widened(stored: StructType, *others: StructType) -> StructType:
+    """The stored columns and then the new ones, all nullable. Names match whatever their case.
+
+    A number may grow to a wider type, which older files can be read as. Any other change of type is refused.
+    """
+    fields = {}
+    for field in (field for schema in (stored, *others) for field in schema.toNullable()):
+        known = fields.setdefault(field.name.lower(), StructField(field.name, field.dataType))
+        old, new = known.dataType.simpleString(), field.dataType.simpleString()
+        if old != new:
+            line = next((line for line in _WIDENINGS if old in line and new in line), None)
+            if line is None:
+                raise ValueError(f"the column {field.name} is stored as {old} and cannot take {new}")
+            known.dataType = max(known, field, key=lambda one: line.index(one.dataType.simpleString())).dataType
+    return StructType(list(fields.values()))
+
+
+def with_other_columns(declared: StructType, found: StructType, usual: StructType) -> StructType:
+    """The declared columns and then any others that were `found`, which have their `usual` type if they have one."""
+    known = {field.name.lower(): field for field in (*usual, *declared)}
+    return widened(declared, record(known.get(field.name.lower(), field) for field in found))
+
+
 DETECTIONS = record(
     detection_id=STRING,
     station_id=LONG,

@@ -11,7 +11,8 @@ class Location:
     """A file or folder, addressed like a path given to Spark's readers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -33,8 +34,13 @@ class Location:
 
     def names(self) -> list[str]:
         """The names in the folder, sorted; none if it is missing."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # Joined in the JVM, since a call for each entry would take longer than the listing.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        joined = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        parent = joined and paths[0].getParent().toString().rstrip("/")
+        return sorted(f",{joined}".split(f",{parent}/")[1:])
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

@@ -1,23 +1,24 @@
 """The input folder: one `NAME.parquet`, a file or a folder of files, per table.
 
-If the folder is also the output of syncs, a table that they keep there takes the place of its `NAME.parquet`.
+If the folder is also the output of syncs, a table that they keep there takes the place of its `NAME.parquet`. A synced
+series lists the landed files that it has absorbed, and readers add the rows of all others. So a file counts once from
+the moment it lands, before the next sync and after it.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from songpost import schemas
+from songpost.operators.relational import trailing_window, window_start
 from songpost.session import configure, size_shuffles
 from songpost.sources.files import Location
+from songpost.sources.landed import ABSORBED, LandedFiles, no_rows
+from songpost.sources.stored import StoredTable
 from songpost.sources.versions import VersionedFolder
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return spark.range(1).selectExpr(*columns).limit(0)
-
-
 class Inputs:
     """Reads the tables of one folder with their declared schemas: `inputs["detections"]`.
 
@@ -32,7 +33,12 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A missing table has no rows, and a column that older files lack is null."""
-        return self._stand_ins[name] if name in self._stand_ins else self.read(name, self._paths(name))
+        return self._rows(name)
+
+    def recent(self, name: str, as_of: datetime, days: int | None) -> DataFrame:
+        """The `trailing_window` of a series. Of a synced one, no file of an earlier day is listed or opened."""
+        start = None if days is None else window_start(as_of, days)
+        return trailing_window(self._rows(name, start), as_of, days, schemas.TIME_COLUMNS[name])
 
     def read(self, name: str, paths: list[str]) -> DataFrame:
         """Some of a table's files or folders."""
@@ -42,36 +48,34 @@ class Inputs:
             raise FileNotFoundError(f"no input folder at {self.folder}")
         return no_rows(self.spark, schemas.TABLES[name])
 
-    def with_all_columns(self, name: str) -> DataFrame:
-        """The table with the columns that its schema declares, followed by any others that its files have."""
-        declared, paths = self[name], self._paths(name)
-        if not declared.inputFiles():
-            return declared
-        found = self.spark.read.option("mergeSchema", True).parquet(*paths).schema
-        others = StructType([field for field in found if field.name.lower() not in declared.columns])
-        return self.spark.read.schema(schemas.record(declared.schema, others)).parquet(*paths)
+    def with_all_columns(self, name: str, landed: LandedFiles, declared: StructType) -> DataFrame:
+        """The table as of these `landed` files, with the `declared` columns and then any others that its files have."""
+        table = self._synced_table(name, declared)
+        version = table.folder.current()
+        pending = landed.pending(table.folder, version)
+        rows = pending.read(schemas.with_other_columns(declared, pending.schema, schemas.TABLES[name]))
+        return table.read(version).unionByName(rows, allowMissingColumns=True) if version.number else rows
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def landed_paths(self, name: str) -> list[str]:
-        return [self.path(name)] if Location(self.spark, self.path(name)).exists() else []
-
-    def landed_files(self, name: str) -> DataFrame:
-        """The `path`, `length` and `modificationTime` of each file of `NAME.parquet`."""
-        return self.spark.read.format("binaryFile").load(self.landed_paths(name)).drop("content")
+    def landed(self, name: str) -> LandedFiles:
+        return LandedFiles(self.spark, self.path(name))
 
     def synced(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.folder}/{name}")
 
-    def require_declared_columns(self, name: str) -> None:
-        """Refuse a `NAME.parquet` whose files have other columns than the table's schema declares."""
-        if not Location(self.spark, self.path(name)).size():
-            return
-        found = self.spark.read.option("mergeSchema", True).parquet(self.path(name)).columns
-        differing = set(found) ^ set(schemas.TABLES[name].names)
-        if differing:
-            raise ValueError(f"{self.path(name)} has missing or unknown columns: {', '.join(sorted(differing))}")
-
-    def _paths(self, name: str) -> list[str]:
-        return self.synced(name).current_paths() or self.landed_paths(name)
+    def _rows(self, name: str, start: datetime | None = None) -> DataFrame:
+        if name in self._stand_ins:
+            return self._stand_ins[name]
+        schema, version = schemas.TABLES[name], self.synced(name).current()
+        if not version.number:
+            return self.read(name, [self.path(name)] if Location(self.spark, self.path(name)).exists() else [])
+        table = self._synced_table(name, schema)
+        rows = (table.read_since(start, version) if start else table.read(version)).select(schema.names)
+        if ABSORBED in version.logs and (pending := self.landed(name).pending(table.folder, version)).names:
+            return rows.unionByName(pending.read(schema))
+        return rows
+
+    def _synced_table(self, name: str, schema: StructType) -> StoredTable:
+        return StoredTable(self.spark, self.synced(name).path, schema, schemas.TIME_COLUMNS.get(name))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from songpost.schemas import INT, RAW_PAGES, STRING, record
 from songpost.sources.files import Location
-from songpost.sources.inputs import no_rows
+from songpost.sources.landed import no_rows
 from songpost.sources.responses import check_pages
 from songpost.sources.versions import VersionedFolder, publish, published_path
 

@@ -166,10 +166,14 @@ def parse_stored_pages(raw_pages: DataFrame, kind: str) -> DataFrame:
     return _with_payload(unique.withColumn("copies", F.lit(1)).unionByName(distinct_pages(repeated)), kind)
 
 
+def good_pages(raw_pages: DataFrame, kind: str) -> DataFrame:
+    """The good pages of one kind with their `payload`, as often as they have landed. They are not shuffled."""
+    return _with_payload(of_kind(raw_pages, kind), kind).where("page_status = 'ok'")
+
+
 def newest_pages(raw_pages: DataFrame, kind: str, where: str = "true") -> DataFrame:
     """Each station's newest good page of one kind, with its `payload`, among those for which `where` holds."""
-    good = _with_payload(of_kind(raw_pages, kind), kind).where("page_status = 'ok'").where(where)
-    return keep_last(good, ["station_id"], PAGE_ORDER)
+    return keep_last(good_pages(raw_pages, kind).where(where), ["station_id"], PAGE_ORDER)
 
 
 def parse_paging(raw_pages: DataFrame) -> DataFrame:

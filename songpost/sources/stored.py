@@ -1,9 +1,8 @@
 """Parquet tables that jobs keep up to date, partition by partition."""
 
-import json
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from songpost.functions.times import in_utc, utc_date
-from songpost.schemas import TIMESTAMP
+from songpost.schemas import TIMESTAMP, widened
 from songpost.session import configure, run_together
-from songpost.sources.inputs import no_rows
+from songpost.sources.landed import no_rows
 from songpost.sources.versions import Parts, Version, VersionedFolder
 
 DAY_COLUMN = "stored_day"
@@ -21,6 +20,9 @@ DAY_COLUMN = "stored_day"
 # A partition or log that has been added to this often is rewritten in one piece by the next update.
 MAX_WRITES_PER_PARTITION = 16
 
+# Files are sorted by station and time, so a filter on one station skips the row groups of the others.
+ROWS_PER_GROUP = 100_000
+
 # A small shuffle can still feed hundreds of day files, which one task would write one after another.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
@@ -30,10 +32,22 @@ Logs = Mapping[str, DataFrame] | None
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table at `path`, for a reader that does not know its schema."""
-    paths = VersionedFolder(spark, path).current_paths()
-    if not paths:
+    folder = VersionedFolder(spark, path)
+    version = folder.current()
+    if not version.parts:
         raise FileNotFoundError(f"no rows are stored at {path}")
-    return spark.read.parquet(*paths)
+    reader = spark.read.schema(version.schema()) if version.schema() else spark.read
+    return reader.parquet(*folder.paths(version, version.parts))
+
+
+def day_part(day: date) -> str:
+    return f"{DAY_COLUMN}={day}"
+
+
+def on_days(day: Column, parts: Collection[str]) -> Column:
+    """Whether a date is that of one of these partitions. They are sent as one text, however many they are."""
+    days = F.split(F.lit(",".join(part.partition("=")[2] for part in parts)), ",").cast("array<date>")
+    return F.array_contains(days, day)
 
 
 class StoredTable:
@@ -41,6 +55,9 @@ class StoredTable:
 
     A write may name its `load`, such as a stream's batch, and add rows to named `logs`, such as the pages
     that it took. Both are committed with the rows, so a restarted job can ask what is in the table already.
+
+    Each version records its columns: those of the version before, followed by any that `schema` or the write adds.
+    So a table widens without a rewrite, never loses a column, and is null wherever a file lacks one.
     """
 
     def __init__(
@@ -66,28 +83,28 @@ class StoredTable:
 
     def log(self, name: str) -> DataFrame | None:
         """All rows that writes have added to this log since the table was last replaced, if any has."""
-        paths = [self.folder.side_path(write, name) for write in self.folder.current().logs.get(name, [])]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self.folder.log(self.folder.current(), name)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """All rows of a version, by default the current one. A table that was never written has none."""
         version = version or self.folder.current()
         return self._scan(version, version.parts)
 
-    def read_parts(self, parts: Collection[str]) -> DataFrame:
+    def read_parts(self, parts: Collection[str], version: Version | None = None) -> DataFrame:
         """The rows of these partitions, and of any that were cut another way and so may hold the same rows."""
-        version = self.folder.current()
+        version = version or self.folder.current()
         return self._scan(version, (part for part in version.parts if part in parts or not self.fits(part)))
 
-    def read_since(self, start: datetime) -> DataFrame:
+    def read_since(self, start: datetime, version: Version | None = None) -> DataFrame:
         """The rows from `start` on. Earlier partitions are not even listed."""
-        start = in_utc(start)
-        days = {part for part in self.folder.current().parts if part >= f"{DAY_COLUMN}={start.date()}"}
-        return self.read_parts(days).where(F.col(self.time_column) >= start)
+        version, start = version or self.folder.current(), in_utc(start)
+        days = {part for part in version.parts if part >= day_part(start.date())}
+        return self.read_parts(days, version).where(F.col(self.time_column) >= start)
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong to: one value per day or bucket, however many rows there are."""
-        return {f"{self._part_column}={value}" for (value,) in rows.select(self._part_value()).distinct().collect()}
+        values = rows.select(self._part_value().alias("value")).distinct().selectExpr("string(value)")
+        return {f"{self._part_column}={value}" for (value,) in values.collect()}
 
     def fits(self, part: str) -> bool:
         """Whether a stored partition was cut the way that this table cuts them."""
@@ -96,83 +113,96 @@ class StoredTable:
     def replace(
         self, rows: DataFrame, load: str | None = None, logs: Logs = None, schema: StructType | None = None
     ) -> None:
-        """Make `rows` the whole table, which from now on has the wider `schema` if one is given.
+        """Make `rows` the whole table, with the declared columns and those of `schema`.
 
         No rows leave the table as it is.
         """
-        base = replace(self.folder.current(), logs={}, notes={"schema": schema and schema.json()})
-        write_id = self.folder.begin_write(base)
-        parts, log_pieces = self._write_with_logs(rows, logs, base, write_id)
+        base = replace(self.folder.current(), logs={}, notes={})
+        write_id, schema = self.folder.begin_write(base), self._schema_of(base, schema)
+        parts, log_pieces = self._write_with_logs(rows, schema, logs, base, write_id)
         if parts:
-            self._commit(base, parts, log_pieces, load)
+            self.folder.commit(base, parts, log_pieces, load=load, schema=schema.json())
+
+    def clear(self) -> None:
+        """Start again from a version without rows or logs."""
+        self.folder.commit(self.folder.current(), {})
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add `rows` beside the stored files."""
-        self.rewrite((), lambda stored: stored.unionByName(rows), load)
+        self.rewrite((), lambda stored: stored.unionByName(rows, allowMissingColumns=True), load)
 
     def update(self, touched: DataFrame, merge: Merge, load: str | None = None) -> None:
         """`rewrite` the partitions that the rows of `touched` belong to."""
         self.rewrite(self.parts_of(touched), merge, load)
 
-    def rewrite(self, touched: Collection[str], merge: Merge, load: str | None = None, logs: Logs = None) -> None:
-        """Rewrite only these partitions.
+    def rewrite_all(self, merge: Merge, logs: Logs = None) -> None:
+        """`rewrite` every partition. Unlike `replace`, this keeps the logs, and commits even if no row is left."""
+        self.rewrite(self.folder.current().parts, merge, logs=logs)
+
+    def rewrite(
+        self,
+        touched: Collection[str],
+        merge: Merge,
+        load: str | None = None,
+        logs: Logs = None,
+        schema: StructType | None = None,
+    ) -> None:
+        """Rewrite only these partitions, and widen the table by the new columns of `schema`.
 
         `merge` gets their stored rows, and its result takes their place; rows of it that belong to other
         partitions are added to those. It must pass on rows that do not concern it, since partitions in many
         pieces, or cut another way, are rewritten along the way.
         """
         base = self.folder.current()
-        write_id = self.folder.begin_write(base)
+        write_id, schema = self.folder.begin_write(base), self._schema_of(base, schema)
         parts = {
             part: writes
             for part, writes in base.parts.items()
             if part not in touched and self.fits(part) and len(writes) < MAX_WRITES_PER_PARTITION
         }
         rows = merge(self._scan(base, base.parts.keys() - parts.keys()))
-        written, log_pieces = self._write_with_logs(rows, logs, base, write_id)
+        written, log_pieces = self._write_with_logs(rows, schema, logs, base, write_id)
         for part in written:
             parts[part] = [*parts.get(part, []), write_id]
-        self._commit(base, parts, log_pieces, load)
+        self.folder.commit(base, parts, log_pieces, load=load, schema=schema.json())
 
     def _part_value(self) -> Column:
         if self.time_column is None:
             return F.pmod(F.xxhash64("station_id"), self._buckets) if self._buckets > 1 else F.lit(0)
         time = F.col(self.time_column)
-        return (utc_date(time) if self.schema[self.time_column].dataType == TIMESTAMP else time).cast("string")
+        return utc_date(time) if self.schema[self.time_column].dataType == TIMESTAMP else time
 
-    def _schema_of(self, version: Version) -> StructType:
-        wider = version.notes.get("schema")
-        return StructType.fromJson(json.loads(wider)) if wider else self.schema
+    def _schema_of(self, version: Version, more: StructType | None = None) -> StructType:
+        return widened(version.schema(), self.schema, more or StructType())
 
     def _scan(self, version: Version, parts: Iterable[str]) -> DataFrame:
         paths, schema = self.folder.paths(version, parts), self._schema_of(version)
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def _write(self, rows: DataFrame, base: Version, write_id: str) -> Parts:
-        columns = (f"`{name}`" for name in self._schema_of(base).names)
-        rows = rows.select(*columns, self._part_value().alias(self._part_column))
+    def _write(self, rows: DataFrame, schema: StructType, write_id: str) -> Parts:
+        rows = rows.to(schema).withColumn(self._part_column, self._part_value())
         if self.time_column or self._buckets > 1:
             # Tasks get whole partitions. Rebalancing splits a busy one over many.
-            rows = rows.hint("rebalance", self._part_column)
+            order = (name for name in ("station_id", self.time_column) if name in schema.names)
+            rows = rows.hint("rebalance", self._part_column).sortWithinPartitions(self._part_column, *order)
+        writer = rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP).partitionBy(self._part_column)
         # The folder is new, but the write's logs may have got there first.
-        rows.write.partitionBy(self._part_column).parquet(f"{self.folder.path}/{write_id}", mode="append")
+        writer.parquet(f"{self.folder.path}/{write_id}", mode="append")
         return self.folder.written_parts(write_id)
 
-    def _write_with_logs(self, rows: DataFrame, logs: Logs, base: Version, write_id: str) -> tuple[Parts, Parts]:
-        """Write both at the same time, and return the partitions written and all pieces of the logs."""
+    def _write_with_logs(
+        self, rows: DataFrame, schema: StructType, logs: Logs, base: Version, write_id: str
+    ) -> tuple[Parts, Parts]:
+        """Write all at the same time, and return the partitions written and all pieces of the logs."""
         if not logs:
-            return self._write(rows, base, write_id), base.logs
-        steps = partial(self._write, rows, base, write_id), partial(self._write_logs, logs, base, write_id)
-        return tuple(run_together(self.spark, *steps))
-
-    def _write_logs(self, logs: Mapping[str, DataFrame], base: Version, write_id: str) -> Parts:
-        pieces = dict(base.logs)
-        for name, entries in logs.items():
-            if len(pieces.setdefault(name, [])) >= MAX_WRITES_PER_PARTITION:
-                entries, pieces[name] = entries.unionByName(self.log(name)), []
-            entries.write.parquet(self.folder.side_path(write_id, name))
-            pieces[name] = [*pieces[name], write_id]
-        return pieces
-
-    def _commit(self, base: Version, parts: Parts, log_pieces: Parts, load: str | None) -> None:
-        self.folder.commit(base, parts, log_pieces, load=load, schema=base.notes.get("schema"))
+            return self._write(rows, schema, write_id), base.logs
+        log_writes = (partial(self._write_log, name, entries, base, write_id) for name, entries in logs.items())
+        parts, *pieces = run_together(self.spark, partial(self._write, rows, schema, write_id), *log_writes)
+        return parts, base.logs | dict(zip(logs, pieces))
+
+    def _write_log(self, name: str, entries: DataFrame, base: Version, write_id: str) -> list[str]:
+        pieces = base.logs.get(name, [])
+        if len(pieces) >= MAX_WRITES_PER_PARTITION:
+            entries, pieces = entries.unionByName(self.log(name)), []
+        entries.write.parquet(self.folder.side_path(write_id, name))
+        return [*pieces, write_id]

@@ -22,6 +22,7 @@ from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from songpost.session import run_together
 from songpost.sources.files import Location
@@ -40,6 +41,14 @@ class Version:
     notes: dict[str, str | None] = field(default_factory=dict)
     logs: Parts = field(default_factory=dict)
 
+    def writes(self) -> set[str]:
+        return {write for writes in self.parts.values() for write in writes}
+
+    def schema(self) -> StructType:
+        """The columns of a table's version; none if it does not record them."""
+        recorded = self.notes.get("schema")
+        return StructType.fromJson(json.loads(recorded)) if recorded else StructType()
+
 
 @dataclass
 class _OwnOutput:
@@ -107,6 +116,17 @@ class VersionedFolder:
         """Where a write keeps a table that is about its rows instead of among them."""
         return f"{self.path}/{write_id}/_side/{name}"
 
+    def log(self, version: Version, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """All rows that the writes up to this version have added to a log, if any has."""
+        paths = [self.side_path(write, name) for write in version.logs.get(name, [])]
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths) if paths else None
+
+    def needed_paths(self, version: Version) -> set[str]:
+        """The folders of a version's rows and logs."""
+        logs = (self.side_path(write, name) for name, writes in version.logs.items() for write in writes)
+        return {*self.paths(version, version.parts), *logs}
+
     def current_paths(self) -> list[str]:
         version = self.current()
         return self.paths(version, version.parts)
@@ -117,6 +137,12 @@ class VersionedFolder:
         filled = (write for write in writes if self.written_parts(write) or self.location(f"{write}/_side").exists())
         return [f"{self.path}/{name}" for write in filled for name in self._unused(write, kept)]
 
+    def leftovers(self, keep_versions: int = 2) -> list[str]:
+        """All that only older versions need: the `superseded` folders, and the files that record those versions."""
+        kept = self.newest(keep_versions)
+        older = range(self._oldest(), kept[0].number) if kept else ()
+        return [*self.superseded(keep_versions), *(f"{self.path}/{_file_name(number)}" for number in older)]
+
     def expire(self, keep_versions: int) -> None:
         """Remove what this process has written here and the latest versions do not use.
 
@@ -166,7 +192,11 @@ class VersionedFolder:
         return _OWN_OUTPUT.setdefault(self.location("").uri(), _OwnOutput())
 
     def _file(self, number: int) -> Location:
-        return self.location(f"_versions/{number:010d}.json")
+        return self.location(_file_name(number))
+
+
+def _file_name(number: int) -> str:
+    return f"_versions/{number:010d}.json"
 
 
 def new_write_id() -> str:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from songpost.sources.files import Location
 from songpost.sources.inputs import Inputs
-from songpost.sources.versions import new_write_id
+from songpost.sources.versions import Version, new_write_id
 
 
 class ChangeFeed:
     """A folder of rows with a `weight`: how many copies of the row the table has gained, or lost if it is negative.
 
-    With the rows of `NAME.parquet` at weight 1, they add up to the synced table of the same input folder.
+    With the rows of `NAME.parquet` at weight 1, they add up to the table that readers of the same input folder see.
+    Each version gives the same entry whenever it is fed, so it does not matter when a stream runs.
     """
 
     def __init__(self, inputs: Inputs, table: str, columns: Sequence[str], folder: str):
@@ -24,24 +25,35 @@ class ChangeFeed:
             self._entries.make_folder()
 
     def catch_up(self) -> None:
-        """Add the difference between the version last fed and the current one, from the pieces that they do not share.
-
-        It appears in one rename, under the version's number, so it is fed once wherever a run stops.
-        """
-        inputs, versions = self._inputs, self._inputs.synced(self._table)
-        fed, now = max(map(int, self._entries.names()), default=0), versions.current()
-        if now.number == fed:
+        """Add an entry for each version since the last one fed, passing over any that has expired."""
+        versions = self._inputs.synced(self._table)
+        fed, newest = max(map(int, self._entries.names()), default=0), versions.current().number
+        if newest == fed:
             return
         if fed and not versions.has(fed):
             raise FileNotFoundError(f"version {fed} of {versions.path} expired before this stream had moved past it")
         before = versions.version(fed)
-        old = set(versions.paths(before, before.parts) if fed else inputs.landed_paths(self._table))
-        new = set(versions.paths(now, now.parts))
+        for after in map(versions.version, filter(versions.has, range(fed + 1, newest + 1))):
+            added = versions.needed_paths(after) - versions.needed_paths(before)
+            if after.number == newest or all(Location(self._inputs.spark, path).exists() for path in added):
+                self._feed(before, after)
+                before = after
+
+    def _feed(self, before: Version, after: Version) -> None:
+        """The entry is made from the pieces that the versions do not share, less the files absorbed between them.
+
+        It appears in one rename, under the version's number, so it is fed once wherever a run stops.
+        """
+        inputs, versions = self._inputs, self._inputs.synced(self._table)
+        old, new = (set(versions.paths(version, version.parts)) for version in (before, after))
+        landed = inputs.landed(self._table)
+        absorbed = landed.pending(versions, before).without(landed.pending(versions, after).listing)
 
-        def weighted(paths: set[str], weight: int) -> DataFrame:
-            return inputs.read(self._table, sorted(paths)).select(*self._columns, F.lit(weight).alias("weight"))
+        def weighted(rows: DataFrame, weight: int) -> DataFrame:
+            return rows.select(*self._columns, F.lit(weight).alias("weight"))
 
-        both = weighted(new - old, 1).union(weighted(old - new, -1))
+        gained, lost = (inputs.read(self._table, sorted(paths)) for paths in (new - old, old - new))
+        both = weighted(gained, 1).union(weighted(lost.unionByName(absorbed.read(lost.schema)), -1))
         draft = f"{self._folder}/drafts/{new_write_id()}"
         both.groupBy(*self._columns).agg(F.sum("weight").alias("weight")).where("weight != 0").write.parquet(draft)
-        Location(inputs.spark, draft).move_to(Location(inputs.spark, f"{self.path}/{now.number:010d}"))
+        Location(inputs.spark, draft).move_to(Location(inputs.spark, f"{self.path}/{after.number:010d}"))

@@ -14,7 +14,7 @@ from songpost.functions.units import celsius_to_fahrenheit
 from songpost.operators import activity
 from songpost.operators.relational import union_evolving
 from songpost.session import cached
-from songpost.streaming.run import StreamRun, same_stream
+from songpost.streaming.run import StreamRun, is_new
 
 
 def _accumulate(
@@ -24,10 +24,7 @@ def _accumulate(
     table = run.table(name, combine(stream).schema, time_column=time_column)
 
     def add(batch: DataFrame, load: str) -> None:
-        last_load = table.last_load()
-        if last_load and not same_stream(last_load, load):
-            raise RuntimeError(f"{name} was built from another checkpoint, so its rows would be counted twice")
-        if last_load != load:
+        if is_new(load, table):
             with cached(combine(batch)) as changes:
                 table.update(changes, lambda stored: combine(stored.union(changes)), load)
 

@@ -59,7 +59,8 @@ class StreamRun:
         backlog = Location(self.spark, path).file_count()
         share = MAX_FILES_PER_BATCH if self._every else math.ceil(backlog / BACKLOG_BATCHES)
         files = self.spark.readStream.option("maxFilesPerTrigger", max(1, min(share, MAX_FILES_PER_BATCH)))
-        return files.schema(schema).parquet(path, recursiveFileLookup=nested)
+        # By default Spark would pass over a file that lands with a date of over a week ago.
+        return files.option("maxFileAge", "36500d").schema(schema).parquet(path, recursiveFileLookup=nested)
 
     def _split(self, table: str, rows: DataFrame) -> str:
         """A stream takes whole files, so copy the rows into several. A restart finds the same ones again."""
@@ -98,6 +99,9 @@ class StreamRun:
             query.stop()
 
 
-def same_stream(load: str, other: str) -> bool:
-    """Whether two loads are batches from the same checkpoint."""
-    return load.partition("_")[0] == other.partition("_")[0]
+def is_new(load: str, table: StoredTable) -> bool:
+    """Whether a table that must take each batch once still lacks this one."""
+    last_load = table.last_load()
+    if last_load and last_load.partition("_")[0] != load.partition("_")[0]:
+        raise RuntimeError(f"{table.folder.path} was built from another checkpoint, so it would get its rows twice")
+    return last_load != load

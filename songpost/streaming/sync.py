@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from songpost.functions.times import HOUR_SECONDS
 from songpost.jobs.series import DETECTIONS, READINGS, Series, SeriesStore
-from songpost.operators.relational import keep_last_unseen
 from songpost.schemas import DETECTION_KEY, RAW_PAGES
-from songpost.session import cached
-from songpost.sources.inputs import no_rows
-from songpost.sources.keyed import KeyedTable
-from songpost.streaming.run import StreamRun
+from songpost.sources.landed import no_rows
+from songpost.streaming.run import StreamRun, is_new
 
 
 def _stream_sync(run: StreamRun, series: Series) -> DataFrame:
@@ -20,6 +17,7 @@ def _stream_sync(run: StreamRun, series: Series) -> DataFrame:
     pages that come in the next batch.
     """
     store = SeriesStore(series, run.inputs, run.output_dir)
+    store.absorb()
     run.for_each_batch(run.read("raw_pages", *RAW_PAGES.names, where=f"kind = '{series.page_kind}'"), store.take)
     if not store.table.exists():
         store.merge(no_rows(run.spark, store.table.schema))
@@ -45,20 +43,34 @@ def stream_dedup(
 ) -> DataFrame:
     """Append each detection to a table once, leaving out rows stored more than `late_hours` after they were heard.
 
-    A correction can bring an id back at any time. The table's index of keys tells on which days to look for it.
+    A correction can bring an id back at any time, so Spark's state store remembers every id, with no watermark.
+    A batch looks up only its own ids there, and never searches the table.
     """
     run = StreamRun(spark, "dedup", input_dir, output_dir, every)
     stored_at = F.unix_micros("ingested_at")
     stream = run.follow("detections", *DETECTION_KEY, "detected_at", "species_id", "confidence", "ingested_at")
     on_time = stored_at - F.unix_micros("detected_at") <= late_hours * HOUR_SECONDS * 10**6
     stream = stream.where(on_time & (F.col("weight") > 0)).drop("weight")
-    table = KeyedTable(spark, f"{run.output_dir}/unique_detections", stream.schema, "ingested_at", DETECTION_KEY)
+    table = run.table("unique_detections", stream.schema, time_column="ingested_at")
 
-    def append_unseen(batch: DataFrame, load: str) -> None:
-        if table.last_load() != load:
-            with cached(batch):
-                seen = table.read_parts(table.parts_holding(batch))
-                table.append(keep_last_unseen(batch, seen, DETECTION_KEY, [-stored_at]), load)
+    def append(batch: DataFrame, load: str) -> None:
+        if is_new(load, table):
+            table.append(batch, load)
+        else:
+            # The state store saves a batch only when all its rows have been asked for.
+            batch.write.format("noop").mode("append").save()
 
-    run.for_each_batch(stream, append_unseen)
+    run.for_each_batch(_first_arrivals(stream), append, mode="update")
     return table.read()
+
+
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each detection in the one batch that first has it, as the row of that batch that was stored first.
+
+    `dropDuplicates` would send all copies of a row to one task, while an aggregate merges them where they are read.
+    Each batch has a time of its own, which is the same when it comes again, so a key is new while it has met only one.
+    """
+    keys = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*DETECTION_KEY)
+    first = F.min_by(F.struct(*stream.drop(*DETECTION_KEY).columns), "ingested_at").alias("first")
+    states = keys.agg(first, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return states.where("is_new").select(*DETECTION_KEY, "first.*")

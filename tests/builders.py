@@ -2,9 +2,10 @@
 
 import itertools
 import json
+import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -90,15 +91,27 @@ def land(folder: Path, name: str, rows: list[dict]) -> str:
 
 
 @contextmanager
-def unreadable(table: str, *days: str) -> Iterator[None]:
-    """Deliberately corrupt a stored table's files of these days for a while, so that reading one fails."""
-    contents = {file: file.read_bytes() for day in days for file in Path(table).glob(f"*/*={day}/*.parquet")}
-    assert len(contents) >= len(days)
+def blanked(files: list[Path]) -> Iterator[None]:
+    """Deliberately corrupt files for a while, so that reading one fails. Their lengths and dates stay."""
+
+    def overwrite(file: Path, content: bytes) -> None:
+        before = file.stat()
+        file.write_bytes(content)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    contents = {file: file.read_bytes() for file in files}
     for file, content in contents.items():
-        file.write_bytes(bytes(len(content)))
+        overwrite(file, bytes(len(content)))
     yield
     for file, content in contents.items():
-        file.write_bytes(content)
+        overwrite(file, content)
+
+
+def unreadable(table: str, *days: str) -> AbstractContextManager:
+    """Have a stored table's files of these days `blanked`."""
+    files = [file for day in days for file in Path(table).glob(f"*/*={day}/*.parquet")]
+    assert len(files) >= len(days)
+    return blanked(files)
 
 
 def records(rows: DataFrame) -> list[dict]:

@@ -17,8 +17,8 @@ from songpost.sources.responses import parse_pages, parse_stored_pages
 
 READ_ONLY = {name: query for name, query in commands().items() if query.__module__.startswith("songpost.plans.")}
 
-# These hand groups of bounded size to NumPy.
-USING_PYTHON = {"count_trend_fit", "occurrence_patches"}
+# These hand groups of bounded size to NumPy, or single pages to the JSON parser.
+USING_PYTHON = {"count_trend_fit", "occurrence_patches", "feed_field_audit"}
 
 
 def plan(rows: DataFrame) -> str:

@@ -41,11 +41,6 @@ def test_both_ways_of_matching_keys_agree(spark, odd_tables, monkeypatch, limit)
     expected = run_sql("FROM detections SEMI JOIN legacy_detections USING (station_id, detection_id)", odd_tables)
     assert assert_same(shared, expected) > 0
 
-    seen = inputs["legacy_detections"].distinct()
-    unseen = relational.keep_last_unseen(inputs["detections"], seen, DETECTION_KEY, ["ingested_at"])
-    sql = f"FROM ({LATEST_DETECTIONS}) ANTI JOIN legacy_detections USING (station_id, detection_id)"
-    assert assert_same(unseen.select(DETECTIONS.names), run_sql(sql, odd_tables)) > 0
-
 
 def test_ranks_run_on_across_slices(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

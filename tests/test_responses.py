@@ -3,11 +3,12 @@
 from songpost.jobs.landing import accept_pages, validate_responses
 from songpost.jobs.responses import decode_detections
 from songpost.jobs.sync import sync_detections
+from songpost.plans.upkeep import feed_field_audit
 from songpost.sources import decode
 from songpost.sources.quarantine import Quarantine
 from songpost.sources.responses import parse_pages
 from songpost.sources.versions import read_published
-from tests.builders import ago, frame, node, page, paged, response, values, write_inputs
+from tests.builders import ago, at, frame, node, page, paged, response, values, write_inputs
 
 GOOD = response("detections", {"nodes": [node("a", ago(hours=1))]})
 
@@ -110,3 +111,21 @@ def test_where_and_why_fetches_end(spark, tmp_path, out):
     ]
     written = read_published(spark, f"{out}/accepted", "pages")
     assert values(written, "fetch_id", "page_no") == [(1, 1), (1, 3), (3, 1), (4, 1), (4, 400), (5, 400)]
+
+
+def test_the_field_audit_counts_every_value_as_it_is_written(spark, tmp_path):
+    data = '{"a": 1, "a": {"b": [1e999, "2", null, [true]]}, "\\u0061.b": [], "A": {}}'
+    first = page("overview", body=f'{{"data": {data}}}', fetched_at=at("2025-05-01"))
+    second = page("overview", body=' {"data" : {"a": {"b": [7]}}} ', fetched_at=at("2025-05-02"))
+    failed = page("overview", body='{"data": {"c": 1}, "errors": null}')
+    audit = feed_field_audit(spark, write_inputs(tmp_path, raw_pages=[first, first, second, failed]))
+    assert values(audit.selectExpr("*", "day(last_seen_at) AS day"), *audit.columns[1:5], "day") == [
+        ("A", "object", 1, 1, 1),
+        ("a", "object", 2, 2, 2),
+        ("a.b", "array", 3, 2, 2),
+        ("a.b[]", "array", 1, 1, 1),
+        ("a.b[]", "null", 1, 1, 1),
+        ("a.b[]", "number", 2, 2, 2),
+        ("a.b[]", "string", 1, 1, 1),
+        ("a.b[][]", "boolean", 1, 1, 1),
+    ]

@@ -53,6 +53,20 @@ def test_versions_end_before_their_cutoffs_and_share_unchanged_days(spark, tmp_p
     assert [one.number for one in VersionedFolder(spark, f"{out}/history/sensor_readings").newest(9)] == [3, 4]
 
 
+def test_a_restart_publishes_all_that_it_may_not_remove(spark, tmp_path, out, monkeypatch):
+    rows = [detection(time=ago(days=days), detection_id="moving") for days in (5, 4, 3, 2)]
+    folder = write_inputs(tmp_path, detections=rows)
+    expire_table_versions(spark, folder, out, keep_versions=4)
+    assert read_published(spark, f"{out}/expiry", "leftovers").isEmpty()
+
+    monkeypatch.setattr(versions, "_OWN_OUTPUT", {})
+    expire_table_versions(spark, folder, out)
+    left = read_published(spark, f"{out}/expiry", "leftovers").where("table_name = 'detections' AND bytes > 0")
+    history = VersionedFolder(spark, f"{out}/history/detections")
+    expired = {"0000000001.json", "0000000002.json", *history.version(1).writes(), *history.version(2).writes()}
+    assert {Path(path).name for path in values(left, "path")} == expired
+
+
 def test_kept_versions_read_the_same_and_nothing_else_of_the_table_stays(spark, table, out):
     table.folder.expire(2)
     kept = table.folder.newest(9)

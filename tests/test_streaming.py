@@ -14,7 +14,7 @@ from songpost.defaults import AS_OF
 from songpost.jobs.sync import sync_detections, sync_environment
 from songpost.sources.stored import read_stored
 from songpost.sources.versions import VersionedFolder
-from songpost.streaming import rollups, rollups_sql, species, species_sql, sync, sync_sql
+from songpost.streaming import progress, progress_sql, rollups, rollups_sql, species, species_sql, sync, sync_sql
 from tests.builders import ago, detection, land, node, paged, reading, records, unreadable, values, write_inputs
 from tests.compare import assert_same, run_sql
 
@@ -37,6 +37,7 @@ STREAMS = [
     ),
     (species.stream_top_species, species_sql.STREAM_TOP_SPECIES, "leaderboard", ["detections"]),
     (species.stream_first_sightings, species_sql.STREAM_FIRST_SIGHTINGS, "first_sightings", ["detections"]),
+    (progress.stream_window_closure, progress_sql.STREAM_WINDOW_CLOSURE, "windows", ["detections", "sensor_readings"]),
 ]
 
 
@@ -187,6 +188,25 @@ def test_ids_are_remembered_across_a_restart_without_reading_other_days(spark, t
 
     lagging = detection("lagging", ago(days=300), station_id=2)
     land(tmp_path, "detections", [detection("correction", ago(days=-1), detection_id="a"), lagging])
-    with unreadable(f"{out}/unique_detections", "2025-04-10"):
+    with unreadable(f"{out}/unique_detections", "2025-04-10", "2025-05-10"):
         passed = sync.stream_dedup(spark, folder, out)
     assert values(passed, "species_id") == ["first", "lagging", "old"]
+
+
+def test_a_late_batch_closes_earlier_windows_sooner_and_only_those_of_its_station(spark, tmp_path, out):
+    def arrival(heard_days: int, stored_days: int, station_id: int = 1) -> dict:
+        return detection(time=ago(days=heard_days), ingested_at=ago(days=stored_days), station_id=station_id)
+
+    def windows(*rows: dict) -> list:
+        table = progress.stream_window_closure(spark, land(tmp_path, "detections", list(rows)), out)
+        return [row[2:] for row in values(table, "station_id", "window_start", "row_count", "closed_at", "late_rows")]
+
+    settled, lagging = (1, ago(days=60), 0), (1, None, 0)
+    first = arrival(90, 90), arrival(60, 60), arrival(60, 5), arrival(60, 1), arrival(1, 1), arrival(200, 0, 2)
+    assert windows(*first) == [settled, (3, ago(days=1), 0), (1, None, 0), lagging]
+    files = set(read_stored(spark, f"{out}/windows").inputFiles())
+
+    assert windows(arrival(30, 30)) == [settled, (3, ago(days=30), 2), (1, ago(days=1), 0), (1, None, 0), lagging]
+    assert len(files - set(read_stored(spark, f"{out}/windows").inputFiles())) == 1
+    reached = values(read_stored(spark, f"{out}/station_progress"), "station_id", "latest_at")
+    assert reached == [(1, ago(days=1)), (2, ago(days=200))]

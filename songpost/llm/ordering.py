@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songpost.llm.tables import broadcast_if_small, pack
-from songpost.operators import relational
+from songpost.operators.relational import spread
 from songpost.session import checkpoint
 
+_COPIES_PER_RUN = 1_000
 _SAMPLES_PER_RANGE = 100
 _MAX_SAMPLES = 4_000_000
 
@@ -17,15 +18,20 @@ _MAX_SAMPLES = 4_000_000
 def pack_with_draw(docs: DataFrame, identity: Sequence[str], seed: int, **columns: Column) -> DataFrame:
     """`pack` the rows with a `draw`, a hash of the columns of `identity` that puts them in a random order.
 
-    The repeats of a row would have one draw, and so go to one task. Therefore rows with a very common value in the
-    first of the columns are numbered too, and saved with their draws, since a second numbering might differ.
+    The repeats of a row would have one draw, and so go to one task. Therefore rows that share a value of the first of
+    the columns are counted and made again, each copy with its number in its draw. No draw depends on the table's layout.
     """
     rows = pack(docs, draw=F.xxhash64(F.lit(seed), *identity), owner=F.xxhash64(identity[0]), **columns)
-    common = checkpoint(rows.groupBy("owner").count().where(F.col("count") > relational.HOT_GROUP_ROWS))
-    if not common.count():
+    shared = checkpoint(rows.groupBy("owner").count().where("count > 1").drop("count"))
+    if not shared.count():
         return rows
-    rare, repeats = (rows.join(broadcast_if_small(common), "owner", how) for how in ("left_anti", "left_semi"))
-    return rare.union(checkpoint(repeats.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))))
+    owners = broadcast_if_small(shared)
+    alone, others = (rows.join(owners, "owner", how).select(rows.columns) for how in ("left_anti", "left_semi"))
+    firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_RUN)))
+    runs = spread(others.groupBy(rows.columns).count().withColumn("first", firsts), ["draw", "first"])
+    copies = runs.selectExpr("*", f"explode(sequence(first, least(first + {_COPIES_PER_RUN}, count) - 1)) AS copy")
+    numbered = copies.withColumn("draw", F.xxhash64("draw", F.to_json("row", {"timeZone": "UTC"}), "copy"))
+    return alone.union(checkpoint(numbered.select(rows.columns)))
 
 
 def long_array(values: Iterable[int]) -> Column:

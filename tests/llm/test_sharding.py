@@ -66,8 +66,7 @@ def test_weights_are_balanced_and_a_crowded_cell_is_spread_over_the_tasks(spark,
     assert values(assign(), "id", "shard", "slot") == before
 
 
-def test_the_repeats_of_one_row_are_spread_over_the_tasks(spark, monkeypatch):
-    monkeypatch.setattr("songpost.operators.relational.HOT_GROUP_ROWS", 100)
+def test_the_repeats_of_one_row_are_spread_over_the_tasks(spark):
     rows = spark.range(6000).selectExpr("IF(id % 2 = 0, NULL, id) AS id")
     sharded = sharding.assign_shards(rows, ["id"], 6, identity=["id"])
     assert assert_runs_of_the_curve(sharded, 6) == [1000] * 6
@@ -94,3 +93,9 @@ def test_key_ranges_rise_with_the_key_and_have_a_partition_each(spark):
     numbers = [number for _, number in values(dealt.dropna(), "key", "range_no")]
     assert numbers == sorted(numbers) and max(np.bincount(numbers)) < 1400
     assert dealt.where("partition != range_no OR key IS NULL AND range_no > 0").isEmpty()
+
+
+def test_many_rows_without_an_id_are_sharded_alike_in_any_layout(spark):
+    docs = spark.range(60_000).selectExpr("CAST(NULL AS long) AS doc_id", "string(id % 700) AS text", "id % 3 AS kind")
+    one, other = (sharding.assign_shards(rows, ["kind"], 7) for rows in (docs, docs.repartition(3)))
+    assert values(one, "shard", "slot", "text") == values(other, "shard", "slot", "text")

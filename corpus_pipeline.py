@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from songpost.llm import decontamination, mixing, near_duplicates, quality
 from songpost.llm.queries import CURRICULUM, MAX_EPOCHS, MIX_VOLUME, write_and_list_tokens
 from songpost.llm.tables import files_digest, read_table
-from songpost.session import output_folder
+from songpost.session import checkpoint, output_folder
 from songpost.sources.versions import VersionedFolder, publish, published_path
 
 INPUT_TABLES = ("documents", "labels", "benchmark")
@@ -40,8 +40,11 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write token files in the order in which the documents are stored, and list each one's place and checksum."""
-    return write_and_list_tokens(docs, output_dir, order=_stored_order(docs))
+    """Write token files in the order in which the documents come, and list each one's place and checksum."""
+    if (order := _stored_order(docs)) is None:
+        # Saved first, so that every pass over them finds the same order.
+        docs, order = checkpoint(docs.select("doc_id", "text")), F.monotonically_increasing_id()
+    return write_and_list_tokens(docs, output_dir, order=order)
 
 
 STAGES = [

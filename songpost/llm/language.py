@@ -17,19 +17,18 @@ from songpost.llm.batches import text_function
 from songpost.llm.tables import configure_session, pack, unpack
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 
-# Groups of related languages by their ISO 639-1 codes. Any other label is a family by itself.
+# Groups of related languages by their ISO 639-1 and 639-3 codes. Any other language is a family by itself.
 FAMILIES = {
-    "baltic": ("lt", "lv"),
-    "celtic": ("br", "cy", "ga", "gd"),
-    "finnic": ("et", "fi"),
-    "germanic": ("af", "da", "de", "en", "fo", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv"),
-    "indo-aryan": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
-    "malayo-polynesian": ("id", "jv", "ms", "su", "tl"),
-    "romance": ("ca", "es", "fr", "gl", "it", "oc", "pt", "ro"),
-    "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
-    "turkic": ("az", "kk", "ky", "tk", "tr", "tt", "uz"),
+    "baltic": "lt lit lv lav lvs".split(),
+    "celtic": "br bre cy cym ga gle gd gla".split(),
+    "finnic": "et est ekk fi fin".split(),
+    "germanic": "af afr da dan de deu en eng fo fao fy fry is isl lb ltz nb nob nl nld nn nno no nor sv swe".split(),
+    "indo-aryan": "bn ben gu guj hi hin mr mar ne nep npi pa pan ur urd".split(),
+    "malayo-polynesian": "id ind jv jav ms msa zsm su sun tl tgl".split(),
+    "romance": "ca cat es spa fr fra gl glg it ita oc oci pt por ro ron".split(),
+    "slavic": "be bel bg bul bs bos cs ces hr hrv mk mkd pl pol ru rus sk slk sl slv sr srp uk ukr".split(),
+    "turkic": "az aze azj kk kaz ky kir tk tuk tr tur tt tat uz uzb uzn".split(),
 }
 
 _FEATURE_BITS = 14
@@ -78,18 +77,26 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, *, sample_size: int = 4000, cost: float = 1.0, families: Mapping[str, Sequence[str]] = FAMILIES
+    labelled: DataFrame,
+    *,
+    sample_size: int = 4000,
+    cost: float = 1.0,
+    families: Mapping[str, Sequence[str]] = FAMILIES,
+    max_languages: int = 500,
 ) -> LanguageModel:
     """Fit the machines on at most `sample_size` distinct texts, shared evenly among the values of `lang`.
 
     Rows with a null `lang` or without a letter teach nothing. A higher `cost` fits the sample more closely.
+    A label such as `pt-BR` or `dan_Latn` is in the family of its first part. More than `max_languages` labels are
+    refused, since each machine takes 64 kB in every task; raise it together with `sample_size`.
     """
     configure_session(labelled)
-    examples = _sample_features(labelled.select("lang", "text").dropna(), sample_size)
+    examples = _sample_features(labelled.select("lang", "text").dropna(), sample_size, max_languages)
     family_of = {language: name for name, languages in families.items() for language in languages}
     members: dict[str, list[str]] = {}
     for language in sorted(examples):
-        members.setdefault(family_of.get(language, language), []).append(language)
+        code = language.lower().replace("_", "-").partition("-")[0]
+        members.setdefault(family_of.get(language) or family_of.get(code, code), []).append(language)
 
     def machines(sides: list[tuple[Sequence[str], Sequence[str]]]) -> np.ndarray:
         weights = np.zeros((2**_FEATURE_BITS, len(sides)), np.float32)
@@ -109,6 +116,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score`, a confidence from 0 to 1. Only `text` is looked at, and nothing is shuffled.
 
     A null text, one without a letter, and any text under a model that learned nothing are `und` with score 0.
+    Texts of any length count whole. Of tied families or languages, that with the first label wins.
     """
     configure_session(docs)
     predict = text_function(lambda texts: [model.predict(text) for text in texts], "lang_pred string, score double")
@@ -152,12 +160,12 @@ def _features(text: bytes) -> Features:
     return cells.astype(np.int16), np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
-def _sample_features(labelled: DataFrame, sample_size: int) -> dict[str, list[Features]]:
+def _sample_features(labelled: DataFrame, sample_size: int, max_languages: int) -> dict[str, list[Features]]:
     """Texts are drawn by their hash, so the sample depends neither on the table's layout nor on copies in it."""
     labelled = labelled.where(_has_letter("text"))
-    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect())
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(max_languages + 1).collect())
+    if len(counts) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values")
     if not counts:
         return {}
     texts_of = F.create_map(*(F.lit(value) for entry in counts.items() for value in entry))

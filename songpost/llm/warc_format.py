@@ -120,7 +120,9 @@ def _read_head(stream: BinaryIO, limit: int) -> bytearray:
     while line := stream.readline(limit - len(head)):
         head += line
         if line in (b"\r\n", b"\n"):
-            break
+            return head
+    if len(head) == _MAX_HEAD_BYTES:
+        raise ValueError(f"a malformed header does not end within {_MAX_HEAD_BYTES} bytes")
     return head
 
 

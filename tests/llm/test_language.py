@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pytest
 
 from songpost.llm import language, queries
 from tests.builders import records, values
@@ -83,3 +84,12 @@ def test_a_machine_minimises_the_squared_hinge_loss():
         return w @ w / 2 + (np.maximum(0, 1 - np.repeat([1, -1], 30) * (points @ w)) ** 2).sum()
 
     assert all(loss(weights) < loss(weights + change) for change in chance.normal(scale=0.1, size=(200, 5)))
+
+
+def test_longer_tags_have_families_too_and_the_number_of_labels_is_a_parameter(spark):
+    tags = {"dan_Latn": "da", "sv-SE": "sv", "rus_Cyrl": "ru"}
+    docs = table(spark, [document(0, prose(tag, 30, ALPHABETS[code]), lang=tag) for tag, code in tags.items()])
+    model = language.train_language_model(docs, max_languages=3)
+    assert [family.languages for family in model.families] == [["dan_Latn", "sv-SE"], ["rus_Cyrl"]]
+    with pytest.raises(ValueError, match="more than 2"):
+        language.train_language_model(docs, max_languages=2)

@@ -46,6 +46,12 @@ def test_every_stage_takes_effect_and_the_tokens_follow_the_curriculum(spark, tm
     assert [doc_id for _, doc_id in values(tokens, "start", "doc_id")] == mixed
 
 
+def test_directly_chained_stages_keep_the_curriculum(spark, tmp_path):
+    mixed = corpus_pipeline.mix_by_curriculum(spark, table(spark, ROWS), str(tmp_path))
+    tokens = corpus_pipeline.encode_tokens(spark, mixed, str(tmp_path))
+    assert [doc_id for _, doc_id in values(tokens, "start", "doc_id")] == mixed.toArrow()["doc_id"].to_pylist()
+
+
 def test_a_stopped_run_goes_on_where_it_was_and_changed_inputs_start_it_over(spark, tmp_path, out, break_commit):
     def times_done() -> list[int]:
         return [VersionedFolder(spark, f"{out}/{name}").current().number for name, _ in corpus_pipeline.STAGES]

@@ -20,6 +20,7 @@ WORD_ENDS, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 RUNS = st.lists(st.tuples(st.integers(0, 64), st.integers(1, 700)), max_size=8)
 PIECES = ["a", "The", "I", "J", "'s", "'LL", "'", ".", ",", "!", "7", " ", "  ", "\n", "\r", "\t", "\x1c", "\x00"]
 PIECES += ["é", "É", "\u0301", "\u030c", "\u0307", "\xa0", "\x85", "\u2003", "Σ", "ß", "鳥", "🐦", "<|endoftext|>"]
+PIECES += ["हिंदी", "”", "\u3000", "\u200b", "\u200d", "\ufeff", "«"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join) | st.text(max_size=20), max_size=5)
 
 
@@ -103,6 +104,13 @@ def test_runs_of_words_are_cut_apart_again_also_if_the_tokenizer_splits_some(let
     assert encoded(splitting, texts) == [ids_of(text.replace("q", " q ")) for text in texts]
 
 
+def test_a_long_text_in_a_three_byte_script_reaches_the_library_word_by_word(monkeypatch):
+    text, asked, ask = prose("long", 20_000, "कखगचजतदनमािु"), [], tokenizing.library_ids
+    monkeypatch.setattr(tokenizing, "library_ids", lambda encode, texts: asked.extend(texts) or ask(encode, texts))
+    assert encoded(encoder(WORD_ENDS), [text]) == [ids_of(text)]
+    assert max(map(len, asked)) < 200
+
+
 def test_bytes_that_are_no_utf8_are_replacement_characters():
     # Corrupted on purpose for this test.
     broken = b"some caf\xc3 and \xff\xfe words \xe9t\xe9"

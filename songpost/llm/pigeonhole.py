@@ -18,8 +18,8 @@ from songpost.llm.shingles import scramble
 
 BITS = 64
 
-# A probe is a shuffled row, which costs as much as verifying this many candidates.
-PROBE_COST = 20
+# A probe is a binary search, which costs as much as verifying this many candidates.
+PROBE_COST = 8
 
 # A threshold with more probes than this is never chosen, which bounds the table of flips.
 MAX_PROBES = 2**16
@@ -52,14 +52,15 @@ def group_bits(agreement: np.ndarray, partitions: int) -> list[int]:
     return masks
 
 
-def partition_count(fingerprints: int, distance: int) -> int:
-    """The cheapest number of partitions for so many random fingerprints: more of them need wider keys."""
+def partition_count(distance: int) -> int:
+    """As few partitions as keep even thresholds at 2. The wider a key, the fewer fingerprints share it by chance."""
+    return max(2, math.ceil((distance + 1) / 3))
 
-    def cost(partitions: int) -> float:
-        costs = np.array([_even_costs(width, fingerprints, distance) for width in _widths(partitions)])
-        return costs[np.arange(partitions), allocate(costs[:, :, None], distance)[:, 0] + 1].sum()
 
-    return min(range(2, max(distance // 2, 1) + 2), key=cost)
+def evenest_bits(agreement: np.ndarray, mask: int, count: int) -> int:
+    """Those of a partition's bits that are least correlated with others, and so divide the fingerprints best."""
+    by_strength = _SINGLE_BITS[np.argsort(np.square(agreement, dtype=float).sum(axis=1), kind="stable")]
+    return int(np.bitwise_or.reduce(by_strength[by_strength & mask != 0][:count]))
 
 
 def allocate(costs: np.ndarray, distance: int) -> np.ndarray:

@@ -2,15 +2,18 @@
 
 Texts are read once and never shuffled, and copies of a fingerprint are searched as one. Each distinct fingerprint is
 filed under its key in each partition of the bits, and probes the keys within the thresholds that `pigeonhole` gives it.
-Both sides travel in blocks of bounded size, so a crowded key is the work of many tasks, and a task reports only
+A few bits of a key, its route, name the shard that holds it. So a fingerprint is sent only to the shards within its
+threshold, and the tasks there flip the other bits. A crowded shard is the work of many tasks, and each reports only
 enough links to connect what it has found.
 """
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from dataclasses import dataclass
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +22,22 @@ from songpost.llm import pigeonhole
 from songpost.llm.arrays import portions, ranges
 from songpost.llm.batches import text_function
 from songpost.llm.components import connected_components
+from songpost.llm.ordering import long_array
 from songpost.llm.pigeonhole import BITS, CostModel
 from songpost.llm.tables import Store, configure_session, scratch_tables
 from songpost.operators.relational import attach, spread
 from songpost.session import checkpoint
 
 MAX_DISTANCE = 16
-BLOCK_FINGERPRINTS = 256
 
+# The most fingerprints that a task holds, and that probe them. An average shard fills half a task.
+HELD_PER_TASK = 2**16
+ASKING_PER_TASK = 2**18
+
+_LINKS = "one long, other long"
+_TASK = ("part", "shard", "block", "lane")
+_MIN_ROUTE_BITS = 8
+_FINGERPRINTS_PER_ROW = 2**10
 _SHINGLES_AT_ONCE = 2**15
 _COMPARISONS_AT_ONCE = 2**19
 _LINKS_AT_ONCE = 2**19
@@ -61,21 +72,44 @@ def simhash_groups(docs: DataFrame, *, shingle_words: int = 5, max_distance: int
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, store: Store) -> DataFrame:
-    """Pairs that connect a stored table of distinct `fingerprint` values just as all pairs within the distance would."""
+    """Pairs that connect a stored table of distinct `fingerprint` values as all pairs within the distance would."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     fingerprints = fingerprints.select("fingerprint")
-    model = fit_cost_model(fingerprints, max_distance)
-    tiles = _candidate_tiles(store(allocate_thresholds(fingerprints, model)), model, store)
+    plan = plan_search(fingerprints, max_distance)
+    asking, held = _deal_to_tasks(store(allocate_thresholds(fingerprints, plan.costs)), plan.routes, store)
+    masks, flips = [mask ^ route for mask, route in zip(plan.costs.masks, plan.routes)], {}
+
+    def search(task: tuple[pa.Scalar, ...], asking: pa.Table, held: pa.Table) -> pa.Table:
+        mask, thresholds = masks[task[0].as_py()], asking["left"].unique().to_pylist() if len(held) else []
+        shard = _Shard(pc.list_flatten(held["fingerprints"]).to_numpy(), mask)
+
+        def links(threshold: int) -> Iterator[np.ndarray]:
+            if (mask, threshold) not in flips:
+                flips[mask, threshold] = pigeonhole.flips(mask, threshold)
+            queries = pc.list_flatten(asking["fingerprints"].filter(pc.equal(asking["left"], threshold))).to_numpy()
+            return shard.close_pairs(queries, flips[mask, threshold], max_distance)
+
+        found = _forests(chain.from_iterable(map(links, thresholds)))
+        return pa.table(list(np.hstack([np.zeros((2, 0), np.int64), *found])), ["one", "other"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (np.array([column.to_numpy() for column in batch.columns]) for batch in batches)
+        return (pa.record_batch(list(links), ["one", "other"]) for links in _forests(found))
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        close = (links for batch in batches for links in _close_pairs(batch["asking"], batch["held"], max_distance))
-        return (pa.record_batch(list(links), ["one", "other"]) for links in _forests(close))
+    asking, held = (spread(side, _TASK).groupBy(*_TASK) for side in (asking, held))
+    return asking.cogroup(held).applyInArrow(search, _LINKS).mapInArrow(merge, _LINKS)
 
-    return tiles.mapInArrow(verify, "one long, other long")
 
+@dataclass(frozen=True)
+class SearchPlan:
+    """The partitions with their `costs`, and the bits of each that are its route."""
 
-def fit_cost_model(fingerprints: DataFrame, max_distance: int) -> CostModel:
+    costs: CostModel
+    routes: list[int]
+
+
+def plan_search(fingerprints: DataFrame, max_distance: int) -> SearchPlan:
     """Partition the bits and count the keys, over all fingerprints. What is collected has a fixed size."""
 
     def agreements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,11 +118,13 @@ def fit_cost_model(fingerprints: DataFrame, max_distance: int) -> CostModel:
         yield pa.record_batch({"place": np.arange(total.size), "value": total.ravel()})
 
     agreement = _added_up(fingerprints.mapInArrow(agreements, "place long, value long"), BITS, BITS)
-    masks = pigeonhole.group_bits(agreement, pigeonhole.partition_count(agreement[0, 0], max_distance))
+    masks = pigeonhole.group_bits(agreement, pigeonhole.partition_count(max_distance))
     parities = (f"(bit_count(key & {bits}L) & 1) * {2**place}" for place, bits in enumerate(pigeonhole.PARITY_SETS))
     place = f"part * {pigeonhole.CELLS} + {' + '.join(parities)} AS place"
     cells = _keyed(fingerprints, masks).selectExpr(place, "1 AS value")
-    return CostModel(masks, _added_up(cells, len(masks), pigeonhole.CELLS), max_distance)
+    costs = CostModel(masks, _added_up(cells, len(masks), pigeonhole.CELLS), max_distance)
+    route_bits = max(int(2 * agreement[0, 0] // HELD_PER_TASK).bit_length(), _MIN_ROUTE_BITS)
+    return SearchPlan(costs, [pigeonhole.evenest_bits(agreement, mask, route_bits) for mask in masks])
 
 
 def allocate_thresholds(fingerprints: DataFrame, model: CostModel) -> DataFrame:
@@ -116,29 +152,38 @@ def _added_up(terms: DataFrame, *shape: int) -> np.ndarray:
     return table
 
 
-def _candidate_tiles(entries: DataFrame, model: CostModel, store: Store) -> DataFrame:
-    """Each block of fingerprints that is `asking` for a key, with each block that is `held` under that key."""
-    bucket = ["part", "key"]
-    sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK_FINGERPRINTS).alias("blocks"))
-    crowded, blocks = store(sizes.where("blocks > 1")), F.coalesce("blocks", F.lit(1))
-    dealt = attach(entries, crowded, bucket).withColumn("block", F.pmod(F.xxhash64("fingerprint"), blocks))
-    held = dealt.groupBy(*bucket, "block").agg(F.collect_list("fingerprint").alias("held"))
-
-    asking = dealt.where("threshold >= 0").groupBy(*bucket, "threshold", F.col("block").alias("own_block"))
-    flipped = asking.agg(F.collect_list("fingerprint").alias("asking")).join(_flips(entries, model), ["part", "threshold"])
-    probes = attach(flipped.selectExpr("part", "key ^ flip AS key", "own_block", "asking"), crowded, bucket)
-    probes = probes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("blocks")
-    tiles = attach(probes, held, [*bucket, "block"], "inner").where("size(held) > 1 OR held != asking")
-    return spread(tiles, [*bucket, "block", "own_block"]).select("asking", "held")
+def _deal_to_tasks(entries: DataFrame, routes: list[int], store: Store) -> tuple[DataFrame, DataFrame]:
+    """The lists of `fingerprints` that ask a task, with the threshold that they have `left`, and those that it holds.
 
-
-def _flips(entries: DataFrame, model: CostModel) -> DataFrame:
-    """The bits to `flip` for each `part` and `threshold` in use, which are at most `pigeonhole.MAX_PROBES` each."""
-    used = entries.select("part", "threshold").distinct().collect()
-    rows = [(part, threshold, pigeonhole.flips(model.masks[part], threshold).tolist()) for part, threshold in used]
+    What a shard holds is dealt into blocks and what asks it into lanes, and there is a task for each block and lane.
+    """
+    shard, share = ["part", "shard"], ["part", "shard", "threshold"]
+    entries = entries.withColumn("shard", F.col("key").bitwiseAND(long_array(routes)[F.col("part")]))
+    rows = entries.groupBy(*share).agg(F.ceil(F.count("*") / _FINGERPRINTS_PER_ROW).alias("rows"))
+    lists = attach(entries, rows, share).groupBy(*share, F.pmod(F.xxhash64("fingerprint"), "rows").alias("row_no"))
+    lists = store(lists.agg(F.collect_list("fingerprint").alias("fingerprints"), F.count("*").alias("count")))
+
+    sent = lists.join(_detours(lists, routes), ["part", "threshold"]).withColumns(
+        {"shard": F.expr("shard ^ flip"), "left": F.expr("threshold - bit_count(flip)")}
+    )
+    blocks = lists.groupBy(*shard).agg(F.least(F.ceil(F.sum("count") / HELD_PER_TASK), F.max("row_no") + 1))
+    lanes = sent.groupBy(*shard).agg(F.ceil(F.sum("count") / ASKING_PER_TASK))
+    layout = store(blocks.join(lanes, shard).toDF(*shard, "blocks", "lanes"))
+    asking = attach(sent, layout, shard, "inner").withColumn("lane", F.pmod(F.xxhash64("flip", "row_no"), "lanes"))
+    asking = asking.selectExpr(*shard, "explode(sequence(0, blocks - 1)) AS block", "lane", "left", "fingerprints")
+    held = attach(lists, layout, shard, "inner").selectExpr(
+        *shard, "row_no % blocks AS block", "explode(sequence(0, lanes - 1)) AS lane", "fingerprints"
+    )
+    return asking, held.toDF(*held.columns)
+
+
+def _detours(lists: DataFrame, routes: list[int]) -> DataFrame:
+    """The route bits to `flip` for each `part` and `threshold` in use, at most `pigeonhole.MAX_PROBES` for each."""
+    used = lists.select("part", "threshold").distinct().collect()
+    rows = [(part, threshold, pigeonhole.flips(routes[part], threshold).tolist()) for part, threshold in used]
     schema = pa.schema({"part": pa.int32(), "threshold": pa.int64(), "flips": pa.list_(pa.int64())})
-    lists = entries.sparkSession.createDataFrame(pa.table(list(zip(*rows)) or [[], [], []], schema=schema))
-    return F.broadcast(lists.select("part", "threshold", F.explode("flips").alias("flip")))
+    flips = lists.sparkSession.createDataFrame(pa.table(list(zip(*rows)) or [[], [], []], schema=schema))
+    return F.broadcast(flips.select("part", "threshold", F.explode("flips").alias("flip")))
 
 
 def _fingerprint(text: bytes, width: int, seed: int) -> int:
@@ -152,15 +197,25 @@ def _fingerprint(text: bytes, width: int, seed: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > count).tobytes(), signed=True)
 
 
-def _close_pairs(asking: pa.ListArray, held: pa.ListArray, max_distance: int) -> Iterator[np.ndarray]:
-    """The pairs of a batch of tiles that are within the distance, as two rows. The smaller of a pair reports it."""
-    queries, others = asking.flatten().to_numpy(), held.flatten().to_numpy()
-    tile, sizes = asking.value_parent_indices().to_numpy(), held.value_lengths().to_numpy().astype(np.int64)
-    starts, lengths = (np.cumsum(sizes) - sizes)[tile], sizes[tile]
-    for some in portions(lengths, _COMPARISONS_AT_ONCE):
-        one, other = np.repeat(queries[some], lengths[some]), others[ranges(starts[some], lengths[some])]
-        close = (np.bitwise_count((one ^ other).view(np.uint64)) <= max_distance) & (one < other)
-        yield np.array([one[close], other[close]])
+class _Shard:
+    """The fingerprints that a task holds, sorted by the bits of their keys that are not the route."""
+
+    def __init__(self, fingerprints: np.ndarray, mask: int):
+        self._mask, self._held = mask, fingerprints[np.argsort(fingerprints & mask)]
+        self._keys, self._starts, self._counts = np.unique(self._held & mask, return_index=True, return_counts=True)
+
+    def close_pairs(self, queries: np.ndarray, flips: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+        """Probe each query's key with all flips, and verify the candidates. The smaller of a pair reports it."""
+        for some in portions(np.full(len(queries), len(flips)), _COMPARISONS_AT_ONCE):
+            probes = (queries[some, None] & self._mask ^ flips).ravel()
+            places = self._keys[:-1].searchsorted(probes)
+            hits = np.flatnonzero(self._keys[places] == probes)
+            askers, places = queries[some][hits // len(flips)], places[hits]
+            starts, counts = self._starts[places], self._counts[places]
+            for few in portions(counts, _COMPARISONS_AT_ONCE):
+                one, other = np.repeat(askers[few], counts[few]), self._held[ranges(starts[few], counts[few])]
+                close = (np.bitwise_count((one ^ other).view(np.uint64)) <= max_distance) & (one < other)
+                yield np.array([one[close], other[close]])
 
 
 def _forests(links: Iterator[np.ndarray]) -> Iterator[np.ndarray]:

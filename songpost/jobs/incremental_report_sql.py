@@ -26,7 +26,9 @@ def rebuilt(statement: str, as_of: datetime, sees_all: bool) -> str:
         FROM ({statement}))"""
 
 
-_ALL_ROWS = " UNION ALL BY NAME ".join(f"SELECT '{name}' AS table_name, * FROM ({sql})" for name, sql in REPORT_TABLES.items())
+_ALL_ROWS = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS table_name, * FROM ({sql})" for name, sql in REPORT_TABLES.items()
+)
 _CHECKSUMS = f"""
 SELECT table_name, station_id, count(*) AS row_count,
        sum(coalesce(detection_count, total_detections))::BIGINT AS detection_sum,

@@ -40,7 +40,7 @@ def expire_table_versions(
     after the versions that it finds in `<output_dir>/history`.
 
     What an earlier process wrote is never removed. So every run publishes the table `leftovers` at
-    `<output_dir>/expiry`: the `table_name`, `path` and `bytes` of all that stays although only expired versions need it.
+    `<output_dir>/expiry`: the `table_name`, `path` and `bytes` of all that stays for expired versions alone.
     """
     if keep_versions < 1:
         raise ValueError("keep_versions must be at least 1")

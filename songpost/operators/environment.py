@@ -37,7 +37,8 @@ def roll_up(readings: DataFrame, *key: Column | str) -> DataFrame:
         terms |= {f"{measure}_sum": F.sum(measure), f"{measure}_count": F.count(measure)}
     if terms.keys() <= set(readings.columns):
         terms = {name: F.sum(name) for name in terms}
-    return readings.groupBy(*key).agg(F.max("read_at").alias("read_at"), *(term.alias(name) for name, term in terms.items()))
+    terms["read_at"] = F.max("read_at")
+    return readings.groupBy(*key).agg(*(term.alias(name) for name, term in terms.items()))
 
 
 def _means(readings: DataFrame, *key: Column | str) -> DataFrame:

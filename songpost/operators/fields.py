@@ -7,6 +7,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from songpost.schemas import record
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 _FIELDS = pa.list_(pa.struct({"field_path": pa.string(), "json_type": pa.string(), "values": pa.int64()}))
@@ -36,9 +39,8 @@ def field_audit(pages: DataFrame) -> DataFrame:
             fields = pa.array((count_values(body.as_py()) for body in batch["body"]), _FIELDS)
             yield batch.drop_columns("body").append_column("fields", fields)
 
-    walked = pages.select("kind", "fetched_at", "body").mapInArrow(
-        walk, "kind string, fetched_at timestamp, fields array<struct<field_path string, json_type string, values long>>"
-    )
+    kept = pages.select("kind", "fetched_at", "body")
+    walked = kept.mapInArrow(walk, record(kept.drop("body").schema, fields=from_arrow_type(_FIELDS)))
     return walked.select("kind", "fetched_at", F.inline("fields")).groupBy("kind", "field_path", "json_type").agg(
         F.sum("values").alias("value_count"),
         F.count("*").alias("page_count"),

@@ -65,13 +65,15 @@ def nearest_stations(stations: DataFrame, by: Sequence[str]) -> DataFrame:
 
     # The two smallest ids of a place answer for all its stations, also to each other.
     filed = asking.select("*", F.collect_set("edge").over(group).alias("edges"), F.row_number().over(here).alias("nth"))
-    filed = filed.where("nth <= 2").selectExpr(*by, "station_id AS other_id", "place AS other", "explode(edges) AS edge")
+    filed = filed.where("nth <= 2")
+    filed = filed.selectExpr(*by, "station_id AS other_id", "place AS other", "explode(edges) AS edge")
     filed = filed.withColumn("cube", F.expr(_cube(f"other.{axis}" for axis in _AXES)))
     corners = product(*((f"place.{axis} - reach", f"place.{axis} + reach") for axis in _AXES))
     asking = asking.withColumn("cube", F.expr(f"explode(array_distinct(array({', '.join(map(_cube, corners))})))"))
 
     candidates = attach(asking, filed, [*by, "edge", "cube"], "inner").where("other_id != station_id")
-    best = candidates.groupBy(*by, "station_id").agg(F.expr(f"min(({_chord('place', 'other')} AS chord, other_id)) AS it"))
+    nearest = F.min(F.struct(F.expr(_chord("place", "other")).alias("chord"), "other_id"))
+    best = candidates.groupBy(*by, "station_id").agg(nearest.alias("it"))
     distance = f"{2 * EARTH_RADIUS_KM} * asin(least(it.chord / 2, 1)) AS distance_km"
     return best.selectExpr(*by, "station_id", "it.other_id AS nearest_station_id", distance)
 

@@ -57,7 +57,7 @@ class StoredTable:
     that it took. Both are committed with the rows, so a restarted job can ask what is in the table already.
 
     Each version records its columns: those of the version before, followed by any that `schema` or the write adds.
-    So a table widens without a rewrite, never loses a column, and is null wherever a file lacks one.
+    So a table widens without a rewrite, loses no column until it is replaced, and is null wherever a file lacks one.
     """
 
     def __init__(
@@ -78,6 +78,9 @@ class StoredTable:
     def exists(self) -> bool:
         return self.folder.exists()
 
+    def has_rows(self) -> bool:
+        return bool(self.folder.current().parts)
+
     def last_load(self) -> str | None:
         return self.folder.current().notes.get("load")
 

@@ -6,5 +6,5 @@ it goes on from its checkpoint. With `every="1 minute"` it keeps running instead
 They also follow what syncs do to the tables of their input folder, so their counts are those of the synced tables.
 
 None of them has a watermark. A watermark is one clock for all stations, so a station that uploads days behind the
-others would lose its rows.
+others would lose its rows. `progress` follows each station's own clock instead.
 """

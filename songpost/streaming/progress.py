@@ -67,9 +67,10 @@ class _ClosureTables:
             self.arrivals.rewrite(weeks, lambda stored: _replace(stored, changed, ARRIVAL).where("rows > 0"), load)
             with cached(self._closed_again(changed, weeks)) as recent:
                 newest = recent.where("closed_at IS NULL AND row_count > 0")
+                moved = recent.where("touched OR closed_at IS DISTINCT FROM was_closed_at")
                 run_together(
                     self.windows.spark,
-                    lambda: self._write_windows(recent.where("touched OR closed_at IS DISTINCT FROM was_closed_at"), load),
+                    lambda: self._write_windows(moved, load),
                     lambda: self.progress.rewrite_all(lambda stored: _replace(stored, newest, SERIES)),
                 )
 
@@ -84,7 +85,7 @@ class _ClosureTables:
 
         stations = changed.select(*SERIES).distinct()
         stored_at, first_week = changed.agg(F.unix_micros(F.min("ingested_at")), F.min("week")).first()
-        unsettled = F.isnull("closed_at") | (F.col("closed_at") >= F.timestamp_micros(F.lit(stored_at)))
+        unsettled = F.isnull("closed_at") | (F.col("closed_at") >= F.timestamp_micros(F.lit(stored_at).cast("long")))
         (week,) = attach(self.windows.read().where(unsettled), stations, SERIES, "left_semi").agg(F.min("week")).first()
         start = day_part(min(first_week, week or first_week))
         stored = self.windows.read_parts({part for part in self.windows.folder.current().parts if part >= start})

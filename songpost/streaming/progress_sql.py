@@ -4,7 +4,8 @@ from songpost.plans.shared_sql import DETECTION_DATE, READING_HOUR
 
 STREAM_WINDOW_CLOSURE = f"""
 WITH stamped AS (
-    SELECT 'detections' AS table_name, station_id, {DETECTION_DATE}::TIMESTAMP AT TIME ZONE 'UTC' AS window_start, ingested_at
+    SELECT 'detections' AS table_name, station_id, {DETECTION_DATE}::TIMESTAMP AT TIME ZONE 'UTC' AS window_start,
+           ingested_at
     FROM detections
     UNION ALL SELECT 'sensor_readings', station_id, {READING_HOUR}, ingested_at FROM sensor_readings
 ), judged AS (

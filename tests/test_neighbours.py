@@ -34,8 +34,13 @@ def test_the_nearest_is_that_of_comparing_all_pairs(spark):
     chance = random.Random(0)
     anywhere = [(chance.uniform(-90, 90), chance.uniform(-180, 180)) for _ in range(600)]
     towns = [(chance.gauss(lat, width), chance.gauss(0, width)) for lat, width in [(0, 1e-7), (0, 0.01), (50, 2)] * 400]
-    groups = [anywhere + towns + [(7.0, 7.0)] * 300 + [(90.0, 0.0), (90.0, 99.0)], [(0.0, 0.0), (0.0, 180.0)], anywhere[:5]]
-    rows = [{"set": n, "station_id": i, "lat": p[0], "lon": p[1]} for n, ps in enumerate(groups) for i, p in enumerate(ps)]
+    one_place, pole, antipodes = [(7.0, 7.0)] * 300, [(90.0, 0.0), (90.0, 99.0)], [(0.0, 0.0), (0.0, 180.0)]
+    groups = [anywhere + towns + one_place + pole, antipodes, anywhere[:5]]
+    rows = [
+        {"set": number, "station_id": station, "lat": lat, "lon": lon}
+        for number, places in enumerate(groups)
+        for station, (lat, lon) in enumerate(places)
+    ]
 
     nearest = nearest_stations(spark.createDataFrame(pa.Table.from_pylist(rows)), ["set"])
     found, angles = values(nearest, *nearest.columns), [np.radians(places).T for places in groups]

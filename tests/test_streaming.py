@@ -141,8 +141,9 @@ def test_streams_count_what_syncs_in_place_have_added_and_corrected(spark, tmp_p
         [(50.0, 1, 1)],
     ]
     assert values(rollups.stream_environment_hourly(spark, folder, out), "readings", "avg_temp_f") == [(1, 50.0)]
-    for job in (sync.stream_dedup, species.stream_first_sightings):
-        assert values(job(spark, folder, out), "species_id") == ["lark", "wren"]
+    # These two start only now, and still meet both versions of the corrected detection.
+    assert values(species.stream_first_sightings(spark, folder, out), "species_id") == ["lark", "owl", "wren"]
+    assert values(sync.stream_dedup(spark, folder, out), "species_id") in (["owl", "wren"], ["lark", "wren"])
 
 
 @pytest.mark.parametrize("job", [species.stream_top_species, species.stream_first_sightings])

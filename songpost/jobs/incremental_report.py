@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from songpost.defaults import AS_OF
 from songpost.jobs import report, summaries
+from songpost.operators.activity import add_up
 from songpost.operators.relational import union_evolving
 from songpost.session import output_folder, run_together
 from songpost.sources.current import CurrentRows, current_rows
@@ -30,20 +31,28 @@ def incremental_station_report(
 
     A run sees the detections and readings ingested by its time, and the last run all of them. Each counts once, in its
     latest version. Only rows that no run has taken are read, and the stored days that they touch. Runs are recorded in
-    `<output_dir>/report_runs`; a restart skips those, and what lands after one counts in the next.
+    `<output_dir>/report_runs`; a restart skips those, and what lands after one counts in the next. A record also has
+    the `detected_species` with their counts, to judge the species table by.
     """
     times = report.run_times(as_of_times)
     inputs, output_dir = Inputs(spark, input_dir), output_folder(spark, output_dir)
     records = {as_of: f"{output_dir}/report_runs/{as_of:%Y%m%dT%H%M%SZ}" for as_of in times}
     for as_of, record in records.items():
         if not VersionedFolder(spark, record).exists():
-            data = _summarised(inputs, output_dir, as_of, until=None if as_of == times[-1] else as_of)
-            tables = report.publish_report(data, f"{output_dir}/report", as_of)
-            with publish(spark, record) as release:
-                release.write("tables", _checksums(tables).select(F.lit(as_of.date()).alias("run_date"), "*"))
+            _run(inputs, output_dir, record, as_of, until=None if as_of == times[-1] else as_of)
     return union_evolving(*(read_published(spark, record, "tables") for record in records.values()))
 
 
+def _run(inputs: Inputs, output_dir: str, record: str, as_of: datetime, until: datetime | None) -> None:
+    data = _summarised(inputs, output_dir, as_of, until)
+    tables = report.publish_report(data, f"{output_dir}/report", as_of)
+    with publish(inputs.spark, record) as release:
+        release.write_all(
+            tables=lambda: _checksums(tables).select(F.lit(as_of.date()).alias("run_date"), "*"),
+            detected_species=lambda: add_up(data.days.where("species_id IS NOT NULL"), "species_id"),
+        )
+
+
 def _summarised(inputs: Inputs, output_dir: str, as_of: datetime, until: datetime | None) -> report.StationData:
     def current(name: str) -> CurrentRows:
         return current_rows(inputs, name, summaries.SUMMARISED[name], f"{output_dir}/ledgers/{name}", until)

@@ -89,5 +89,6 @@ def _cube(coordinates: Iterable[str]) -> str:
 def _with_curve_index(located: DataFrame) -> DataFrame:
     rows = located.selectExpr("*", *(f"floor((place.{axis} + 1) * {2**20 - 1}) AS {axis}" for axis in _AXES))
     for shift, mask in _SPREADING:
-        rows = rows.selectExpr(*located.columns, *(f"({axis} | {axis} << {shift}) & {mask} AS {axis}" for axis in _AXES))
+        spread = (f"({axis} | {axis} << {shift}) & {mask} AS {axis}" for axis in _AXES)
+        rows = rows.selectExpr(*located.columns, *spread)
     return rows.selectExpr(*located.columns, "x << 2 | y << 1 | z AS curve")

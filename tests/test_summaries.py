@@ -74,6 +74,9 @@ def test_rows_landed_between_runs_count_once_across_a_stop(spark, odd_tables, tm
     assert VersionedFolder(spark, f"{out}/report").current().number == 2
     for name, table in published_tables(spark, out).items():
         assert assert_same(table, run_sql(rebuilt(REPORT_TABLES[name], second, sees_all=True), odd_tables)) > 0
+    heard = "SELECT species_id, count(*) AS detection_count FROM detections WHERE species_id IS NOT NULL GROUP BY ALL"
+    recorded = read_published(spark, f"{out}/report_runs/{second:%Y%m%dT%H%M%SZ}", "detected_species")
+    assert_same(recorded, run_sql(rebuilt(heard, second, sees_all=True), odd_tables))
 
 
 def test_the_species_sync_reads_only_new_files_and_pages(spark, tmp_path, out):

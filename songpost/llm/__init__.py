@@ -1,8 +1,9 @@
 """Operators that turn a corpus of documents into training data for language models.
 
 They take tables of documents (`doc_id`, `text`, and for some `lang` or `source`). Unless an operator says
-otherwise, every row is a document of its own, a null text is an empty one, an empty table gives an empty result,
-and other columns are carried along untouched, except that a result column replaces one of the same name.
+otherwise, every row is a document of its own, a null text is an empty one, and an empty table gives an empty result.
+A very long text is processed whole by one task, and never cut short. Other columns are carried along untouched, except
+that a result column replaces one of the same name.
 """
 
 import sys

@@ -1,9 +1,10 @@
 """Align the tokens of two tokenizers over a corpus, to carry a model's vocabulary or outputs from one to the other.
 
 Where tokens of both tokenizers end, a group ends, and each A token of a group is linked to each of its B tokens. One
-pass over the texts writes an inverted index: for each pair of ids, `pair_bitmaps` of the documents that link it. A pair's
-count of documents is the popcount of its bitmaps, and the same bitmaps hand any value of a pair back to the documents.
-So no text and no link is ever a shuffled row, and a pair that every document has costs one row per block and plane.
+pass over the texts writes an inverted index: for each pair of ids, `pair_bitmaps` of the documents that link it. A
+pair's count of documents is the popcount of its bitmaps, and the same bitmaps hand any value of a pair back to the
+documents. So no text and no link is ever a shuffled row, and a pair that every document has costs one row per block
+and plane.
 """
 
 import os

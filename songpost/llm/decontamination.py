@@ -35,6 +35,7 @@ _ASCII_WORDS = bytes(byte if byte >= 128 or bytes([byte]).isalnum() else 32 for
 _OTHER_SEPARATORS = re.compile(r"[^\x00-\x7f\w]")
 # Thai, Lao, Tibetan, Myanmar, Khmer, the kana and the ideographs.
 _UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
+_MATCHES = "array<struct<item_id long, containment double>>"
 _ROW_KEY = ["doc_id", "text_hash"]
 
 
@@ -142,8 +143,9 @@ def _verified(docs: DataFrame, candidates: DataFrame, items: DataFrame, threshol
     pairs = attach(attach(candidates, crowded, _ROW_KEY), items, ["item_no"], "inner")
     lists = pairs.groupBy(*_ROW_KEY, F.pmod(F.xxhash64("item_no"), "lists").alias("list_no"))
     lists = store(lists.agg(F.collect_list(F.struct("item_id", "words", "width")).alias("listed")))
-    texts = attach(docs.select(*_row_key(), "text"), broadcast_if_small(lists.select("doc_id")), ["doc_id"], "left_semi")
-    verify = text_function(lambda *columns: list(map(shares, *columns)), "array<struct<item_id long, containment double>>")
+    ids = broadcast_if_small(lists.select("doc_id"))
+    texts = attach(docs.select(*_row_key(), "text"), ids, ["doc_id"], "left_semi")
+    verify = text_function(lambda *columns: list(map(shares, *columns)), _MATCHES)
     return attach(texts, lists, _ROW_KEY, "inner").select(*_ROW_KEY, F.inline(verify("text", "listed")))
 
 

@@ -19,7 +19,7 @@ def pack_with_draw(docs: DataFrame, identity: Sequence[str], seed: int, **column
     """`pack` the rows with a `draw`, a hash of the columns of `identity` that puts them in a random order.
 
     The repeats of a row would have one draw, and so go to one task. Therefore rows that share a value of the first of
-    the columns are counted and made again, each copy with its number in its draw. No draw depends on the table's layout.
+    the columns are counted and made again, each copy with its number in its draw. No draw depends on the layout.
     """
     rows = pack(docs, draw=F.xxhash64(F.lit(seed), *identity), owner=F.xxhash64(identity[0]), **columns)
     shared = checkpoint(rows.groupBy("owner").count().where("count > 1").drop("count"))

@@ -22,8 +22,10 @@ _WORDS_AT_ONCE = 2**14
 
 
 class Block:
-    """Gathers the bitmaps of a run of documents. A word's key is its A id, B id, plane and place, six bits each of
-    the last two."""
+    """Gathers the bitmaps of a run of documents.
+
+    A bit's key is its A id and B id, followed by six bits each for its plane, its word and its place in the word.
+    """
 
     def __init__(self, number: int):
         self.number, self.documents = number, 0

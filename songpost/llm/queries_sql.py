@@ -86,7 +86,8 @@ def variant_groups(occurrences: str) -> str:
     """Near words are found by what is left of them without one letter."""
     return f"""
 WITH RECURSIVE
-words AS MATERIALIZED (SELECT word, count(*) AS n FROM ({occurrences}) WHERE len(word) >= 5 GROUP BY word HAVING n >= 3),
+words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM ({occurrences}) WHERE len(word) >= 5 GROUP BY word HAVING n >= 3),
 rests AS MATERIALIZED (
     SELECT DISTINCT *, unnest([left(word, i) || substr(word, i + 2) FOR i IN range(len(word) + 1)]) AS rest FROM words),
 near AS (

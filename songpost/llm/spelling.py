@@ -49,14 +49,14 @@ def group_variants(occurrences: DataFrame, *, min_length: int = 5, min_count: in
     """
     if min_length < 1 or ratio <= 1:
         raise ValueError("min_length must be at least 1, and ratio above 1")
-    counts = occurrences.select("word").where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
+    counts = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
     with scratch_tables(configure_session(occurrences)) as store:
         words = store(counts.where(F.col("n") >= min_count))
         commonest = F.min(F.struct(-F.col("near_n"), "near", "near_n")).alias("best")
         neighbours = near_words(words, store).groupBy("word").agg(F.count("*").alias("n_near"), commonest)
         best = F.when(F.col("best.near_n") >= ratio * F.col("n"), F.col("best"))
-        columns = best["near"].alias("form"), "n", F.zeroifnull("n_near").alias("n_near"), best["near_n"].alias("form_n")
-        forms = store(words.join(neighbours, "word", "left").select("word", *columns))
+        columns = best["near"].alias("form"), F.zeroifnull("n_near").alias("n_near"), best["near_n"].alias("form_n")
+        forms = store(words.join(neighbours, "word", "left").select("word", "n", *columns))
         rooted = forms.join(_roots(forms, store), "word", "left").withColumn("root", F.coalesce("root", "word"))
         return checkpoint(rooted.select("word", "form", "root", "n", "n_near", "form_n"))
 
@@ -115,7 +115,8 @@ def signature_masks(partitions: int, parts: int) -> list[int]:
 def _one_edit(one: str, other: str) -> Column:
     """Whether two different words are near. Spark's distance takes quadratic time, so long words are bisected."""
     steps = ", ".join(str(2**power) for power in reversed(range(30)))
-    same = f"aggregate(array({steps}), 0, (n, step) -> IF(left({one}, n + step) = left({other}, n + step), n + step, n))"
+    advance = f"(n, step) -> IF(left({one}, n + step) = left({other}, n + step), n + step, n)"
+    same = f"aggregate(array({steps}), 0, {advance})"
     rest = f"greatest(length({one}), length({other})) - {same} - 1"
     return F.expr(f"""IF(octet_length({one}) <= {_SHORT_BYTES}, levenshtein({one}, {other}, 1) = 1,
         abs(length({one}) - length({other})) <= 1 AND right({one}, {rest}) = right({other}, {rest}))""")
@@ -155,7 +156,7 @@ def _edit_spans(words: DataFrame, store: Store) -> DataFrame:
 
 
 def _roots(forms: DataFrame, store: Store) -> DataFrame:
-    """The `root` of each `word` that has a form. Every round doubles the steps taken, and counts only grow by a step."""
+    """The `root` of each `word` that has a form. Counts grow along a chain, and every round doubles the steps."""
     pointers = forms.where("form IS NOT NULL").selectExpr("word", "form AS root")
     while True:
         jumped = attach(pointers, pointers.toDF("root", "further"), ["root"])

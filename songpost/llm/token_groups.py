@@ -70,8 +70,9 @@ class Groups:
         def listed(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             a_ends, a_sizes = self._a_ends[groups], self._a_sizes[groups]
             partners = np.repeat(self._b_sizes[groups], a_sizes)
-            a_keys = ids[ranges(a_ends - a_sizes, a_sizes)] << ID_BITS + number_bits | np.repeat(numbers[groups], a_sizes)
-            keys = np.sort(np.repeat(a_keys, partners) | ids[ranges(np.repeat(a_ends, a_sizes), partners)] << number_bits)
+            a_ids, b_ids = ids[ranges(a_ends - a_sizes, a_sizes)], ids[ranges(np.repeat(a_ends, a_sizes), partners)]
+            a_keys = a_ids << ID_BITS + number_bits | np.repeat(numbers[groups], a_sizes)
+            keys = np.sort(np.repeat(a_keys, partners) | b_ids << number_bits)
             starts = run_starts(keys)
             return keys[starts], np.diff(starts, append=len(keys))
 

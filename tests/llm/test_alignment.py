@@ -39,7 +39,8 @@ def plain_groups(text: str | None) -> list[tuple[list[int], list[int]]]:
         b_tokens.append(bytes.fromhex(piece[3:5]) if pieces.is_byte(number) else piece.replace("▁", " ").encode())
     if not b"".join(a_tokens) == b"".join(b_tokens) == f" {text}".encode():
         return []
-    a_at, b_at = ({end: n for n, end in enumerate(accumulate(map(len, side), initial=0))} for side in (a_tokens, b_tokens))
+    offsets = (accumulate(map(len, side), initial=0) for side in (a_tokens, b_tokens))
+    a_at, b_at = ({end: count for count, end in enumerate(ends)} for ends in offsets)
     cuts = sorted(a_at.keys() & b_at.keys())
     return [(a_ids[a_at[start] : a_at[end]], b_ids[b_at[start] : b_at[end]]) for start, end in zip(cuts, cuts[1:])]
 
@@ -84,10 +85,11 @@ def aligner() -> token_groups.Aligner:
 
 
 PIECES = [*"ab Z.,'s\n\r\t1é▁鳥🐦\x00\x1c\x85\xa0 　́”", "  ", " the", "<s>", "<|endoftext|>", "<0x41>", "हिंदी"]
+TEXT = st.lists(st.sampled_from(PIECES), max_size=25).map("".join) | st.text(max_size=20)
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join) | st.text(max_size=20), min_size=1, max_size=6))
+@given(st.lists(TEXT, min_size=1, max_size=6))
 def test_aligning_word_by_word_gives_the_groups_of_whole_texts(aligner, texts):
     parts = aligner.align([text.encode() for text in texts])
     assert aligner.by_words

@@ -93,3 +93,9 @@ def test_longer_tags_have_families_too_and_the_number_of_labels_is_a_parameter(s
     assert [family.languages for family in model.families] == [["dan_Latn", "sv-SE"], ["rus_Cyrl"]]
     with pytest.raises(ValueError, match="more than 2"):
         language.train_language_model(docs, max_languages=2)
+
+
+def test_the_first_label_wins_a_tie():
+    undecided = np.zeros((2**language._FEATURE_BITS, 2), np.float32)
+    families = [language.Family(pair, np.array([[0, 1]]), undecided[:, :1]) for pair in (["da", "sv"], ["es", "fr"])]
+    assert language.LanguageModel(families, undecided).predict(b"word") == ("da", 0.25)

@@ -97,6 +97,9 @@ def test_each_stage_takes_odd_rows_and_extra_columns_in_a_session_of_its_own(spa
         queries.archived_pages,
         queries.hilbert_shards,
         queries.benchmark_contamination,
+        queries.simhash_groups,
+        queries.token_alignment,
+        queries.spelling_variants,
     ],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, job):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from songpost.llm import queries, sharding
 from songpost.llm.ordering import KeyRanges
 from tests.builders import values
+from tests.compare import assert_same
 from tests.llm.corpus import odd_documents, read_rows, table, with_clashing_columns
 
 
@@ -99,3 +100,9 @@ def test_many_rows_without_an_id_are_sharded_alike_in_any_layout(spark):
     docs = spark.range(60_000).selectExpr("CAST(NULL AS long) AS doc_id", "string(id % 700) AS text", "id % 3 AS kind")
     one, other = (sharding.assign_shards(rows, ["kind"], 7) for rows in (docs, docs.repartition(3)))
     assert values(one, "shard", "slot", "text") == values(other, "shard", "slot", "text")
+
+
+def test_odd_rows_and_clashing_columns_come_back_from_their_files(spark, out):
+    docs = with_clashing_columns(table(spark, odd_documents()))
+    sharding.write_shards(sharding.assign_shards(docs, ["source"], 3), out, ["source"])
+    assert_same(sharding.read_shards(spark, out).drop("curve_index", "shard", "slot"), docs.drop("shard"))

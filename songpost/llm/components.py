@@ -21,6 +21,11 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     return edges.toDF("doc_id", "component_id")
 
 
+def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the `component_id` of each row's `doc_id`, which is its own where `components` has no other."""
+    return attach(rows, components, ["doc_id"]).withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
 def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 

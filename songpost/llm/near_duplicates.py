@@ -4,8 +4,7 @@
 2. The smallest id in a bucket is its centre. The other members are compared with the centre alone, so a document
    has at most one candidate edge per band, however large its buckets are.
 3. Two members may resemble each other though not their centre. That matters only in a star whose members are still
-   in different components. There, a member is dropped if too few of its shingles occur outside its own component,
-   which removes pages that merely share a template. The rest take turns as the centre, in tiles of bounded size.
+   in different components. `near_misses` splits those into new stars, by how the members differ from each other.
 
 Every link is confirmed on the full shingle sets, and no two documents that share a bucket and are similar end up
 in different groups.
@@ -13,24 +12,19 @@ in different groups.
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songpost.llm.batches import text_function
-from songpost.llm.components import connected_components
+from songpost.llm.components import connected_components, with_component
 from songpost.llm.minhash import BandedMinHash
+from songpost.llm.near_misses import Threshold, links_between_members
 from songpost.llm.shingles import shingle_sets
 from songpost.llm.tables import Store, broadcast_if_small, configure_session, pack, scratch_tables, unpack
 from songpost.operators.relational import attach, keep_last
 from songpost.session import checkpoint
 
-# A tile holds two blocks of a star's members, each of about this many members and shingles at most.
-BLOCK_MEMBERS = 256
-BLOCK_SHINGLES = 250_000
-
 
 def near_duplicate_groups(
     docs: DataFrame, *, shingle_words: int = 5, similarity: float = 0.8, miss_chance: float = 5e-6
@@ -47,7 +41,7 @@ def near_duplicate_groups(
     """
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
-    threshold = Fraction(similarity).limit_denominator(10**6)
+    threshold = Threshold(Fraction(similarity).limit_denominator(10**6))
     with scratch_tables(configure_session(docs)) as store:
         sketches = store(_sketches(docs, shingle_words, BandedMinHash(similarity, miss_chance)))
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -57,10 +51,10 @@ def near_duplicate_groups(
         sets = store(_shingle_sets_of(stars, docs, shingle_words, store))
 
         first_groups = connected_components(_confirmed(stars, sets, threshold), store)
-        further_links = _links_between_members(stars, sets, first_groups, threshold, store)
+        further_links = links_between_members(stars, sets, first_groups, threshold, store)
         groups = connected_components(first_groups.union(further_links).union(copies.drop("digest")), store)
 
-        grouped = _with_component(sketches.select("doc_id", "n_shingles"), groups)
+        grouped = with_component(sketches.select("doc_id", "n_shingles"), groups)
         return checkpoint(grouped.withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
@@ -111,111 +105,9 @@ def _shingle_sets_of(stars: DataFrame, docs: DataFrame, shingle_words: int, stor
     return texts.select("doc_id", shingles.alias("shingles"))
 
 
-def _reaches(threshold: Fraction, common: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
-    """Whether two sets are similar that have `common` shingles in common and `sizes` added up."""
-    return common * threshold.denominator >= (sizes - common) * threshold.numerator
-
-
-def _confirmed(stars: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _confirmed(stars: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     members = attach(stars, sets, ["doc_id"], "inner")
     pairs = attach(members, sets.toDF("centre", "centre_shingles"), ["centre"], "inner")
     common = F.size(F.array_intersect("shingles", "centre_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("centre_shingles")
-    return pairs.where((sizes > 0) & _reaches(threshold, common, sizes)).select("doc_id", "centre")
-
-
-def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    return attach(rows, groups, ["doc_id"]).withColumn("component_id", F.coalesce("component_id", "doc_id"))
-
-
-def _links_between_members(
-    stars: DataFrame, sets: DataFrame, groups: DataFrame, threshold: Fraction, store: Store
-) -> DataFrame:
-    """Pairs of components that two members of one star join."""
-    members = _with_component(stars, groups)
-    members = store(attach(members, _spanning_components(members, "centre"), ["centre"], "left_semi"))
-    contested = attach(sets, members.drop("centre").distinct(), ["doc_id"], "inner")
-    hopeful = store(_foreign_shingles(contested, threshold))
-
-    # At best, a member has all its foreign shingles in common with the smallest set of its star.
-    members = attach(members, hopeful.drop("foreign"), ["doc_id"], "inner")
-    members = attach(members, members.groupBy("centre").agg(F.min("size").alias("smallest")), ["centre"], "inner")
-    members = store(members.where(_reaches(threshold, F.col("n_foreign"), F.col("size") + F.col("smallest"))))
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return _link_in_turns(tile, threshold)
-
-    tiles = attach(_tiles(members), hopeful.select("doc_id", "version", "foreign"), ["doc_id", "version"], "inner")
-    tiles = tiles.select("centre", "tile", F.col("component_id").cast("long"), "size", "foreign")
-    return tiles.groupBy("centre", "tile").applyInArrow(link_tile, "one long, other long")
-
-
-def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
-    """The values of `key` that occur in more than one component."""
-    spans = rows.groupBy(key).agg((F.min("component_id") != F.max("component_id")).alias("spans"))
-    return spans.where("spans").select(key)
-
-
-def _foreign_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's shingles that another component has too, if they are enough for a link.
-
-    `version` tells apart the texts of rows that share an id.
-    """
-    described = sets.withColumns({"version": F.xxhash64("shingles"), "size": F.size("shingles").cast("long")})
-    shingles = described.select("doc_id", "version", "size", "component_id", F.explode("shingles").alias("shingle"))
-    foreign = attach(shingles, _spanning_components(shingles, "shingle"), ["shingle"], "left_semi")
-    gathered = foreign.groupBy("doc_id", "version", "size").agg(
-        F.count("*").alias("n_foreign"), F.collect_list("shingle").alias("foreign")
-    )
-    return gathered.where(_reaches(threshold, F.col("n_foreign"), F.col("size") + F.col("n_foreign")))
-
-
-def _tiles(members: DataFrame) -> DataFrame:
-    """Deal each star's members into blocks, and repeat them for each `tile`, a pair of blocks, that they are in.
-
-    The star's largest component has blocks of its own, which never meet each other. So a huge group of near copies
-    costs work in proportion to its size.
-    """
-
-    def blocks(count: Column, shingles: Column) -> Column:
-        return F.ceil(F.greatest(count / BLOCK_MEMBERS, shingles / BLOCK_SHINGLES))
-
-    parts = members.groupBy("centre", "component_id").agg(F.count("*").alias("n"), F.sum("n_foreign").alias("load"))
-    stars = parts.groupBy("centre").agg(
-        F.max(F.struct("n", "load", "component_id")).alias("main"), F.sum("n").alias("n"), F.sum("load").alias("load")
-    )
-    layouts = stars.where("n > main.n").select(
-        "centre",
-        F.col("main.component_id").alias("main_id"),
-        blocks(F.col("main.n"), F.col("main.load")).alias("main_blocks"),
-        blocks(F.expr("n - main.n"), F.expr("load - main.load")).alias("stray_blocks"),
-    )
-    placed = attach(members, layouts, ["centre"], "inner").selectExpr(
-        "*",
-        "IF(component_id = main_id, stray_blocks + pmod(hash(doc_id), main_blocks), pmod(hash(doc_id), stray_blocks))"
-        " AS block",
-        "explode(sequence(0, stray_blocks + IF(component_id = main_id, 0, main_blocks) - 1)) AS partner",
-    )
-    return placed.withColumn("tile", F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner"))
-
-
-def _link_in_turns(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Make each member the centre of those after it. Only links that join two components are returned."""
-    foreign = tile["foreign"].combine_chunks()
-    bounds = np.cumsum([0, *foreign.value_lengths().to_pylist()])
-    vocabulary, shingles = np.unique(foreign.flatten().to_numpy(), return_inverse=True)
-    sizes, components = tile["size"].to_numpy(), tile["component_id"].to_numpy().copy()
-    ones, others = [], []
-    for centre in range(len(tile) - 1):
-        later = slice(centre + 1, len(tile))
-        apart = components[later] != components[centre]
-        if not apart.any():
-            break
-        in_centre = np.zeros(len(vocabulary), np.int32)
-        in_centre[shingles[bounds[centre] : bounds[centre + 1]]] = 1
-        common = np.add.reduceat(in_centre[shingles[bounds[centre + 1] :]], bounds[later] - bounds[centre + 1])
-        joined = np.unique(components[later][apart & _reaches(threshold, common, sizes[centre] + sizes[later])])
-        ones += [components[centre]] * len(joined)
-        others += joined.tolist()
-        components[np.isin(components, joined)] = components[centre]
-    return pa.table({"one": pa.array(ones, pa.int64()), "other": pa.array(others, pa.int64())})
+    return pairs.where((sizes > 0) & threshold.reached(common, sizes)).select("doc_id", "centre")

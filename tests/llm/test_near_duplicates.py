@@ -1,7 +1,10 @@
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
-from songpost.llm import near_duplicates, queries, queries_sql
+import numpy as np
+
+from songpost.llm import near_duplicates, near_misses, queries, queries_sql
 from songpost.llm.components import connected_components
 from songpost.llm.tables import scratch_tables
 from songpost.session import shared_folder
@@ -37,6 +40,28 @@ def by_brute_force(rows: list[dict]) -> list[tuple]:
     return [(doc_id, len(shingles), first.get(doc_id), first.get(doc_id) == doc_id) for doc_id, shingles in sets]
 
 
+def template_copies(count: int, edits: range, seed: object = 0) -> list[str]:
+    """Copies of one text of 200 words, each with new words of its own at some places."""
+    chance, base = random.Random(repr(seed)), prose(("template", seed), 200)
+    return [edited(base, chance.sample(range(200), chance.choice(edits)), f"{seed}n{n}") for n in range(count)]
+
+
+def components_of_all_pairs(texts: list[str]) -> list[tuple]:
+    """Brute force for thousands of texts: a product of matrices counts the shingles that any two share."""
+    sets = [word_shingles(text, 5) for text in texts]
+    shared = [shingle for shingle, count in Counter(chain.from_iterable(sets)).items() if count > 1]
+    holds = np.array([[shingle in shingles for shingle in shared] for shingles in sets], np.float32)
+    sizes = np.array([len(shingles) for shingles in sets], np.float32)
+    similar = 18 * (holds @ holds.T) >= 8 * (sizes[:, None] + sizes)
+    first = np.full(len(texts), -1)
+    for start in range(len(texts)):
+        reached = [start] if first[start] < 0 else []
+        while len(reached):
+            first[reached] = start
+            reached = np.flatnonzero(similar[reached].any(axis=0) & (first < 0))
+    return list(enumerate(first.tolist()))
+
+
 def test_the_groups_of_the_samples_are_those_of_all_pairs(spark, sample_tables):
     groups = queries.near_duplicate_groups(spark, sample_tables)
     assert_same(groups, run_sql(queries_sql.NEAR_DUPLICATE_GROUPS, sample_tables))
@@ -44,7 +69,7 @@ def test_the_groups_of_the_samples_are_those_of_all_pairs(spark, sample_tables):
 
 
 def test_no_link_is_lost_in_a_cloud_of_near_misses_or_among_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 4)
+    monkeypatch.setattr(near_misses, "BLOCK_MEMBERS", 4)
     chance, base = random.Random(0), prose("cloud", 200)
     # The first text is the centre of most buckets, yet like no other text.
     texts = [edited(base, range(10, 200, 30))]
@@ -66,14 +91,45 @@ def test_members_are_linked_with_each_other_when_their_only_centre_is_unlike_the
             return shingles[:1] * 0
 
     monkeypatch.setattr(near_duplicates, "BandedMinHash", OneBucket)
-    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 3)
-    chain = [edited(prose("chain"), range(5, 5 + 10 * steps, 10)) for steps in range(9)]
-    rows = numbered([chain[0], *(edited(prose(n % 5), [50], n) for n in range(15)), *reversed(chain[1:])])
+    monkeypatch.setattr(near_misses, "BLOCK_MEMBERS", 3)
+    drift = [edited(prose("chain"), range(5, 5 + 10 * steps, 10)) for steps in range(9)]
+    rows = numbered([drift[0], *(edited(prose(n % 5), [50], n) for n in range(15)), *reversed(drift[1:])])
     groups = near_duplicates.near_duplicate_groups(table(spark, rows))
     assert values(groups, *groups.columns) == by_brute_force(rows)
     assert set(values(groups, "component_id")) == set(range(6))
 
 
+def test_the_work_on_edited_copies_of_a_template_grows_in_proportion(spark, monkeypatch):
+    rows_made = []
+
+    def counted(step):
+        def run(*arguments):
+            rows = step(*arguments)
+            rows_made[-1] += rows.count()
+            return rows
+
+        return run
+
+    for name in ("_deviation_stars", "_tiles"):
+        monkeypatch.setattr(near_misses, name, counted(getattr(near_misses, name)))
+    for count in (1000, 4000):
+        rows_made.append(0)
+        texts = template_copies(count, range(1, 7))
+        groups = near_duplicates.near_duplicate_groups(table(spark, numbered(texts)))
+        assert values(groups, "doc_id", "component_id") == components_of_all_pairs(texts)
+    assert 0 < rows_made[1] <= 4.5 * rows_made[0]
+
+
+def test_copies_that_are_alike_only_where_their_edits_coincide_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_misses, "BLOCK_MEMBERS", 16)
+    chance, words = random.Random(0), prose("excerpts", 400).split()
+    texts = template_copies(300, range(3, 4), "three") + template_copies(500, range(4, 5), "four")
+    # Excerpts of many lengths make a cloud without a template.
+    texts += [" ".join(words[start : start + chance.randint(40, 90)]) for start in chance.sample(range(310), 150)]
+    groups = near_duplicates.near_duplicate_groups(table(spark, numbered(texts)))
+    assert values(groups, "doc_id", "component_id") == components_of_all_pairs(texts)
+
+
 def test_one_row_of_each_group_stays_with_its_columns_also_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr("songpost.llm.tables.MAX_BROADCAST_BYTES", -1)
     rows = numbered([prose(0), prose(1), prose(0).upper(), edited(prose(1), [7]), prose("no id")]) + odd_documents()
@@ -92,8 +148,8 @@ def test_a_bucket_has_one_edge_per_member(spark):
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     chance = random.Random(0)
-    chain = chance.sample(range(200), 200)
-    links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(300, 500)), (600, 600)]
+    path = chance.sample(range(200), 200)
+    links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(300, 500)), (600, 600)]
     links += [(chance.randrange(700, 900), chance.randrange(700, 900)) for _ in range(110)]
     expected = [entry for entry in smallest_reachable(range(900), links).items() if entry[0] != entry[1]]
 

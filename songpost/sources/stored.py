@@ -120,7 +120,7 @@ class StoredTable:
 
         No rows leave the table as it is.
         """
-        base = replace(self.folder.current(), logs={}, notes={})
+        base = replace(self.folder.current(), parts={}, logs={}, notes={})
         write_id, schema = self.folder.begin_write(base), self._schema_of(base, schema)
         parts, log_pieces = self._write_with_logs(rows, schema, logs, base, write_id)
         if parts:
@@ -164,7 +164,7 @@ class StoredTable:
             if part not in touched and self.fits(part) and len(writes) < MAX_WRITES_PER_PARTITION
         }
         rows = merge(self._scan(base, base.parts.keys() - parts.keys()))
-        written, log_pieces = self._write_with_logs(rows, schema, logs, base, write_id)
+        written, log_pieces = self._write_with_logs(rows, schema, logs, replace(base, parts=parts), write_id)
         for part in written:
             parts[part] = [*parts.get(part, []), write_id]
         self.folder.commit(base, parts, log_pieces, load=load, schema=schema.json())
@@ -196,7 +196,7 @@ class StoredTable:
     def _write_with_logs(
         self, rows: DataFrame, schema: StructType, logs: Logs, base: Version, write_id: str
     ) -> tuple[Parts, Parts]:
-        """Write all at the same time, and return the partitions written and all pieces of the logs."""
+        """Write all at once beside what stays, `base`, and return the partitions written and all pieces of the logs."""
         if not logs:
             return self._write(rows, schema, write_id), base.logs
         log_writes = (partial(self._write_log, name, entries, base, write_id) for name, entries in logs.items())

@@ -7,7 +7,7 @@ the line between accepted and rejected documents.
 """
 
 import math
-import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,54 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songpost.llm.batches import text_function
-from songpost.llm.shingles import Words, distinct
-from songpost.llm.tables import configure_session, pack, unpack
+from songpost.llm.quality_features import FEATURE_COUNT, strength_range, text_features
+from songpost.llm.tables import broadcast_if_small, configure_session, pack, unpack
 from songpost.operators.relational import attach
 from songpost.session import checkpoint
 
 # The quantiles of the strengths are exact to one of this many equal steps of their possible range.
 STRENGTH_STEPS = 2**16
 
-_BYTE_CLASSES = (
-    string.ascii_lowercase.encode() + bytes(range(128, 256)),
-    string.ascii_uppercase.encode(),
-    string.digits.encode(),
-    b"\n",
-    b".",
-    b",;:",
-    b"!?",
-    b"\"'()-",
-    b"#$%&*+/<=>@[\\]^_`{|}~",
-)
-_IN_CLASS = np.array([[byte in members for members in _BYTE_CLASSES] for byte in range(256)], float)
-_WORD_FEATURES = 8
-FEATURE_COUNT = 2 * len(_BYTE_CLASSES) + _WORD_FEATURES
-
-
-def text_features(texts: list[bytes]) -> np.ndarray:
-    """A row of values from 0 to 1 per text: its kinds of characters, its length, its words and their repetition."""
-    words = Words(texts)
-    ends = np.cumsum(words.counts).tolist()
-    features = np.zeros((len(texts), FEATURE_COUNT))
-    for row, text, count, end, triples in zip(features, texts, words.counts.tolist(), ends, words.shingles(3)):
-        if not count:
-            continue
-        shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _IN_CLASS / len(text)
-        lengths, ordered = words.lengths[end - count : end], np.sort(words.hashes[end - count : end])
-        uses = np.diff(np.concatenate(([-1], np.flatnonzero(ordered[1:] != ordered[:-1]), [count - 1])))
-        lines = [line for line in text.split(b"\n") if line]
-        row[:-_WORD_FEATURES] = np.concatenate([shares, np.sqrt(shares)])
-        row[-_WORD_FEATURES:] = (
-            count / (count + 10),
-            count / (count + 300),
-            count / lengths.sum(),
-            np.count_nonzero(lengths <= 3) / count,
-            1 - len(uses) / count,
-            (uses.max() - 1) / count,
-            1 - len(distinct(triples)) / len(triples),
-            1 - len(set(lines)) / len(lines),
-        )
-    return features
+_DOCUMENTS_PER_FETCH = 2000
+_CONJUGATE_STEPS = 50
+_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -73,18 +36,19 @@ class Ranker:
     def strength(self, text: Column | str) -> Column:
         """The higher, the better. A null text or one without words has strength 0."""
         weights = self.weights
-        return text_function(lambda texts: (text_features(texts) * weights).sum(axis=1), "double")(text)
+        return text_function(lambda texts: [(row * weights).sum() for row in text_features(texts)], "double")(text)
 
     @property
     def step(self) -> float:
-        return max(float(np.abs(self.weights).sum()), 1.0) / STRENGTH_STEPS
+        return max(strength_range(self.weights), 1.0) / STRENGTH_STEPS
 
 
 @dataclass(frozen=True)
 class Ranking:
-    """The `doc_id` and `strength` of every row of a corpus, and the `cut` below which `rejected_share` of them lie."""
+    """The `strengths` of all rows of a `corpus`, and the `cut` below which `rejected_share` of them lie."""
 
     ranker: Ranker
+    corpus: DataFrame
     strengths: DataFrame
     cut: float
     rejected_share: float
@@ -95,6 +59,12 @@ class Ranking:
         scored = self.strengths.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"))
         return scored.withColumn("accepted", F.col("score") >= pass_score)
 
+    def kept(self) -> DataFrame:
+        """The rows of the corpus that reach the cut. No text is rated again."""
+        key = _row_key()
+        rejected = checkpoint(self.strengths.where(F.col("strength") < self.cut).select(*key).distinct())
+        return unpack(attach(pack(self.corpus, **key), broadcast_if_small(rejected), list(key), "left_anti"))
+
     def accepted(self, docs: DataFrame) -> DataFrame:
         """The rows of any table whose texts reach the cut. They are rated where they lie instead of being joined."""
         return unpack(pack(docs, strength=self.ranker.strength("text")).where(F.col("strength") >= self.cut))
@@ -116,39 +86,70 @@ def preferences_from_labels(labels: DataFrame, *, sample_size: int = 8000, oppon
     return labels.sparkSession.createDataFrame(pa.table(pairs))
 
 
-def fit_ranker(docs: DataFrame, preferences: DataFrame, *, max_pairs: int = 100_000, penalty: float = 0.1) -> Ranker:
-    """Fit the weights on at most `max_pairs` of the `preferences`, with an L2 `penalty`.
+def fit_ranker(
+    docs: DataFrame,
+    preferences: DataFrame,
+    *,
+    max_pairs: int = 100_000,
+    max_documents: int = 8000,
+    penalty: float = 0.1,
+) -> Ranker:
+    """Fit the weights, with an L2 `penalty`, on at most `max_pairs` of the `preferences` among `max_documents`.
 
-    A pair that names an id not in `docs` is ignored. Without pairs, all documents are equally strong.
+    A document of this sample takes 8 kB on Spark's driver. A pair that names an id not in `docs` is ignored, and of
+    rows that share an id one text counts. Without pairs, all documents are equally strong.
+    """
+    spark, ends = configure_session(docs), ("better_id", "worse_id")
+    pairs = preferences.select(*ends).dropna().orderBy(F.xxhash64(*ends)).limit(max_pairs).collect()
+    named: set[int] = set()
+    for pair in pairs:
+        if len(named) + len(set(pair) - named) <= max_documents:
+            named.update(pair)
+    ids = F.broadcast(spark.createDataFrame(pa.table({"doc_id": pa.array(named, pa.int64())})))
+    compared = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    features = text_function(lambda texts: [row.tobytes() for row in text_features(texts)], "binary")("text")
+    texts = compared.groupBy("doc_id").agg(F.max("text").alias("text"))
+    sample = texts.repartition(len(named) // _DOCUMENTS_PER_FETCH + 1).select("doc_id", features)
+
+    places, found = {doc_id: place for place, doc_id in enumerate(sorted(named))}, set()
+    matrix = np.zeros((len(places), FEATURE_COUNT), np.float32)
+    for doc_id, row in sample.toLocalIterator(prefetchPartitions=True):
+        matrix[places[doc_id]] = np.frombuffer(row, np.float32)
+        found.add(doc_id)
+    matches = np.array([(places[a], places[b]) for a, b in pairs if a in found and b in found], np.int64)
+    return Ranker(fit_bradley_terry(matrix, *matches.reshape(-1, 2).T, penalty))
+
+
+def fit_bradley_terry(features: np.ndarray, winners: np.ndarray, losers: np.ndarray, penalty: float) -> np.ndarray:
+    """Minimise the logistic loss on the rows `winners` of `features` less the rows `losers`, by truncated Newton steps.
+
+    The differences are taken between strengths, so memory grows with the documents and not with their pairs.
     """
-    configure_session(docs)
-    ends = ("better_id", "worse_id")
-    pairs = checkpoint(preferences.select(*ends).dropna().orderBy(F.xxhash64(*ends)).limit(max_pairs))
-    ids = F.broadcast(pairs.select(F.explode(F.array(*ends)).alias("doc_id")).distinct())
-    features = text_function(lambda texts: list(text_features(texts)), "array<double>")("text")
-    compared = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("doc_id", features.alias("x"))
-    features_of = {doc_id: np.array(x) for doc_id, x in compared.groupBy("doc_id").agg(F.max("x")).collect()}
-    differences = [features_of[a] - features_of[b] for a, b in pairs.collect() if a in features_of and b in features_of]
-    return Ranker(fit_bradley_terry(np.reshape(differences, (-1, FEATURE_COUNT)), penalty))
 
+    def margins(weights: np.ndarray) -> np.ndarray:
+        strengths = (features @ weights.astype(features.dtype)).astype(float)
+        return strengths[winners] - strengths[losers]
 
-def fit_bradley_terry(differences: np.ndarray, penalty: float) -> np.ndarray:
-    """Newton's method on the logistic loss, for rows of the winner's features less the loser's."""
+    def summed_differences(factors: np.ndarray) -> np.ndarray:
+        net = np.bincount(winners, factors, len(features)) - np.bincount(losers, factors, len(features))
+        return net.astype(features.dtype) @ features
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ weights).sum() + penalty / 2 * weights @ weights
+        return np.logaddexp(0, -margins(weights)).sum() + penalty / 2 * weights @ weights
 
-    weights = np.zeros(differences.shape[1])
+    def newton_step(weights: np.ndarray) -> np.ndarray:
+        upset = np.exp(-np.logaddexp(0, margins(weights)))
+        doubt, gradient = upset * (1 - upset), penalty * weights - summed_differences(upset)
+        return _conjugate_gradients(lambda way: summed_differences(doubt * margins(way)) + penalty * way, gradient)
+
+    weights = np.zeros(features.shape[1])
     while True:
-        upset = np.exp(-np.logaddexp(0, differences @ weights))
-        gradient = penalty * weights - upset @ differences
-        curvature = differences.T * (upset * (1 - upset)) @ differences + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        while loss(weights - step) > loss(weights):
+        before, step = loss(weights), newton_step(weights)
+        while (after := loss(weights - step)) > before:
             step /= 2
-        if gradient @ step < 1e-9:
-            return weights
         weights -= step
+        if before - after <= _TOLERANCE * before:
+            return weights
 
 
 def rank_corpus(
@@ -162,13 +163,14 @@ def rank_corpus(
     if (reject_share is None) == (labels is None):
         raise ValueError("give either reject_share or labels")
     configure_session(docs)
-    strengths = checkpoint(docs.select("doc_id", ranker.strength("text").alias("strength")))
+    key = (column.alias(name) for name, column in _row_key().items())
+    strengths = checkpoint(docs.select("doc_id", *key, ranker.strength("text").alias("strength")))
     if labels is None:
         spread = _Spread(strengths.withColumn("good", F.lit(None).cast("boolean")), ranker.step)
     else:
         spread = _Spread(attach(strengths, _votes(labels), ["doc_id"]), ranker.step)
         reject_share = spread.share_that_fits_labels()
-    return Ranking(ranker, strengths, *spread.quantile(reject_share))
+    return Ranking(ranker, docs, strengths, *spread.quantile(reject_share))
 
 
 def rank_by_labels(docs: DataFrame, labels: DataFrame) -> Ranking:
@@ -177,6 +179,24 @@ def rank_by_labels(docs: DataFrame, labels: DataFrame) -> Ranking:
     return rank_corpus(docs, fit_ranker(docs, preferences_from_labels(labels)), labels=labels)
 
 
+def _row_key() -> dict[str, Column]:
+    """Tells apart the texts of one id, and those without an id."""
+    return {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")}
+
+
+def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Roughly the vector that a positive definite matrix, given by its product `times`, maps to `target`."""
+    found, rest, direction = np.zeros_like(target), target, target
+    for _ in range(_CONJUGATE_STEPS):
+        if (left := rest @ rest) <= 0.01 * (target @ target):
+            break
+        mapped = times(direction)
+        length = left / (direction @ mapped)
+        found, rest = found + length * direction, rest - length * mapped
+        direction = rest + rest @ rest / left * direction
+    return found
+
+
 def _votes(labels: DataFrame) -> DataFrame:
     means = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.avg("quality").alias("mean"))
     return means.where("mean != 0.5").select("doc_id", (F.col("mean") > 0.5).alias("good"))

@@ -1,9 +1,13 @@
+import math
+import random
+import string
 import zlib
 
 import numpy as np
 import pytest
 
 from songpost.llm import quality, queries
+from songpost.llm.quality_features import text_features
 from tests.builders import values
 from tests.llm.corpus import numbered, odd_documents, prose, read_rows, table, with_clashing_columns, write_corpus
 
@@ -31,7 +35,9 @@ def test_the_weights_behind_noisy_preferences_are_found_again():
     chance, weights = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     differences = chance.normal(size=(50_000, 3))
     first_wins = chance.random(50_000) < 1 / (1 + np.exp(-differences @ weights))
-    found = quality.fit_bradley_terry(np.where(first_wins[:, None], differences, -differences), penalty=0.1)
+    # Every row plays against one more row, of zeros.
+    sides = np.where([first_wins, ~first_wins], np.arange(50_000), 50_000)
+    found = quality.fit_bradley_terry(np.vstack([differences, np.zeros(3)]), *sides, penalty=0.1)
     assert found == pytest.approx(weights, abs=0.05)
 
 
@@ -44,7 +50,7 @@ def test_graded_preferences_rank_new_texts_and_a_quantile_cuts_them(spark):
     expected = {0: [0, 1, 2, 3, 4], 0.2: [0, 1, 2, 3], 0.5: [0, 1, 2, 3], 0.6: [0, 1], 1: []}
     for share, accepted in expected.items():
         ranking = quality.rank_corpus(docs, ranker, reject_share=share)
-        assert values(ranking.accepted(docs), "doc_id") == accepted
+        assert values(ranking.accepted(docs), "doc_id") == values(ranking.kept(), "doc_id") == accepted
         assert values(ranking.scores().where("accepted"), "doc_id") == accepted
         assert ranking.rejected_share == pytest.approx(1 - len(accepted) / 5)
 
@@ -59,7 +65,8 @@ def test_odd_documents_and_labels(spark):
 
     scores = values(ranking.scores(), "score")
     assert len(scores) == len(rows) and 0 <= scores[0] <= scores[-1] <= 1
-    assert ranking.accepted(docs).columns == docs.columns
+    assert ranking.accepted(docs).columns == ranking.kept().columns == docs.columns
+    assert values(ranking.kept(), "doc_id", "text") == values(ranking.accepted(docs), "doc_id", "text")
     assert values(ranking.accepted(docs).where("doc_id BETWEEN 0 AND 39"), "doc_id") == list(range(30))
 
 
@@ -67,3 +74,43 @@ def test_odd_documents_and_labels(spark):
 def test_without_labels_of_both_kinds_nothing_is_rejected(spark, labels):
     docs = table(spark, numbered([junk(0), prose(1), None]))
     assert values(quality.rank_by_labels(docs, table(spark, labels, "labels")).accepted(docs), "doc_id") == [0, 1, 2]
+
+
+def test_gibberish_of_the_same_shape_ranks_below_prose(spark, sample_tables):
+    def gibberish(text: str) -> str:
+        """Deliberately corrupted for the test, by a permutation of the alphabet that no other text has."""
+        letters = "".join(random.Random(text).sample(string.ascii_lowercase, 26))
+        return text.translate(str.maketrans(string.ascii_letters, letters + letters.upper()))
+
+    good = {row["doc_id"] for row in read_rows(sample_tables, "labels") if row["quality"] == 1}
+    texts = list({row["text"]: 0 for row in read_rows(sample_tables) if row["doc_id"] in good and row["n_chars"] > 200})
+    count, taught = len(texts), len(texts) // 2
+    docs = table(spark, numbered([*texts, *map(gibberish, texts)]))
+    pairs = [(number, count + (number + shift) % taught) for number in range(taught) for shift in range(8)]
+    ranker = quality.fit_ranker(docs, spark.createDataFrame(pairs, "better_id long, worse_id long"))
+    unseen = docs.where(f"doc_id % {count} >= {taught}")
+    kept = values(quality.rank_corpus(unseen, ranker, reject_share=0.5).kept(), "doc_id")
+    assert sum(doc_id < count for doc_id in kept) >= 0.97 * len(kept) > 0
+
+
+def test_the_fit_and_the_cut_are_those_of_plain_loops_also_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr("songpost.llm.tables.MAX_BROADCAST_BYTES", -1)
+    chance, texts = random.Random(0), [junk(number, number / 40) for number in range(40)]
+    pairs = [sorted(chance.sample(range(40), 2), reverse=chance.random() < 0.2) for _ in range(200)]
+    docs = table(spark, numbered(texts))
+    ranker = quality.fit_ranker(docs, spark.createDataFrame(pairs, "better_id long, worse_id long"), penalty=1.0)
+
+    rows = [row.astype(float) for row in text_features([text.encode() for text in texts])]
+    differences, weights = [rows[a] - rows[b] for a, b in pairs], np.zeros(len(rows[0]))
+    for _ in range(300):
+        weights += (sum(row / (1 + math.exp(row @ weights)) for row in differences) - weights) / 20
+    assert ranker.weights == pytest.approx(weights, abs=2e-3)
+    strongest = sorted(range(40), key=lambda number: rows[number] @ weights)[10:]
+    assert values(quality.rank_corpus(docs, ranker, reject_share=0.25).kept(), "doc_id") == sorted(strongest)
+
+
+def test_a_long_text_has_the_same_features_in_pieces(monkeypatch):
+    texts = [prose("long", 500).encode(), b"a"]
+    whole = list(text_features(texts))
+    monkeypatch.setattr("songpost.llm.quality_features._BYTES_AT_ONCE", 7)
+    assert np.array_equal(list(text_features(texts)), whole)

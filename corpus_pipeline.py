@@ -20,7 +20,7 @@ INPUT_TABLES = ("documents", "labels", "benchmark")
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a ranking learned from `labels` rejects. Without labels of both kinds, all stay."""
-    return quality.rank_by_labels(docs, read_table(spark, sf_dir, "labels")).accepted(docs)
+    return quality.rank_by_labels(docs, read_table(spark, sf_dir, "labels")).kept()
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,11 +28,14 @@ from songpost.llm.tables import configure_session, shuffle_partitions
 from songpost.llm.task_files import creating, new_folder, open_file
 from songpost.llm.tokenizing import Encoder
 from songpost.operators.relational import is_skewed
+from songpost.session import checkpoint
 from songpost.sources.files import Location
 
 _MAGIC = int.from_bytes(b"SIMPLE8B", "little")
 _FOOTER_WORDS = 3
 _READ_BATCH_IDS = 2**20
+# What a row costs a task beside its text.
+_ROW_BYTES = 24
 
 # The doc_ids of a batch, each document's number of ids, and all ids end to end.
 EncodedBatch = tuple[pa.Array, np.ndarray, np.ndarray]
@@ -92,12 +95,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sorted(rows: DataFrame) -> DataFrame:
-    """The files' bounds come from the key alone, unless one key has so many rows that it must fill several files."""
+    """Deal the rows into files of about equal bytes of text, or of equal rows if one key must fill several files."""
     order, files = ["key", "doc_id", F.xxhash64("text")], shuffle_partitions(rows)
-    if is_skewed(rows, ["key"]):
+    keys = checkpoint(rows.select("key", (F.length("text").cast("long") + _ROW_BYTES).alias("bytes")))
+    if is_skewed(keys, ["key"]):
         dealt = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(files, *order, "origin")
     else:
-        dealt = KeyRanges(rows, "key", files).deal(rows)
+        dealt = KeyRanges(keys, "key", files, load="bytes").deal(rows)
     return dealt.sortWithinPartitions(*order)
 
 

@@ -178,3 +178,10 @@ def test_any_stretch_of_a_file_can_be_read_and_a_cut_file_cannot():
         assert opened.ids(start, end).tolist() == ids[start:end].tolist()
     with pytest.raises(ValueError, match="not a whole"):
         token_files.TokenFile(pa.BufferReader(written[:-8]))
+
+
+def test_long_texts_with_neighbouring_ids_are_spread_over_the_files(spark, tmp_path):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "repeat('word ', IF(id < 400, 1000, 10)) AS text")
+    token_files.write_token_files(docs, str(tmp_path / "tokens"), tokenizer_file(WORD_ENDS), end_id=2)
+    sizes = [file["ids"] for file in json.loads((tmp_path / "tokens/index.json").read_text())["files"]]
+    assert sum(sizes) == 400 * 1001 + 3600 * 11 and max(sizes) < 1.6 * sum(sizes) / 8

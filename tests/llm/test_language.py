@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -99,3 +100,26 @@ def test_the_first_label_wins_a_tie():
     undecided = np.zeros((2**language._FEATURE_BITS, 2), np.float32)
     families = [language.Family(pair, np.array([[0, 1]]), undecided[:, :1]) for pair in (["da", "sv"], ["es", "fr"])]
     assert language.LanguageModel(families, undecided).predict(b"word") == ("da", 0.25)
+
+
+def test_predictions_are_those_of_counted_runs_and_duels_fought_one_by_one(spark):
+    def by_brute_force(text: str) -> str:
+        data = f" {text}  ".encode()
+        runs = [int.from_bytes(data[at : at + length]) for length in (2, 3, 4) for at in range(len(data) - length + 1)]
+        cells = Counter(run * 0x9E3779B1 % 2**32 * len(model.weights) >> 32 for run in runs)
+
+        def margins(weights: np.ndarray) -> np.ndarray:
+            return sum(weights[cell] * (count / len(runs)) ** 0.5 for cell, count in cells.items())
+
+        family, wins, leads = model.families[margins(model.weights).argmax()], Counter(), Counter()
+        for (one, other), margin in zip(family.duels, margins(family.weights)):
+            wins[one if margin > 0 else other] += 1
+            leads.update({one: margin, other: -margin})
+        return family.languages[max(range(len(family.languages)), key=lambda place: (wins[place], leads[place]))]
+
+    taught = [document(n, prose(n, 30, letters), lang=name) for name, letters in ALPHABETS.items() for n in range(30)]
+    model = language.train_language_model(table(spark, taught))
+    # Mixtures of two languages, whose duels are close.
+    texts = [prose((a, b, n), 8, a + b) for a in ALPHABETS.values() for b in ALPHABETS.values() for n in range(4)]
+    found = language.identify_languages(table(spark, numbered(texts)), model)
+    assert values(found, "doc_id", "lang_pred") == list(enumerate(map(by_brute_force, texts)))

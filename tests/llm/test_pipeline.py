@@ -1,5 +1,7 @@
 """The whole pipeline, on documents with made-up junk, copies and benchmark passages."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -86,10 +88,32 @@ def test_each_stage_takes_odd_rows_and_extra_columns_in_a_session_of_its_own(spa
     assert name == "tokens" or result.dtypes == docs.dtypes
 
 
+def test_each_stage_gives_odd_rows_their_documented_result(spark, tmp_path):
+    odd = [*odd_documents(), document(None, JUNK[0]), document(910, JUNK[1]), document(910, prose("beside junk"))]
+    docs, corpus = table(spark, ROWS + odd), write_corpus(tmp_path, **SIDE_TABLES)
+    given = Counter((row["doc_id"], row["text"]) for row in odd)
+
+    def left_by(stage, column: str = "text") -> Counter:
+        rows = stage(spark, docs, corpus).where("(doc_id BETWEEN 0 AND 900) IS NOT TRUE")
+        return Counter(values(rows, "doc_id", column))
+
+    good = left_by(corpus_pipeline.keep_good_documents)
+    assert [good[908, prose("repeated")], good[910, prose("beside junk")], good[None, prose("no id")]] == [2, 1, 1]
+    assert good[910, JUNK[1]] == good[None, JUNK[0]] == 0 and good <= given
+    lesser_rows = Counter([(908, prose("repeated")), (909, prose("first of an id")), (910, prose("beside junk"))])
+    assert left_by(corpus_pipeline.keep_one_of_each_group) == given - lesser_rows - Counter([(910, JUNK[1])])
+    assert left_by(corpus_pipeline.drop_benchmark_leaks) == given
+    assert Counter() < left_by(corpus_pipeline.mix_by_curriculum) <= given + given
+    lengths = left_by(corpus_pipeline.encode_tokens, "n_tokens")
+    assert lengths.total() == len(odd) and lengths >= Counter([(901, 1), (902, 1), (903, 1), (904, 2)])
+
+
 @pytest.mark.parametrize(
     "job",
     [
         corpus_pipeline.run,
+        queries.near_duplicate_groups,
+        queries.packed_tokens,
         queries.repeated_line_removal,
         queries.language_predictions,
         queries.quality_scores,

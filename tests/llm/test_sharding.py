@@ -1,4 +1,5 @@
 import zlib
+from bisect import bisect_left, bisect_right
 from itertools import product
 
 import numpy as np
@@ -106,3 +107,23 @@ def test_odd_rows_and_clashing_columns_come_back_from_their_files(spark, out):
     docs = with_clashing_columns(table(spark, odd_documents()))
     sharding.write_shards(sharding.assign_shards(docs, ["source"], 3), out, ["source"])
     assert_same(sharding.read_shards(spark, out).drop("curve_index", "shard", "slot"), docs.drop("shard"))
+
+
+def test_the_shards_of_the_samples_are_cuts_of_a_curve_drawn_by_recursion(spark, sample_tables):
+    def curve(side: int) -> list[tuple[int, int]]:
+        if side == 1:
+            return [(0, 0)]
+        half, quarter = side // 2, curve(side // 2)
+        upper = [(x + shift, y + half) for shift in (0, half) for x, y in quarter]
+        return [*((y, x) for x, y in quarter), *upper, *((side - 1 - y, half - 1 - x) for x, y in quarter)]
+
+    def cells(name: str) -> list[int]:
+        ordered = sorted(row[name] for row in rows)
+        return [8 * (bisect_left(ordered, row[name]) + bisect_right(ordered, row[name])) // len(rows) for row in rows]
+
+    rows = read_rows(sample_tables)
+    indexes = list(map(curve(16).index, zip(cells("source"), cells("n_chars"))))
+    sharded = sharding.assign_shards(table(spark, rows), ["source", "n_chars"], 7, bits=4)
+    assert values(sharded, "doc_id", "curve_index") == sorted(zip((row["doc_id"] for row in rows), indexes))
+    cuts = [(int((place + 0.5) * 7 / len(rows)), index) for place, index in enumerate(sorted(indexes))]
+    assert values(sharded, "shard", "curve_index") == cuts

@@ -14,7 +14,7 @@ from songpost.defaults import AS_OF, MONTH_DAYS, WEEK_DAYS, YEAR_DAYS
 from songpost.functions.times import in_utc
 from songpost.jobs import summaries, sync
 from songpost.operators import activity, environment, seasons, species, stations, trends
-from songpost.operators.relational import trailing_window, union_evolving
+from songpost.operators.relational import trailing_window, union_evolving, window_start
 from songpost.operators.summaries import cut_at_windows, hour_tallies
 from songpost.session import cached, output_folder, run_together
 from songpost.sources.current import CurrentRows
@@ -35,11 +35,13 @@ class StationData:
 
     `days` is a `species.roll_up` by station and day that is cut where the `WINDOWS` start, and `hours` are tallies by
     hour of day. `readings` may be rolled up by hour. The `detections` are needed only if `days` has no `first_id`.
+    Days before all windows may be added up under a null date, if `earlier_richness` has their numbers of species.
     """
 
     overviews: DataFrame
     days: DataFrame
     hours: DataFrame
+    earlier_richness: DataFrame | None
     readings: DataFrame
     species_meta: DataFrame
     probabilities: DataFrame
@@ -50,11 +52,12 @@ class StationData:
         return stations.stored_state(*tables, as_of, without_overview)
 
 
-def kept_tallies(detections: CurrentRows, output_dir: str, as_of: datetime) -> tuple[DataFrame, DataFrame]:
-    """The `days` and `hours` of a report, from the summary that is kept of these detections."""
-    days = summaries.species_days(detections, output_dir)
+def kept_tallies(detections: CurrentRows, output_dir: str, as_of: datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The `days`, `hours` and `earlier_richness` of a report, from the summaries that are kept of these detections."""
+    summary = summaries.SpeciesSummary(detections, output_dir)
+    days, months, richness = summary.split_at(window_start(as_of, max(WINDOWS)).date())
     cut = cut_at_windows(days, as_of, WINDOWS, lambda dates: detections.read_parts(set(map(day_part, dates))))
-    return cut, hour_tallies(days)
+    return cut.unionByName(months.select(cut.columns)), hour_tallies(days).union(hour_tallies(months)), richness
 
 
 def publish_report(data: StationData, path: str, as_of: datetime) -> dict[str, DataFrame]:
@@ -83,7 +86,9 @@ def publish_report(data: StationData, path: str, as_of: datetime) -> dict[str, D
         def other_tables() -> dict[str, DataFrame]:
             first = release.write_all(
                 time_of_day_counts=lambda: activity.time_of_day_counts(data.hours),
-                environment_activity=lambda: environment.daily_conditions_and_activity(data.readings, days, as_of),
+                environment_activity=lambda: environment.daily_conditions_and_activity(
+                    data.readings, days, as_of, earlier_richness=data.earlier_richness
+                ),
                 environment_hourly=lambda: environment.hourly_means(data.readings),
                 seasonal_top_species=lambda: seasons.seasonal_top_species(data.probabilities),
                 current_conditions=lambda: stations.current_conditions(data.overviews),
@@ -119,6 +124,7 @@ def station_report(
         overviews=inputs["station_overviews"],
         days=species.roll_up(tallies, "station_id", "activity_date", *species.window_flags(as_of, WINDOWS)),
         hours=tallies,
+        earlier_richness=None,
         detections=tallies,
         readings=inputs["sensor_readings"],
         species_meta=inputs["species_meta"],
@@ -133,7 +139,7 @@ def sync_all(inputs: Inputs, output_dir: str, as_of: datetime) -> StationData:
     The species table is judged against the synced detections. The other two depend on neither.
     """
 
-    def detections_then_species() -> tuple[tuple[DataFrame, DataFrame], DataFrame]:
+    def detections_then_species() -> tuple[tuple[DataFrame, ...], DataFrame]:
         detections = CurrentRows(sync.merge_detections(inputs, output_dir).table)
         return kept_tallies(detections, output_dir, as_of), sync.merge_species(inputs, output_dir)
 

@@ -78,17 +78,21 @@ def daily_conditions_and_activity(
     as_of: datetime,
     count_days: int | None = YEAR_DAYS,
     by: Sequence[str] = PER_STATION,
+    earlier_richness: DataFrame | None = None,
 ) -> DataFrame:
     """Each sensor day with its detections and species, both 0 on a silent day.
 
     `detection_count` covers only the last `count_days` days, like the daily counts it is charted
-    with, while `species_richness` covers all time. `None` lifts that limit.
+    with, while `species_richness` covers all time. `None` lifts that limit. Uncounted days
+    may be left out of the tallies, if `earlier_richness` has their `species_richness`.
     """
     if count_days is not None:
         counted = F.when(within_days("detected_at", as_of, count_days), F.col("detection_count")).otherwise(0)
         tallies = tallies.withColumn("detection_count", counted)
-    days = sensor_days(readings, by).join(daily_activity(tallies, by), [*by, "activity_date"], "left")
-    return days.fillna(0, _ACTIVITY)
+    key, heard = [*by, "activity_date"], daily_activity(tallies, by)
+    if earlier_richness is not None:
+        heard = heard.unionByName(earlier_richness.select(*key, "species_richness"), allowMissingColumns=True)
+    return sensor_days(readings, by).join(heard, key, "left").fillna(0, _ACTIVITY)
 
 
 def hourly_conditions_and_activity(

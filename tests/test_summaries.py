@@ -12,7 +12,10 @@ from songpost.jobs import report, sync
 from songpost.jobs.incremental_report import incremental_station_report
 from songpost.jobs.incremental_report_sql import rebuilt
 from songpost.jobs.report_sql import REPORT_TABLES
+from songpost.jobs.summaries import SUMMARISED, SpeciesSummary
 from songpost.session import run_together
+from songpost.sources.current import current_rows
+from songpost.sources.inputs import Inputs
 from songpost.sources.versions import VersionedFolder, read_published
 from tests.builders import ago, blanked, detection, land, node, page, paged, reading, unreadable, values, write_inputs
 from tests.compare import assert_same, run_sql
@@ -79,6 +82,51 @@ def test_rows_landed_between_runs_count_once_across_a_stop(spark, odd_tables, tm
     assert_same(recorded, run_sql(rebuilt(heard, second, sees_all=True), odd_tables))
 
 
+def test_old_months_are_folded_once_and_again_after_a_correction(spark, tmp_path, out, break_commit):
+    # The two months of 500 and 430 days ago lie before every window.
+    ages = (501, 500, 430, 3)
+    history = [detection(name, ago(days=days), probability=0.5) for days in ages for name in ("a", None)]
+    history += [detection("gone", ago(days=days), common_name=name) for days in ages[:2] for name in "ba"]
+    history.append(detection("misheard", ago(days=430), detection_id="corrected", ingested_at=ago(days=400)))
+    readings = [reading(ago(days=days), float(days)) for days in ages]
+    folder = write_inputs(tmp_path, sensor_readings=readings, station_overviews=[{"station_id": 1}])
+    land(tmp_path, "detections", history)
+    incremental_station_report(spark, folder, out, [ago(days=1)])
+
+    correction = detection("right", ago(days=3), detection_id="corrected", ingested_at=AS_OF)
+    land(tmp_path, "detections", [correction])
+    with unreadable(f"{out}/summaries/species_days", f"{ago(days=500):%Y-%m}-01"):
+        break_commit("summaries/daily_richness")
+        with pytest.raises(OSError, match="stopped by the test"):
+            incremental_station_report(spark, folder, out, [AS_OF])
+        incremental_station_report(spark, folder, out, [AS_OF])
+
+    kept = published_tables(spark, out)
+    assert kept["environment_activity"].sort_by("activity_date")["species_richness"].to_pylist() == [3, 3, 2, 3]
+    (tmp_path / "whole").mkdir()
+    current = {"detections": [*history[:-1], correction], "sensor_readings": readings}
+    whole = write_inputs(tmp_path / "whole", station_overviews=[{"station_id": 1}], **current)
+    report.station_report(spark, whole, f"{out}/rebuilt")
+    for name, anew in published_tables(spark, f"{out}/rebuilt").items():
+        assert_same(kept[name], anew)
+
+
+def test_the_species_of_a_month_come_from_its_fold_unless_that_is_stale(spark, tmp_path, out):
+    def summary() -> SpeciesSummary:
+        rows = current_rows(Inputs(spark, str(tmp_path)), "detections", SUMMARISED["detections"], f"{out}/ledger")
+        return SpeciesSummary(rows, out)
+
+    misheard = detection("misheard", ago(days=430), detection_id="corrected", ingested_at=ago(days=400))
+    land(tmp_path, "detections", [detection("old", ago(days=500)), misheard])
+    assert [rows.count() for rows in summary().split_at(ago(days=365).date())] == [0, 2, 2]
+
+    land(tmp_path, "detections", [misheard | {"species_id": "right", "ingested_at": AS_OF}])
+    with unreadable(f"{out}/summaries/species_days", f"{ago(days=500):%Y-%m}-01"):
+        assert values(summary().species_ids(), "species_id") == ["old", "right"]
+    # A report of an earlier time gets the days of a folded month back.
+    assert [rows.count() for rows in summary().split_at(ago(days=430).date())] == [1, 1, 1]
+
+
 def test_the_species_sync_reads_only_new_files_and_pages(spark, tmp_path, out):
     lookups = page("species", [{"id": name, "color": "first"} for name in "abc"], fetched_at=ago(days=1))
     folder = land(tmp_path, "detections", [detection("a")])

@@ -28,7 +28,12 @@ _WIDE_BLANKS = [
     int.from_bytes(chr(code).encode())
     for code in (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF)
 ]
-_TEST_TEXT = "It's 1,024 Birds,  i.e. (a) FLOCK!?\n\n\tCafé ÉTÉ; don't stop... e.g.\r\nИ птицы: 鳥 \xa0 end. ".encode()
+# In the same form: the marks that end a Chinese or Japanese clause, and the first and last hiragana, katakana and
+# common ideograph.
+_CLAUSE_MARKS = [int.from_bytes(mark.encode()) for mark in "、。！，：；？"]
+_UNSPACED_LETTERS = [[int.from_bytes(letter.encode()) for letter in ends] for ends in ("ぁん", "ァン", "一龥")]
+
+_TEST_TEXT = "It's 1,024 Birds,  i.e. (a) FLOCK!?\n\n\tCafé ÉTÉ; don't stop... e.g.\r\nИ птицы: 鳥、鳥だ。 \xa0 end. ".encode()
 
 
 class WordEncoder(ABC):
@@ -161,8 +166,8 @@ def _split(texts: list[bytes], fold: bool) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into words, each with the white space before it, and tell how many there are up to each text's end.
 
     A cut is made only where the bytes alone show that a word ends: before a space or line feed that follows a visible
-    character of any script, and before a full stop or comma that follows an ASCII letter. With `fold`, for a
-    tokenizer that ignores both, line feeds become spaces and A to Z lower case, unless an accent follows.
+    character of any script, before a full stop or comma that follows an ASCII letter, and at `_clause_ends`. With
+    `fold`, for a tokenizer that ignores both, line feeds become spaces and A to Z lower case, unless an accent follows.
     """
     padded = np.frombuffer(bytearray(b"".join([b"   ", *texts, b"  "])), np.uint8)
     data, before = padded[3:], padded[2:-1]
@@ -172,10 +177,24 @@ def _split(texts: list[bytes], fold: bool) -> tuple[pa.Array, np.ndarray]:
     last_bytes = padded[wide].astype(np.int32) << 16 | padded[wide + 1].astype(np.int32) << 8 | padded[wide + 2]
     is_cut[wide[np.isin(last_bytes, _WIDE_BLANKS) | np.isin(last_bytes & 0xFFFF, _WIDE_BLANKS)]] = False
     text_bounds = np.cumsum([0, *map(len, texts)])
-    is_cut[text_bounds] = True
+    is_cut[text_bounds] = is_cut[_clause_ends(padded, text_bounds)] = True
     cuts = np.flatnonzero(is_cut[: text_bounds[-1] + 1]).astype(np.int32)
     if fold:
         data[data == 10] = 32
         data[:-1][(data[:-1] - ord("A") < 26) & (data[1:] < 0xCC)] += 32
     words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
     return words, np.searchsorted(cuts, text_bounds[1:].astype(np.int32))
+
+
+def _clause_ends(padded: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Where a Chinese or Japanese mark follows a letter of the same text. Places do not count the first three bytes."""
+
+    def character(starts: np.ndarray) -> np.ndarray:
+        return padded[starts].astype(np.int32) << 16 | padded[starts + 1].astype(np.int32) << 8 | padded[starts + 2]
+
+    places = np.flatnonzero((padded[3:] == 0xE3) | (padded[3:] == 0xEF))
+    places = places[np.isin(character(places + 3), _CLAUSE_MARKS)]
+    before = character(places)
+    is_letter = np.any([(first <= before) & (before <= last) for first, last in _UNSPACED_LETTERS], axis=0)
+    same_text = np.searchsorted(text_bounds, places - 3, "right") == np.searchsorted(text_bounds, places + 2, "right")
+    return places[is_letter & (before & 0xC0C0 == 0x8080) & same_text]

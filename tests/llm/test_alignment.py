@@ -85,6 +85,7 @@ def aligner() -> token_groups.Aligner:
 
 
 PIECES = [*"ab Z.,'s\n\r\t1é▁鳥🐦\x00\x1c\x85\xa0 　́”", "  ", " the", "<s>", "<|endoftext|>", "<0x41>", "हिंदी"]
+PIECES += [*"。，？、かン"]
 TEXT = st.lists(st.sampled_from(PIECES), max_size=25).map("".join) | st.text(max_size=20)
 
 

@@ -20,7 +20,7 @@ WORD_ENDS, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 RUNS = st.lists(st.tuples(st.integers(0, 64), st.integers(1, 700)), max_size=8)
 PIECES = ["a", "The", "I", "J", "'s", "'LL", "'", ".", ",", "!", "7", " ", "  ", "\n", "\r", "\t", "\x1c", "\x00"]
 PIECES += ["é", "É", "\u0301", "\u030c", "\u0307", "\xa0", "\x85", "\u2003", "Σ", "ß", "鳥", "🐦", "<|endoftext|>"]
-PIECES += ["हिंदी", "”", "\u3000", "\u200b", "\u200d", "\ufeff", "«"]
+PIECES += ["हिंदी", "”", "\u3000", "\u200b", "\u200d", "\ufeff", "«", "。", "，", "？", "、", "か", "ン", "\u3099"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join) | st.text(max_size=20), max_size=5)
 
 
@@ -111,6 +111,24 @@ def test_a_long_text_in_a_three_byte_script_reaches_the_library_word_by_word(mon
     assert max(map(len, asked)) < 200
 
 
+@pytest.mark.parametrize("name", [WORD_ENDS, BYTE_LEVEL])
+def test_a_long_text_without_spaces_reaches_the_library_clause_by_clause(name, monkeypatch):
+    clauses, asked, ask = prose("long", 20_000, "鳥山水木空のがとカラス").split(), [], tokenizing.library_ids
+    text = "".join(clause + "，、。？"[number % 4] for number, clause in enumerate(clauses))
+    monkeypatch.setattr(tokenizing, "library_ids", lambda encode, texts: asked.extend(texts) or ask(encode, texts))
+    assert encoded(encoder(name), [text]) == [ids_of(text, name)]
+    assert max(map(len, asked)) < 200
+
+
+def test_a_character_torn_between_two_texts_ends_no_clause():
+    # Cut inside a character on purpose for this test.
+    whole = "鳥鳥。鳥".encode()
+    for place in range(len(whole)):
+        texts = [whole[:place], whole[place:]]
+        ((_, ids, _),) = encoder(WORD_ENDS).encode(texts)
+        assert ids.tolist() == [number for text in texts for number in ids_of(text.decode(errors="replace"))]
+
+
 def test_bytes_that_are_no_utf8_are_replacement_characters():
     # Corrupted on purpose for this test.
     broken = b"some caf\xc3 and \xff\xfe words \xe9t\xe9"

@@ -33,7 +33,9 @@ _WIDE_BLANKS = [
 _CLAUSE_MARKS = [int.from_bytes(mark.encode()) for mark in "、。！，：；？"]
 _UNSPACED_LETTERS = [[int.from_bytes(letter.encode()) for letter in ends] for ends in ("ぁん", "ァン", "一龥")]
 
-_TEST_TEXT = "It's 1,024 Birds,  i.e. (a) FLOCK!?\n\n\tCafé ÉTÉ; don't stop... e.g.\r\nИ птицы: 鳥、鳥だ。 \xa0 end. ".encode()
+_TEST_TEXT = (
+    "It's 1,024 Birds,  i.e. (a) FLOCK!?\n\n\tCafé ÉTÉ; don't stop... e.g.\r\nИ птицы: 鳥、鳥だ。 \xa0 end. "
+).encode()
 
 
 class WordEncoder(ABC):

@@ -59,14 +59,17 @@ def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Data
     """Split rows into those whose key is known to be unique, and the rest.
 
     In a history, few keys repeat and the rows are wide. One shuffle of the keys' hashes finds those few,
-    and spares all other rows the shuffle and two sorts that comparing versions takes. If too many hashes
-    repeat to broadcast them, no key is known to be unique.
+    and spares all other rows the shuffle and two sorts that comparing versions takes. They are broadcast as a Bloom
+    filter of at most `MAX_BROADCAST_KEYS` words, each of which can tell of a dozen keys or so. The fuller it gets, the
+    more unique keys are left among the rest; a repeated key is never taken for unique.
     """
+    word = F.expr(f"pmod(shiftright(_hash, 18), {max(MAX_BROADCAST_KEYS, 1)})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in (0, 6, 12)))
     hashed = rows.withColumn("_hash", F.xxhash64(*key))
-    repeats = checkpoint(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
-    if repeats.count() > MAX_BROADCAST_KEYS:
-        return rows.limit(0), rows
-    unique, rest = (hashed.join(F.broadcast(repeats), "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
+    repeats = hashed.groupBy("_hash").count().where("count > 1")
+    words = F.broadcast(checkpoint(repeats.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+    marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    unique, rest = (hashed.join(words, marked, how).drop("_hash") for how in ("left_anti", "left_semi"))
     return unique, rest
 
 

@@ -84,3 +84,12 @@ def test_skew_is_a_large_share_of_many_rows(spark):
     assert relational.is_skewed(rows, ["hot"])
     assert not relational.is_skewed(rows, ["id"])
     assert not relational.is_skewed(rows.limit(300), ["hot"])
+
+
+def test_unique_keys_are_told_apart_when_more_keys_repeat_than_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 100)
+    rows = spark.range(10_000).union(spark.range(500)).selectExpr("nullif(id, 0) AS key")
+    unique, rest = (values(some, "key") for some in relational.split_repeated(rows, ["key"]))
+
+    assert len(unique) > 9_000 and min(unique) >= 500
+    assert sorted(unique + rest, key=str) == sorted(values(rows, "key"), key=str)

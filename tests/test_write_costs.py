@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from songpost.defaults import AS_OF
 from songpost.jobs.incremental_report import incremental_station_report
 from songpost.sources.stored import read_stored
-from tests.builders import ago, detection, land, values
+from songpost.streaming.sync import stream_sync_detections
+from tests.builders import ago, detection, land, node, paged, values
 
 ROWS = 600
 
@@ -62,3 +63,14 @@ def test_only_changed_days_are_shuffled_for_their_summary_and_report_tables_shar
     assert [write["rows"] for write in summary] == [ROWS, 1]
     assert [write["rows"] for write in tables] == [0] * 10
     assert values(read_stored(spark, f"{out}/summaries/species_days"), "detection_count") == [1] * (ROWS + 1)
+
+
+def test_a_correction_does_not_shuffle_the_rest_of_its_day(spark, tmp_path, out, watch):
+    history = [detection("old", ago(days=3), detection_id=str(number)) for number in range(ROWS)]
+    stream_sync_detections(spark, land(tmp_path, "detections", history), out)
+    writes = watch(r"out/detections/write-\w+")
+    table = stream_sync_detections(spark, land(tmp_path, "raw_pages", [paged([node("7", AS_OF, "moved")])]), out)
+
+    assert values(table, "species_id") == ["moved", *["old"] * (ROWS - 1)]
+    # Two versions meet, and one goes on to its day.
+    assert [write["rows"] for write in writes] == [3]

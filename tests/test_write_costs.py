@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from songpost.defaults import AS_OF
 from songpost.jobs.incremental_report import incremental_station_report
+from songpost.jobs.summaries import SUMMARISED
+from songpost.sources.current import current_rows
+from songpost.sources.inputs import Inputs
 from songpost.sources.stored import read_stored
 from songpost.streaming.sync import stream_sync_detections
 from tests.builders import ago, detection, land, node, paged, values
@@ -74,3 +77,13 @@ def test_a_correction_does_not_shuffle_the_rest_of_its_day(spark, tmp_path, out,
     assert values(table, "species_id") == ["moved", *["old"] * (ROWS - 1)]
     # Two versions meet, and one goes on to its day.
     assert [write["rows"] for write in writes] == [3]
+
+
+def test_a_ledger_shuffles_each_new_row_once_and_no_stored_one(spark, tmp_path, out, watch):
+    writes = watch(r"out/write-\w+")
+    for count in (ROWS, 1):
+        folder = land(tmp_path, "detections", [detection() for _ in range(count)])
+        current_rows(Inputs(spark, folder), "detections", SUMMARISED["detections"], out)
+
+    assert [write["rows"] for write in writes] == [ROWS, 1]
+    assert read_stored(spark, out).count() == ROWS + 1

@@ -2,18 +2,22 @@
 
 import re
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from songpost.defaults import AS_OF
 from songpost.jobs.incremental_report import incremental_station_report
 from songpost.jobs.summaries import SUMMARISED
+from songpost.jobs.sync import sync_detections
+from songpost.schemas import DETECTIONS
 from songpost.sources.current import current_rows
 from songpost.sources.inputs import Inputs
 from songpost.sources.stored import read_stored
 from songpost.streaming.sync import stream_sync_detections
-from tests.builders import ago, detection, land, node, paged, values
+from tests.builders import ago, detection, frame, land, node, paged, values
 
 ROWS = 600
 
@@ -87,3 +91,18 @@ def test_a_ledger_shuffles_each_new_row_once_and_no_stored_one(spark, tmp_path,
 
     assert [write["rows"] for write in writes] == [ROWS, 1]
     assert read_stored(spark, out).count() == ROWS + 1
+
+
+def test_shared_texts_are_not_shuffled_and_all_texts_are_stored_unchanged_and_in_order(spark, tmp_path, out, watch):
+    summaries = ["sings " * 500, "calls " * 500, "", None]
+    rows = [detection(time=ago(seconds=number), wikipedia_summary=summaries[number % 4]) for number in range(ROWS)]
+    rows += [detection(wikipedia_summary=text) for text in ("once", "too long " * 500, "too long " * 500)]
+    rows += [detection(None, common_name=None, scientific_name=None) for _ in range(2)]
+    writes = watch(r"out/detections/write-\w+")
+    table = sync_detections(spark, land(tmp_path, "detections", rows), out)
+
+    assert values(table, *DETECTIONS.names) == values(frame(spark, "detections", rows), *DETECTIONS.names)
+    assert writes[0]["bytes"] < 300 * len(rows)
+    (file,) = Path(out).glob("detections/*/stored_day=*/*.parquet")
+    times = pq.ParquetFile(file).read(["detected_at"])
+    assert times == times.sort_by("detected_at")

@@ -7,11 +7,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from songpost.defaults import AS_OF
 from songpost.jobs.incremental_report import incremental_station_report
 from songpost.jobs.summaries import SUMMARISED
-from songpost.jobs.sync import sync_detections
+from songpost.jobs.sync import first_load_detections, sync_detections
+from songpost.operators import paging
 from songpost.schemas import DETECTIONS
 from songpost.sources.current import current_rows
 from songpost.sources.inputs import Inputs
@@ -106,3 +108,17 @@ def test_shared_texts_are_not_shuffled_and_all_texts_are_stored_unchanged_and_in
     (file,) = Path(out).glob("detections/*/stored_day=*/*.parquet")
     times = pq.ParquetFile(file).read(["detected_at"])
     assert times == times.sort_by("detected_at")
+
+
+def test_pages_are_dealt_to_tasks_by_the_size_of_their_bodies(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("songpost.sources.responses.BODY_BYTES_PER_TASK", 100_000, raising=False)
+    pages = [paged([node(str(number), AS_OF, species={"wikipediaSummary": "a" * 10_000})]) for number in range(200)]
+    paging_facts, loads = paging.paging_facts, []
+
+    def counted(parsed: DataFrame) -> DataFrame:
+        loads.extend(values(parsed.groupBy(F.spark_partition_id()).count(), "count"))
+        return paging_facts(parsed)
+
+    monkeypatch.setattr(paging, "paging_facts", counted)
+    assert first_load_detections(spark, land(tmp_path, "raw_pages", pages + pages[:1] * 50), out).count() == len(pages)
+    assert sum(loads) == len(pages) and max(loads) <= 30

@@ -13,7 +13,7 @@ from songpost.defaults import AS_OF
 from songpost.jobs.incremental_report import incremental_station_report
 from songpost.jobs.summaries import SUMMARISED
 from songpost.jobs.sync import first_load_detections, sync_detections
-from songpost.operators import paging
+from songpost.operators import increments, paging
 from songpost.schemas import DETECTIONS
 from songpost.sources.current import current_rows
 from songpost.sources.inputs import Inputs
@@ -122,3 +122,11 @@ def test_pages_are_dealt_to_tasks_by_the_size_of_their_bodies(spark, tmp_path, o
     monkeypatch.setattr(paging, "paging_facts", counted)
     assert first_load_detections(spark, land(tmp_path, "raw_pages", pages + pages[:1] * 50), out).count() == len(pages)
     assert sum(loads) == len(pages) and max(loads) <= 30
+
+
+def test_the_cut_does_not_gather_the_nodes_of_a_busy_station(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    nodes = frame(spark, "detections", [detection(time=ago(seconds=number)) for number in range(ROWS)])
+    stored = frame(spark, "detections", [detection(time=ago(seconds=100))])
+    taken = increments.new_detections(nodes, stored, frame(spark, "station_overviews", [{"station_id": 1}]))
+    assert shuffled(taken)["rows"] == 0 and taken.count() == 100

@@ -5,7 +5,7 @@ counts. The operators work on *arrivals*: the `rows` of a `window_start` that we
 their `latest_at` in event time.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songpost.operators.relational import attach
@@ -15,10 +15,13 @@ WINDOW = (*SERIES, "window_start")
 ARRIVAL = (*WINDOW, "ingested_at")
 
 
-def window_totals(arrivals: DataFrame) -> DataFrame:
-    """Each window's `row_count`, when its first row was stored, and its latest event time."""
+def window_totals(arrivals: DataFrame, **extra: Column) -> DataFrame:
+    """Each window's `row_count`, when its first row was stored, its latest event time, and the `extra` aggregates."""
     return arrivals.groupBy(*WINDOW).agg(
-        F.sum("rows").alias("row_count"), F.min("ingested_at").alias("opened_at"), F.max("latest_at").alias("latest_at")
+        F.sum("rows").alias("row_count"),
+        F.min("ingested_at").alias("opened_at"),
+        F.max("latest_at").alias("latest_at"),
+        *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
 
 

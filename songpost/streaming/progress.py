@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from songpost.functions.times import DAY_SECONDS, HOUR_SECONDS, time_slot, utc_date
 from songpost.operators import closure
 from songpost.operators.closure import ARRIVAL, SERIES, WINDOW
-from songpost.operators.relational import attach, union_evolving
+from songpost.operators.relational import attach, keep_last, union_evolving
 from songpost.schemas import DATE, LONG, STRING, TIME_COLUMNS, TIMESTAMP, record
-from songpost.session import cached, run_together
+from songpost.session import run_together
+from songpost.sources.files import temporary_folder
 from songpost.sources.stored import day_part
+from songpost.sources.versions import Release
 from songpost.streaming.run import StreamRun
 
 WINDOW_SECONDS = {"detections": DAY_SECONDS, "sensor_readings": HOUR_SECONDS}
@@ -52,36 +54,43 @@ class _ClosureTables:
     """The state store adds up the arrivals, and a batch gives the new totals of those that changed.
 
     Totals can be written twice, so a stop between any two of the three tables does no harm.
+
+    What a batch uses several times is written to a scratch folder. A cache would not do: Spark misses it where a batch
+    meets itself in a join, and then runs the state store and all that follows again.
     """
 
     def __init__(self, run: StreamRun):
+        self.spark, self._output_dir = run.spark, run.output_dir
         self.arrivals = run.table("window_arrivals", _ARRIVALS, time_column="week")
         self.windows = run.table("windows", _WINDOWS, time_column="week")
         self.progress = run.table("station_progress", _PROGRESS)
 
     def take(self, batch: DataFrame, load: str) -> None:
-        with cached(_with_week(batch)) as changed:
+        with temporary_folder(self.spark, self._output_dir) as folder:
+            scratch = Release(self.spark, folder)
+            changed = scratch.write("changed", _with_week(batch))
             weeks = self.arrivals.parts_of(changed)
             if not weeks:
                 return
             self.arrivals.rewrite(weeks, lambda stored: _replace(stored, changed, ARRIVAL).where("rows > 0"), load)
-            with cached(self._closed_again(changed, weeks)) as recent:
-                newest = recent.where("closed_at IS NULL AND row_count > 0")
-                moved = recent.where("touched OR closed_at IS DISTINCT FROM was_closed_at")
-                run_together(
-                    self.windows.spark,
-                    lambda: self._write_windows(moved, load),
-                    lambda: self.progress.rewrite_all(lambda stored: _replace(stored, newest, SERIES)),
-                )
+            is_newest = F.expr("closed_at IS NULL AND row_count > 0")
+            has_moved = F.expr("touched OR closed_at IS DISTINCT FROM was_closed_at")
+            recent = scratch.write("recent", self._closed_again(changed, weeks).where(is_newest | has_moved))
+            run_together(
+                self.spark,
+                lambda: self._write_windows(recent.where(has_moved), load),
+                lambda: self.progress.rewrite_all(lambda stored: _replace(stored, recent.where(is_newest), SERIES)),
+            )
 
     def _closed_again(self, changed: DataFrame, weeks: set[str]) -> DataFrame:
         """The windows of the batch's stations, from the first one that it can affect, with their new `closed_at`.
 
         A window that closed before any row of the batch was stored keeps that time. Usually that is all but the last.
         """
-        touched = changed.select(*WINDOW).distinct()
-        totals = closure.window_totals(attach(self.arrivals.read_parts(weeks), touched, WINDOW, "left_semi"))
-        recounted = _with_week(touched.join(totals, list(WINDOW), "left")).withColumn("touched", F.lit(True))
+        touched = changed.select(*WINDOW, F.lit(True).alias("touched"))
+        arrivals = union_evolving(self.arrivals.read_parts(weeks), touched)
+        totals = closure.window_totals(arrivals, touched=F.max("touched"))
+        recounted = _with_week(totals.where("touched"))
 
         stations = changed.select(*SERIES).distinct()
         stored_at, first_week = changed.agg(F.unix_micros(F.min("ingested_at")), F.min("week")).first()
@@ -90,7 +99,9 @@ class _ClosureTables:
         start = day_part(min(first_week, week or first_week))
         stored = self.windows.read_parts({part for part in self.windows.folder.current().parts if part >= start})
         stored = attach(stored, stations, SERIES, "left_semi").withColumnRenamed("closed_at", "was_closed_at")
-        return closure.with_closing_times(_replace(stored.drop("late_rows"), recounted, WINDOW))
+        # One shuffle serves both steps.
+        versions = union_evolving(stored.drop("late_rows"), recounted).repartition(*SERIES)
+        return closure.with_closing_times(keep_last(versions, WINDOW, ["touched"]))
 
     def _write_windows(self, moved: DataFrame, load: str) -> None:
         weeks = self.windows.parts_of(moved)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from songpost.defaults import AS_OF
 from songpost.jobs.incremental_report import incremental_station_report
@@ -18,6 +19,7 @@ from songpost.schemas import DETECTIONS
 from songpost.sources.current import current_rows
 from songpost.sources.inputs import Inputs
 from songpost.sources.stored import read_stored
+from songpost.streaming.progress import stream_window_closure
 from songpost.streaming.sync import stream_sync_detections
 from tests.builders import ago, detection, frame, land, node, paged, values
 
@@ -130,3 +132,16 @@ def test_the_cut_does_not_gather_the_nodes_of_a_busy_station(spark, settings):
     stored = frame(spark, "detections", [detection(time=ago(seconds=100))])
     taken = increments.new_detections(nodes, stored, frame(spark, "station_overviews", [{"station_id": 1}]))
     assert shuffled(taken)["rows"] == 0 and taken.count() == 100
+
+
+def test_a_batch_of_arrivals_passes_the_state_store_once(spark, tmp_path, out, monkeypatch):
+    start, queries = DataStreamWriter.start, []
+
+    def started(writer):
+        queries.append(start(writer))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", started)
+    folder = land(tmp_path, "detections", [detection(time=ago(days=days)) for days in range(5)])
+    assert values(stream_window_closure(spark, folder, out), "row_count") == [1] * 5
+    assert sum(state.numRowsUpdated for batch in queries[0].recentProgress for state in batch.stateOperators) == 5

@@ -17,6 +17,8 @@ from songpost.session import output_folder, run_together
 from songpost.sources.files import Location
 from songpost.sources.inputs import Inputs
 from songpost.sources.keyed import KeyedTable
+from songpost.sources.merging import last_versions
+from songpost.sources.stored import Content
 from songpost.sources.versions import publish
 
 log = logging.getLogger(__name__)
@@ -72,8 +74,8 @@ def _store_versions(table: KeyedTable, series: Series, rows: DataFrame, cutoffs:
     passed = [F.col("ingested_at") >= cutoff for cutoff in sorted(map(in_utc, cutoffs))]
     periods = [begun & ~ended for begun, ended in zip([F.lit(True), *passed], [*passed, F.lit(False)])]
 
-    def merged(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-        return series.keep_last(stored.unionByName(incoming), series.key, ["ingested_at"])
+    def merged(incoming: DataFrame, stored: DataFrame) -> Content:
+        return last_versions(stored, incoming, series.key, ["ingested_at"])
 
     for period in periods[table.folder.current().number :]:
         incoming = rows.where(period)

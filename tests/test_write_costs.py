@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from songpost.defaults import AS_OF
 from songpost.jobs.incremental_report import incremental_station_report
+from songpost.jobs.retention import expire_table_versions
 from songpost.jobs.summaries import SUMMARISED
 from songpost.jobs.sync import first_load_detections, sync_detections
 from songpost.operators import increments, paging
@@ -21,7 +22,7 @@ from songpost.sources.inputs import Inputs
 from songpost.sources.stored import read_stored
 from songpost.streaming.progress import stream_window_closure
 from songpost.streaming.sync import stream_sync_detections
-from tests.builders import ago, detection, frame, land, node, paged, values
+from tests.builders import ago, detection, frame, land, node, paged, reading, values
 
 ROWS = 600
 
@@ -145,3 +146,12 @@ def test_a_batch_of_arrivals_passes_the_state_store_once(spark, tmp_path, out, m
     folder = land(tmp_path, "detections", [detection(time=ago(days=days)) for days in range(5)])
     assert values(stream_window_closure(spark, folder, out), "row_count") == [1] * 5
     assert sum(state.numRowsUpdated for batch in queries[0].recentProgress for state in batch.stateOperators) == 5
+
+
+def test_a_version_shuffles_only_its_new_rows_and_those_once(spark, tmp_path, out, watch):
+    rows = [reading(ago(days=9, seconds=number)) for number in range(ROWS)]
+    folder = land(tmp_path, "sensor_readings", [*rows, reading(ago(days=9, hours=1), ingested_at=AS_OF)])
+    writes = watch(r"history/sensor_readings/write-\w+")
+
+    assert values(expire_table_versions(spark, folder, out, [ago(days=1)]), "row_count") == [ROWS, ROWS + 1]
+    assert [write["rows"] for write in writes] == [ROWS, 1]
